@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.models.layers import ATTENTION_LAYERS, ENCODER_LAYERS, LINK_LAYERS, MEMORY_LAYERS, NODE_LAYERS, Weights
@@ -18,7 +16,7 @@ from fundtrail.settings import GRAPH, GraphSettings
 from fundtrail.sources import scratch
 from fundtrail.sources.csv_files import read_csv, write_csv
 from fundtrail.sources.tables import read_embeddings, read_table
-from fundtrail.sources.versions import publishing
+from fundtrail.sources.versions import fingerprint, publishing
 from fundtrail.sources.weights import read_weights
 
 
@@ -33,7 +31,8 @@ def write_embeddings(
     spark = events.sparkSession
     out_dir = out_dir or scratch.new_folder(spark, "embeddings")
     batched = events.selectExpr("*", f"seq DIV {settings.export_batch} AS batch_id")
-    memory = MemoryTable(spark, f"{out_dir}/memory-{_fingerprint(batched, weights)}", weights)
+    inputs = fingerprint(batched, *(part.tobytes() for name in MEMORY_LAYERS for part in weights[name]))
+    memory = MemoryTable(spark, f"{out_dir}/memory-{inputs}", weights)
     memory.advance(legs(batched))
     exported = mark_listed(memory.read(), is_alert=alerts).selectExpr("acct", "memory AS embedding", "int(is_alert) AS label")
     with publishing(spark, out_dir) as folder:
@@ -41,13 +40,6 @@ def write_embeddings(
     return exported
 
 
-def _fingerprint(batched: DataFrame, weights: Weights) -> str:
-    digest = hashlib.sha256(str(batched.selectExpr("bit_xor(xxhash64(*))").first()[0]).encode())
-    for name in MEMORY_LAYERS:
-        digest.update(b"".join(part.tobytes() for part in weights[name]))
-    return digest.hexdigest()[:16]
-
-
 def read_exported_embeddings(spark: SparkSession, folder: str, settings: GraphSettings = GRAPH) -> DataFrame:
     schema = {"acct": "string", **dict.fromkeys(training_table.embedding_names(settings), "double")}
     return read_csv(spark, f"{folder}/embeddings.csv", schema).selectExpr("acct", training_table.embedding_array(settings))

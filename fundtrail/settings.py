@@ -44,6 +44,22 @@ class GraphSettings:
     time_in_minutes: bool = False
 
 
+@dataclass(frozen=True)
+class EncoderTraining:
+    """How the graph network is trained.
+
+    ``learning_rate`` is per batch. Batches train side by side and are averaged, so the rate in
+    use is this one times their number, up to ``max_learning_rate``.
+    """
+
+    epochs: int = 50
+    epochs_per_pass: int = 10
+    learning_rate: float = 0.0001
+    max_learning_rate: float = 0.002
+    attention_dropout: float = 0.1
+    seed: int = SEED
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """Settings of one gradient-boosted tree ensemble."""
@@ -77,6 +93,7 @@ class SelfTrainingSettings:
 
 RULES = TransferRules()
 GRAPH = GraphSettings()
+ENCODER_TRAINING = EncoderTraining()
 TREES = TreeSettings()
 SELF_TRAINING = SelfTrainingSettings()
 

@@ -7,6 +7,7 @@ One job at a time may write to a root.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator, Mapping
@@ -66,6 +67,12 @@ def current_output(spark: SparkSession, out_dir: str) -> str:
     return Versions(spark, out_dir).current
 
 
+def fingerprint(rows: DataFrame, *others: bytes) -> str:
+    """A short name for a set of distinct rows and other inputs, under which partial work can be found again."""
+    (content,) = rows.selectExpr("bit_xor(xxhash64(*))").first()
+    return hashlib.sha256(b"".join([str(content).encode(), *others])).hexdigest()[:16]
+
+
 def pin_settings(spark: SparkSession, run_dir: str, settings: Mapping) -> None:
     """Record a restartable run's settings, and refuse to continue it under different ones."""
     recorded = Versions(spark, f"{run_dir}/settings")
