@@ -6,21 +6,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrail.operators import activity, features, flows, fx, labels, training_table
+from fundtrail.operators import activity, features, flows, labels, training_table
 from fundtrail.operators.joins import mark_listed
-from fundtrail.plans.ingest import valid_transfers
+from fundtrail.plans.inputs import home_currency_features, valid_transfers
 from fundtrail.settings import RULES, TransferRules
 from fundtrail.sources import files, scratch
 from fundtrail.sources.tables import read_table
 from fundtrail.sources.versions import publishing
 
 
-def home_currency_features(spark: SparkSession, data_dir: str, rules: TransferRules = RULES) -> DataFrame:
-    """``acct`` and the 102 features over converted amounts."""
-    converted = fx.in_home_currency(valid_transfers(spark, data_dir), read_table(spark, data_dir, "fx_rates"), rules)
-    return features.account_features(converted, rules)
-
-
 def account_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: TransferRules = RULES
 ) -> DataFrame:

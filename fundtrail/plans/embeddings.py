@@ -10,11 +10,10 @@ from fundtrail.operators.joins import mark_listed
 from fundtrail.operators.memory import STATE, MemoryTable
 from fundtrail.operators.transfers import legs
 from fundtrail.plans import temporal_graph
-from fundtrail.plans.ingest import valid_transfers
-from fundtrail.plans.temporal_graph import read_events
+from fundtrail.plans.inputs import read_events, valid_transfers, weekly_events
 from fundtrail.settings import GRAPH, GraphSettings
 from fundtrail.sources import scratch
-from fundtrail.sources.csv_files import read_csv, write_csv
+from fundtrail.sources.csv_files import read_account_csv, write_csv
 from fundtrail.sources.tables import read_embeddings, read_table
 from fundtrail.sources.versions import fingerprint, publishing
 from fundtrail.sources.weights import read_weights
@@ -42,7 +41,7 @@ def write_embeddings(
 
 def read_exported_embeddings(spark: SparkSession, folder: str, settings: GraphSettings = GRAPH) -> DataFrame:
     schema = {"acct": "string", **dict.fromkeys(training_table.embedding_names(settings), "double")}
-    return read_csv(spark, f"{folder}/embeddings.csv", schema).selectExpr("acct", training_table.embedding_array(settings))
+    return read_account_csv(spark, f"{folder}/embeddings.csv", schema).selectExpr("acct", training_table.embedding_array(settings))
 
 
 def export_embeddings(
@@ -54,10 +53,6 @@ def export_embeddings(
     return write_embeddings(events, alerts, weights, out_dir, settings)
 
 
-def weekly_events(spark: SparkSession, data_dir: str, settings: GraphSettings) -> DataFrame:
-    return graph.in_weeks(graph.events(valid_transfers(spark, data_dir), graph=settings))
-
-
 def weekly_memory(spark: SparkSession, data_dir: str, out_dir: str | None, settings: GraphSettings) -> MemoryTable:
     """The memory table that starts from the stored embeddings, advanced through every week."""
     weights = read_weights(spark, data_dir, MEMORY_LAYERS, settings)

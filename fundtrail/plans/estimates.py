@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.operators import sketches
-from fundtrail.plans.ingest import valid_transfers
+from fundtrail.plans.inputs import valid_transfers
 
 
 def approx_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:

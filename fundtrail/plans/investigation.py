@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.operators import score_log, similarity, tracing
-from fundtrail.plans.ingest import valid_transfers
-from fundtrail.plans.labels import read_lists
+from fundtrail.plans.inputs import read_lists, valid_transfers
 from fundtrail.settings import GRAPH
 from fundtrail.sources.tables import read_embeddings, read_table
 

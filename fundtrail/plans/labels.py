@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.operators import labels, submissions
 from fundtrail.operators.transfers import active_accounts
-from fundtrail.plans.ingest import valid_transfers
+from fundtrail.plans.inputs import read_lists, valid_transfers
 from fundtrail.settings import SELF_TRAINING, SelfTrainingSettings
 from fundtrail.sources import files, scratch
 from fundtrail.sources.tables import read_table
@@ -14,11 +14,6 @@ from fundtrail.sources.upserts import UpsertTable
 from fundtrail.sources.versions import publishing
 
 
-def read_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The alert list and the safe list."""
-    return read_table(spark, data_dir, "alert_accts"), read_table(spark, data_dir, "safe_accts")
-
-
 def holdout_split(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: SelfTrainingSettings = SELF_TRAINING
 ) -> DataFrame:

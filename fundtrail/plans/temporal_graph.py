@@ -5,18 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.operators import feed, graph
-from fundtrail.plans.ingest import valid_transfers
+from fundtrail.plans.inputs import read_events, valid_transfers
 from fundtrail.settings import GRAPH, RULES, SEED, GraphSettings, TransferRules
 from fundtrail.sources import files, scratch
 from fundtrail.sources.tables import read_table
 from fundtrail.sources.versions import publishing
 
 
-def read_events(spark: SparkSession, data_dir: str, settings: GraphSettings, *columns: str) -> DataFrame:
-    """Events with only the named columns beside those that order them, as sequencing stores them all."""
-    return graph.events(valid_transfers(spark, data_dir), graph=settings).select("txn_id", "instant", *columns)
-
-
 def _training_batches(spark: SparkSession, data_dir: str, settings: GraphSettings) -> DataFrame:
     return graph.in_batches(read_events(spark, data_dir, settings, "from_acct", "to_acct", "t"), settings.train_batch)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.operators import activity, fx, transfers
-from fundtrail.plans.ingest import valid_transfers
+from fundtrail.plans.inputs import valid_transfers
 from fundtrail.settings import RULES, TransferRules
 from fundtrail.sources.tables import read_table
 

@@ -47,9 +47,18 @@ def read_csv(
         mode="FAILFAST",
         escape='"',
         multiLine=multiline,
+        # As Python spells them. Java's spellings are understood in any case.
+        nanValue="nan",
+        positiveInf="inf",
+        negativeInf="-inf",
         # Left to detect the line ending, the reader also rewrites line breaks inside fields.
         lineSep="\r\n" if header.endswith("\r") else "\n",
     )
     return rows.selectExpr(
         *(f"nanvl({name}, NULL) AS {name}" if schema[name] == "double" else name for name in schema if name in names)
     )
+
+
+def read_account_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read back a table whose ``acct`` is never null, so that an empty id is the empty string."""
+    return read_csv(spark, path, schema).fillna("", "acct")

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from fnmatch import fnmatch
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -12,6 +17,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtrail.sources import files
 from fundtrail.sources.schemas import TABLES, Schema
 
 _ARROW_TYPES = {
@@ -87,3 +93,30 @@ def auc(positives: Sequence[float], negatives: Sequence[float]) -> float:
     ranked = np.sort(negatives)
     beaten = np.searchsorted(ranked, positives, "left") + np.searchsorted(ranked, positives, "right")
     return beaten.mean() / 2 / len(ranked)
+
+
+def csv_rows(folder: str) -> list[dict[str, str]]:
+    """The rows of a folder of CSV files, in the order of the files' names."""
+    return [row for part in sorted(Path(folder).glob("part-*")) for row in csv.DictReader(io.StringIO(part.read_text("utf-8")))]
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop_before_commit(marker: str):
+    """Crash when the version with this marker has been written in full but does not count yet."""
+    touch = files.touch
+
+    def touch_or_stop(spark: SparkSession, path: str) -> None:
+        if fnmatch(path, f"*/{marker}.*"):
+            raise Stopped(path)
+        touch(spark, path)
+
+    return mock.patch.object(files, "touch", touch_or_stop)
