@@ -37,9 +37,13 @@ def logistic_regression() -> LogisticRegression:
     return LogisticRegression(regParam=0.05, maxIter=20)
 
 
-def node_network(graph: GraphSettings = GRAPH, iterations: int = 20, seed: int = SEED) -> MultilayerPerceptronClassifier:
+def node_network(
+    graph: GraphSettings = GRAPH, iterations: int = 20, seed: int = SEED
+) -> MultilayerPerceptronClassifier:
     """One hidden layer over an embedding. Stopping early is its only guard against overfitting."""
-    return MultilayerPerceptronClassifier(layers=[graph.memory_dim, graph.node_hidden_dim, 2], maxIter=iterations, seed=seed)
+    return MultilayerPerceptronClassifier(
+        layers=[graph.memory_dim, graph.node_hidden_dim, 2], maxIter=iterations, seed=seed
+    )
 
 
 def _stages(classifier: Estimator) -> list:
@@ -78,7 +82,8 @@ class Scorer:
         It may be any estimator or pipeline that reads ``features`` and ``label`` and writes
         ``probability``. Positives get ``weight`` if it supports weights.
         """
-        rows = examples.selectExpr("acct", "inputs", "label", f"if(label = 1, {literals.double(weight)}, 1D) AS weight").persist()
+        row_weight = f"if(label = 1, {literals.double(weight)}, 1D) AS weight"
+        rows = examples.selectExpr("acct", "inputs", "label", row_weight).persist()
         try:
             counts = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
             if 0 in tuple(counts):

@@ -31,6 +31,14 @@ class Neighborhood(NamedTuple):
     values: np.ndarray
     used: np.ndarray
 
+    def match(self, probes: np.ndarray) -> np.ndarray:
+        """The dot product of each head's probe with each slot."""
+        return np.einsum("ahv,asv->ahs", probes, self.values)
+
+    def pool(self, shares: np.ndarray) -> np.ndarray:
+        """Each head's weighted sum of the slots."""
+        return np.einsum("ahs,asv->ahv", shares, self.values)
+
 
 def layer_shapes(graph: GraphSettings) -> dict[str, tuple[int, int]]:
     memory, edge = graph.memory_dim, graph.time_dim + EDGE_VALUES
@@ -87,14 +95,16 @@ def update_memory(weights: Weights, message: np.ndarray) -> Step:
 
 def _per_head(x: np.ndarray, matrices: np.ndarray) -> np.ndarray:
     """(rows, heads, a) times (heads, a, b)."""
-    return np.stack([x[:, head] @ matrix for head, matrix in enumerate(matrices)], axis=1)
+    return (x.swapaxes(0, 1) @ matrices).swapaxes(0, 1)
 
 
 def _per_head_gradient(d_out: np.ndarray, x: np.ndarray) -> np.ndarray:
     return np.vstack([d_out[:, head].T @ x[:, head] for head in range(x.shape[1])])
 
 
-def attend(weights: Weights, memory: np.ndarray, neighbors: Neighborhood, heads: int, dropout=1.0) -> Step:
+def attend(
+    weights: Weights, memory: np.ndarray, neighbors: Neighborhood, heads: int, dropout: np.ndarray | float = 1.0
+) -> Step:
     """Multi-head attention over each account's neighbours, plus a term of its own.
 
     The key map is applied to the query and the value map to the pooled neighbours, so no matrix
@@ -106,21 +116,20 @@ def attend(weights: Weights, memory: np.ndarray, neighbors: Neighborhood, heads:
         np.hstack([weights[name][0], weights["att_edge"][0]]).reshape(heads, dim // heads, -1)
         for name in ("att_key", "att_value")
     )
-    by_slot = neighbors.values.swapaxes(1, 2)
     used, connected = neighbors.used[:, None, :], neighbors.used.any(axis=1, keepdims=True)
 
     query = (_affine(weights, "att_query", memory) * scale).reshape(rows, heads, -1)
-    scores = np.where(used, _per_head(query, key_map) @ by_slot, -1e30)
+    scores = np.where(used, neighbors.match(_per_head(query, key_map)), -1e30)
     shares = np.exp(scores - scores.max(axis=2, keepdims=True))
     shares *= used / shares.sum(axis=2, keepdims=True)
-    pooled = (shares * dropout) @ neighbors.values
+    pooled = neighbors.pool(shares * dropout)
     blended = _per_head(pooled, value_map.swapaxes(1, 2)).reshape(rows, dim)
     blended += connected * (weights["att_value"][1] + weights["att_edge"][1])
 
     def backward(d_out: np.ndarray, gradients: Weights) -> np.ndarray:
         d_blended = d_out.reshape(rows, heads, -1)
-        d_shares = (_per_head(d_blended, value_map) @ by_slot) * dropout
-        d_probe = (shares * (d_shares - (shares * d_shares).sum(axis=2, keepdims=True))) @ neighbors.values
+        d_shares = neighbors.match(_per_head(d_blended, value_map)) * dropout
+        d_probe = neighbors.pool(shares * (d_shares - (shares * d_shares).sum(axis=2, keepdims=True)))
         d_query = _per_head(d_probe, key_map.swapaxes(1, 2)).reshape(rows, dim) * scale
         d_key, d_value = _per_head_gradient(query, d_probe), _per_head_gradient(d_blended, pooled)
         d_bias = (connected * d_out).sum(axis=0)

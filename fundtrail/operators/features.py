@@ -8,7 +8,7 @@ before they shuffle, so a hub account costs no more than any other.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,12 +21,16 @@ from fundtrail.settings import RULES, TransferRules
 
 
 class Stat(NamedTuple):
-    """An aggregate taken once for each side of an account; ``{}`` in its name stands for the side."""
+    """An aggregate over an account's 'legs' or 'pairs', taken once per side; ``{}`` in its name is the side."""
 
     name: str
     sql: str
     kind: str = "double"
-    over_pairs: bool = False
+    source: str = "legs"
+
+    @property
+    def field(self) -> str:
+        return self.name.format("side")
 
 
 # Statistics whose columns stand together: first all for the sending side, then all for the receiving.
@@ -55,7 +59,7 @@ def _flow_block(name: str, amount_name: str, subset: str, pair_count: str) -> Bl
         Stat(f"{name}_count", f"count(*) {only}", "bigint"),
         Stat(f"{name}_foreign_count", f"count_if(is_foreign) {only}", "bigint"),
         Stat(f"{name}_self_txn_ratio", f"avg(self_flag) {only}"),
-        Stat(f"{name}_acct_nunique", f"count_if({pair_count} > 0)", "bigint", over_pairs=True),
+        Stat(f"{name}_acct_nunique", f"count_if({pair_count} > 0)", "bigint", source="pairs"),
     ]
 
 
@@ -69,7 +73,7 @@ _SIDED_BLOCKS = [DAYS, *DIGITS, ROUND, FLOW, NIGHT, LARGE]
 
 _COUNT = [Stat("{}_count", "count(*)", "bigint")]
 _LARGE_NIGHT = [Stat("{}_large_night", "count_if(is_large_night)", "bigint")]
-_TOP_PAIR = [Stat("{}_top_pair", "max(n_transfers)", "bigint", over_pairs=True)]
+_TOP_PAIR = [Stat("{}_top_pair", "max(n_transfers)", "bigint", source="pairs")]
 
 # The features that combine an account's two sides.
 _NIGHT_SHARE = [Stat("night_txn_ratio", ratio("night_send_count + night_recv_count", "send_count + recv_count"))]
@@ -98,7 +102,11 @@ NIGHT_SHARE = _projection(_NIGHT_SHARE)[0]
 def pair_counts(traits: DataFrame) -> DataFrame:
     """One row per payer and payee, from transfers that have been through ``with_traits``."""
     return aggregate(
-        traits, ["from_acct", "to_acct"], n_transfers="count(*)", n_night="count_if(is_night)", n_large="count_if(is_large)"
+        traits,
+        ["from_acct", "to_acct"],
+        n_transfers="count(*)",
+        n_night="count_if(is_night)",
+        n_large="count_if(is_large)",
     )
 
 
@@ -110,19 +118,28 @@ def side_stats(
     Statistics over pairs read ``pairs``, by default all pairs among the transfers.
     """
     stats = [stat for block in blocks for stat in block]
-    over_legs = {stat.name.format("side"): stat.sql for stat in stats if not stat.over_pairs}
-    over_pairs = {stat.name.format("side"): stat.sql for stat in stats if stat.over_pairs}
+    sources = {"legs": traits, "pairs": pair_counts(traits) if pairs is None else pairs}
     # Grouping by side first halves the width, which keeps the pass over all legs in generated code.
-    parts = [aggregate(legs(traits), [*keys, "side"], **over_legs)]
-    if over_pairs:
-        parts.append(aggregate(legs(pair_counts(traits) if pairs is None else pairs), [*keys, "side"], **over_pairs))
-    side_by_side = {
-        stat.name.format(side): f"coalesce(max({stat.name.format('side')}) FILTER (WHERE side = '{side}'), 0)"
+    per_side = {}
+    for source, rows in sources.items():
+        if fields := [f"{stat.sql} AS {stat.field}" for stat in stats if stat.source == source]:
+            per_side[source] = aggregate(legs(rows), [*keys, "side"], **{source: f"struct({', '.join(fields)})"})
+    both_sides = aggregate(
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), per_side.values()),
+        keys,
+        **{
+            f"{side}_{name}": f"first({name}, true) FILTER (WHERE side = '{side}')"
+            for side in SIDES
+            for name in per_side
+        },
+    )
+    columns = (
+        f"coalesce({side}_{stat.source}.{stat.field}, 0) AS {stat.name.format(side)}"
         for block in blocks
         for side in SIDES
         for stat in block
-    }
-    return aggregate(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), keys, **side_by_side)
+    )
+    return both_sides.selectExpr(*keys, *columns)
 
 
 def account_stats(transfers: DataFrame, *blocks: Block, rules: TransferRules = RULES) -> DataFrame:
@@ -161,6 +178,5 @@ def legacy_features(transfers: DataFrame, rules: TransferRules = RULES) -> DataF
         formulas[f"night_{side}_acct_nunique"] = f"{side}_acct_nunique"
         formulas[f"large_{side}_acct_nunique"] = f"{side}_acct_nunique"
     formulas["night_txn_ratio"] = ratio("night_send_sum + night_recv_sum", "send_count + recv_count")
-    return account_features(transfers, rules).selectExpr(
-        "acct", *(f"{formulas.get(name, name)} AS {name}" for name in FEATURES)
-    )
+    columns = (f"{formulas.get(name, name)} AS {name}" for name in FEATURES)
+    return account_features(transfers, rules).selectExpr("acct", *columns)

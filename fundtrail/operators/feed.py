@@ -54,7 +54,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ELSE 'loaded' END"""
     # A filter cannot be pushed through explode. Pushed down, it would repeat the whole split.
     judged = split_lines(lines).selectExpr("*", f"explode(array({status})) AS status")
-    typed = (f"if(status = 'loaded', try_cast({name} AS {kind}), NULL) AS {name}" for name, kind in TRANSFER_FIELDS.items())
+    typed = (
+        f"if(status = 'loaded', try_cast({name} AS {kind}), NULL) AS {name}" for name, kind in TRANSFER_FIELDS.items()
+    )
     return judged.selectExpr(*lines.columns, "status", *typed)
 
 
@@ -147,9 +149,10 @@ def _arrival_days(transfers: DataFrame) -> DataFrame:
     The windows see two rows per calendar day, however many transfers there are.
     """
     days = aggregate(transfers.where("txn_date IS NOT NULL"), ["txn_date"], ends="array(min(txn_id), max(txn_id))")
+    later_days = "ORDER BY bigint(txn_date) DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     arrivals = days.selectExpr("txn_date", "explode(ends) AS txn_id").selectExpr(
         "txn_date",
         "max(txn_date) OVER (ORDER BY txn_id) - txn_date AS days_late",
-        "min(txn_id) OVER (ORDER BY bigint(txn_date) DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS later_id",
+        f"min(txn_id) OVER ({later_days}) AS later_id",
     )
     return aggregate(arrivals, ["txn_date"], overtaken_at="min(later_id)", days_late="max(days_late)")

@@ -82,6 +82,8 @@ class FlowTable(UpsertTable):
     and the names of the files merged so far. All three change in one commit.
     """
 
+    logs = {"pairs": _PAIR, "files": feed.FILE_LOG}
+
     def __init__(self, spark: SparkSession, root: str, rules: TransferRules = RULES):
         super().__init__(spark, root, ["acct"], {"acct": "string", **columns_of(FLOW, _NIGHT_COUNT)})
         self.rules = rules
@@ -102,15 +104,17 @@ class FlowTable(UpsertTable):
 
     def merge_files(self, lines: DataFrame) -> None:
         """Add the valid transfers of a delivery of whole files, passing over files merged before."""
-        lines = feed.unseen_files(lines, self.changes.read_all("files", feed.FILE_LOG))
+        lines = feed.unseen_files(lines, self.read_log("files"))
         if not lines.isEmpty():
             version = 0 if self.version is None else self.version + 1
-            self.merge(version, checkpoint(feed.new_transfers(lines).drop("memo")), lines.select("file_name").distinct())
+            self.merge(
+                version, checkpoint(feed.new_transfers(lines).drop("memo")), lines.select("file_name").distinct()
+            )
 
     def _unseen(self, pairs: DataFrame) -> DataFrame:
         """The stored pairs are narrowed to the delivery first, so a small one does not shuffle them."""
         keys = list(_PAIR)
-        known = self.changes.read_all("pairs", _PAIR).join(broadcast_if_small(pairs.select(*keys)), keys, "left_semi")
+        known = self.read_log("pairs").join(broadcast_if_small(pairs.select(*keys)), keys, "left_semi")
         return pairs.join(known, keys, "left_anti")
 
     def _added_to_stored(self, summaries: DataFrame, version: int) -> DataFrame:

@@ -37,7 +37,9 @@ def daily_rates(rates: DataFrame, rules: TransferRules = RULES) -> DataFrame:
     )
     # The calendar bounds a currency's closes, and this one shuffle serves all three steps below.
     closes = aggregate(
-        quotes.repartition("currency_type"), ["currency_type", "is_home_leg", "close_day", "rate_date"], rate="max(rate)"
+        quotes.repartition("currency_type"),
+        ["currency_type", "is_home_leg", "close_day", "rate_date"],
+        rate="max(rate)",
     )
     previous_close = "lag(close_day) OVER (PARTITION BY currency_type, is_home_leg ORDER BY close_day)"
     by_day = closes.selectExpr(

@@ -109,7 +109,8 @@ FIXED_DRAW = f"CAST(seq AS DECIMAL(19)) * {_FIXED_DRAW_MULTIPLIER}"
 
 def _fake_node(dictionary: DataFrame, draw: str) -> str:
     """Map a draw onto the node ids from the smallest to the greatest payee."""
-    low, high = dictionary.where("receives").selectExpr("coalesce(min(node_id), 0)", "coalesce(max(node_id), 0)").first()
+    payees = dictionary.where("receives")
+    low, high = payees.selectExpr("coalesce(min(node_id), 0)", "coalesce(max(node_id), 0)").first()
     return f"{low}L + bigint(pmod({draw}, {high - low + 1}L))"
 
 

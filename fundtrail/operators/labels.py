@@ -19,7 +19,9 @@ SEED_LABEL = "CASE list_class WHEN 'alert' THEN 1 WHEN 'safe' THEN 0 END"
 
 def classify(accounts: DataFrame, alerts: DataFrame, safe: DataFrame) -> DataFrame:
     """Add ``list_class``: 'alert', 'safe' or 'unlisted'."""
-    return mark_listed(accounts, is_alert=alerts, is_safe=safe).selectExpr(*accounts.columns, f"{LIST_CLASS} AS list_class")
+    return mark_listed(accounts, is_alert=alerts, is_safe=safe).selectExpr(
+        *accounts.columns, f"{LIST_CLASS} AS list_class"
+    )
 
 
 def seed_set(accounts: DataFrame, alerts: DataFrame, safe: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def _shuffled_within(accounts: DataFrame, class_column: str, seed: int) -> DataF
     drawn = accounts.selectExpr("*", f"{_lot(seed)} AS lot")
     numbered = number_rows(drawn, [class_column, "lot", "acct"], "position").rows
     classes = aggregate(numbered, [class_column], first_position="min(position)", class_size="count(*)")
-    return Lookup(classes, [class_column]).attach(numbered, "acct").selectExpr("*", "position - first_position AS place")
+    sized = Lookup(classes, [class_column]).attach(numbered, "acct")
+    return sized.selectExpr("*", "position - first_position AS place")
 
 
 def hold_out_share(accounts: DataFrame, class_column: str, one_in: int = 4, seed: int = SEED) -> DataFrame:
@@ -56,7 +59,9 @@ def hold_out_share(accounts: DataFrame, class_column: str, one_in: int = 4, seed
 
 def assign_folds(accounts: DataFrame, class_column: str, folds: int, seed: int = SEED) -> DataFrame:
     """Add a random ``fold_no`` such that the folds of each class differ in size by at most one."""
-    return _shuffled_within(accounts, class_column, seed).selectExpr(*accounts.columns, f"int(place % {folds}) AS fold_no")
+    return _shuffled_within(accounts, class_column, seed).selectExpr(
+        *accounts.columns, f"int(place % {folds}) AS fold_no"
+    )
 
 
 def class_balance(active: DataFrame, alerts: DataFrame, safe: DataFrame, holdout: int) -> DataFrame:
@@ -67,7 +72,9 @@ def class_balance(active: DataFrame, alerts: DataFrame, safe: DataFrame, holdout
         .union(safe.selectExpr("acct", "'safe'"))
         .where("acct IS NOT NULL")
     )
-    accounts = aggregate(sightings, ["acct"], **{name: f"bool_or(source = '{name}')" for name in ("active", "alert", "safe")})
+    accounts = aggregate(
+        sightings, ["acct"], **{name: f"bool_or(source = '{name}')" for name in ("active", "alert", "safe")}
+    )
     counts = aggregate(
         accounts,
         [],

@@ -80,7 +80,9 @@ def distinct_inputs(labelled: DataFrame, embeddings: DataFrame) -> DataFrame:
 def holdout_f1(log: DataFrame, alerts: DataFrame, settings: SelfTrainingSettings = SELF_TRAINING) -> DataFrame:
     """Each round's confusion counts and F1 on its held-out accounts, at its upper cut."""
     cuts = checkpoint(
-        aggregate(log.where(f"{_IS_PROBABILITY} AND NOT held_out"), ROUND, upper_cut=metrics.upper_cut("max(score)", settings))
+        aggregate(
+            log.where(f"{_IS_PROBABILITY} AND NOT held_out"), ROUND, upper_cut=metrics.upper_cut("max(score)", settings)
+        )
     )
     held_out = Lookup(cuts, ROUND).attach(usable(log).where("held_out"), "acct", how="inner")
     confusion = metrics.confusion_counts("score > upper_cut", "is_alert")
@@ -103,7 +105,8 @@ def convergence(
     converged = f"""row_number() OVER ({run}) > {settings.patience}
         AND min(train_size) {recent} = max(train_size) {recent}
         AND stddev_pop(f1) {recent} < {double(settings.f1_tolerance)}"""
-    stop = "coalesce(min(if(converged, round_no, NULL)) OVER (PARTITION BY run_id), max(round_no) OVER (PARTITION BY run_id))"
+    whole_run = "OVER (PARTITION BY run_id)"
+    stop = f"coalesce(min(if(converged, round_no, NULL)) {whole_run}, max(round_no) {whole_run})"
     return (
         holdout_f1(log, alerts, settings)
         .select(*ROUND, "f1")
@@ -116,7 +119,9 @@ def convergence(
     )
 
 
-def focal_loss(log: DataFrame, alerts: DataFrame, alpha: float = 0.25, gamma: float = 2.0, clip: float = 1e-7) -> DataFrame:
+def focal_loss(
+    log: DataFrame, alerts: DataFrame, alpha: float = 0.25, gamma: float = 2.0, clip: float = 1e-7
+) -> DataFrame:
     """Mean log loss and focal loss per round, apart for held-out and training accounts."""
     p = f"least(greatest(score, {double(clip)}), {double(1 - clip)})"
     judged = mark_listed(usable(log), is_alert=alerts).selectExpr("*", f"if(is_alert, {p}, 1 - {p}) AS p_true")
@@ -168,7 +173,9 @@ def review_queue(
     scores: DataFrame, transfers: DataFrame, listed: DataFrame, length: int = 100, rules: TransferRules = RULES
 ) -> DataFrame:
     """The highest-scored accounts that are not listed; the busier account goes first in a tie."""
-    activity = aggregate(legs(with_traits(transfers, rules)), ["acct"], n_transfers="count(*)", n_night="count_if(is_night)")
+    activity = aggregate(
+        legs(with_traits(transfers, rules)), ["acct"], n_transfers="count(*)", n_night="count_if(is_night)"
+    )
     candidates = scores.join(listed.distinct(), "acct", "left_anti").join(activity, "acct", "left").fillna(0)
     queue = candidates.orderBy(F.desc("score"), F.desc("n_transfers"), "acct").limit(length)
     return queue.selectExpr("row_number() OVER (ORDER BY score DESC, n_transfers DESC, acct) AS queue_pos", "*")

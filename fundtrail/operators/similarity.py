@@ -69,7 +69,9 @@ def nearest_accounts(
             }
         )
 
-    tiles = _tiled(routed, "tile_row", rows, "tile_column", columns).cogroup(_tiled(filed, "tile_column", columns, "tile_row", rows))
+    tiles = _tiled(routed, "tile_row", rows, "tile_column", columns).cogroup(
+        _tiled(filed, "tile_column", columns, "tile_row", rows)
+    )
     matches = tiles.applyInArrow(search, ddl(_MATCH)).where("acct != nearest")
     return top_rows(matches, ["acct"], "similarity DESC, nearest", 1)
 

@@ -67,11 +67,17 @@ def active_accounts(transfers: DataFrame, windows: Sequence[int] = (1, 7, 30)) -
 
     Transfers are sketched once, by day. The windows are unions of those sketches.
     """
-    days = aggregate(legs(transfers), ["txn_date"], n_transfers="count_if(side = 'send')", sketch=_distinct_sketch("acct"))
+    days = aggregate(
+        legs(transfers), ["txn_date"], n_transfers="count_if(side = 'send')", sketch=_distinct_sketch("acct")
+    )
     reach = days.selectExpr("*", f"explode(sequence(0L, {max(windows) - 1}L)) AS age")
-    estimates = {f"active_{n}d": f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {n}))" for n in windows}
+    estimates = {
+        f"active_{n}d": f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {n}))" for n in windows
+    }
     return (
-        aggregate(reach, ["txn_date + age AS last_day"], n_transfers="max(n_transfers) FILTER (WHERE age = 0)", **estimates)
+        aggregate(
+            reach, ["txn_date + age AS last_day"], n_transfers="max(n_transfers) FILTER (WHERE age = 0)", **estimates
+        )
         .where("n_transfers IS NOT NULL")
         .selectExpr("int(last_day) AS txn_date", "n_transfers", *estimates)
     )

@@ -28,7 +28,10 @@ def cleared_accounts(submissions: DataFrame, rows: DataFrame) -> DataFrame:
     zero = Lookup(submissions.where("public_f1 = 0").select("submission_id", "submitted_at"), ["submission_id"])
     flags = rows.where("label = 1 AND acct IS NOT NULL").select("submission_id", "acct").distinct()
     return aggregate(
-        zero.attach(flags, "acct", how="inner"), ["acct"], zero_submissions="count(*)", first_flagged_at="min(submitted_at)"
+        zero.attach(flags, "acct", how="inner"),
+        ["acct"],
+        zero_submissions="count(*)",
+        first_flagged_at="min(submitted_at)",
     )
 
 

@@ -23,7 +23,9 @@ def trace_funds(transfers: DataFrame, alerts: DataFrame, rules: TransferRules =
     until none does. The step in which an account first appears is its number of hops.
     """
     edges = checkpoint(
-        transfers.where("from_acct != to_acct").selectExpr("txn_id", "from_acct", "to_acct", f"{clock.INSTANT} AS instant")
+        transfers.where("from_acct != to_acct").selectExpr(
+            "txn_id", "from_acct", "to_acct", f"{clock.INSTANT} AS instant"
+        )
     )
     reached = account_set(alerts, "improved").selectExpr("*", "0 AS hops", f"{_BEFORE_ALL_TRANSFERS}L AS arrival")
     for step in count(1):

@@ -16,7 +16,8 @@ from fundtrail.settings import GRAPH, GraphSettings
 from fundtrail.sources.schemas import Schema
 from fundtrail.sources.scratch import checkpoint
 
-FEATURE_ARRAY = f"array({', '.join(f'double({name})' for name in FEATURES)})"
+_FEATURE_ARRAY = f"array({', '.join(f'double({name})' for name in FEATURES)})"
+_FEATURE_AT_PLACE = f"array({', '.join(map(literals.string, FEATURES))})[place] AS feature"
 
 
 def embedding_names(graph: GraphSettings = GRAPH) -> list[str]:
@@ -43,7 +44,7 @@ def flat_schema(graph: GraphSettings = GRAPH) -> Schema:
 def pack_features(features: DataFrame) -> DataFrame:
     """Gather the feature columns into one array, keeping the other columns."""
     others = [name for name in features.columns if name != "acct" and name not in FEATURES]
-    return features.selectExpr("acct", f"{FEATURE_ARRAY} AS features", *others)
+    return features.selectExpr("acct", f"{_FEATURE_ARRAY} AS features", *others)
 
 
 def merge_embeddings(features: DataFrame, embeddings: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def flatten(packed: DataFrame, graph: GraphSettings = GRAPH) -> DataFrame:
 
 
 def pack(flat: DataFrame, graph: GraphSettings = GRAPH) -> DataFrame:
-    features = f"if(send_count IS NULL, NULL, {FEATURE_ARRAY}) AS features"
+    features = f"if(send_count IS NULL, NULL, {_FEATURE_ARRAY}) AS features"
     return flat.selectExpr("acct", features, "is_alert", embedding_array(graph))
 
 
@@ -101,7 +102,6 @@ def incomplete_requests(
 
 def profile_by_class(classed: DataFrame) -> DataFrame:
     """Mean, deviation and range of each packed feature within each ``list_class``."""
-    names = f"array({', '.join(map(literals.string, FEATURES))})"
     profile = aggregate(
         classed.selectExpr("list_class", "posexplode_outer(features) AS (place, value)"),
         ["list_class", "place"],
@@ -111,4 +111,23 @@ def profile_by_class(classed: DataFrame) -> DataFrame:
         min_value="min(value)",
         max_value="max(value)",
     )
-    return profile.selectExpr("list_class", f"{names}[place] AS feature", "* EXCEPT (list_class, place)")
+    return profile.selectExpr("list_class", _FEATURE_AT_PLACE, "* EXCEPT (list_class, place)")
+
+
+def feature_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per packed feature, for how many of the accounts in both tables it differs, and by how much."""
+    values = (
+        before.withColumnRenamed("features", "old_features")
+        .join(after, "acct")
+        .selectExpr("posexplode_outer(arrays_zip(old_features, features)) AS (place, pair)")
+        .selectExpr("place", "pair.old_features AS before", "pair.features AS after")
+    )
+    changes = aggregate(
+        values,
+        ["place"],
+        n_accounts="count(*)",
+        n_changed=f"count_if(abs(after - before) > {literals.double(tolerance)} * (1 + abs(before)))",
+        mean_change="avg(after - before)",
+        max_abs_change="max(abs(after - before))",
+    )
+    return changes.selectExpr(_FEATURE_AT_PLACE, "* EXCEPT (place)")

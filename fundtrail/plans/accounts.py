@@ -19,7 +19,9 @@ def account_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: TransferRules = RULES
 ) -> DataFrame:
     """Write the 102 features and the alert flag of every account, and return them packed in an array."""
-    table = mark_listed(home_currency_features(spark, data_dir, rules), is_alert=read_table(spark, data_dir, "alert_accts"))
+    table = mark_listed(
+        home_currency_features(spark, data_dir, rules), is_alert=read_table(spark, data_dir, "alert_accts")
+    )
     with publishing(spark, out_dir) as folder:
         stored = files.write_parquet(table, f"{folder}/account_features.parquet")
     return training_table.pack_features(stored)
@@ -31,6 +33,13 @@ def account_features_as_coded(spark: SparkSession, data_dir: str, rules: Transfe
     return mark_listed(packed, is_alert=read_table(spark, data_dir, "alert_accts"))
 
 
+def legacy_feature_changes(spark: SparkSession, data_dir: str, rules: TransferRules = RULES) -> DataFrame:
+    """How far each feature moves from the legacy formulas to the current ones, to plan retraining."""
+    legacy = training_table.pack_features(features.legacy_features(valid_transfers(spark, data_dir), rules))
+    current = training_table.pack_features(home_currency_features(spark, data_dir, rules))
+    return training_table.feature_changes(legacy, current)
+
+
 def feature_profile_by_class(spark: SparkSession, data_dir: str, rules: TransferRules = RULES) -> DataFrame:
     """Every feature across alerted, safe and unlisted accounts, to expose useless ones before training."""
     packed = training_table.pack_features(home_currency_features(spark, data_dir, rules))
@@ -98,7 +107,9 @@ def alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.alert_exposure(valid_transfers(spark, data_dir), read_table(spark, data_dir, "alert_accts"))
 
 
-def flow_snapshots(spark: SparkSession, data_dir: str, period_days: int = 30, rules: TransferRules = RULES) -> DataFrame:
+def flow_snapshots(
+    spark: SparkSession, data_dir: str, period_days: int = 30, rules: TransferRules = RULES
+) -> DataFrame:
     """Point-in-time flow statistics and labels, for backtests that must not see the future."""
     alerts = read_table(spark, data_dir, "alert_accts")
     return flows.flow_snapshots(valid_transfers(spark, data_dir), alerts, period_days, rules)

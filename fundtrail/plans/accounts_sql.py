@@ -44,7 +44,9 @@ _DIGIT_COLUMNS = {
     for side in _SIDES
     for name, function in {**_SPREAD, "count": "count"}.items()
 }
-_ROUND_COLUMNS = {f"{side}_amt_round_count": f"count(*) FILTER (side = '{side}' AND txn_amt % 1000 = 0)" for side in _SIDES}
+_ROUND_COLUMNS = {
+    f"{side}_amt_round_count": f"count(*) FILTER (side = '{side}' AND txn_amt % 1000 = 0)" for side in _SIDES
+}
 _NIGHT_COLUMNS = _flow_columns("night_", "", NIGHT)
 _LARGE_COLUMNS = _flow_columns("large_", "", _LARGE)
 _LARGE_NIGHT_COLUMNS = {
@@ -93,10 +95,20 @@ ROUND_AMOUNT_COUNTS = per_account(_ROUND_COLUMNS)
 FLOW_STATS = per_account(FLOW_COLUMNS)
 NIGHT_STATS = per_account(_NIGHT_COLUMNS | NIGHT_SHARE)
 LARGE_STATS = per_account(_LARGE_COLUMNS | _LARGE_NIGHT_COLUMNS)
-ACCOUNT_FEATURES = _feature_table(f"(SELECT * REPLACE (amt_twd AS txn_amt) FROM {CONVERTED_TRANSFERS})", list(_FEATURES.values()))
+ACCOUNT_FEATURES = _feature_table(
+    f"(SELECT * REPLACE (amt_twd AS txn_amt) FROM {CONVERTED_TRANSFERS})", list(_FEATURES.values())
+)
 LEGACY_FEATURES = _feature_table(VALID_TRANSFERS, [_legacy_formula(name) for name in _FEATURES])
 
-LIST_CLASS = f"CASE WHEN {listed('acct', 'alert_accts')} THEN 'alert' WHEN {listed('acct', 'safe_accts')} THEN 'safe' ELSE 'unlisted' END"
+LEGACY_FEATURE_CHANGES = f"""
+    SELECT feature, count(*) AS n_accounts, count(*) FILTER (abs(b - a) > 1e-9 * (1 + abs(a))) AS n_changed,
+           avg(b - a) AS mean_change, max(abs(b - a)) AS max_abs_change
+    FROM (SELECT unnest({list(_FEATURES)}) AS feature, unnest(legacy.features) AS a, unnest(today.features) AS b
+          FROM ({LEGACY_FEATURES}) legacy JOIN ({ACCOUNT_FEATURES}) today USING (acct))
+    GROUP BY feature"""
+
+LIST_CLASS = f"""CASE WHEN {listed("acct", "alert_accts")} THEN 'alert'
+    WHEN {listed("acct", "safe_accts")} THEN 'safe' ELSE 'unlisted' END"""
 
 FEATURE_PROFILE_BY_CLASS = f"""
     SELECT list_class, feature, count(*) AS n_accounts, avg(value) AS mean_value,
@@ -140,7 +152,8 @@ FLOW_SNAPSHOTS = f"""
 FIRST_DIGIT_DEVIATION = f"""
     SELECT acct, CAST(sum(observed) AS BIGINT) AS n_transfers,
            sum(observed * observed / share) / sum(observed) - sum(observed) AS chi_square
-    FROM (SELECT from_acct AS acct, {DIGITS["first"]} AS first_digit, count(*) AS observed FROM {VALID_TRANSFERS} GROUP BY ALL)
+    FROM (SELECT from_acct AS acct, {DIGITS["first"]} AS first_digit, count(*) AS observed
+          FROM {VALID_TRANSFERS} GROUP BY ALL)
     JOIN ({FIRST_DIGIT_HISTOGRAM}) USING (first_digit)
     GROUP BY acct"""
 

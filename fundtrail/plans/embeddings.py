@@ -33,15 +33,22 @@ def write_embeddings(
     inputs = fingerprint(batched, *(part.tobytes() for name in MEMORY_LAYERS for part in weights[name]))
     memory = MemoryTable(spark, f"{out_dir}/memory-{inputs}", weights)
     memory.advance(legs(batched))
-    exported = mark_listed(memory.read(), is_alert=alerts).selectExpr("acct", "memory AS embedding", "int(is_alert) AS label")
+    exported = mark_listed(memory.read(), is_alert=alerts).selectExpr(
+        "acct", "memory AS embedding", "int(is_alert) AS label"
+    )
     with publishing(spark, out_dir) as folder:
-        write_csv(exported.selectExpr("acct", *training_table.embedding_columns(settings), "label"), f"{folder}/embeddings.csv")
+        write_csv(
+            exported.selectExpr("acct", *training_table.embedding_columns(settings), "label"),
+            f"{folder}/embeddings.csv",
+        )
     return exported
 
 
 def read_exported_embeddings(spark: SparkSession, folder: str, settings: GraphSettings = GRAPH) -> DataFrame:
     schema = {"acct": "string", **dict.fromkeys(training_table.embedding_names(settings), "double")}
-    return read_account_csv(spark, f"{folder}/embeddings.csv", schema).selectExpr("acct", training_table.embedding_array(settings))
+    return read_account_csv(spark, f"{folder}/embeddings.csv", schema).selectExpr(
+        "acct", training_table.embedding_array(settings)
+    )
 
 
 def export_embeddings(
@@ -97,7 +104,9 @@ def neighbor_attention(spark: SparkSession, data_dir: str, settings: GraphSettin
 def link_scores(spark: SparkSession, data_dir: str, settings: GraphSettings = GRAPH) -> DataFrame:
     """How plausible each observed payer-payee pair is, from stored embeddings."""
     weights = read_weights(spark, data_dir, LINK_LAYERS, settings)
-    return network.link_scores(valid_transfers(spark, data_dir), read_embeddings(spark, data_dir, settings.memory_dim), weights)
+    return network.link_scores(
+        valid_transfers(spark, data_dir), read_embeddings(spark, data_dir, settings.memory_dim), weights
+    )
 
 
 def link_loss(spark: SparkSession, data_dir: str, settings: GraphSettings = GRAPH) -> DataFrame:
@@ -114,7 +123,11 @@ def temporal_link_replay(spark: SparkSession, data_dir: str, settings: GraphSett
     memory = MemoryTable(spark, scratch.new_folder(spark, "memory"), weights)
     memory.advance(legs(events))
     return network.replay_links(events, memory.history(), weights, settings).selectExpr(
-        "txn_id", "int(batch_id) AS week_no", "from_n_neighbors AS from_neighbors", "to_n_neighbors AS to_neighbors", "logit"
+        "txn_id",
+        "int(batch_id) AS week_no",
+        "from_n_neighbors AS from_neighbors",
+        "to_n_neighbors AS to_neighbors",
+        "logit",
     )
 
 

@@ -32,7 +32,8 @@ EDGE_MESSAGES = f"""
     WITH vectors AS {_VECTORS}
     SELECT m.acct, txn_id, counterparty, own.x || other.x || msg || {_encoded("time_gap")} AS message
     FROM (FROM ({LAST_MESSAGES}) QUALIFY batch_id = max(batch_id) OVER (PARTITION BY acct)) m
-    JOIN {EVENTS} USING (txn_id) JOIN vectors own ON own.acct = m.acct JOIN vectors other ON other.acct = counterparty"""
+    JOIN {EVENTS} USING (txn_id) JOIN vectors own ON own.acct = m.acct
+    JOIN vectors other ON other.acct = counterparty"""
 
 NEIGHBOR_ATTENTION = f"""
     WITH legs AS {EVENT_LEGS}, nodes AS MATERIALIZED (
@@ -41,7 +42,8 @@ NEIGHBOR_ATTENTION = f"""
         FROM {_VECTORS} JOIN (SELECT acct, max(t) AS last_update FROM legs GROUP BY acct) USING (acct)
     ), recent AS MATERIALIZED (
         SELECT l.acct, other, place, {_encoded("last_update - t")} || msg AS edge
-        FROM (SELECT *, row_number() OVER (PARTITION BY acct ORDER BY seq DESC) AS place FROM legs QUALIFY place <= 15) l
+        FROM (SELECT *, row_number() OVER (PARTITION BY acct ORDER BY seq DESC) AS place FROM legs
+              QUALIFY place <= 15) l
         JOIN nodes ON nodes.acct = other
     ), elements AS (
         SELECT r.acct, place, unnest(range(128)) AS i, unnest(target.q) AS q, unnest(target.own) AS own,

@@ -12,7 +12,8 @@ _REASON = """CASE WHEN from_acct IS NULL OR to_acct IS NULL THEN 'missing_accoun
 def valid_rows(source: str) -> str:
     """The valid transfers of a relation, with the parts of their clock time."""
     return f"""(
-        SELECT *, try_cast(split_part(txn_time, ':', 1) AS INT) AS hh, try_cast(split_part(txn_time, ':', 2) AS INT) AS mm,
+        SELECT *, try_cast(split_part(txn_time, ':', 1) AS INT) AS hh,
+               try_cast(split_part(txn_time, ':', 2) AS INT) AS mm,
                try_cast(split_part(txn_time, ':', 3) AS INT) AS ss,
                TIMESTAMP '2024-01-01' + to_days(txn_date) + to_seconds(hh * 3600 + mm * 60 + ss) AS txn_ts
         FROM {source} WHERE {_REASON} IS NULL)"""
@@ -27,7 +28,8 @@ _LINE = "^" + ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * len(_NAMES)) + "$"
 _INTEGER = "[+-]?[0-9]+"
 _DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 _UNQUOTED = ", ".join(
-    f"""nullif(if(starts_with(f.{name}, '"'), replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}""" for name in _NAMES
+    f"""nullif(if(starts_with(f.{name}, '"'), replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}"""
+    for name in _NAMES
 )
 _FIELDS = f"""(
     SELECT line_id, file_name, well_shaped, {_UNQUOTED}
@@ -35,10 +37,10 @@ _FIELDS = f"""(
           FROM (SELECT *, regexp_replace(line_text, '\\r$', '') AS text FROM transfer_lines)
           WHERE text NOT IN ('', '{",".join(_NAMES)}')))"""
 _TYPES = {**dict.fromkeys(_NAMES, "VARCHAR"), "txn_date": "INT", "txn_amt": "DOUBLE"}
+_TYPED = [f"if(status = 'loaded', try_cast({name} AS {kind}), NULL) AS {name}" for name, kind in _TYPES.items()]
 
 LOADED_LINES = f"""
-    SELECT line_id, file_name, status,
-           {", ".join(f"if(status = 'loaded', try_cast({name} AS {kind}), NULL) AS {name}" for name, kind in _TYPES.items())}
+    SELECT line_id, file_name, status, {", ".join(_TYPED)}
     FROM (SELECT *, CASE WHEN NOT well_shaped THEN 'bad_shape'
                          WHEN NOT regexp_full_match(txn_date, '{_INTEGER}')
                            OR (txn_date IS NOT NULL AND try_cast(txn_date AS INT) IS NULL)

@@ -8,7 +8,8 @@ from fundtrail.plans.transfers_sql import listed
 REVIEW_QUEUE = f"""
     SELECT CAST(row_number() OVER (ORDER BY score DESC, n_transfers DESC, acct) AS INT) AS queue_pos, *
     FROM (SELECT acct, score, count(txn_id) AS n_transfers, count(*) FILTER {NIGHT} AS n_night
-          FROM (FROM {SCORES} QUALIFY rank() OVER (ORDER BY run_id DESC, round_no DESC) = 1) LEFT JOIN {LEGS} USING (acct)
+          FROM (FROM {SCORES} QUALIFY rank() OVER (ORDER BY run_id DESC, round_no DESC) = 1)
+          LEFT JOIN {LEGS} USING (acct)
           WHERE NOT positive AND NOT {listed("acct", "safe_accts")} GROUP BY acct, score)
     QUALIFY queue_pos <= 100"""
 

@@ -39,7 +39,9 @@ def pu_seed_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_safe_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add to a stored safe list the accounts flagged by submissions that scored an F1 of zero."""
-    cleared = submissions.cleared_accounts(read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "submission_rows"))
+    cleared = submissions.cleared_accounts(
+        read_table(spark, data_dir, "submissions"), read_table(spark, data_dir, "submission_rows")
+    )
     extended = submissions.extended_safe_list(read_table(spark, data_dir, "safe_accts"), cleared)
     stored = UpsertTable(spark, out_dir or scratch.new_folder(spark, "safe-list"), ["acct"], dict(extended.dtypes))
     stored.upsert_changed(extended)

@@ -8,10 +8,12 @@ F1 = "coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0)"
 CLASS_BALANCE = f"""
     SELECT * EXCLUDE (alert_ids, safe_ids), alert_ids - n_alert AS n_alert_inactive,
            safe_ids - n_safe - n_both AS n_safe_inactive, n_alert - least(10, n_alert) AS train_positive,
-           n_unlisted + n_safe - least(10, n_safe) AS train_other, train_other / nullif(train_positive, 0) AS positive_weight
+           n_unlisted + n_safe - least(10, n_safe) AS train_other,
+           train_other / nullif(train_positive, 0) AS positive_weight
     FROM (SELECT count(*) AS n_accounts, count(*) FILTER (is_alert) AS n_alert,
                  count(*) FILTER (is_safe AND NOT is_alert) AS n_safe,
-                 count(*) FILTER (NOT is_safe AND NOT is_alert) AS n_unlisted, count(*) FILTER (is_safe AND is_alert) AS n_both,
+                 count(*) FILTER (NOT is_safe AND NOT is_alert) AS n_unlisted,
+                 count(*) FILTER (is_safe AND is_alert) AS n_both,
                  (SELECT count(DISTINCT acct) FROM alert_accts) AS alert_ids,
                  (SELECT count(DISTINCT acct) FROM safe_accts) AS safe_ids
           FROM ({ACCOUNT_UNIVERSE}))"""
@@ -30,8 +32,10 @@ UPDATED_SAFE_LIST = """
 
 SUBMISSION_QUALITY = f"""
     SELECT submission_id, public_f1, count(acct) AS n_accounts, count(*) FILTER (flagged AND positive) AS tp,
-           count(*) FILTER (flagged AND NOT positive) AS fp, count(*) FILTER (positive AND NOT flagged) AS fn, {F1} AS f1
+           count(*) FILTER (flagged AND NOT positive) AS fp, count(*) FILTER (positive AND NOT flagged) AS fn,
+           {F1} AS f1
     FROM submissions LEFT JOIN (
-        SELECT submission_id, acct, count(*) FILTER (label = 1) > 0 AS flagged, {listed("acct", "alert_accts")} AS positive
+        SELECT submission_id, acct, count(*) FILTER (label = 1) > 0 AS flagged,
+               {listed("acct", "alert_accts")} AS positive
         FROM submission_rows WHERE acct IS NOT NULL GROUP BY submission_id, acct) USING (submission_id)
     GROUP BY submission_id, public_f1"""

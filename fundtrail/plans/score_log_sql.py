@@ -33,7 +33,8 @@ DISTINCT_TRAINING_SET = f"""
 
 HOLDOUT_F1 = f"""
     SELECT run_id, round_no, upper_cut,
-           count(*) FILTER (score > upper_cut AND positive) AS tp, count(*) FILTER (score > upper_cut AND NOT positive) AS fp,
+           count(*) FILTER (score > upper_cut AND positive) AS tp,
+           count(*) FILTER (score > upper_cut AND NOT positive) AS fp,
            count(*) FILTER (score <= upper_cut AND positive) AS fn,
            count(*) FILTER (score <= upper_cut AND NOT positive) AS tn, {F1} AS f1
     FROM ({THRESHOLDS}) LEFT JOIN (FROM {SCORES} WHERE held_out) USING (run_id, round_no)
@@ -42,14 +43,16 @@ HOLDOUT_F1 = f"""
 CONVERGENCE = f"""
     WITH labels AS ({PSEUDO_LABELS}), sized AS (
         SELECT run_id, round_no,
-               (SELECT count(*) FROM labels WHERE labels.run_id = f.run_id AND added_round < f.round_no) AS train_size, f1
+               (SELECT count(*) FROM labels WHERE labels.run_id = f.run_id AND added_round < f.round_no) AS train_size,
+               f1
         FROM ({HOLDOUT_F1}) f
     ), judged AS (
         SELECT *, row_number() OVER ten > 10 AND count(DISTINCT train_size) OVER ten = 1
                   AND stddev_pop(f1) OVER ten < 0.01 AS converged
         FROM sized WINDOW ten AS (PARTITION BY run_id ORDER BY round_no ROWS 9 PRECEDING)
     )
-    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY converged DESC, if(converged, round_no, -round_no)) = 1 AS is_stop
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY converged DESC,
+           if(converged, round_no, -round_no)) = 1 AS is_stop
     FROM judged"""
 
 FOCAL_LOSS = f"""

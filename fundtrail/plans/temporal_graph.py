@@ -24,7 +24,10 @@ def edge_attributes(spark: SparkSession, data_dir: str, rules: TransferRules = R
 def event_sequence(spark: SparkSession, data_dir: str, settings: GraphSettings = GRAPH) -> DataFrame:
     """Each transfer's place in time order, and its training and export batch."""
     return graph.sequenced(read_events(spark, data_dir, settings)).rows.selectExpr(
-        "txn_id", "seq", f"seq DIV {settings.train_batch} AS train_batch", f"seq DIV {settings.export_batch} AS export_batch"
+        "txn_id",
+        "seq",
+        f"seq DIV {settings.train_batch} AS train_batch",
+        f"seq DIV {settings.export_batch} AS export_batch",
     )
 
 
@@ -48,7 +51,9 @@ def build_temporal_graph(
     """Write the ordered, integer-coded event table and the dictionary that decodes it."""
     events = graph.sequenced(read_events(spark, data_dir, settings, "from_acct", "to_acct", "t", "msg")).rows
     with publishing(spark, out_dir) as folder:
-        accounts = files.write_parquet(graph.account_dictionary(events).select("acct", "node_id"), f"{folder}/accounts.parquet")
+        accounts = files.write_parquet(
+            graph.account_dictionary(events).select("acct", "node_id"), f"{folder}/accounts.parquet"
+        )
         encoded = graph.encode_ends(events, accounts).select("seq", "txn_id", "src", "dst", "t", "msg")
         stored = files.write_parquet(encoded, f"{folder}/events.parquet")
     return stored

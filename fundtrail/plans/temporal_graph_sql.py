@@ -22,7 +22,8 @@ EDGE_ATTRIBUTES = f"SELECT txn_id, from_acct, to_acct, t, {_VALUES} FROM {EVENTS
 
 EVENT_SEQUENCE = f"SELECT txn_id, seq, seq // 4096 AS train_batch, seq // 65536 AS export_batch FROM {EVENTS}"
 
-ACCOUNT_DICTIONARY = f"SELECT acct, row_number() OVER (ORDER BY acct) - 1 AS node_id FROM (SELECT DISTINCT acct FROM {LEGS})"
+ACCOUNT_DICTIONARY = f"""
+    SELECT acct, row_number() OVER (ORDER BY acct) - 1 AS node_id FROM (SELECT DISTINCT acct FROM {LEGS})"""
 
 EXTENDED_DICTIONARY = f"""
     SELECT acct, row_number() OVER (ORDER BY is_new, acct) - 1 AS node_id, is_new
@@ -39,7 +40,8 @@ LAST_MESSAGES = f"""
     SELECT *, t - previous_t AS time_gap
     FROM (SELECT acct, batch_id, txn_id, t, other AS counterparty, side AS direction,
                  lag(t, 1, 0) OVER (PARTITION BY acct ORDER BY batch_id) AS previous_t
-          FROM (FROM {EVENT_LEGS} QUALIFY row_number() OVER (PARTITION BY acct, batch_id ORDER BY seq DESC, side) = 1))"""
+          FROM (FROM {EVENT_LEGS}
+                QUALIFY row_number() OVER (PARTITION BY acct, batch_id ORDER BY seq DESC, side) = 1))"""
 
 RECENT_NEIGHBORS = f"""
     WITH numbered AS (

@@ -75,7 +75,11 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class SelfTrainingSettings:
-    """When self-training trusts a score, when it stops, and how its verdicts are cut."""
+    """When self-training trusts a score, when it stops, and how its verdicts are cut.
+
+    A ``positive_weight`` of None is derived from the class sizes, and a ``verdict_cut`` of None
+    is the cut with the best F1 on the holdout.
+    """
 
     max_rounds: int = 100
     holdout_per_class: int = 10
@@ -87,7 +91,7 @@ class SelfTrainingSettings:
     f1_tolerance: float = 0.01
     positive_weight: float | None = None
     verdict_round: int = 2
-    verdict_cut: float = 0.9999995
+    verdict_cut: float | None = 0.9999995
     seed: int = SEED
 
 

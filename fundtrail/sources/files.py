@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtrail.sources.schemas import Schema, ddl, empty_table
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as it expects it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -28,26 +29,26 @@ def require(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.create(location, False).close()
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small new document; an existing file is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(json.dumps(value, indent=2, default=str).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return json.loads(stream.readAllBytes())
 

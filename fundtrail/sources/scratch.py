@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +37,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def materialize(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, for readers that want only some columns or rows."""
     return files.write_parquet(frame, new_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for tables that nothing reads after the block, at the end of which it is removed."""
+    folder = new_folder(spark, "temporary")
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +18,12 @@ CHANGES_PER_SNAPSHOT = 24
 class UpsertTable:
     """Changes under rising version numbers, on top of an occasional snapshot.
 
-    Each row's ``version`` column names the change that last wrote it.
+    Each row's ``version`` column names the change that last wrote it. A subclass may declare
+    ``logs``: append-only tables that are committed together with the rows.
     """
 
-    write_options: dict[str, str] = {}
+    logs: Mapping[str, Schema] = {}
+    write_options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: Schema):
         self.spark = spark
@@ -33,15 +35,14 @@ class UpsertTable:
     @property
     def version(self) -> int | None:
         """The last finished change; None for a new table."""
-        return max([*self.changes.folders, *self.snapshots.folders], default=None)
+        return self.changes.latest if self.changes.folders else self.snapshots.latest
 
     def has_applied(self, version: int) -> bool:
         return self.version is not None and version <= self.version
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match ``only``, a table of some or all key columns."""
-        snapshot = [self.snapshots.current] if self.snapshots.folders else []
-        changes = self._changes_since_snapshot()
+        snapshot, changes = self._snapshot_of("rows"), self._changes_to("rows")
         rows = files.read_parquet(self.spark, self.schema, *snapshot).union(self._read_changes(changes))
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
@@ -50,17 +51,21 @@ class UpsertTable:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY version DESC)"
         return rows.selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
 
-    def upsert(self, version: int, rows: DataFrame, **appended: DataFrame) -> None:
-        """Insert or replace ``rows`` and, in the same commit, add to append-only side tables."""
+    def read_log(self, name: str) -> DataFrame:
+        paths = [path for path in self._snapshot_of(name) + self._changes_to(name) if files.exists(self.spark, path)]
+        return files.read_parquet(self.spark, self.logs[name], *paths)
+
+    def upsert(self, version: int, rows: DataFrame, **logged: DataFrame) -> None:
+        """Insert or replace ``rows`` and append to the named logs, all in one commit."""
         if self.has_applied(version):
             raise ValueError(f"change {version} is not newer than the stored version {self.version}")
-        if len(self._changes_since_snapshot()) >= CHANGES_PER_SNAPSHOT:
+        if len(self._changes_to("rows")) >= CHANGES_PER_SNAPSHOT:
             self.take_snapshot()
         with self.changes.writing(version) as folder:
             versioned = rows.selectExpr("*", f"{version}L AS version")
             versioned.write.options(**self.write_options).parquet(f"{folder}/rows")
-            for name, table in appended.items():
-                table.write.parquet(f"{folder}/{name}")
+            for name, entries in logged.items():
+                entries.write.parquet(f"{folder}/{name}")
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Upsert those rows that are new or differ from the stored ones. Doing it twice writes nothing."""
@@ -71,13 +76,19 @@ class UpsertTable:
 
     def take_snapshot(self) -> None:
         """Fold the changes since the last snapshot into a new one."""
-        if self._changes_since_snapshot():
+        if self._changes_to("rows"):
             with self.snapshots.writing(self.version) as folder:
-                self.read().write.parquet(folder)
+                self.read().write.parquet(f"{folder}/rows")
+                for name in self.logs:
+                    self.read_log(name).write.parquet(f"{folder}/{name}")
+
+    def _snapshot_of(self, table: str) -> list[str]:
+        return [f"{self.snapshots.current}/{table}"] if self.snapshots.folders else []
 
-    def _changes_since_snapshot(self) -> list[str]:
+    def _changes_to(self, table: str) -> list[str]:
+        """The table's folders in the changes since the last snapshot."""
         since = self.snapshots.latest
-        return [f"{folder}/rows" for at, folder in self.changes.folders.items() if since is None or at > since]
+        return [f"{folder}/{table}" for at, folder in self.changes.folders.items() if since is None or at > since]
 
     def _read_changes(self, folders: Sequence[str]) -> DataFrame:
         return files.read_parquet(self.spark, self.schema, *folders)

@@ -52,9 +52,8 @@ class Versions:
         self.folders[version] = f"{self.root}/{name}"
 
     def read_all(self, table: str, schema: Schema) -> DataFrame:
-        """An append-only table: the rows of every version that wrote to it."""
-        paths = (f"{folder}/{table}" for folder in self.folders.values())
-        return files.read_parquet(self.spark, schema, *(path for path in paths if files.exists(self.spark, path)))
+        """A table to which every version appends."""
+        return files.read_parquet(self.spark, schema, *(f"{folder}/{table}" for folder in self.folders.values()))
 
 
 def publishing(spark: SparkSession, out_dir: str | None):

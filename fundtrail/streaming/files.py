@@ -25,7 +25,13 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     return (
         feed.parse_lines(lines)
         .selectExpr("*", f"{reason} AS reason")
-        .selectExpr("file_name", *TRANSFER_FIELDS, "reason", "if(reason IS NULL, NULL, line_text) AS line_text", f"{outcome} AS outcome")
+        .selectExpr(
+            "file_name",
+            *TRANSFER_FIELDS,
+            "reason",
+            "if(reason IS NULL, NULL, line_text) AS line_text",
+            f"{outcome} AS outcome",
+        )
     )
 
 

@@ -14,7 +14,8 @@ FLOW_STATS_WITH_NIGHT_SHARE = per_account(FLOW_COLUMNS | NIGHT_SHARE)
 DAILY_ACCOUNT_ACTIVITY = f"""
     SELECT acct, txn_date, count(*) FILTER (side = 'send') AS n_sent, count(*) FILTER (side = 'recv') AS n_received,
            count(*) FILTER {NIGHT} AS n_night, count(*) FILTER (txn_amt % 1000 = 0) AS n_round,
-           count(*) FILTER (txn_amt > 30000) AS n_large, count(*) FILTER (currency_type IS DISTINCT FROM 'TWD') AS n_foreign
+           count(*) FILTER (txn_amt > 30000) AS n_large,
+           count(*) FILTER (currency_type IS DISTINCT FROM 'TWD') AS n_foreign
     FROM {LEGS} GROUP BY acct, txn_date"""
 
 ALERT_CONTACTS = f"""
@@ -23,5 +24,6 @@ ALERT_CONTACTS = f"""
            CASE WHEN payee.acct IS NULL THEN 'from' WHEN payer.acct IS NULL THEN 'to' ELSE 'both' END AS alerted_side,
            least(payer.alert_day, payee.alert_day) AS first_alert_day,
            coalesce(txn_date > first_alert_day, false) AS after_alert, amt_twd
-    FROM {CONVERTED_TRANSFERS} LEFT JOIN alerts payer ON payer.acct = from_acct LEFT JOIN alerts payee ON payee.acct = to_acct
+    FROM {CONVERTED_TRANSFERS} LEFT JOIN alerts payer ON payer.acct = from_acct
+    LEFT JOIN alerts payee ON payee.acct = to_acct
     WHERE payer.acct IS NOT NULL OR payee.acct IS NOT NULL"""

@@ -17,7 +17,14 @@ from fundtrail.sources.versions import Versions
 class RecentNeighbors(UpsertTable):
     """Each account's newest interactions, by ``recency`` from 1. A late one competes by its own time."""
 
-    _LEG = {"acct": "string", "counterparty": "string", "side": "string", "txn_id": "bigint", "instant": "bigint", "t": "bigint"}
+    _LEG = {
+        "acct": "string",
+        "counterparty": "string",
+        "side": "string",
+        "txn_id": "bigint",
+        "instant": "bigint",
+        "t": "bigint",
+    }
 
     def __init__(self, spark: SparkSession, root: str, settings: GraphSettings = GRAPH):
         super().__init__(spark, root, ["acct", "recency"], {**self._LEG, "recency": "int"})
@@ -34,7 +41,9 @@ class RecentNeighbors(UpsertTable):
         self.upsert(version, newest)
 
     def _ranked(self, interactions: DataFrame) -> DataFrame:
-        return top_rows(interactions.select(*self._LEG), ["acct"], graph.NEWEST_FIRST, self.settings.neighbors, "recency")
+        return top_rows(
+            interactions.select(*self._LEG), ["acct"], graph.NEWEST_FIRST, self.settings.neighbors, "recency"
+        )
 
 
 class DailyActivity(UpsertTable):

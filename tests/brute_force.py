@@ -28,7 +28,14 @@ def valid_events(transfers) -> list[Event]:
             continue
         hour, minute, second = clock = tuple(map(int, time.split(":")))
         if hour < 24 and minute < 60 and second < 60 and 0 <= amount < math.inf:
-            values = [math.log1p(amount), not 6 <= hour < 23, day % 7, int(f"{amount:f}"[0]), own == "Y", currency != "TWD"]
+            values = [
+                math.log1p(amount),
+                not 6 <= hour < 23,
+                day % 7,
+                int(f"{amount:f}"[0]),
+                own == "Y",
+                currency != "TWD",
+            ]
             events.append(Event(day, clock, txn_id, payer, payee, day * 10000 + hour * 100 + minute, values))
     return sorted(events)
 
@@ -40,7 +47,9 @@ def weeks(events: list[Event]) -> list[list[Event]]:
 class Network:
     def __init__(self, weights, settings, start=None):
         self.weights, self.settings = weights, settings
-        self.memory = defaultdict(lambda: np.zeros(settings.memory_dim), {a: np.array(v) for a, v in (start or {}).items()})
+        self.memory = defaultdict(
+            lambda: np.zeros(settings.memory_dim), {a: np.array(v) for a, v in (start or {}).items()}
+        )
         self.last_update, self.n_updates, self.interactions = defaultdict(int), defaultdict(int), defaultdict(list)
 
     def layer(self, name, x):
@@ -68,7 +77,9 @@ class Network:
         result, query = self.layer("att_self", self.memory[acct]), self.layer("att_query", self.memory[acct])
         keys, values = [], []
         for other, event in self.recent(acct):
-            edge = self.layer("att_edge", [*np.cos(self.layer("time_enc", [self.last_update[other] - event.t])), *event.values])
+            edge = self.layer(
+                "att_edge", [*np.cos(self.layer("time_enc", [self.last_update[other] - event.t])), *event.values]
+            )
             keys.append(self.layer("att_key", self.memory[other]) + edge)
             values.append(self.layer("att_value", self.memory[other]) + edge)
         for head in np.split(np.arange(len(query)), self.settings.heads) if keys else []:

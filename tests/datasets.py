@@ -115,7 +115,12 @@ def _rates() -> list[tuple]:
 def _scores(rng: random.Random) -> list[tuple]:
     values = [0.0, 0.01, 0.05, 0.2, 0.5, 0.8, 0.95, 0.99, 0.9999995, 1.0, None, nan, -0.1, 1.5]
     settled = [(1, no, acct, at % 5 == 0, values[at % 10]) for no in range(1, 15) for at, acct in enumerate(ACCOUNTS)]
-    unsure = [(2, 1, "a40", False, 0.9), (2, 1, "a41", False, 0.1), (2, 1, "hub", True, 0.92), (2, 3, "a40", False, 0.8)]
+    unsure = [
+        (2, 1, "a40", False, 0.9),
+        (2, 1, "a41", False, 0.1),
+        (2, 1, "hub", True, 0.92),
+        (2, 3, "a40", False, 0.8),
+    ]
     noisy = [(3, no, acct, at % 3 == 0, rng.choice(values)) for no in (1, 2, 4) for at, acct in enumerate(ACCOUNTS)]
     return [*settled, *unsure, (2, 4, "hub", True, 0.5), *noisy, *noisy[::9], (4, 1, "hub", False, None)]
 
@@ -132,11 +137,14 @@ def write_awkward(folder: Path) -> str:
         transfer_lines=[(n, f"file {n % 3}+%.csv", text) for n, (text, _) in enumerate(LINES * 2)],
         alert_accts=[("hub", 30), ("hub", 90), ("a01", None), ("a02", 31), ("c0", 0), (None, 5), ("idle", 1)],
         safe_accts=[(acct,) for acct in ("a01", "a10", "a10", "a11", "", None, "unseen")],
-        predict_requests=[(n * 3, acct, None) for n, acct in enumerate(["a05", None, "unseen", "idle", "a05", *ACCOUNTS])],
+        predict_requests=[
+            (n * 3, acct, None) for n, acct in enumerate(["a05", None, "unseen", "idle", "a05", *ACCOUNTS])
+        ],
         fx_rates=_rates(),
         submissions=[(n, datetime(2024, 6, 9 - n), f1) for n, f1 in enumerate([0.0, 0.0, 1e-12, None, 0.4])],
         submission_rows=[
-            (rng.choice([0, 1, 2, 3, 99]), rng.choice([*ACCOUNTS[:25], None]), rng.choice([0, 1, None])) for _ in range(300)
+            (rng.choice([0, 1, 2, 3, 99]), rng.choice([*ACCOUNTS[:25], None]), rng.choice([0, 1, None]))
+            for _ in range(300)
         ],
         round_scores=_scores(rng),
         acct_embeddings=[(acct, rng.choice(vectors)) for acct in [*ACCOUNTS[::2], "idle"]],

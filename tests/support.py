@@ -74,7 +74,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, tolerance
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    scalars = sorted((f for f in actual.schema if not pa.types.is_list(f.type)), key=lambda f: pa.types.is_floating(f.type))
+    scalars = sorted(
+        (f for f in actual.schema if not pa.types.is_list(f.type)), key=lambda f: pa.types.is_floating(f.type)
+    )
     actual, expected = (table.sort_by([(f.name, "ascending") for f in scalars]) for table in (actual, expected))
     for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
         if pa.types.is_list(got.type):
@@ -97,7 +99,11 @@ def auc(positives: Sequence[float], negatives: Sequence[float]) -> float:
 
 def csv_rows(folder: str) -> list[dict[str, str]]:
     """The rows of a folder of CSV files, in the order of the files' names."""
-    return [row for part in sorted(Path(folder).glob("part-*")) for row in csv.DictReader(io.StringIO(part.read_text("utf-8")))]
+    return [
+        row
+        for part in sorted(Path(folder).glob("part-*"))
+        for row in csv.DictReader(io.StringIO(part.read_text("utf-8")))
+    ]
 
 
 def plan_of(rows: DataFrame) -> str:

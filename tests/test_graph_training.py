@@ -73,7 +73,9 @@ def test_training_lowers_the_loss_survives_a_stop_and_exports_the_trained_memory
     expected = Network(trained, TINY)
     for batch in batched(valid_events(TINY_TRANSFERS), TINY.export_batch):
         expected.record(batch)
-    assert_same_rows(result.drop("label"), arrow_table({"acct": "string", "embedding": "array<double>"}, expected.memory.items()))
+    assert_same_rows(
+        result.drop("label"), arrow_table({"acct": "string", "embedding": "array<double>"}, expected.memory.items())
+    )
 
 
 def test_the_link_head_learns_who_gets_paid_without_seeing_the_test_transfers(spark, tmp_path, monkeypatch):

@@ -43,8 +43,12 @@ def test_a_stopped_run_skips_finished_stages_and_writes_the_verdicts(spark, smal
         LEFT JOIN ({accounts_sql.NIGHT_STATS}) USING (acct)"""
     assert_same_rows(result.select(range(5)), run_sql(small_dir, activity))
     rows = result.sort_by("request_pos").to_pylist()
-    assert all((row["emb_0"] is None) == (row["send_count"] is None) and row["label"] == (row["score"] > 0.5) for row in rows)
-    assert csv_rows(capsys.readouterr().out.strip()) == [{"acct": row["acct"] or "", "label": str(row["label"])} for row in rows]
+    assert all(
+        (row["emb_0"] is None) == (row["send_count"] is None) and row["label"] == (row["score"] > 0.5) for row in rows
+    )
+    assert csv_rows(capsys.readouterr().out.strip()) == [
+        {"acct": row["acct"] or "", "label": str(row["label"])} for row in rows
+    ]
 
 
 def test_a_run_names_the_file_that_it_misses(spark, small_dir, tmp_path):
