@@ -38,10 +38,13 @@ Block = Sequence[Stat]
 
 
 def _digit_block(position: str) -> Block:
+    """Digits are small integers, so plain sums give their deviation exactly and in fewer columns."""
     name, digit = f"{{}}_amt_{position}_digit", f"{position}_digit"
+    n, total, squares = f"double(count({digit}))", f"double(sum({digit}))", f"sum({digit} * {digit})"
+    variance = ratio(f"{n} * {squares} - {total} * {total}", f"{n} * greatest({n} - 1, 0)")
     return [
-        Stat(f"{name}_mean", f"avg({digit})"),
-        Stat(f"{name}_std", f"stddev_samp({digit})"),
+        Stat(f"{name}_mean", ratio(total, n)),
+        Stat(f"{name}_std", f"sqrt({variance})"),
         Stat(f"{name}_min", f"min({digit})", "int"),
         Stat(f"{name}_max", f"max({digit})", "int"),
         Stat(f"{name}_count", f"count({digit})", "bigint"),
@@ -52,13 +55,13 @@ def _flow_block(name: str, amount_name: str, subset: str, pair_count: str) -> Bl
     only = f"FILTER (WHERE {subset})"
     return [
         Stat(f"{amount_name}_sum", f"sum(log_amt) {only}"),
-        Stat(f"{amount_name}_mean", f"avg(log_amt) {only}"),
+        Stat(f"{amount_name}_mean", ratio(f"sum(log_amt) {only}", f"count(log_amt) {only}")),
         Stat(f"{amount_name}_std", f"stddev_samp(log_amt) {only}"),
         Stat(f"{amount_name}_min", f"min(log_amt) {only}"),
         Stat(f"{amount_name}_max", f"max(log_amt) {only}"),
         Stat(f"{name}_count", f"count(*) {only}", "bigint"),
         Stat(f"{name}_foreign_count", f"count_if(is_foreign) {only}", "bigint"),
-        Stat(f"{name}_self_txn_ratio", f"avg(self_flag) {only}"),
+        Stat(f"{name}_self_txn_ratio", ratio(f"sum(self_flag) {only}", f"count(*) {only}")),
         Stat(f"{name}_acct_nunique", f"count_if({pair_count} > 0)", "bigint", source="pairs"),
     ]
 

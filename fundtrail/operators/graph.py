@@ -18,7 +18,7 @@ from fundtrail.sources.versions import Versions
 NEWEST_FIRST = "instant DESC, txn_id DESC, side"
 
 # One window partition covers at most this many of an account's batches.
-BATCHES_PER_WINDOW = 1024
+BATCHES_PER_WINDOW = 16384
 
 # Knuth's multiplicative hash, which gives evaluation the same fake payees in every engine.
 _FIXED_DRAW_MULTIPLIER = 2654435761
@@ -146,11 +146,11 @@ def with_earlier(interactions: DataFrame, fields: Sequence[str], count: int) ->
     if extent < BATCHES_PER_WINDOW:
         return _earlier_in_window(kept, "acct", fields, count)
 
-    spanned = kept.selectExpr("*", f"floor(batch_id / {BATCHES_PER_WINDOW}) AS span")
-    by_span = spanned.drop("batch_id").withColumnRenamed("span", "batch_id")
+    span = f"floor(batch_id / {BATCHES_PER_WINDOW})"
+    by_span = interactions.selectExpr("* EXCEPT (batch_id)", f"{span} AS batch_id")
     carried = with_earlier(by_span, fields, count).selectExpr("acct", "batch_id AS span", "earlier AS carried")
     return (
-        _earlier_in_window(spanned, "acct, span", fields, count)
+        _earlier_in_window(kept.selectExpr("*", f"{span} AS span"), "acct, span", fields, count)
         .join(carried, ["acct", "span"])
         .selectExpr(*kept.columns, f"slice(concat(earlier, carried), 1, {count}) AS earlier")
     )

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions import literals
+from fundtrail.settings import SEED
 
 _BYTES_PER_VALUE = 8
+_KEY_SAMPLE = 0.05
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -84,10 +86,11 @@ def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """For the hash of each hot key, how many quarters of a shuffle partition its rows would fill.
 
     A value repeats among evenly spaced quantiles in proportion to its frequency, so one
-    bounded sketch finds both the hot keys and their weights.
+    bounded sketch finds both the hot keys and their weights. It sees a sample of the keys: an
+    error here costs some balance, and never a row.
     """
     slots = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = rows.selectExpr(f"{key_hash} AS key_hash")
+    hashes = rows.selectExpr(f"{key_hash} AS key_hash").sample(_KEY_SAMPLE, seed=SEED)
     quantiles = hashes.approxQuantile("key_hash", [(slot + 0.5) / slots for slot in range(slots)], 0.25 / slots)
     return {int(value): count for value, count in Counter(quantiles).items() if count > 1}
 

@@ -27,7 +27,8 @@ def trace_funds(transfers: DataFrame, alerts: DataFrame, rules: TransferRules =
             "txn_id", "from_acct", "to_acct", f"{clock.INSTANT} AS instant"
         )
     )
-    reached = account_set(alerts, "improved").selectExpr("*", "0 AS hops", f"{_BEFORE_ALL_TRANSFERS}L AS arrival")
+    sources = account_set(alerts, "improved")
+    reached = checkpoint(sources.selectExpr("*", "0 AS hops", f"{_BEFORE_ALL_TRANSFERS}L AS arrival"))
     for step in count(1):
         frontier = Lookup(reached.where("improved").select("acct", "arrival"), ["acct"])
         if frontier.size == 0:

@@ -122,13 +122,8 @@ def temporal_link_replay(spark: SparkSession, data_dir: str, settings: GraphSett
     events = weekly_events(spark, data_dir, settings)
     memory = MemoryTable(spark, scratch.new_folder(spark, "memory"), weights)
     memory.advance(legs(events))
-    return network.replay_links(events, memory.history(), weights, settings).selectExpr(
-        "txn_id",
-        "int(batch_id) AS week_no",
-        "from_n_neighbors AS from_neighbors",
-        "to_n_neighbors AS to_neighbors",
-        "logit",
-    )
+    scored = network.replay_links(events, memory.history(), weights, settings)
+    return scored.selectExpr("txn_id", "int(batch_id) AS week_no", "from_neighbors", "to_neighbors", "logit")
 
 
 def node_scores(spark: SparkSession, data_dir: str, settings: GraphSettings = GRAPH) -> DataFrame:

@@ -77,8 +77,8 @@ class TreeSettings:
 class SelfTrainingSettings:
     """When self-training trusts a score, when it stops, and how its verdicts are cut.
 
-    A ``positive_weight`` of None is derived from the class sizes, and a ``verdict_cut`` of None
-    is the cut with the best F1 on the holdout.
+    A ``positive_weight`` of None is derived from the class sizes. With ``tune_verdict_cut``, the
+    cut with the best F1 on the holdout takes the place of ``verdict_cut``.
     """
 
     max_rounds: int = 100
@@ -91,7 +91,8 @@ class SelfTrainingSettings:
     f1_tolerance: float = 0.01
     positive_weight: float | None = None
     verdict_round: int = 2
-    verdict_cut: float | None = 0.9999995
+    verdict_cut: float = 0.9999995
+    tune_verdict_cut: bool = False
     seed: int = SEED
 
 

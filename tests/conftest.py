@@ -53,3 +53,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tiny_graph_dir(tmp_path_factory):
     return datasets.write_tiny_graph(tmp_path_factory.mktemp("tiny_graph"))
+
+
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    return datasets.write_planted(tmp_path_factory.mktemp("planted"))
