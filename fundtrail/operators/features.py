@@ -127,22 +127,19 @@ def side_stats(
     for source, rows in sources.items():
         if fields := [f"{stat.sql} AS {stat.field}" for stat in stats if stat.source == source]:
             per_side[source] = aggregate(legs(rows), [*keys, "side"], **{source: f"struct({', '.join(fields)})"})
-    both_sides = aggregate(
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), per_side.values()),
-        keys,
-        **{
-            f"{side}_{name}": f"first({name}, true) FILTER (WHERE side = '{side}')"
-            for side in SIDES
-            for name in per_side
-        },
-    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), per_side.values())
+    side_by_side = {
+        f"{side}_{source}": f"first({source}, true) FILTER (WHERE side = '{side}')"
+        for side in SIDES
+        for source in per_side
+    }
     columns = (
         f"coalesce({side}_{stat.source}.{stat.field}, 0) AS {stat.name.format(side)}"
         for block in blocks
         for side in SIDES
         for stat in block
     )
-    return both_sides.selectExpr(*keys, *columns)
+    return aggregate(stacked, keys, **side_by_side).selectExpr(*keys, *columns)
 
 
 def account_stats(transfers: DataFrame, *blocks: Block, rules: TransferRules = RULES) -> DataFrame:

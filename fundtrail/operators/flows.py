@@ -107,9 +107,8 @@ class FlowTable(UpsertTable):
         lines = feed.unseen_files(lines, self.read_log("files"))
         if not lines.isEmpty():
             version = 0 if self.version is None else self.version + 1
-            self.merge(
-                version, checkpoint(feed.new_transfers(lines).drop("memo")), lines.select("file_name").distinct()
-            )
+            transfers = checkpoint(feed.new_transfers(lines).drop("memo"))
+            self.merge(version, transfers, lines.select("file_name").distinct())
 
     def _unseen(self, pairs: DataFrame) -> DataFrame:
         """The stored pairs are narrowed to the delivery first, so a small one does not shuffle them."""

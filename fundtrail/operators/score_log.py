@@ -178,4 +178,5 @@ def review_queue(
     )
     candidates = scores.join(listed.distinct(), "acct", "left_anti").join(activity, "acct", "left").fillna(0)
     queue = candidates.orderBy(F.desc("score"), F.desc("n_transfers"), "acct").limit(length)
+    # The window sees only the rows that the limit has left.
     return queue.selectExpr("row_number() OVER (ORDER BY score DESC, n_transfers DESC, acct) AS queue_pos", "*")

@@ -13,7 +13,7 @@ from math import ceil, isqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fundtrail.functions import literals
@@ -52,27 +52,22 @@ def nearest_accounts(
 
     centres = _directions(_sample(candidates, n_cells), dim)
     filed = checkpoint(_in_nearest_cells(candidates, centres, np.arange(n_cells), 1))
-    columns = _tiles_per_cell(filed)
-    cells = np.array(sorted(columns))
+    columns = _tiles_per_cell(filed, n_cells)
+    cells = np.flatnonzero(columns)
     probes = _probes_needed(sample, filed, centres[cells], cells, tolerance, recall)
     routed = checkpoint(_in_nearest_cells(queries, centres[cells], cells, probes))
-    rows = _tiles_per_cell(routed)
+    rows = _tiles_per_cell(routed, n_cells)
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        if not len(offered):
+            return pa.table([asked["acct"][:0], offered["acct"], np.zeros(0)], names=list(_MATCH))
         similarity = _similarities(asked, offered, dim)
-        best = similarity.argmax(axis=1) if len(offered) else np.zeros(0, int)
-        return pa.table(
-            {
-                "acct": asked["acct"][: len(best)],
-                "nearest": offered["acct"].take(best),
-                "similarity": similarity[np.arange(len(best)), best],
-            }
-        )
-
-    tiles = _tiled(routed, "tile_row", rows, "tile_column", columns).cogroup(
-        _tiled(filed, "tile_column", columns, "tile_row", rows)
-    )
-    matches = tiles.applyInArrow(search, ddl(_MATCH)).where("acct != nearest")
+        nearest = offered["acct"].take(similarity.argmax(axis=1))
+        return pa.table([asked["acct"], nearest, similarity.max(axis=1)], names=list(_MATCH))
+
+    query_tiles = _tiled(routed, "tile_row", rows, "tile_column", columns)
+    candidate_tiles = _tiled(filed, "tile_column", columns, "tile_row", rows)
+    matches = query_tiles.cogroup(candidate_tiles).applyInArrow(search, ddl(_MATCH)).where("acct != nearest")
     return top_rows(matches, ["acct"], "similarity DESC, nearest", 1)
 
 
@@ -107,16 +102,17 @@ def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, cells: np.ndarray
     return routed.selectExpr("acct", "embedding", "explode(cells) AS cell")
 
 
-def _tiles_per_cell(filed: DataFrame) -> dict[int, int]:
-    return {cell: ceil(size / TILE_SIDE) for cell, size in filed.groupBy("cell").count().collect()}
+def _tiles_per_cell(filed: DataFrame, n_cells: int) -> list[int]:
+    sizes = dict(filed.groupBy("cell").count().collect())
+    return [ceil(sizes.get(cell, 0) / TILE_SIDE) for cell in range(n_cells)]
 
 
-def _tiled(filed: DataFrame, own_axis: str, own: dict[int, int], other_axis: str, other: dict[int, int]):
+def _tiled(filed: DataFrame, own_axis: str, own: list[int], other_axis: str, other: list[int]) -> GroupedData:
     """Group rows by tile: hashed along their own axis, and repeated along the other."""
     return filed.selectExpr(
         "*",
-        f"pmod(xxhash64(acct), {literals.int_map(own)}[cell]) AS {own_axis}",
-        f"explode(sequence(0L, {literals.int_map(other)}[cell] - 1)) AS {other_axis}",
+        f"pmod(xxhash64(acct), {literals.int_array(own)}[int(cell)]) AS {own_axis}",
+        f"explode(sequence(0L, nullif({literals.int_array(other)}[int(cell)], 0) - 1)) AS {other_axis}",
     ).groupBy("cell", "tile_row", "tile_column")
 
 

@@ -33,22 +33,18 @@ def write_embeddings(
     inputs = fingerprint(batched, *(part.tobytes() for name in MEMORY_LAYERS for part in weights[name]))
     memory = MemoryTable(spark, f"{out_dir}/memory-{inputs}", weights)
     memory.advance(legs(batched))
-    exported = mark_listed(memory.read(), is_alert=alerts).selectExpr(
-        "acct", "memory AS embedding", "int(is_alert) AS label"
-    )
+    marked = mark_listed(memory.read(), is_alert=alerts)
+    exported = marked.selectExpr("acct", "memory AS embedding", "int(is_alert) AS label")
+    flat = exported.selectExpr("acct", *training_table.embedding_columns(settings), "label")
     with publishing(spark, out_dir) as folder:
-        write_csv(
-            exported.selectExpr("acct", *training_table.embedding_columns(settings), "label"),
-            f"{folder}/embeddings.csv",
-        )
+        write_csv(flat, f"{folder}/embeddings.csv")
     return exported
 
 
 def read_exported_embeddings(spark: SparkSession, folder: str, settings: GraphSettings = GRAPH) -> DataFrame:
     schema = {"acct": "string", **dict.fromkeys(training_table.embedding_names(settings), "double")}
-    return read_account_csv(spark, f"{folder}/embeddings.csv", schema).selectExpr(
-        "acct", training_table.embedding_array(settings)
-    )
+    flat = read_account_csv(spark, f"{folder}/embeddings.csv", schema)
+    return flat.selectExpr("acct", training_table.embedding_array(settings))
 
 
 def export_embeddings(
@@ -72,7 +68,11 @@ def weekly_memory(spark: SparkSession, data_dir: str, out_dir: str | None, setti
 def memory_weekly_update(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: GraphSettings = GRAPH
 ) -> DataFrame:
-    """Advance a stored memory table week by week. A stored week is never applied again."""
+    """Advance a stored memory table week by week.
+
+    A stored week is never applied again, so transfers that arrive for it afterwards are passed
+    over. ``stream_memory`` applies such transfers to the week that is open instead.
+    """
     return weekly_memory(spark, data_dir, out_dir, settings).read().select(*STATE)
 
 
@@ -104,9 +104,8 @@ def neighbor_attention(spark: SparkSession, data_dir: str, settings: GraphSettin
 def link_scores(spark: SparkSession, data_dir: str, settings: GraphSettings = GRAPH) -> DataFrame:
     """How plausible each observed payer-payee pair is, from stored embeddings."""
     weights = read_weights(spark, data_dir, LINK_LAYERS, settings)
-    return network.link_scores(
-        valid_transfers(spark, data_dir), read_embeddings(spark, data_dir, settings.memory_dim), weights
-    )
+    embeddings = read_embeddings(spark, data_dir, settings.memory_dim)
+    return network.link_scores(valid_transfers(spark, data_dir), embeddings, weights)
 
 
 def link_loss(spark: SparkSession, data_dir: str, settings: GraphSettings = GRAPH) -> DataFrame:

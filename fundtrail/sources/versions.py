@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,11 +72,11 @@ def fingerprint(rows: DataFrame, *others: bytes) -> str:
     return hashlib.sha256(b"".join([str(content).encode(), *others])).hexdigest()[:16]
 
 
-def pin_settings(spark: SparkSession, run_dir: str, settings: Mapping) -> None:
-    """Record a restartable run's settings, and refuse to continue it under different ones."""
-    recorded = Versions(spark, f"{run_dir}/settings")
+def pin(spark: SparkSession, run_dir: str, name: str, value: object) -> None:
+    """Record what a restartable run depends on, and refuse to continue it once that differs."""
+    recorded = Versions(spark, f"{run_dir}/{name}")
     if not recorded.folders:
         with recorded.writing() as folder:
-            files.write_json(spark, f"{folder}/settings.json", settings)
-    elif files.read_json(spark, f"{recorded.current}/settings.json") != json.loads(json.dumps(settings, default=str)):
-        raise ValueError(f"{run_dir} holds a run with other settings; use a new folder")
+            files.write_json(spark, f"{folder}/{name}.json", value)
+    elif files.read_json(spark, f"{recorded.current}/{name}.json") != json.loads(json.dumps(value, default=str)):
+        raise ValueError(f"{run_dir} holds a run with other {name}; use a new folder")

@@ -9,7 +9,7 @@ from fundtrail.sources import files, scratch, upserts
 from fundtrail.sources.schemas import SchemaError
 from fundtrail.sources.tables import read_embeddings
 from fundtrail.sources.upserts import UpsertTable
-from fundtrail.sources.versions import Versions, pin_settings
+from fundtrail.sources.versions import Versions, pin
 from fundtrail.sources.weights import read_weights, weights_table
 from tests.datasets import TINY, TINY_WEIGHTS
 from tests.support import Stopped, frame, tuples
@@ -53,9 +53,9 @@ def test_upserting_the_same_rows_again_writes_nothing(spark, tmp_path):
 
 def test_a_run_cannot_continue_under_other_settings(spark, tmp_path):
     for _ in range(2):
-        pin_settings(spark, str(tmp_path), {"sizes": (1, 2)})
+        pin(spark, str(tmp_path), "settings", {"sizes": (1, 2)})
     with pytest.raises(ValueError, match="other settings"):
-        pin_settings(spark, str(tmp_path), {"sizes": (1, 3)})
+        pin(spark, str(tmp_path), "settings", {"sizes": (1, 3)})
 
 
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
