@@ -77,8 +77,9 @@ class TreeSettings:
 class SelfTrainingSettings:
     """When self-training trusts a score, when it stops, and how its verdicts are cut.
 
-    A ``positive_weight`` of None is derived from the class sizes. With ``tune_verdict_cut``, the
-    cut with the best F1 on the holdout takes the place of ``verdict_cut``.
+    A ``positive_weight`` of None is derived from the class sizes. With ``distinct_inputs``, of
+    accounts with equal inputs only the earliest labelled is fitted on. With ``tune_verdict_cut``,
+    the cut with the best F1 on the holdout takes the place of ``verdict_cut``.
     """
 
     max_rounds: int = 100
@@ -90,6 +91,7 @@ class SelfTrainingSettings:
     patience: int = 10
     f1_tolerance: float = 0.01
     positive_weight: float | None = None
+    distinct_inputs: bool = False
     verdict_round: int = 2
     verdict_cut: float = 0.9999995
     tune_verdict_cut: bool = False
