@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrail.functions import literals
+from fundtrail.operators.grouping import aggregate
 from fundtrail.settings import SEED
+from fundtrail.sources.scratch import checkpoint
 
 _BYTES_PER_VALUE = 8
 _KEY_SAMPLE = 0.05
@@ -85,14 +86,15 @@ class Lookup:
 def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, int]:
     """For the hash of each hot key, how many quarters of a shuffle partition its rows would fill.
 
-    A value repeats among evenly spaced quantiles in proportion to its frequency, so one
-    bounded sketch finds both the hot keys and their weights. It sees a sample of the keys: an
-    error here costs some balance, and never a row.
+    A key is hot from half a partition on, so there are at most two per partition. The counts
+    come from a sample of the keys: an error here costs some balance, and never a row.
     """
-    slots = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = rows.selectExpr(f"{key_hash} AS key_hash").sample(_KEY_SAMPLE, seed=SEED)
-    quantiles = hashes.approxQuantile("key_hash", [(slot + 0.5) / slots for slot in range(slots)], 0.25 / slots)
-    return {int(value): count for value, count in Counter(quantiles).items() if count > 1}
+    quarters = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = rows.selectExpr(f"{key_hash} AS key_hash").sample(_KEY_SAMPLE, seed=SEED)
+    counts = checkpoint(aggregate(sampled, ["key_hash"], n="count(*)"))
+    (total,) = counts.selectExpr("coalesce(sum(n), 0)").first()
+    per_quarter = total // quarters + 1
+    return dict(counts.selectExpr("key_hash", f"n DIV {per_quarter} AS share").where("share >= 2").collect())
 
 
 def account_set(listing: DataFrame, flag: str) -> DataFrame:
