@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.functions import literals, validity
 from fundtrail.operators.grouping import aggregate
-from fundtrail.operators.joins import Lookup
+from fundtrail.operators.joins import CALENDAR_TABLE_BYTES, Lookup
 from fundtrail.operators.transfers import valid
 from fundtrail.sources.schemas import TRANSFER_FIELDS
 from fundtrail.sources.scratch import checkpoint
@@ -130,7 +130,8 @@ def daily_quality(transfers: DataFrame) -> DataFrame:
     """
     content = [name for name in TRANSFER_FIELDS if name != "memo"]
     days = checkpoint(_arrival_days(transfers))
-    overtaken = Lookup(days.select("txn_date", "overtaken_at"), ["txn_date"]).attach(transfers, "txn_id")
+    overtaken_at = Lookup(days.select("txn_date", "overtaken_at"), ["txn_date"], CALENDAR_TABLE_BYTES)
+    overtaken = overtaken_at.attach(transfers, "txn_id")
     distinct = aggregate(overtaken, content, copies="count(*)", late="count_if(txn_id > overtaken_at)")
     counts = aggregate(
         distinct,

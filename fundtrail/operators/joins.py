@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ from fundtrail.operators.grouping import aggregate
 from fundtrail.settings import SEED
 from fundtrail.sources.scratch import checkpoint
 
+# A table that grows with the calendar alone is worth broadcasting up to this size, even where
+# automatic broadcasts are off: the other way is to shuffle every transfer.
+CALENDAR_TABLE_BYTES = 32 << 20
+
 _BYTES_PER_VALUE = 8
 _KEY_SAMPLE = 0.05
 
@@ -42,14 +46,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 class Lookup:
     """A table with one row per key, to be attached to rows that may repeat a key without limit.
 
-    The table is measured once. Within the session's broadcast limit it is broadcast. Beyond it
-    both sides are shuffled, and the rows of each hot key are spread over several tasks.
+    The table is measured once. Within the session's broadcast limit, or within ``always_fits``
+    bytes, it is broadcast. Beyond that both sides are shuffled, and the rows of each hot key are
+    spread over several tasks.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], always_fits: int = 0):
         self.table = table
         self.keys = list(keys)
         self.size = size_in_bytes(table)
+        self.is_small = self.size <= max(broadcast_limit(table.sparkSession), always_fits)
 
     def attach(
         self, rows: DataFrame, spread_by: str, on: Sequence[str] | None = None, prefix: str = "", how: str = "left"
@@ -59,28 +65,34 @@ class Lookup:
         ``spread_by`` lists columns that tell apart the rows of one key. Salting by their hash
         rather than at random gives a retried task the same result.
         """
-        on = list(on or self.keys)
+        return self._joiner(rows, spread_by, list(on or self.keys), prefix, how)(rows)
+
+    def attach_to_both_ends(self, transfers: DataFrame) -> DataFrame:
+        """Add a per-account table twice: as ``from_*`` for the payer and ``to_*`` for the payee."""
+        with_payer = self._joiner(transfers, "txn_id", ["from_acct"], "from_", "left")
+        with_payee = self._joiner(transfers, "txn_id", ["to_acct"], "to_", "left")
+        return with_payee(with_payer(transfers))
+
+    def _joiner(
+        self, like: DataFrame, spread_by: str, on: list[str], prefix: str, how: str
+    ) -> Callable[[DataFrame], DataFrame]:
+        """The join for rows whose keys are distributed as those of ``like``."""
         table = self.table.selectExpr(
             *(f"{key} AS {name}" for key, name in zip(self.keys, on)),
             *(f"{name} AS {prefix}{name}" for name in self.table.columns if name not in self.keys),
         )
-        if self.size <= broadcast_limit(rows.sparkSession):
-            return rows.join(F.broadcast(table), on, how)
+        if self.is_small:
+            return lambda rows: rows.join(F.broadcast(table), on, how)
 
         key_hash = f"hash({', '.join(on)})"
-        shares = _hot_shares(rows, key_hash)
+        shares = _hot_shares(like, key_hash)
         if not shares:
-            return rows.join(table, on, how)
+            return lambda rows: rows.join(table, on, how)
         is_hot = f"{key_hash} IN ({', '.join(map(str, shares))})"
         salts = f"if({is_hot}, {literals.int_map(shares)}[{key_hash}], 1L)"
-        salted_rows = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
-        salted_table = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-        return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
-
-    def attach_to_both_ends(self, transfers: DataFrame, spread_by: str = "txn_id") -> DataFrame:
-        """Add a per-account table twice: as ``from_*`` for the payer and ``to_*`` for the payee."""
-        with_payer = self.attach(transfers, spread_by, ["from_acct"], "from_")
-        return self.attach(with_payer, spread_by, ["to_acct"], "to_")
+        salted = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
+        salt = f"pmod(xxhash64({spread_by}), {salts}) AS _salt"
+        return lambda rows: rows.selectExpr("*", salt).join(salted, [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, int]:
