@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.sources import files
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,9 +36,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for readers that want only some columns or rows."""
-    return files.write_parquet(frame, new_folder(frame.sparkSession, "table"))
+def materialize(frame: DataFrame, **options: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, for readers that want only some columns or rows.
+
+    Nothing reads the write's shuffle files again, so Spark is told to free them at once.
+    """
+    spark = frame.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        return files.write_parquet(frame, new_folder(spark, "table"), **options)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 @contextmanager
