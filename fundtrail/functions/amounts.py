@@ -12,6 +12,8 @@ SELF_FLAG = "int(is_self_txn <=> 'Y')"
 
 # Enough optional decimals for the smallest double.
 _PLAIN_FORMAT = "concat('0.0', repeat('#', 339))"
+# From here on, Java prints some doubles with more digits than they need, and 1e23 as 9.999999999999999E22.
+_MISPRINTED_FROM = literals.double(2**53)
 
 
 def is_finite(value: str) -> str:
@@ -23,13 +25,22 @@ def is_usable(amount: str) -> str:
     return f"({amount} >= 0 AND {amount} < double('Infinity'))"
 
 
+def _scientific(amount: str) -> str:
+    """The amount in the fewest significant digits that read back, followed by zeros and an exponent."""
+    short, longer, longest = (f"format_string('%.{decimals}e', {amount})" for decimals in (14, 15, 16))
+    return f"CASE {amount} WHEN double({short}) THEN {short} WHEN double({longer}) THEN {longer} ELSE {longest} END"
+
+
 def printed(amount: str) -> str:
     """The amount as a plain decimal such as 1234.0 or 47.5; null unless it is finite.
 
     The cast is several times faster than the formatter, but uses exponents outside its range.
     """
+    width = f"int(substring_index({_scientific(amount)}, 'e', -1)) + if({amount} < 0, 2, 1)"
+    huge = f"concat(rpad(regexp_replace({_scientific(amount)}, '[.]|e.*', ''), {width}, '0'), '.0')"
     return f"""CASE WHEN abs({amount}) >= 1e-3 AND abs({amount}) < 1e7 THEN string({amount})
-                    WHEN {is_finite(amount)} THEN format_number({amount}, {_PLAIN_FORMAT}) END"""
+                    WHEN abs({amount}) < {_MISPRINTED_FROM} THEN format_number({amount}, {_PLAIN_FORMAT})
+                    WHEN {is_finite(amount)} THEN {huge} END"""
 
 
 def digit_at(text: str, position: int) -> str:
@@ -44,7 +55,8 @@ def digits(text: str) -> list[str]:
 
 def leading_digit(amount: str) -> str:
     """The first character of a usable amount; 0 below 1."""
-    return f"if({amount} < 1, 0, ascii(string({amount})) - ascii('0'))"
+    text = f"if({amount} < {_MISPRINTED_FROM}, string({amount}), {_scientific(amount)})"
+    return f"if({amount} < 1, 0, ascii({text}) - ascii('0'))"
 
 
 def is_round(amount: str, rules: TransferRules) -> str:

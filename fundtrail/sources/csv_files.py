@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundtrail.sources import files
 from fundtrail.sources.schemas import Schema, SchemaError, ddl
 
+# Spark cuts no piece below 4 MB by default, so a smaller file than this is one task's work anyway.
+SPLIT_FROM_BYTES = 8 << 20
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Sorted rows keep their order across the numbered files."""
@@ -31,34 +36,50 @@ def read_csv(
     """Read a CSV file, or a folder of like files, under a declared schema.
 
     Columns are found by name, and ``optional`` ones are left out when the header lacks them. A
-    malformed row fails the job. Empty text and NaN become null. Spark can split a single large
-    file across tasks only with ``multiline`` off, which rules out line breaks inside fields.
+    malformed row fails the job. Empty text and NaN become null.
+
+    Spark can split a file across tasks only if no field holds a line break. A splittable pass over
+    the large files finds out which do; ``multiline=False`` promises that none does, and saves it.
     """
-    first_line = spark.read.text(files.require(spark, path), lineSep="\n").first()
+    lines = spark.read.text(files.require(spark, path), lineSep="\n")
+    first_line = lines.first()
     header = first_line.value if first_line else ""
     names = next(csv.reader([header]))
     if missing := [name for name in schema if name not in names and name not in optional]:
         raise SchemaError(f"{path}: the header lacks {', '.join(missing)}")
-    rows = spark.read.csv(
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    read = partial(
+        spark.read.csv,
         path,
         schema=ddl({name: schema.get(name, "string") for name in names}),
         header=True,
         enforceSchema=False,
         mode="FAILFAST",
         escape='"',
-        multiLine=multiline,
         # As Python spells them. Java's spellings are understood in any case.
         nanValue="nan",
         positiveInf="inf",
         negativeInf="-inf",
         # Left to detect the line ending, the reader also rewrites line breaks inside fields.
-        lineSep="\r\n" if header.endswith("\r") else "\n",
+        lineSep=line_end,
     )
+    rows = read(multiLine=multiline)
+    if multiline and (splittable := _splittable_files(lines)):
+        is_splittable = F.col("_metadata.file_path").isin(splittable)
+        rows = rows.where(~is_splittable).union(read(multiLine=False).where(is_splittable))
     return rows.selectExpr(
         *(f"nanvl({name}, NULL) AS {name}" if schema[name] == "double" else name for name in schema if name in names)
     )
 
 
+def _splittable_files(lines: DataFrame) -> list[str]:
+    """The files worth splitting in which every line closes the quotes that it opens."""
+    large = lines.where(f"_metadata.file_size >= {SPLIT_FROM_BYTES}")
+    is_open = """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    by_file = large.groupBy("_metadata.file_path").agg(F.expr(f"bool_or({is_open}) AS has_breaks"))
+    return [row[0] for row in by_file.where("NOT has_breaks").collect()]
+
+
 def read_account_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read back a table whose ``acct`` is never null, so that an empty id is the empty string."""
     return read_csv(spark, path, schema).fillna("", "acct")
