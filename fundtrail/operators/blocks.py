@@ -16,11 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fundtrail.functions import literals
+from fundtrail.operators.grouping import aggregate
 from fundtrail.sources.schemas import Schema, ddl
 from fundtrail.sources.scratch import checkpoint
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
+# One window partition covers at most this many of an account's batches.
+BATCHES_PER_SPAN = 16384
+
 
 def batch_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of rows in each batch, by rising ``batch_id``."""
@@ -47,15 +51,26 @@ def mentioned(blocks: DataFrame, accounts: str) -> DataFrame:
 
 
 def with_version_before(wanted: DataFrame, history: DataFrame) -> DataFrame:
-    """Add to each account and batch the account's greatest ``version`` below that batch, or null."""
-    written = history.selectExpr("acct", "version", "version + 1 AS batch_id")
-    newest = "max(version) OVER (PARTITION BY acct ORDER BY batch_id)"
-    return (
-        wanted.unionByName(written, allowMissingColumns=True)
-        .selectExpr("*", f"{newest} AS newest")
-        .where("version IS NULL")
-        .selectExpr(*wanted.columns, "newest AS version")
-    )
+    """Add to each account and batch the account's greatest ``version`` below that batch, or null.
+
+    A hub is wanted by every block of every batch. So the search runs over one row per account and
+    batch, within spans of batches, and each span gets what came before it from one row per span.
+    """
+    marks = version_timeline(wanted, history)
+    earlier_spans = "OVER (PARTITION BY acct ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    spans = aggregate(marks, ["acct", "span"], version="max(version)")
+    carried = spans.selectExpr("acct", "span", f"max(version) {earlier_spans} AS carried")
+    in_span = marks.selectExpr("*", "max(version) OVER (PARTITION BY acct, span ORDER BY batch_id) AS newest")
+    found = in_span.join(carried, ["acct", "span"]).selectExpr("acct", "batch_id", "greatest(newest, carried) version")
+    return wanted.join(found, ["acct", "batch_id"]).select(*wanted.columns, "version")
+
+
+def version_timeline(wanted: DataFrame, history: DataFrame) -> DataFrame:
+    """Per account, the batches that want it or first see a new ``version`` of it, each with its ``span``."""
+    written = history.selectExpr("acct", "version + 1 AS batch_id", "version")
+    both = written.unionByName(wanted.select("acct", "batch_id"), allowMissingColumns=True)
+    marks = aggregate(both, ["acct", "batch_id"], version="max(version)")
+    return marks.selectExpr("*", f"floor(batch_id / {BATCHES_PER_SPAN}) AS span")
 
 
 def map_blocks(blocks: DataFrame, vectors: DataFrame, kernel: Kernel, schema: Schema) -> DataFrame:
