@@ -1,14 +1,15 @@
-"""Approximate nearest neighbours by cosine, through an inverted file of cells.
+"""Approximate nearest neighbours by cosine, through two levels of fitted cells.
 
-Candidates are filed under their nearest centre, and a query is compared with the candidates of
-its few nearest cells only. How many cells it takes to be accurate depends on the data, so that
-number is measured on a sample of queries against an exact search.
+Candidates are filed under their nearest coarse centre, and a query goes to its few nearest cells
+only. How many it takes to be accurate depends on the data, so that number is measured on a sample
+of queries against an exact search. Each task fits finer cells to the candidates that it holds, and
+skips those whose centre and spread rule out a better match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, isqrt
+from math import cbrt, ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,14 @@ from fundtrail.settings import SEED
 from fundtrail.sources.schemas import ddl, empty_table
 from fundtrail.sources.scratch import checkpoint
 
-# These two bound what every task receives: at 128 values, 8 MB of centres and 1 MB of sample.
-MAX_CELLS = 8192
 SAMPLE_QUERIES = 1000
 
 # A crowded cell is cut into tiles of about this many queries by this many candidates.
-TILE_SIDE = 2048
+TILE_SIDE = 32768
+
+_ROWS_PER_CENTRE = 16
+_FIT_STEPS = 8
+_ROWS_AT_ONCE = 512
 
 _MATCH = {"acct": "string", "nearest": "string", "similarity": "double"}
 
@@ -46,11 +49,12 @@ def nearest_accounts(
     # Of many copies of a vector two suffice: one of them is not the query itself.
     candidates = checkpoint(top_rows(candidates.where(has_direction), ["embedding"], "acct", 2))
     sample = _sample(queries, SAMPLE_QUERIES)
-    n_cells = min(isqrt(candidates.count()), MAX_CELLS)
+    # Only the coarse centres travel with every task: 10 MB of them for 10**12 candidates of 128 values.
+    n_cells = ceil(cbrt(candidates.count()))
     if not n_cells or not len(sample):
         return empty_table(queries.sparkSession, _MATCH)
 
-    centres = _directions(_sample(candidates, n_cells), dim)
+    centres = fit_centres(_directions(_sample(candidates, n_cells * _ROWS_PER_CENTRE), dim), n_cells)
     filed = checkpoint(_in_nearest_cells(candidates, centres, np.arange(n_cells), 1))
     columns = _tiles_per_cell(filed, n_cells)
     cells = np.flatnonzero(columns)
@@ -59,11 +63,12 @@ def nearest_accounts(
     rows = _tiles_per_cell(routed, n_cells)
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(offered):
-            return pa.table([asked["acct"][:0], offered["acct"], np.zeros(0)], names=list(_MATCH))
-        similarity = _similarities(asked, offered, dim)
-        nearest = offered["acct"].take(similarity.argmax(axis=1))
-        return pa.table([asked["acct"], nearest, similarity.max(axis=1)], names=list(_MATCH))
+        if not len(asked) or not len(offered):
+            return pa.table([asked["acct"][:0], offered["acct"][:0], np.zeros(0)], names=list(_MATCH))
+        offered = offered.sort_by("acct")
+        itself = pc.index_in(asked["acct"], value_set=offered["acct"]).fill_null(-1).to_numpy()
+        nearest, similarity, _ = best_matches(_directions(asked, dim), _directions(offered, dim), itself)
+        return pa.table([asked["acct"], offered["acct"].take(nearest), similarity], names=list(_MATCH))
 
     query_tiles = _tiled(routed, "tile_row", rows, "tile_column", columns)
     candidate_tiles = _tiled(filed, "tile_column", columns, "tile_row", rows)
@@ -71,6 +76,48 @@ def nearest_accounts(
     return top_rows(matches, ["acct"], "similarity DESC, nearest", 1)
 
 
+def fit_centres(directions: np.ndarray, count: int) -> np.ndarray:
+    """Spherical k-means on a sample, started from points that lie far apart."""
+    sample = np.random.default_rng(SEED).permutation(directions)[: count * _ROWS_PER_CENTRE]
+    centres, closeness = np.empty((count, sample.shape[1])), np.full(len(sample), -1.0)
+    for centre in centres:
+        centre[:] = sample[closeness.argmin()]
+        closeness = np.maximum(closeness, sample @ centre)
+    for _ in range(_FIT_STEPS):
+        sums = centres * 1e-9
+        np.add.at(sums, _nearest_centres(sample, centres), sample)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
+
+
+def best_matches(asked: np.ndarray, offered: np.ndarray, itself: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each direction's most similar offered one but ``itself``, their cosine, and how many pairs were compared."""
+    centres = fit_centres(offered, isqrt(len(offered)))
+    cell_of = _nearest_centres(offered, centres)
+    members = [np.flatnonzero(cell_of == cell) for cell in range(len(centres))]
+    spread = [np.arccos((offered[rows] @ centre).min(initial=1).clip(-1)) for rows, centre in zip(members, centres)]
+    angles = np.arccos((asked @ centres.T).clip(-1, 1))
+    at_best, home = np.cos((angles - spread).clip(min=0)), angles.argmin(axis=1)
+    nearest, best, compared = np.zeros(len(asked), np.int64), np.full(len(asked), -np.inf), 0
+    for at_home in (True, False):
+        for cell, columns in enumerate(members):
+            visitors = np.flatnonzero(((home == cell) == at_home) & (at_best[:, cell] > best) & (len(columns) > 0))
+            for start in range(0, len(visitors), _ROWS_AT_ONCE):
+                rows = visitors[start : start + _ROWS_AT_ONCE]
+                cosines = (asked[rows] @ offered[columns].T).clip(-1, 1)
+                cosines[itself[rows, None] == columns] = -np.inf
+                better = cosines.max(axis=1) > best[rows]
+                nearest[rows[better]] = columns[cosines[better].argmax(axis=1)]
+                best[rows[better]] = cosines[better].max(axis=1)
+                compared += cosines.size
+    return nearest, best, compared
+
+
+def _nearest_centres(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    lots = np.split(directions, range(_ROWS_AT_ONCE, len(directions), _ROWS_AT_ONCE))
+    return np.concatenate([(lot @ centres.T).argmax(axis=1) for lot in lots])
+
+
 def _sample(vectors: DataFrame, size: int) -> pa.Table:
     return vectors.orderBy(F.expr(f"xxhash64({SEED}, acct)")).limit(size).toArrow()
 
@@ -93,8 +140,8 @@ def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, cells: np.ndarray
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), TILE_SIDE):
-                part = batch.slice(start, TILE_SIDE)
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                part = batch.slice(start, _ROWS_AT_ONCE)
                 nearest = np.argpartition(_directions(part, centres.shape[1]) @ centres.T, -count, axis=1)[:, -count:]
                 yield part.append_column("cells", to_column(cells[nearest]))
 
