@@ -1,7 +1,7 @@
 """The network's matrix steps, applied inside a task to one block of rows.
 
 Each step returns its output and a ``backward`` function. Training calls that with the gradient
-of the output; it records the gradients of the step's layers and returns that of its input.
+of the output; it adds to the gradients of the step's layers and returns those of its learnt inputs.
 """
 
 from __future__ import annotations
@@ -33,11 +33,11 @@ class Neighborhood(NamedTuple):
 
     def match(self, probes: np.ndarray) -> np.ndarray:
         """The dot product of each head's probe with each slot."""
-        return np.einsum("ahv,asv->ahs", probes, self.values)
+        return probes @ self.values.swapaxes(1, 2)
 
     def pool(self, shares: np.ndarray) -> np.ndarray:
         """Each head's weighted sum of the slots."""
-        return np.einsum("ahs,asv->ahv", shares, self.values)
+        return shares @ self.values
 
 
 def layer_shapes(graph: GraphSettings) -> dict[str, tuple[int, int]]:
@@ -62,33 +62,48 @@ def _affine(weights: Weights, name: str, x: np.ndarray) -> np.ndarray:
     return x @ matrix.T + bias
 
 
+def _add(gradients: Weights, name: str, d_matrix: np.ndarray, d_bias: np.ndarray) -> None:
+    matrix, bias = gradients.get(name, (0, 0))
+    gradients[name] = (matrix + d_matrix, bias + d_bias)
+
+
 def _record(gradients: Weights, name: str, x: np.ndarray, d_out: np.ndarray) -> None:
-    gradients[name] = (d_out.T @ x, d_out.sum(axis=0))
+    _add(gradients, name, d_out.T @ x, d_out.sum(axis=0))
 
 
-def encode_time(weights: Weights, gaps: np.ndarray) -> np.ndarray:
+def encode_time(weights: Weights, gaps: np.ndarray) -> Step:
+    """Gaps span many periods, so whole turns are taken off in double precision whatever the weights' own."""
     frequencies, phases = weights["time_enc"]
-    return np.cos(gaps.astype(phases.dtype)[:, None] * frequencies.T + phases)
+    turns = gaps[..., None].astype(float) * (frequencies[:, 0].astype(float) / (2 * np.pi))
+    angles = (turns - np.rint(turns)).astype(phases.dtype, copy=False) * (2 * np.pi) + phases
+
+    def backward(d_out: np.ndarray, gradients: Weights) -> None:
+        d_angles = (-d_out * np.sin(angles)).reshape(-1, len(phases))
+        _record(gradients, "time_enc", gaps.reshape(-1, 1).astype(phases.dtype), d_angles)
+
+    return np.cos(angles), backward
 
 
 def update_memory(weights: Weights, message: np.ndarray) -> Step:
-    """A gated recurrent unit. The message starts with the account's own memory."""
+    """A gated recurrent unit. The message starts with the account's own memory and ends with the encoded gap."""
     memory = message[:, : len(weights["mem_n"][1])]
     reset = sigmoid(_affine(weights, "msg_r", message) + _affine(weights, "mem_r", memory))
     keep = sigmoid(_affine(weights, "msg_z", message) + _affine(weights, "mem_z", memory))
     recalled = _affine(weights, "mem_n", memory)
     candidate = np.tanh(_affine(weights, "msg_n", message) + reset * recalled)
 
-    def backward(d_out: np.ndarray, gradients: Weights) -> None:
+    def backward(d_out: np.ndarray, gradients: Weights) -> np.ndarray:
         d_candidate = d_out * (1 - keep) * (1 - candidate**2)
         d_reset = d_candidate * recalled * reset * (1 - reset)
         d_keep = d_out * (memory - candidate) * keep * (1 - keep)
         _record(gradients, "msg_n", message, d_candidate)
         _record(gradients, "mem_n", memory, d_candidate * reset)
         for gate, d_gate in (("r", d_reset), ("z", d_keep)):
-            _record(gradients, f"msg_{gate}", message, d_gate)
-            d_matrix, d_bias = gradients[f"msg_{gate}"]
-            gradients[f"mem_{gate}"] = (d_matrix[:, : memory.shape[1]], d_bias)
+            d_matrix, d_bias = d_gate.T @ message, d_gate.sum(axis=0)
+            _add(gradients, f"msg_{gate}", d_matrix, d_bias)
+            _add(gradients, f"mem_{gate}", d_matrix[:, : memory.shape[1]], d_bias)
+        gates = {"msg_r": d_reset, "msg_z": d_keep, "msg_n": d_candidate}
+        return sum(d_gate @ weights[name][0][:, -len(weights["time_enc"][1]) :] for name, d_gate in gates.items())
 
     return (1 - keep) * candidate + keep * memory, backward
 
@@ -119,34 +134,39 @@ def attend(
     used, connected = neighbors.used[:, None, :], neighbors.used.any(axis=1, keepdims=True)
 
     query = (_affine(weights, "att_query", memory) * scale).reshape(rows, heads, -1)
-    scores = np.where(used, neighbors.match(_per_head(query, key_map)), -1e30)
+    probes = _per_head(query, key_map)
+    scores = np.where(used, neighbors.match(probes), -1e30)
     shares = np.exp(scores - scores.max(axis=2, keepdims=True))
     shares *= used / shares.sum(axis=2, keepdims=True)
     pooled = neighbors.pool(shares * dropout)
     blended = _per_head(pooled, value_map.swapaxes(1, 2)).reshape(rows, dim)
     blended += connected * (weights["att_value"][1] + weights["att_edge"][1])
 
-    def backward(d_out: np.ndarray, gradients: Weights) -> np.ndarray:
+    def backward(d_out: np.ndarray, gradients: Weights) -> tuple[np.ndarray, np.ndarray]:
         d_blended = d_out.reshape(rows, heads, -1)
-        d_shares = neighbors.match(_per_head(d_blended, value_map)) * dropout
-        d_probe = neighbors.pool(shares * (d_shares - (shares * d_shares).sum(axis=2, keepdims=True)))
+        d_pooled = _per_head(d_blended, value_map)
+        d_shares = neighbors.match(d_pooled) * dropout
+        d_scores = shares * (d_shares - (shares * d_shares).sum(axis=2, keepdims=True))
+        d_probe = neighbors.pool(d_scores)
         d_query = _per_head(d_probe, key_map.swapaxes(1, 2)).reshape(rows, dim) * scale
         d_key, d_value = _per_head_gradient(query, d_probe), _per_head_gradient(d_blended, pooled)
         d_bias = (connected * d_out).sum(axis=0)
-        gradients["att_key"] = (d_key[:, :dim], np.zeros_like(d_bias))
-        gradients["att_value"] = (d_value[:, :dim], d_bias)
-        gradients["att_edge"] = (d_key[:, dim:] + d_value[:, dim:], d_bias)
+        _add(gradients, "att_key", d_key[:, :dim], np.zeros_like(d_bias))
+        _add(gradients, "att_value", d_value[:, :dim], d_bias)
+        _add(gradients, "att_edge", d_key[:, dim:] + d_value[:, dim:], d_bias)
         _record(gradients, "att_query", memory, d_query)
         _record(gradients, "att_self", memory, d_out)
-        return d_query @ weights["att_query"][0] + d_out @ weights["att_self"][0]
+        d_slots = np.hstack([d_scores, shares * dropout]).swapaxes(1, 2) @ np.hstack([probes, d_pooled])
+        return d_query @ weights["att_query"][0] + d_out @ weights["att_self"][0], d_slots
 
     return blended + _affine(weights, "att_self", memory), backward
 
 
-def _sum_by_row(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+def add_to_rows(sums: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Add each row of ``values`` to the named row of ``sums``, in place."""
     width = values.shape[1]
-    cells = (rows[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(cells, values.ravel(), count * width).reshape(count, width).astype(values.dtype)
+    np.add.at(sums.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    return sums
 
 
 def score_links(weights: Weights, vectors: np.ndarray, payers: np.ndarray, payees: np.ndarray) -> Step:
@@ -158,7 +178,7 @@ def score_links(weights: Weights, vectors: np.ndarray, payers: np.ndarray, payee
 
     def backward(d_out: np.ndarray, gradients: Weights) -> np.ndarray:
         d_hidden = d_out[:, None] * readout * (hidden > 0)
-        d_payers, d_payees = (_sum_by_row(d_hidden, ends, len(vectors)) for ends in (payers, payees))
+        d_payers, d_payees = (add_to_rows(np.zeros_like(vectors), ends, d_hidden) for ends in (payers, payees))
         _record(gradients, "link_out", hidden, d_out[:, None])
         _record(gradients, "link_src", vectors, d_payers)
         _record(gradients, "link_dst", vectors, d_payees)

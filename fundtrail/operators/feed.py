@@ -10,7 +10,7 @@ from fundtrail.operators.joins import CALENDAR_TABLE_BYTES, Lookup
 from fundtrail.operators.transfers import valid
 from fundtrail.sources.schemas import TRANSFER_FIELDS
 from fundtrail.sources.scratch import checkpoint
-from fundtrail.sources.versions import Versions
+from fundtrail.sources.upserts import ChangeLog
 
 HEADER = ",".join(TRANSFER_FIELDS)
 FILE_LOG = {"file_name": "string"}
@@ -78,24 +78,26 @@ class LoadedFiles:
     _QUARANTINE = {**_ORIGIN, "status": "string", "line_text": "string"}
 
     def __init__(self, spark: SparkSession, root: str):
-        self.deliveries = Versions(spark, root)
+        tables = {"loaded": self._LOADED, "quarantine": self._QUARANTINE, "files": FILE_LOG}
+        self.deliveries = ChangeLog(spark, root, tables)
 
     def load(self, lines: DataFrame) -> None:
         """Store a delivery of whole files, passing over files that were loaded before."""
-        if self.deliveries.folders:
-            lines = unseen_files(lines, self.deliveries.read_all("files", FILE_LOG))
+        if self.deliveries.runs:
+            lines = unseen_files(lines, self.deliveries.read_log("files"))
         parsed = checkpoint(parse_lines(lines))
-        with self.deliveries.writing() as folder:
-            broken = parsed.where("status IN ('bad_shape', 'bad_number')")
-            parsed.where("status = 'loaded'").select(*self._LOADED).write.parquet(f"{folder}/loaded")
-            broken.select(*self._QUARANTINE).write.parquet(f"{folder}/quarantine")
-            lines.select("file_name").distinct().write.parquet(f"{folder}/files")
+        self.deliveries.append(
+            self.deliveries.next_version,
+            loaded=parsed.where("status = 'loaded'").select(*self._LOADED),
+            quarantine=parsed.where("status IN ('bad_shape', 'bad_number')").select(*self._QUARANTINE),
+            files=lines.select("file_name").distinct(),
+        )
 
     def loaded(self) -> DataFrame:
-        return self.deliveries.read_all("loaded", self._LOADED)
+        return self.deliveries.read_log("loaded")
 
     def quarantine(self) -> DataFrame:
-        return self.deliveries.read_all("quarantine", self._QUARANTINE)
+        return self.deliveries.read_log("quarantine")
 
     def outcomes(self) -> DataFrame:
         """Every stored line with its status, and its values if it was loaded."""

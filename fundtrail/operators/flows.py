@@ -13,7 +13,7 @@ from fundtrail.operators.joins import broadcast_if_small
 from fundtrail.operators.transfers import SIDES, with_traits
 from fundtrail.settings import RULES, TransferRules
 from fundtrail.sources.scratch import checkpoint
-from fundtrail.sources.upserts import UpsertTable
+from fundtrail.sources.upserts import UpsertTable, bucket_of
 
 FLOW_COLUMNS = columns_of(FLOW)
 
@@ -83,6 +83,7 @@ class FlowTable(UpsertTable):
     """
 
     logs = {"pairs": _PAIR, "files": feed.FILE_LOG}
+    cells = {"rows": [bucket_of("acct")], "pairs": [bucket_of(*_PAIR)]}
 
     def __init__(self, spark: SparkSession, root: str, rules: TransferRules = RULES):
         super().__init__(spark, root, ["acct"], {"acct": "string", **columns_of(FLOW, _NIGHT_COUNT)})
@@ -106,14 +107,13 @@ class FlowTable(UpsertTable):
         """Add the valid transfers of a delivery of whole files, passing over files merged before."""
         lines = feed.unseen_files(lines, self.read_log("files"))
         if not lines.isEmpty():
-            version = 0 if self.version is None else self.version + 1
             transfers = checkpoint(feed.new_transfers(lines).drop("memo"))
-            self.merge(version, transfers, lines.select("file_name").distinct())
+            self.merge(self.next_version, transfers, lines.select("file_name").distinct())
 
     def _unseen(self, pairs: DataFrame) -> DataFrame:
         """The stored pairs are narrowed to the delivery first, so a small one does not shuffle them."""
         keys = list(_PAIR)
-        known = self.read_log("pairs").join(broadcast_if_small(pairs.select(*keys)), keys, "left_semi")
+        known = self.read_log("pairs", only=broadcast_if_small(pairs.select(*keys)))
         return pairs.join(known, keys, "left_anti")
 
     def _added_to_stored(self, summaries: DataFrame, version: int) -> DataFrame:

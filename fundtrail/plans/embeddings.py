@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtrail.models.layers import ATTENTION_LAYERS, ENCODER_LAYERS, LINK_LAYERS, MEMORY_LAYERS, NODE_LAYERS, Weights
 from fundtrail.operators import graph, network, training_table
 from fundtrail.operators.joins import mark_listed
-from fundtrail.operators.memory import STATE, MemoryTable
+from fundtrail.operators.memory import STATE, MemoryTable, RevisableMemory
 from fundtrail.operators.transfers import legs
 from fundtrail.plans import temporal_graph
-from fundtrail.plans.inputs import read_events, valid_transfers, weekly_events
+from fundtrail.plans.inputs import read_events, sequenced_events, valid_transfers, weekly_events
 from fundtrail.settings import GRAPH, GraphSettings
 from fundtrail.sources import scratch
 from fundtrail.sources.csv_files import read_account_csv, write_csv
@@ -48,18 +48,22 @@ def read_exported_embeddings(spark: SparkSession, folder: str, settings: GraphSe
 
 
 def export_embeddings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: GraphSettings = GRAPH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: GraphSettings = GRAPH,
+    weights_dir: str | None = None,
 ) -> DataFrame:
     """Roll every account's memory over all transfers with the stored weights, and export it with its label."""
-    weights, alerts = read_weights(spark, data_dir, MEMORY_LAYERS, settings), read_table(spark, data_dir, "alert_accts")
-    events = graph.sequenced(read_events(spark, data_dir, settings, "from_acct", "to_acct", "t", "msg")).rows
-    return write_embeddings(events, alerts, weights, out_dir, settings)
+    weights = read_weights(spark, weights_dir or data_dir, MEMORY_LAYERS, settings)
+    alerts = read_table(spark, data_dir, "alert_accts")
+    return write_embeddings(sequenced_events(spark, data_dir, settings).rows, alerts, weights, out_dir, settings)
 
 
 def weekly_memory(spark: SparkSession, data_dir: str, out_dir: str | None, settings: GraphSettings) -> MemoryTable:
     """The memory table that starts from the stored embeddings, advanced through every week."""
     weights = read_weights(spark, data_dir, MEMORY_LAYERS, settings)
-    memory = MemoryTable(spark, out_dir or scratch.new_folder(spark, "memory"), weights)
+    memory = RevisableMemory(spark, out_dir or scratch.new_folder(spark, "memory"), weights)
     memory.start_from(read_embeddings(spark, data_dir, settings.memory_dim))
     memory.advance(legs(weekly_events(spark, data_dir, settings)))
     return memory
@@ -70,8 +74,8 @@ def memory_weekly_update(
 ) -> DataFrame:
     """Advance a stored memory table week by week.
 
-    A stored week is never applied again, so transfers that arrive for it afterwards are passed
-    over. ``stream_memory`` applies such transfers to the week that is open instead.
+    Transfers that arrive for a stored week take the table back to before that week, so the result
+    is that of a fresh run. ``stream_memory`` applies such transfers to the week that is open instead.
     """
     return weekly_memory(spark, data_dir, out_dir, settings).read().select(*STATE)
 

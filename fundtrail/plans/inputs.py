@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.operators import features, fx, graph, labels, training_table
+from fundtrail.operators.ordering import Numbered
 from fundtrail.operators.transfers import valid
 from fundtrail.settings import GRAPH, RULES, GraphSettings, TransferRules
-from fundtrail.sources import scratch
 from fundtrail.sources.tables import read_embeddings, read_table
 
 
@@ -25,6 +25,13 @@ def read_events(spark: SparkSession, data_dir: str, settings: GraphSettings, *co
     return graph.events(valid_transfers(spark, data_dir), graph=settings).select("txn_id", "instant", *columns)
 
 
+def sequenced_events(
+    spark: SparkSession, data_dir: str, settings: GraphSettings, rules: TransferRules = RULES
+) -> Numbered:
+    """What the graph network reads of each event, with its place in time order."""
+    return graph.sequenced(graph.events(valid_transfers(spark, data_dir), rules, settings).drop("txn_date"))
+
+
 def weekly_events(spark: SparkSession, data_dir: str, settings: GraphSettings) -> DataFrame:
     return graph.in_weeks(graph.events(valid_transfers(spark, data_dir), graph=settings))
 
@@ -35,18 +42,18 @@ def home_currency_features(spark: SparkSession, data_dir: str, rules: TransferRu
     return features.account_features(converted, rules)
 
 
-def unlabelled_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlabelled_table(spark: SparkSession, data_dir: str, rules: TransferRules = RULES) -> DataFrame:
     """The packed training table without its label."""
     embeddings = read_embeddings(spark, data_dir, GRAPH.memory_dim)
-    return training_table.merge_embeddings(home_currency_features(spark, data_dir), embeddings)
+    return training_table.merge_embeddings(home_currency_features(spark, data_dir, rules), embeddings)
 
 
-def active_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_inputs(spark: SparkSession, data_dir: str, rules: TransferRules = RULES) -> DataFrame:
     """``acct`` and the 230 ``inputs`` of every account that has a valid transfer."""
-    active = unlabelled_table(spark, data_dir).where("features IS NOT NULL")
+    active = unlabelled_table(spark, data_dir, rules).where("features IS NOT NULL")
     return training_table.with_inputs(active).select("acct", "inputs")
 
 
-def classed_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``active_inputs`` with ``list_class``, stored because fitting and scoring both read it."""
-    return scratch.materialize(labels.classify(active_inputs(spark, data_dir), *read_lists(spark, data_dir)))
+def classed_inputs(spark: SparkSession, data_dir: str, rules: TransferRules = RULES) -> DataFrame:
+    """``active_inputs`` with ``list_class``."""
+    return labels.classify(active_inputs(spark, data_dir, rules), *read_lists(spark, data_dir))

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.sources.schemas import Schema, ddl, empty_table
 
+# Write options for vectors and packed records, which neither repeat nor compress.
+PLAIN_VALUES = {"parquet.enable.dictionary": "false", "compression": "none"}
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as it expects it."""
@@ -40,17 +43,25 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small new document; an existing file is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; an existing one is an error."""
     system, location = locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(json.dumps(value, indent=2, default=str).encode())
+        stream.write(content)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    write_bytes(spark, path, json.dumps(value, indent=2, default=str).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
 
 
 def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtrail.sources import files
 from fundtrail.sources.schemas import TABLES, conform, ddl
 
+DELIVERY_BYTES = 64 << 30
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open a table, failing at once if it is absent or its columns are not the declared ones."""
@@ -14,12 +16,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), TABLES[name], path)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, delivery_bytes: int | None = 64 << 30) -> DataFrame:
-    """Read a table's files as they appear, at most ``delivery_bytes`` at a time."""
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table's files as they appear, at most ``DELIVERY_BYTES`` or one file at a time."""
     read_table(spark, folder, name)
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if delivery_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", delivery_bytes)
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", DELIVERY_BYTES)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

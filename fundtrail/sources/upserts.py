@@ -1,94 +1,156 @@
-"""A keyed Parquet table that is changed by writing only the rows that change."""
+"""Parquet tables that are changed by writing only the rows that change."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtrail.operators.grouping import top_rows
 from fundtrail.sources import files
 from fundtrail.sources.schemas import Schema
 from fundtrail.sources.scratch import checkpoint
 from fundtrail.sources.versions import Versions
 
-# Reading costs one folder per change since the last snapshot, so there are never more than this.
-CHANGES_PER_SNAPSHOT = 24
+# This many runs of one level are merged into one of the next. So both the folders that a read opens
+# and the times that a row is rewritten grow with the logarithm of the number of changes.
+RUNS_PER_MERGE = 24
 
+_BUCKETS = 4096
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
 
-class UpsertTable:
-    """Changes under rising version numbers, on top of an occasional snapshot.
 
-    Each row's ``version`` column names the change that last wrote it. A subclass may declare
-    ``logs``: append-only tables that are committed together with the rows.
+def bucket_of(*columns: str) -> str:
+    return f"pmod(xxhash64({', '.join(columns)}), {_BUCKETS})"
+
+
+class Run(NamedTuple):
+    """A folder that stands for the changes from ``first`` up to the next run."""
+
+    folder: str
+    first: int
+    level: int
+
+
+class ChangeLog:
+    """Append-only tables that are committed together, under rising version numbers.
+
+    ``cells`` may give a table some integer expressions with a bounded number of values. Its files
+    are sorted by them in small pages, so that a read for a few keys skips all other pages.
     """
 
-    logs: Mapping[str, Schema] = {}
+    cells: Mapping[str, Sequence[str]] = {}
     write_options: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: Schema):
+    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Schema]):
         self.spark = spark
-        self.keys = list(keys)
-        self.schema = {**schema, "version": "bigint"}
+        self.tables = tables
         self.changes = Versions(spark, f"{root}/changes")
-        self.snapshots = Versions(spark, f"{root}/snapshots")
+        self.merges = Versions(spark, f"{root}/merges")
+        self.runs = self._find_runs()
 
     @property
     def version(self) -> int | None:
         """The last finished change; None for a new table."""
-        return self.changes.latest if self.changes.folders else self.snapshots.latest
+        return self.changes.latest
+
+    @property
+    def next_version(self) -> int:
+        return 0 if self.version is None else self.version + 1
 
     def has_applied(self, version: int) -> bool:
         return self.version is not None and version <= self.version
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match ``only``, a table of some or all key columns."""
-        snapshot, changes = self._snapshot_of("rows"), self._changes_to("rows")
-        rows = files.read_parquet(self.spark, self.schema, *snapshot).union(self._read_changes(changes))
+    def read_log(self, table: str, only: DataFrame | None = None) -> DataFrame:
+        """A table's rows, or those that match ``only``, which must have the columns that its cells read."""
+        rows = self._stored(table, self.runs)
         if only is not None:
+            if cells := self.cells.get(table):
+                for number, touched in enumerate(only.selectExpr(*(f"collect_set({cell})" for cell in cells)).first()):
+                    rows = rows.where(f"cell_{number} IN ({', '.join(map(str, touched or ['NULL']))})")
             rows = rows.join(only, only.columns, "left_semi")
-        if len(snapshot) + len(changes) <= 1:
-            return rows
-        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY version DESC)"
-        return rows.selectExpr("*", f"{age} AS age").where("age = 1").drop("age")
+        return rows.selectExpr(*self.tables[table])
 
-    def read_log(self, name: str) -> DataFrame:
-        paths = [path for path in self._snapshot_of(name) + self._changes_to(name) if files.exists(self.spark, path)]
-        return files.read_parquet(self.spark, self.logs[name], *paths)
-
-    def upsert(self, version: int, rows: DataFrame, **logged: DataFrame) -> None:
-        """Insert or replace ``rows`` and append to the named logs, all in one commit."""
+    def append(self, version: int, **additions: DataFrame) -> None:
         if self.has_applied(version):
             raise ValueError(f"change {version} is not newer than the stored version {self.version}")
-        if len(self._changes_to("rows")) >= CHANGES_PER_SNAPSHOT:
-            self.take_snapshot()
         with self.changes.writing(version) as folder:
-            versioned = rows.selectExpr("*", f"{version}L AS version")
-            versioned.write.options(**self.write_options).parquet(f"{folder}/rows")
-            for name, entries in logged.items():
-                entries.write.parquet(f"{folder}/{name}")
+            for table, rows in additions.items():
+                self._write(table, rows, folder)
+        self.runs.append(Run(folder, version, 0))
+        self._merge_full_levels()
+
+    def rewind(self, version: int) -> None:
+        """Take back the changes from ``version`` on, so that they can be made anew."""
+        self.merges.withdraw_from(version)
+        self.changes.withdraw_from(version)
+        self.runs = self._find_runs()
+
+    def _condensed(self, table: str, rows: DataFrame) -> DataFrame:
+        """What has to be kept of a table's rows from several runs."""
+        return rows
+
+    def _merge_full_levels(self) -> None:
+        level = 0
+        while sum(run.level == level for run in self.runs) + (level > 0) >= RUNS_PER_MERGE:
+            level += 1
+        if merged := [run for run in self.runs if run.level < level]:
+            with self.merges.writing(self.version) as folder:
+                for table, schema in self.tables.items():
+                    self._write(table, self._condensed(table, self._stored(table, merged).select(*schema)), folder)
+                files.write_json(self.spark, f"{folder}/run.json", {"first": merged[0].first, "level": level})
+            self.runs[-len(merged) :] = [Run(folder, merged[0].first, level)]
+
+    def _find_runs(self) -> list[Run]:
+        runs: list[Run] = []
+        for last, folder in reversed(self.merges.folders.items()):
+            if not runs or last < runs[0].first:
+                runs.insert(0, Run(folder, **files.read_json(self.spark, f"{folder}/run.json")))
+        since = self.merges.latest
+        return runs + [Run(folder, at, 0) for at, folder in self.changes.folders.items() if since is None or at > since]
+
+    def _write(self, table: str, rows: DataFrame, folder: str) -> None:
+        cells = {f"cell_{number}": sql for number, sql in enumerate(self.cells.get(table, ()))}
+        if cells:
+            rows = rows.selectExpr("*", *(f"bigint({sql}) AS {name}" for name, sql in cells.items()))
+            rows = rows.sortWithinPartitions(*cells)
+        rows.write.options(**{**(_SMALL_PAGES if cells else {}), **self.write_options}).parquet(f"{folder}/{table}")
+
+    def _stored(self, table: str, runs: Sequence[Run]) -> DataFrame:
+        cells = {f"cell_{number}": "bigint" for number, _ in enumerate(self.cells.get(table, ()))}
+        paths = [path for run in runs if files.exists(self.spark, path := f"{run.folder}/{table}")]
+        return files.read_parquet(self.spark, {**self.tables[table], **cells}, *paths)
+
+
+class UpsertTable(ChangeLog):
+    """Keyed rows, of which the newest counts. A row's ``version`` names the change that last wrote it.
+
+    A subclass may declare ``logs``: append-only tables that are committed together with the rows.
+    """
+
+    logs: Mapping[str, Schema] = {}
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: Schema):
+        self.keys = list(keys)
+        self.schema = {**schema, "version": "bigint"}
+        super().__init__(spark, root, {"rows": self.schema, **self.logs})
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match ``only``, a table of some or all key columns."""
+        rows = self.read_log("rows", only)
+        return self._condensed("rows", rows) if len(self.runs) > 1 else rows
+
+    def upsert(self, version: int, rows: DataFrame, **logged: DataFrame) -> None:
+        """Insert or replace ``rows`` and append to the named logs, all in one commit."""
+        self.append(version, rows=rows.selectExpr("*", f"{version}L AS version"), **logged)
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Upsert those rows that are new or differ from the stored ones. Doing it twice writes nothing."""
         if self.version is None:
             self.upsert(0, rows)
         elif not (changed := checkpoint(rows.exceptAll(self.read().select(*rows.columns)))).isEmpty():
-            self.upsert(self.version + 1, changed)
-
-    def take_snapshot(self) -> None:
-        """Fold the changes since the last snapshot into a new one."""
-        if self._changes_to("rows"):
-            with self.snapshots.writing(self.version) as folder:
-                self.read().write.parquet(f"{folder}/rows")
-                for name in self.logs:
-                    self.read_log(name).write.parquet(f"{folder}/{name}")
-
-    def _snapshot_of(self, table: str) -> list[str]:
-        return [f"{self.snapshots.current}/{table}"] if self.snapshots.folders else []
-
-    def _changes_to(self, table: str) -> list[str]:
-        """The table's folders in the changes since the last snapshot."""
-        since = self.snapshots.latest
-        return [f"{folder}/{table}" for at, folder in self.changes.folders.items() if since is None or at > since]
-
-    def _read_changes(self, folders: Sequence[str]) -> DataFrame:
-        return files.read_parquet(self.spark, self.schema, *folders)
+            self.upsert(self.next_version, changed)
+
+    def _condensed(self, table: str, rows: DataFrame) -> DataFrame:
+        return top_rows(rows, self.keys, "version DESC", 1) if table == "rows" else rows

@@ -25,12 +25,14 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        names = files.list_names(spark, f"{root}/_finished")
+        withdrawn = set(files.list_names(spark, f"{root}/_withdrawn"))
+        names = set(files.list_names(spark, f"{root}/_finished")) - withdrawn
         self.folders = dict(sorted((int(name[1:].split(".")[0]), f"{root}/{name}") for name in names))
+        self.withdrawn = [f"{root}/{name}" for name in sorted(withdrawn)]
 
     @property
     def latest(self) -> int | None:
-        return max(self.folders, default=None)
+        return next(reversed(self.folders), None)
 
     @property
     def current(self) -> str:
@@ -43,14 +45,20 @@ class Versions:
     def writing(self, version: int | None = None) -> Iterator[str]:
         """Give a new folder, which counts as ``version`` (by default the next) once the block ends."""
         if version is None:
-            version = max(self.folders, default=-1) + 1
-        if version in self.folders:
-            raise FileExistsError(f"version {version} of {self.root} is already finished")
+            version = self.latest + 1 if self.folders else 0
+        if self.folders and version <= self.latest:
+            raise FileExistsError(f"version {version} of {self.root}, or a later one, is already finished")
         name = f"v{version}.{uuid.uuid4().hex[:8]}"
         yield f"{self.root}/{name}"
         files.touch(self.spark, f"{self.root}/_finished/{name}")
         self.folders[version] = f"{self.root}/{name}"
 
+    def withdraw_from(self, version: int) -> None:
+        """Let the versions from ``version`` on count no more, the newest first. Their folders stay."""
+        while self.folders and self.latest >= version:
+            files.touch(self.spark, f"{self.root}/_withdrawn/{self.current.rpartition('/')[2]}")
+            self.withdrawn.append(self.folders.popitem()[1])
+
     def read_all(self, table: str, schema: Schema) -> DataFrame:
         """A table to which every version appends."""
         return files.read_parquet(self.spark, schema, *(f"{folder}/{table}" for folder in self.folders.values()))

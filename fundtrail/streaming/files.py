@@ -2,19 +2,42 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundtrail.functions import validity
 from fundtrail.operators import feed
 from fundtrail.operators.grouping import aggregate
+from fundtrail.sources import files
 from fundtrail.sources.schemas import TRANSFER_FIELDS
 
+_ENCODED = "file-"
+
+
+def inbox_name(file_name: str) -> str:
+    """A name that Spark can see and open, from which any ``file_name`` can be told again."""
+    return _ENCODED + quote(file_name, safe="").replace(".", "%2E")
+
+
+def watch_folder(
+    spark: SparkSession, inbox: str, encoded_names: bool = False, files_per_delivery: int = 10_000
+) -> DataFrame:
+    """A stream of ``file_name`` and ``line_text``. A file must be complete when it appears.
 
-def watch_folder(spark: SparkSession, inbox: str, files_per_delivery: int = 10_000) -> DataFrame:
-    """A stream of ``file_name`` and ``line_text``. A file must be complete when it appears."""
+    Spark passes over folders and names that start with a dot or an underscore, so an inbox that
+    holds one is refused.
+    """
+    system, location = files.locate(spark, files.require(spark, inbox))
+    for entry in system.listStatus(location):
+        name = entry.getPath().getName()
+        if name.startswith(("_", ".")) or ":" in name or entry.isDirectory():
+            raise ValueError(f"Spark cannot read {name!r} in {inbox}; deliver files under their inbox_name")
     reader = spark.readStream.schema("line_text string").option("maxFilesPerTrigger", files_per_delivery)
     # The name is percent-encoded, but a plus sign in it is a plus sign.
     file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    if encoded_names:
+        file_name = f"url_decode(substr({file_name}, {len(_ENCODED) + 1}))"
     return reader.text(inbox, lineSep="\n").selectExpr(f"{file_name} AS file_name", "line_text")
 
 

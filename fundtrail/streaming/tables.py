@@ -10,13 +10,14 @@ from fundtrail.operators.joins import broadcast_if_small
 from fundtrail.operators.transfers import legs
 from fundtrail.settings import GRAPH, RULES, GraphSettings, TransferRules
 from fundtrail.sources.scratch import checkpoint
-from fundtrail.sources.upserts import UpsertTable
-from fundtrail.sources.versions import Versions
+from fundtrail.sources.upserts import ChangeLog, UpsertTable, bucket_of
 
 
 class RecentNeighbors(UpsertTable):
     """Each account's newest interactions, by ``recency`` from 1. A late one competes by its own time."""
 
+    cells = {"rows": [bucket_of("acct")]}
+
     _LEG = {
         "acct": "string",
         "counterparty": "string",
@@ -49,6 +50,8 @@ class RecentNeighbors(UpsertTable):
 class DailyActivity(UpsertTable):
     """Each account's counts per day. A late transfer corrects the day on which it took place."""
 
+    cells = {"rows": ["txn_date", bucket_of("acct")]}
+
     def __init__(self, spark: SparkSession, root: str, rules: TransferRules = RULES):
         counts = dict.fromkeys(activity.DAILY_COUNTS, "bigint")
         super().__init__(spark, root, ["acct", "txn_date"], {"acct": "string", "txn_date": "int", **counts})
@@ -80,17 +83,16 @@ class AlertNotices:
     }
 
     def __init__(self, root: str, alerts: DataFrame, rates: DataFrame, rules: TransferRules = RULES):
-        self.deliveries = Versions(alerts.sparkSession, root)
+        self.deliveries = ChangeLog(alerts.sparkSession, root, {"notices": self._NOTICE})
         self.alerts = activity.alert_lookup(alerts)
         self.rates = fx.rate_lookup(rates, rules)
         self.rules = rules
 
     def merge(self, version: int, transfers: DataFrame) -> None:
-        if version in self.deliveries.folders:
+        if self.deliveries.has_applied(version):
             return
         notices = activity.alert_contacts(fx.convert(transfers, self.rates, self.rules), self.alerts)
-        with self.deliveries.writing(version) as folder:
-            notices.write.parquet(f"{folder}/notices")
+        self.deliveries.append(version, notices=notices)
 
     def read(self) -> DataFrame:
-        return self.deliveries.read_all("notices", self._NOTICE)
+        return self.deliveries.read_log("notices")

@@ -112,6 +112,18 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan without adaptive execution, and count the rows that its file scans decode."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows.collect()
+    finally:
+        rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(at) for at in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 

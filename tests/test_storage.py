@@ -29,8 +29,8 @@ def test_a_half_written_version_is_never_seen(spark, tmp_path):
         pass
 
 
-def test_the_latest_change_wins_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "CHANGES_PER_SNAPSHOT", 2)
+def test_the_latest_change_wins_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "RUNS_PER_MERGE", 2)
     assert UpsertTable(spark, str(tmp_path), ["acct"], ROW).read().isEmpty()
     expected = {}
     for version, accounts in zip([0, 1, 9, 10, 11], ["ab", "bc", "a", "", "cd"]):
@@ -38,11 +38,17 @@ def test_the_latest_change_wins_across_snapshots(spark, tmp_path, monkeypatch):
         table.upsert(version, frame(spark, ROW, [(acct, -version) for acct in accounts]))
         expected |= {acct: (acct, -version, version) for acct in accounts}
         assert tuples(table.read()) == sorted(expected.values())
-    assert list(table.snapshots.folders) == [1, 10]
+    assert list(table.merges.folders) == [1, 10]
+    assert [(run.first, run.level) for run in table.runs] == [(0, 2), (11, 0)]
     assert tuples(table.read(only=frame(spark, "safe_accts", [("c",), ("z",)]))) == [expected["c"]]
     with pytest.raises(ValueError, match="not newer"):
         table.upsert(10, frame(spark, ROW, []))
 
+    table.rewind(9)
+    reopened = UpsertTable(spark, str(tmp_path), ["acct"], ROW)
+    reopened.upsert(9, frame(spark, ROW, [("b", 7)]))
+    assert tuples(reopened.read()) == [("a", 0, 0), ("b", 7, 9), ("c", -1, 1)]
+
 
 def test_upserting_the_same_rows_again_writes_nothing(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["acct"], ROW)
