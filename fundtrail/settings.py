@@ -48,14 +48,13 @@ class GraphSettings:
 class EncoderTraining:
     """How the graph network is trained.
 
-    ``learning_rate`` is per batch. Batches train side by side and are averaged, so the rate in
-    use is this one times their number, up to ``max_learning_rate``.
+    With ``epochs_at_once`` above 1, an epoch starts before the last has ended, and each Adam step
+    follows the mean gradient of that many batches, one from each epoch under way.
     """
 
     epochs: int = 50
-    epochs_per_pass: int = 10
+    epochs_at_once: int = 1
     learning_rate: float = 0.0001
-    max_learning_rate: float = 0.002
     attention_dropout: float = 0.1
     seed: int = SEED
 
@@ -79,7 +78,8 @@ class SelfTrainingSettings:
 
     A ``positive_weight`` of None is derived from the class sizes. With ``distinct_inputs``, of
     accounts with equal inputs only the earliest labelled is fitted on. With ``tune_verdict_cut``,
-    the cut with the best F1 on the holdout takes the place of ``verdict_cut``.
+    the cut with the best F1 on the holdout takes the place of ``verdict_cut``. That needs a holdout
+    with the lists' own class mix, so one in ``tuning_one_in`` accounts of each list is then held out.
     """
 
     max_rounds: int = 100
@@ -95,6 +95,7 @@ class SelfTrainingSettings:
     verdict_round: int = 2
     verdict_cut: float = 0.9999995
     tune_verdict_cut: bool = False
+    tuning_one_in: int = 4
     seed: int = SEED
 
 
@@ -107,3 +108,5 @@ SELF_TRAINING = SelfTrainingSettings()
 # MLlib runs one Spark job per tree level, so the full settings take hours. These take seconds.
 QUICK_TREES = TreeSettings(trees=12, learning_rate=0.3, depth=3, feature_sample=0.3, min_leaf_rows=5)
 QUICK_SELF_TRAINING = SelfTrainingSettings(max_rounds=2)
+# All 50 epochs over all events, in a sixteenth of the Spark jobs.
+QUICK_ENCODER_TRAINING = EncoderTraining(epochs_at_once=16, learning_rate=0.002)

@@ -56,19 +56,25 @@ class Network:
         matrix, bias = self.weights[name]
         return matrix @ np.asarray(x, float) + bias
 
-    def record(self, batch: list[Event]) -> None:
+    def updated(self, message):
+        h, other, values, gap = message
+        m = np.concatenate([h, other, values, np.cos(self.layer("time_enc", [gap]))])
+        r, z = (1 / (1 + np.exp(-self.layer(f"msg_{gate}", m) - self.layer(f"mem_{gate}", h))) for gate in "rz")
+        return (1 - z) * np.tanh(self.layer("msg_n", m) + r * self.layer("mem_n", h)) + z * h
+
+    def record(self, batch: list[Event]) -> dict:
+        """Apply a batch, and return the message that each of its accounts got."""
         messages = {}
         for event in sorted(batch):
             for acct, other in ((event.payer, event.payee), (event.payee, event.payer)):
-                gap = np.cos(self.layer("time_enc", [event.t - self.last_update[acct]]))
-                messages[acct] = np.concatenate([self.memory[acct], self.memory[other], event.values, gap]), event.t
+                gap = event.t - self.last_update[acct]
+                messages[acct] = (self.memory[acct], self.memory[other], event.values, gap), event.t
                 self.interactions[acct].append((other, event))
         for acct, (m, t) in messages.items():
-            h = self.memory[acct]
-            r, z = (1 / (1 + np.exp(-self.layer(f"msg_{gate}", m) - self.layer(f"mem_{gate}", h))) for gate in "rz")
-            self.memory[acct] = (1 - z) * np.tanh(self.layer("msg_n", m) + r * self.layer("mem_n", h)) + z * h
+            self.memory[acct] = self.updated(m)
             self.last_update[acct] = t
             self.n_updates[acct] += 1
+        return {acct: m for acct, (m, _) in messages.items()}
 
     def recent(self, acct):
         return self.interactions[acct][-self.settings.neighbors :]

@@ -7,45 +7,88 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from fundtrail.models import averaging, layers, link_model
+from fundtrail.models import averaging, batch_step, encoder, layers, link_model
+from fundtrail.models.batch_step import Events, Known, ScoredBatch, record_type
 from fundtrail.plans import graph_training
-from fundtrail.settings import EncoderTraining
+from fundtrail.settings import SEED, EncoderTraining
 from fundtrail.sources.versions import current_output
 from fundtrail.sources.weights import read_weights
 from tests.brute_force import Network, valid_events
 from tests.datasets import TINY, TINY_TRANSFERS, TINY_WEIGHTS, weight_rows
-from tests.support import Stopped, arrow_table, assert_same_rows, auc, stop_before_commit, transfer, write_tables
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    auc,
+    stop_before_commit,
+    transfer,
+    tuples,
+    write_tables,
+)
+
+BATCHES = list(batched(valid_events(TINY_TRANSFERS), TINY.train_batch))
+NODES = sorted({acct for batch in BATCHES for event in batch for acct in (event.payer, event.payee)})
 
 
 def stored_losses(spark, out_dir):
     return json.loads(Path(current_output(spark, str(out_dir)), "epoch_losses.json").read_text())
 
 
-def test_gradients_match_finite_differences():
-    rng = np.random.default_rng(0)
-    weights = averaging.initial_weights(layers.ENCODER_LAYERS, TINY, seed=3)
-    messages = rng.normal(size=(5, weights["msg_r"][0].shape[1]))
-    used = np.arange(3) < np.array([[0], [1], [2], [3], [3]])
-    neighbors = layers.Neighborhood(rng.normal(size=(5, 3, TINY.memory_dim + TINY.time_dim + layers.EDGE_VALUES)), used)
-    dropout = (rng.random((5, TINY.heads, 3)) > 0.2) / 0.8
-    payers, payees = rng.integers(5, size=(2, 12))
-
-    def loss_and_gradients():
-        memory, through_memory = layers.update_memory(weights, messages)
-        attended, through_attention = layers.attend(weights, memory, neighbors, TINY.heads, dropout)
-        logits, through_links = layers.score_links(weights, attended, payers, payees)
-        loss, d_logits = averaging.link_loss(logits)
-        found = {}
-        through_memory(through_attention(through_links(d_logits, found), found), found)
-        return loss, found
-
-    loss, gradients = loss_and_gradients()
-    assert set(gradients) == set(weights) - {"time_enc"}
+def as_arrays(batch, fakes):
+    src, dst = (np.array([NODES.index(getattr(event, end)) for event in batch]) for end in ("payer", "payee"))
+    return Events(src, dst, fakes, np.array([e.t for e in batch]), np.array([e.values for e in batch], float))
+
+
+def fakes_of(epoch, number):
+    payees = [NODES.index(event.payee) for batch in BATCHES for event in batch]
+    return encoder.fake_payees((min(payees), max(payees)), len(BATCHES[number]), SEED, epoch, number)
+
+
+def brute_force_losses(epoch, weights_by_batch):
+    """An update is computed when it is read, so each batch redoes every account's latest one with its own weights."""
+    network, pending, losses = Network(TINY_WEIGHTS, TINY), {}, []
+    for number, batch in enumerate(BATCHES):
+        network.weights = weights_by_batch[number]
+        network.memory.update({acct: network.updated(message) for acct, message in pending.items()})
+        real = [-network.link_logit(event.payer, event.payee) for event in batch]
+        fake = [network.link_logit(event.payer, NODES[node]) for event, node in zip(batch, fakes_of(epoch, number))]
+        losses.append(np.logaddexp(0, [real, fake]).mean(axis=1))
+        pending |= network.record(batch)
+    return np.mean(losses, axis=0)
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """The shared weights before each optimizer step, and the step's learning rate."""
+    recorded, step = [], averaging.Adam.step
+
+    def recording_step(optimizer, gradients):
+        copy = {name: tuple(part.astype(float) for part in layer) for name, layer in optimizer.weights.items()}
+        recorded.append((copy, optimizer.learning_rate))
+        step(optimizer, gradients)
+
+    monkeypatch.setattr(encoder, "Adam", type("RecordingAdam", (averaging.Adam,), {"step": recording_step}))
+    return recorded
+
+
+def test_gradients_of_every_layer_match_finite_differences(monkeypatch):
+    monkeypatch.setattr(batch_step, "_ACCOUNTS_AT_ONCE", 7)
+    weights, records = encoder.initial_encoder(TINY, seed=3), np.zeros(0, record_type(TINY, np.float64))
+
+    def scored(number):
+        events = as_arrays(BATCHES[number], fakes_of(1, number))
+        events = events._replace(t=events.t % 17)
+        return ScoredBatch(weights, Known(records), events, TINY.heads, 0.2, np.random.default_rng(0))
+
+    for number in range(2):
+        records = np.append(records, scored(number).recorded(number))
+    loss, gradients, rng = sum(scored(2).losses), scored(2).gradients(), np.random.default_rng(0)
+    assert set(gradients) == set(layers.ENCODER_LAYERS) and all(matrix.any() for matrix, _ in gradients.values())
     for name, layer in gradients.items():
         for part, gradient in zip(weights[name], layer):
             nudge = rng.normal(size=part.shape) * 1e-7
             part += nudge
-            assert loss_and_gradients()[0] - loss == pytest.approx((gradient * nudge).sum(), rel=1e-3, abs=1e-14), name
+            assert sum(scored(2).losses) - loss == pytest.approx((gradient * nudge).sum(), rel=1e-3, abs=1e-14), name
             part -= nudge
 
 
@@ -59,17 +102,49 @@ def test_contributions_average_by_their_share(spark):
             np.testing.assert_allclose(mean, 0.75 * a + 0.25 * b, atol=1e-6)
 
 
-def test_training_lowers_the_loss_survives_a_stop_and_exports_the_trained_memory(spark, tiny_graph_dir, tmp_path):
-    training = EncoderTraining(epochs=25, learning_rate=0.003, max_learning_rate=0.01)
-    with stop_before_commit("passes-*/_finished/v1"), pytest.raises(Stopped):
+def test_fake_payees_are_fresh_in_every_epoch_and_cover_their_range():
+    assert (fakes_of(1, 0) == fakes_of(1, 0)).all() and (fakes_of(1, 0) == fakes_of(2, 0)).mean() < 0.3
+    assert set(encoder.fake_payees((3, 7), 200, SEED, 1, 0)) == {3, 4, 5, 6, 7}
+
+
+@pytest.mark.parametrize(("n_batches", "at_once"), [(5, 1), (2, 8), (12, 16), (100, 16)])
+def test_every_epoch_takes_every_batch_in_order_and_a_step_never_grows_with_the_table(n_batches, at_once):
+    schedule = encoder.Schedule(n_batches, EncoderTraining(epochs_at_once=at_once))
+    due = [schedule.batches_at(step) for step in range(schedule.steps)]
+    assert all([step[epoch] for step in due if epoch in step] == list(range(n_batches)) for epoch in range(51))
+    assert max(len(set(step) - {0}) for step in due) == at_once
+
+
+def test_logged_losses_are_those_of_the_shared_weights_before_each_step(spark, tiny_graph_dir, steps, monkeypatch):
+    monkeypatch.setattr(encoder, "STEPS_PER_FOLD", 2)
+    training = EncoderTraining(epochs=3, epochs_at_once=2, learning_rate=0.01, attention_dropout=0)
+    found = tuples(graph_training.encoder_epoch_losses(spark, tiny_graph_dir, None, TINY, training))
+
+    assert [rate for _, rate in steps] == [0.01] * 2 * len(BATCHES)
+    assert [row[:3] for row in found] == [(epoch, sum(map(len, BATCHES)), len(BATCHES)) for epoch in range(4)]
+    np.testing.assert_allclose(found[0][3:5], brute_force_losses(0, [TINY_WEIGHTS] * len(BATCHES)), rtol=1e-9)
+    for epoch, _, _, real, fake, total in found[1:]:
+        seen = [weights for weights, _ in steps[encoder.Schedule(len(BATCHES), training).first_step(epoch) :]]
+        np.testing.assert_allclose([real, fake], brute_force_losses(epoch, seen), rtol=1e-5)
+        assert total == real + fake
+
+
+def test_training_lowers_the_loss_survives_a_stop_and_exports_the_trained_memory(
+    spark, tiny_graph_dir, tmp_path, steps, monkeypatch
+):
+    monkeypatch.setattr(encoder, "LEAST_STEPS_PER_SAVE", 6)
+    training = EncoderTraining(epochs=7, epochs_at_once=5, learning_rate=0.05)
+    with stop_before_commit("training-*/_finished/v8"), pytest.raises(Stopped):
         graph_training.train_and_export_embeddings(spark, tiny_graph_dir, str(tmp_path), TINY, training)
     result = graph_training.train_and_export_embeddings(spark, tiny_graph_dir, str(tmp_path), TINY, training)
 
-    assert sorted(path.name[:2] for path in tmp_path.glob("passes-*/v*")) == ["v0", "v1", "v1", "v2"]
-    losses = stored_losses(spark, tmp_path / "model")
-    assert len(losses) == 25 and losses[20] < losses[0] - 0.05
+    assert sorted(path.name[:2] for path in tmp_path.glob("training-*/v*")) == ["v6", "v8", "v8"]
+    np.testing.assert_equal(steps[8:], steps[6:8])
+    losses = [epoch["loss"] for epoch in stored_losses(spark, tmp_path / "model")]
+    assert len(losses) == 8 and losses[-1] < losses[0] - 0.05
 
     trained = read_weights(spark, current_output(spark, f"{tmp_path}/model"), layers.ENCODER_LAYERS, TINY)
+    assert all((trained[name][0] != steps[0][0][name][0]).any() for name in layers.ENCODER_LAYERS)
     expected = Network(trained, TINY)
     for batch in batched(valid_events(TINY_TRANSFERS), TINY.export_batch):
         expected.record(batch)
