@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
 
@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from fundtrail.catalog import JOBS
 from fundtrail.plans.risk_run import RunSettings, risk_run, verdict_path
 from fundtrail.session import build_session
-from fundtrail.settings import QUICK_SELF_TRAINING, QUICK_TREES, EncoderTraining
+from fundtrail.settings import ENCODER_TRAINING, QUICK_ENCODER_TRAINING, QUICK_SELF_TRAINING, QUICK_TREES
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,21 +33,32 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input_dir", help="folder of the CSV files")
     run.add_argument("out_dir", help="folder of the run; give it again to continue a stopped run")
     run.add_argument("--lookup-dir", help="folder of the rates and weights, if not the input folder")
-    run.add_argument("--settings", type=Path, help="TOML file of settings that differ from the defaults")
-    run.add_argument("--quick", action="store_true", help="start from small trees and two self-training rounds")
+    for command in (job, run):
+        command.add_argument("--settings", type=Path, help="TOML file of settings that differ from the defaults")
+        command.add_argument("--quick", action="store_true", help="start from the small model settings of a trial run")
     return parser
 
 
 def read_settings(path: Path | None, quick: bool = False) -> RunSettings:
     """Settings from a TOML file whose tables and keys are the fields of ``RunSettings``."""
     settings = RunSettings(trees=QUICK_TREES, self_training=QUICK_SELF_TRAINING) if quick else RunSettings()
+    encoder = QUICK_ENCODER_TRAINING if quick else ENCODER_TRAINING
     for name, value in (tomllib.loads(path.read_text()) if path else {}).items():
         if isinstance(value, dict):
-            value = replace(EncoderTraining() if name == "encoder" else getattr(settings, name), **value)
+            value = replace(encoder if name == "encoder" else getattr(settings, name), **value)
         settings = replace(settings, **{name: value})
     return settings
 
 
+def job_settings(job: Callable, path: Path | None, quick: bool = False) -> dict[str, object]:
+    """The groups of settings that a job takes, each under the name of its parameter of that type."""
+    settings = read_settings(path, quick)
+    encoder = settings.encoder or (QUICK_ENCODER_TRAINING if quick else ENCODER_TRAINING)
+    groups = (settings.rules, settings.graph, settings.trees, settings.self_training, encoder)
+    by_type = {type(group).__name__: group for group in groups}
+    return {name: by_type[kind] for name, kind in inspect.get_annotations(job).items() if kind in by_type}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
@@ -65,7 +76,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         risk_run(spark, args.input_dir, args.out_dir, read_settings(args.settings, args.quick), args.lookup_dir)
         print(verdict_path(spark, args.out_dir))
         return
-    result = JOBS[args.name](spark, args.data_dir, **({"out_dir": args.out_dir} if args.out_dir else {}))
+    options = job_settings(JOBS[args.name], args.settings, args.quick)
+    result = JOBS[args.name](spark, args.data_dir, **options, **({"out_dir": args.out_dir} if args.out_dir else {}))
     if args.result:
         result.write.parquet(args.result)
     else:

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 from math import ceil
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    MultilayerPerceptronClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrail.functions import literals
+from fundtrail.functions import literals, metrics
 from fundtrail.settings import GRAPH, SEED, TREES, GraphSettings, TreeSettings
 from fundtrail.sources import files
 from fundtrail.sources.schemas import SchemaError
+from fundtrail.sources.scratch import checkpoint
 
 # Fitting runs many short jobs, which idle partitions slow down.
 _EXAMPLES_PER_PARTITION = 10_000
+_TREES_PER_PLAN = 100
 
 
 def boosted_trees(settings: TreeSettings = TREES) -> GBTClassifier:
@@ -50,6 +59,23 @@ def _stages(classifier: Estimator) -> list:
     return classifier.getStages() if isinstance(classifier, Pipeline) else [classifier]
 
 
+def with_settings(classifier: Estimator, fit_settings: Mapping[str, object]) -> Estimator:
+    """A copy with the named parameters set in every stage that has them."""
+    stages = _stages(classifier)
+    if unknown := [name for name in fit_settings if not any(stage.hasParam(name) for stage in stages)]:
+        raise ValueError(f"the classifier has no parameter {', '.join(unknown)}")
+    return Pipeline(stages=[_copy_with(stage, fit_settings) for stage in stages])
+
+
+def _copy_with(stage: Estimator, settings: Mapping[str, object]) -> Estimator:
+    return stage.copy({stage.getParam(name): value for name, value in settings.items() if stage.hasParam(name)})
+
+
+def lay_out(rows: DataFrame, count: int) -> DataFrame:
+    """Partition ``count`` rows by ``acct``. Row samples depend on position, so this makes a fit repeatable."""
+    return rows.repartition(max(2, ceil(count / _EXAMPLES_PER_PARTITION)), "acct")
+
+
 def describe(classifier: Estimator) -> list[dict]:
     """The kind of each stage and the settings that were given to it."""
     return [
@@ -77,22 +103,19 @@ class Scorer:
 
     @classmethod
     def fit(cls, classifier: Estimator, examples: DataFrame, input_names: Sequence[str], weight: float = 1.0) -> Scorer:
-        """Fit a copy of the classifier on ``acct``, ``inputs`` and a 0/1 ``label``.
+        """Fit a copy of the classifier on ``acct``, ``inputs`` and a 0/1 ``label``, partitioned as they come.
 
         It may be any estimator or pipeline that reads ``features`` and ``label`` and writes
         ``probability``. Positives get ``weight`` if it supports weights.
         """
         row_weight = f"if(label = 1, {literals.double(weight)}, 1D) AS weight"
-        rows = examples.selectExpr("acct", "inputs", "label", row_weight).persist()
+        rows = examples.sortWithinPartitions("acct").selectExpr("inputs", "label", row_weight).persist()
         try:
             counts = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
             if 0 in tuple(counts):
                 raise ValueError(f"no training account has label {tuple(counts).index(0)}")
-            # Row samples depend on position, so a fixed layout makes the fit repeatable.
-            partitions = max(2, ceil(sum(counts) / _EXAMPLES_PER_PARTITION))
-            laid_out = rows.repartition(partitions, "acct").sortWithinPartitions("acct")
-            stages = [s.copy({s.weightCol: "weight"} if s.hasParam("weightCol") else {}) for s in _stages(classifier)]
-            model = Pipeline(stages=stages).fit(laid_out.withColumn("features", array_to_vector("inputs")))
+            stages = [_copy_with(stage, {"weightCol": "weight"}) for stage in _stages(classifier)]
+            model = Pipeline(stages=stages).fit(rows.withColumn("features", array_to_vector("inputs")))
         finally:
             rows.unpersist()
         return cls(model, list(input_names))
@@ -103,6 +126,26 @@ class Scorer:
         kept = [name for name in rows.columns if name != "inputs"]
         return scored.select(*kept, vector_to_array("probability")[1].alias("score"))
 
+    def staged_scores(self, rows: DataFrame) -> DataFrame:
+        """Replace ``inputs`` by ``n_trees`` and the ``score`` of the first so many trees, for every number of them."""
+        *preparation, boosted = self.model.stages
+        if not isinstance(boosted, GBTClassificationModel):
+            raise ValueError("only boosted trees can be scored tree by tree")
+        kept = [name for name in rows.columns if name != "inputs"]
+        rows = PipelineModel(preparation).transform(rows.withColumn("features", array_to_vector("inputs")))
+        rows = rows.selectExpr(*kept, f"{boosted.getFeaturesCol()} AS features", "array(0D) AS margins")
+        stages = []
+        for group in batched(enumerate(zip(boosted.trees, boosted.treeWeights)), _TREES_PER_PLAN):
+            rows = rows.selectExpr(*kept, "features", "array(element_at(margins, -1)) AS margins")
+            for _, (tree, weight) in group:
+                margin = f"element_at(margins, -1) + {literals.double(weight)} * prediction"
+                rows = tree.transform(rows).selectExpr(*kept, "features", f"array_append(margins, {margin}) AS margins")
+            rows = checkpoint(rows)
+            staged = rows.selectExpr(*kept, "posexplode(margins) AS (place, margin)").where("place > 0")
+            score = metrics.sigmoid("(2 * margin)")
+            stages.append(staged.selectExpr(*kept, f"{group[0][0]} + place AS n_trees", f"{score} AS score"))
+        return reduce(DataFrame.union, stages)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         self.model.save(f"{folder}/model")
         files.write_json(spark, f"{folder}/inputs.json", self.input_names)

@@ -7,12 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundtrail import cli
+from fundtrail.catalog import JOBS
 from fundtrail.plans import accounts_sql, transfers_sql
 from fundtrail.plans.risk_run import RunSettings, risk_run
-from fundtrail.settings import QUICK_TREES
+from fundtrail.settings import QUICK_ENCODER_TRAINING, QUICK_TREES
+from fundtrail.sources.versions import current_output
+from fundtrail.sources.weights import read_weights
 from tests.support import Stopped, assert_same_rows, csv_rows, run_sql, stop_before_commit
 
 SETTINGS = """
+[encoder]
+epochs = 1
+
 [trees]
 trees = 2
 depth = 2
@@ -37,6 +43,8 @@ def test_a_stopped_run_skips_finished_stages_and_writes_the_verdicts(spark, smal
 
     attempts = {stage.name: len(list(stage.glob("v*"))) for stage in out_dir.iterdir()}
     assert attempts == {"settings": 1, "convert": 1, "validate": 1, "embed": 1, "tabulate": 2, "flag": 1}
+    trained = read_weights(spark, current_output(spark, f"{out_dir}/embed/model"), ["time_enc"])
+    assert trained["time_enc"][1].any()
     activity = f"""
         SELECT request_pos, acct, send_count, recv_count, night_txn_ratio
         FROM predict_requests LEFT JOIN ({accounts_sql.FLOW_STATS}) USING (acct)
@@ -64,6 +72,15 @@ def test_settings_files_change_only_what_they_name(tmp_path):
     assert cli.read_settings(None) == RunSettings()
 
 
+def test_a_job_gets_the_groups_of_settings_that_it_takes(tmp_path):
+    (tmp_path / "job.toml").write_text("[rules]\nlarge_amount = 5\n[trees]\ndepth = 2\n")
+    options = cli.job_settings(JOBS["train_encoder_and_flag"], tmp_path / "job.toml", quick=True)
+    assert (options["rules"].large_amount, options["trees"].depth, options["settings"].max_rounds) == (5, 2, 2)
+    assert options["training"] == QUICK_ENCODER_TRAINING
+    assert cli.job_settings(JOBS["boosted_trees_scores"], None)["trees"].trees == 3000
+    assert cli.job_settings(JOBS["first_digit_histogram"], tmp_path / "job.toml") == {}
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     cli.main(["jobs"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
