@@ -8,6 +8,7 @@ empty, very long and repeated texts; an empty table passes through every stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundtrail.llm import queries
 from fundtrail.llm.line_dedup import dedup_lines
@@ -25,7 +26,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that are within one word of an earlier one. Emptied documents are left to the next stage."""
-    return dedup_lines(docs, report=None)
+    cut = dedup_lines(docs, report=None)
+    if "n_chars" not in cut.columns:
+        return cut
+    return cut.withColumn("n_chars", F.expr("if(text IS NULL OR n_chars IS NULL, n_chars, length(text))"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
