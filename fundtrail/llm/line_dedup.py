@@ -47,6 +47,18 @@ class LineMatch:
     def units(self, line: str) -> str:
         return f"split({line}, '{_SEPARATORS[self.unit]}')"
 
+    def length(self, line: str) -> str:
+        """The number of units, found without building them."""
+        if self.unit == "character":
+            return f"length({line})"
+        return f"octet_length({line}) - octet_length(replace({line}, ' ')) + 1"
+
+    def edge(self, line: str, count: str, from_end: bool = False) -> str:
+        """The text of the first or the last ``count`` units."""
+        if self.unit == "character":
+            return f"{'right' if from_end else 'left'}({line}, {count})"
+        return f"substring_index({line}, ' ', {'-' if from_end else ''}({count}))"
+
 
 def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), report: str | None = "removed_lines") -> DataFrame:
     """Every row, with its ``text`` less the lines that match an earlier line of the input.
@@ -57,14 +69,12 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), report: str | N
 
     Blank lines and null texts stay, and a text that loses every line becomes empty. Rows that repeat
     an id and a text are one document, and each gets its result. An empty table stays empty. Other
-    columns are kept. A line of any length is compared whole; hashing the variants of one that shares
-    half of its units with another takes time in proportion to ``length ** (max_edits + 1)``.
+    columns are kept. A line of any length is compared whole; one that shares a long stretch with
+    another has about ``length ** max_edits`` variants.
     """
     lines = _lines(docs)
-    stretched = lines.selectExpr("*", f"{match.units('line')} AS units").selectExpr("*", f"{_stretches(match)} AS keys")
-    distinct = materialize(
-        aggregate(stretched, _DIGEST, earliest=f"min({_AS_PLACE})", copies="count(*)", keys="first(keys)")
-    )
+    of_equal_lines = {"earliest": f"min({_AS_PLACE})", "copies": "count(*)", "keys": "first(keys)"}
+    distinct = materialize(aggregate(_with_stretches(lines, match), _DIGEST, **of_equal_lines))
     suspects = _sharing(distinct.selectExpr("earliest.*", "explode(keys) AS key"))
     candidates = materialize(_with_units(docs, suspects, match))
     near = materialize(_verified(_variant_pairs(candidates, match.max_edits), candidates, match.max_edits))
@@ -96,8 +106,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _stretches(match: LineMatch) -> str:
-    """Keys of which two lines within the bound share at least one.
+def _with_stretches(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """Add ``keys``, of which two lines within the bound share at least one.
 
     Of ``k + 1`` stretches of equal width, ``k`` edits leave some stretch ``i`` whole with exactly
     ``i`` edits before it. That moves it by at most ``i``, or not at all from the end if it is the
@@ -110,13 +120,19 @@ def _stretches(match: LineMatch) -> str:
         return f"if({most} < {_WIDTH_STEP}, {most}, {most} - {most} % {_WIDTH_STEP})"
 
     def keys(size: str) -> str:
-        starts = [(i, f"greatest({i} * {size} + {shift}, 0) + 1") for i in range(edits) for shift in range(-i, i + 1)]
-        hashes = (f"xxhash64({i}, slice(units, {start}, {size}))" for i, start in [*starts, (edits, f"-{size}")])
-        return f"array({', '.join(hashes)})"
-
-    own, shorter = width("size(units)"), width(f"size(units) - {edits}")
-    both = f"array_union({keys(own)}, if({own} = {shorter}, array(), {keys(shorter)}))"
-    return f"if({edits} > 0 AND size(units) >= {match.min_length}, {both}, array())"
+        stretches = [(0, match.edge("line", size)), (edits, match.edge("line", size, from_end=True))]
+        for i in range(1, edits):
+            ends = (match.edge("line", f"{i + 1} * {size} + {shift}") for shift in range(-i, i + 1))
+            stretches += [(i, match.edge(up_to_end, size, from_end=True)) for up_to_end in ends]
+        return f"array({', '.join(f'xxhash64({i}, {stretch})' for i, stretch in stretches)})"
+
+    chosen = f"""CASE WHEN {edits} = 0 OR length < {match.min_length} THEN array()
+                      WHEN own = shorter THEN {keys("own")} ELSE concat({keys("own")}, {keys("shorter")}) END"""
+    return (
+        lines.selectExpr("*", f"{match.length('line')} AS length")
+        .selectExpr("*", f"{width('length')} AS own", f"{width(f'length - {edits}')} AS shorter")
+        .selectExpr("*", f"{chosen} AS keys")
+    )
 
 
 def _sharing(rows: DataFrame) -> DataFrame:
@@ -137,27 +153,42 @@ def _with_units(docs: DataFrame, places: DataFrame, match: LineMatch) -> DataFra
 def deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
     """For each way to delete up to ``max_edits`` of a line's ``units``: the hash of the rest, and the ``gaps`` left.
 
-    A gap is numbered by the units before it, and by how many earlier gaps lie at the same spot.
+    A gap is numbered by the units before it, and by how many earlier gaps lie at the same spot. The
+    hash is the exclusive or over each unit's hash at its position. A deletion moves all later units
+    by one, and the change that this makes is computed for all positions at once, so a variant costs
+    the same however long its line is.
     """
-    code = f"lpad(hex(xxhash64(unit)), {2 * _CODE_BYTES}, '0')"
+
+    def change_from(deletion: int) -> str:
+        moved = f"xxhash64(i, get(units, i + {deletion})) ^ xxhash64(i, get(units, i + {deletion + 1}))"
+        reaches = "transform(sequence(0, length(bin(size(units))) - 1), power -> shiftleft(1, power))"
+        doubled = "transform(sums, (total, i) -> total ^ coalesce(get(sums, i + reach), 0))"
+        return f"aggregate({reaches}, transform(units, (unit, i) -> {moved}), (sums, reach) -> {doubled})"
+
+    # Hashing skips a null, so beyond a line's end these terms would be 0.
+    terms = "transform(units, (unit, i) -> xxhash64(i, unit) ^ xxhash64(i))"
     variants = lines.selectExpr(
         *_PLACE,
-        f"unhex(array_join(transform(units, unit -> {code}), '')) AS rest",
+        f"aggregate({terms}, 0L, (total, term) -> total ^ term) AS key",
+        f"array({', '.join(map(change_from, range(max_edits)))}) AS changes",
+        "size(units) AS length",
         "CAST(array() AS ARRAY<INT>) AS gaps",
         "0 AS at",
         "0 AS run",
     )
-    for _ in range(max_edits):
+    for deletion in range(max_edits):
         # Deletions go from left to right. One just past the end deletes nothing.
-        length = f"CAST(length(rest) DIV {_CODE_BYTES} AS INT)"
-        variants = variants.selectExpr("*", f"explode(sequence(at, {length})) AS next").selectExpr(
+        gap = f"next * {max_edits} + if(next = at, run, 0)"
+        variants = variants.selectExpr("*", "explode(sequence(at, length)) AS next").selectExpr(
             *_PLACE,
-            f"overlay(rest, X'', next * {_CODE_BYTES} + 1, {_CODE_BYTES}) AS rest",
-            f"if(next < {length}, array_append(gaps, next * {max_edits} + if(next = at, run, 0)), gaps) AS gaps",
+            f"if(next < length, key ^ changes[{deletion}][next], key) AS key",
+            "changes",
+            "length - int(next < length) AS length",
+            f"if(next < length, array_append(gaps, {gap}), gaps) AS gaps",
             "next AS at",
             "if(next = at, run, 0) + 1 AS run",
         )
-    return variants.selectExpr(*_PLACE, "xxhash64(rest) AS key", "gaps")
+    return variants.select(*_PLACE, "key", "gaps")
 
 
 def _variant_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
