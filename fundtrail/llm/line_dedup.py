@@ -23,7 +23,6 @@ _PLACE = [*documents.KEY, "line_no"]
 _AS_PLACE = f"struct({', '.join(_PLACE)})"
 _DIGEST = ["digest_a", "digest_b"]
 _SEPARATORS = {"word": " ", "character": ""}
-_CODE_BYTES = 8
 _WIDTH_STEP = 4
 
 

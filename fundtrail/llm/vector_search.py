@@ -94,7 +94,11 @@ class Shortlist:
         if len(ids) > self.k:
             cut = np.maximum(cut, np.partition(rough, -self.k)[:, -self.k])
         slack = _ROUNDING * np.sqrt(squared_lengths(queries.vectors) * squared_lengths(vectors).max())
-        rows, columns = np.nonzero(rough >= np.maximum(cut - slack, np.finfo(float).min)[:, None])
+        passes = rough >= np.maximum(cut - slack, np.finfo(float).min)[:, None]
+        if np.count_nonzero(passes) > 2 * self.k * len(passes):
+            # Of equal vectors only the first k can win, or one more where the query is among them.
+            passes[:, _earlier_copies(ids, vectors) > self.k] = False
+        rows, columns = np.nonzero(passes)
         exact = np.int64 if queries.vectors.dtype.kind == vectors.dtype.kind == "i" else np.float64
         for start in range(0, len(rows), _SETTLE_AFTER):
             row, column = rows[start : start + _SETTLE_AFTER], columns[start : start + _SETTLE_AFTER]
@@ -139,6 +143,13 @@ class Shortlist:
             yield pa.record_batch({"query_id": ids, "hits": pa.ListArray.from_arrays([*starts, len(query)], hits)})
 
 
+def _earlier_copies(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each row, how many smaller ids have the same vector."""
+    _, copy_of = np.unique(np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}"), return_inverse=True)
+    distinct, row_of = np.unique(np.c_[copy_of, ids], axis=0, return_inverse=True)
+    return ranks_in_groups(distinct[:, 0])[row_of]
+
+
 def hits_schema(kind: str) -> str:
     """Scores are held negated, so that hits sort best first."""
     return f"query_id bigint, hits array<struct<loss: {kind}, vec_id: bigint>>"
