@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from fundtrail.functions import literals
 from fundtrail.operators.grouping import aggregate
@@ -22,16 +23,25 @@ _KEY_SAMPLE = 0.05
 
 
 def size_in_bytes(table: DataFrame) -> int:
-    """Measure a table of scalars, strings and numeric arrays as it would lie in memory."""
-    sizes = [f"{_BYTES_PER_VALUE * (len(table.columns) + 1)}L"]
-    for name, kind in table.dtypes:
-        if kind == "string":
-            sizes.append(f"coalesce(octet_length({name}), 0)")
-        elif kind.startswith("array"):
-            sizes.append(f"coalesce(array_size({name}), 0) * {_BYTES_PER_VALUE}")
+    """Measure a table as it would lie in memory."""
+    sizes = [f"{_BYTES_PER_VALUE}L", *(_size_of(field.name, field.dataType) for field in table.schema)]
     return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
+def _size_of(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(_size_of(f"{value}.{field.name}", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = f"array_size({value}) * {_BYTES_PER_VALUE}L"
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (total, element) -> total + {_size_of('element', kind.elementType)})"
+    else:
+        return f"{_BYTES_PER_VALUE}L"
+    return f"{_BYTES_PER_VALUE}L + coalesce({content}, 0)"
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
