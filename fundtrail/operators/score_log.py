@@ -119,20 +119,28 @@ def convergence(
     )
 
 
-def focal_loss(
+def account_losses(
     log: DataFrame, alerts: DataFrame, alpha: float = 0.25, gamma: float = 2.0, clip: float = 1e-7
 ) -> DataFrame:
-    """Mean log loss and focal loss per round, apart for held-out and training accounts."""
+    """The log loss and the focal loss of every usable score."""
     p = f"least(greatest(score, {double(clip)}), {double(1 - clip)})"
     judged = mark_listed(usable(log), is_alert=alerts).selectExpr("*", f"if(is_alert, {p}, 1 - {p}) AS p_true")
     class_weight = f"if(is_alert, {double(alpha)}, {double(1 - alpha)})"
+    focal = f"-{class_weight} * pow(1 - p_true, {double(gamma)}) * ln(p_true)"
+    return judged.selectExpr(
+        *ROUND, "acct", "held_out", "is_alert", "score", "-ln(p_true) AS log_loss", f"{focal} AS focal_loss"
+    )
+
+
+def mean_losses(losses: DataFrame) -> DataFrame:
+    """The means of ``account_losses`` per round, apart for held-out and training accounts."""
     return aggregate(
-        judged,
+        losses,
         [*ROUND, "held_out"],
         n_scored="count(*)",
         n_positive="count_if(is_alert)",
-        mean_log_loss="avg(-ln(p_true))",
-        mean_focal_loss=f"avg(-{class_weight} * pow(1 - p_true, {double(gamma)}) * ln(p_true))",
+        mean_log_loss="avg(log_loss)",
+        mean_focal_loss="avg(focal_loss)",
     )
 
 
