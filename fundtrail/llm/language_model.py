@@ -23,13 +23,16 @@ from fundtrail.llm import documents, maxent
 from fundtrail.llm.maxent import BRANCHES, SLOTS, MaxEnt, Tokens
 from fundtrail.llm.words import text_chunks
 from fundtrail.operators.grouping import aggregate
+from fundtrail.sources import files
 from fundtrail.sources.scratch import materialize
 
-_COUNTED_BYTES = 8 << 20
+# Much of the work is per distinct word of a chunk, so these are larger than usual.
+_CHUNK_BYTES = 4 << 20
+_COUNTED_BYTES = 12 << 20
 _BLOCK_ROWS = 512
 _SCORED = (
     "row_key bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, gain double,"
-    " rare array<struct<word: string, gain: float>>"
+    " rare_words string, rare_gains array<float>"
 )
 
 
@@ -69,10 +72,15 @@ class LanguageModel:
         log_total = np.log10(self.train_tokens + self.smoothing * (self.distinct_tokens + 1))
         score = partial(_score_common, self.context, self.common, self.smoothing, log_total)
         keyed = documents.texts(docs).selectExpr("xxhash64(doc_order, text) AS row_key", "doc_id", "text")
-        scored = materialize(keyed.mapInArrow(score, _SCORED))
+        scored = materialize(keyed.mapInArrow(score, _SCORED), **files.PLAIN_VALUES)
         # So far a rare word was taken as unknown. No known one is frequent, but an unknown one may
         # be; this join has no other demand on its partitions, so Spark can split those.
-        rare = scored.selectExpr("row_key", "inline(rare)").join(self.counts.hint("shuffle_hash"), "word")
+        rare = (
+            scored.selectExpr("row_key", "split(rare_words, ' ') AS words", "rare_gains")
+            .selectExpr("row_key", "words", "posexplode(rare_gains) AS (at, gain)")
+            .selectExpr("row_key", "words[at] AS word", "gain")
+            .join(self.counts.hint("shuffle_hash"), "word")
+        )
         over_unknown = f"log10(1 + n / {self.smoothing}D)"
         found = aggregate(rare, ["row_key"], known="count(*)", base=f"sum({over_unknown})", more="sum(gain)")
         copies = scored.groupBy("row_key").agg(F.count("*").alias("copies"))
@@ -91,11 +99,11 @@ def fit_language_model(docs: DataFrame, settings: LanguageModelSettings = Langua
     texts = documents.texts(docs)
     counted = texts.select("text").mapInArrow(_count_tokens, "word string, n bigint")
     counts = materialize(aggregate(counted, ["word"], n="sum(n)"))
-    by_size = aggregate(counts, ["length(bin(n)) AS bits"], words="count(*)", tokens="sum(n)").collect()
-    least = 1
-    while sum(size.words for size in by_size if size.bits >= least.bit_length()) > settings.common_words:
-        least *= 2
-    common = counts.where(f"n >= {least}").toArrow().combine_chunks()
+    bands = aggregate(counts, ["floor(8 * log2(n)) AS band"], words="count(*)", tokens="sum(n)", most="max(n)")
+    by_size = sorted(bands.collect(), reverse=True)
+    is_beyond = np.cumsum([size.words for size in by_size]) > settings.common_words
+    common = counts.where(f"n > {by_size[is_beyond.argmax()].most if is_beyond.any() else 0}")
+    common = common.toArrow().combine_chunks()
 
     bounds = maxent.slot_bounds(common["word"].combine_chunks(), common["n"].to_numpy())
     context = MaxEnt.untrained(bounds, _slot_shares(counts, bounds, settings.smoothing), settings.table_bits)
@@ -132,7 +140,7 @@ def _synced(shared: MaxEnt, texts: DataFrame, settings: LanguageModelSettings) -
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared._replace(weights=shared.weights.copy(), visits=shared.visits.copy())
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             own.learn(Tokens.of(chunk["text"]), settings.rate, settings.inertia)
         changes, visits = (own.weights - shared.weights).astype(np.float16), own.visits - shared.visits
         for start in range(0, len(visits), _BLOCK_ROWS):
@@ -169,13 +177,14 @@ def _score_common(
 ) -> Iterator[pa.RecordBatch]:
     """Score each text as if only the common words were known, and list its other tokens with their gains."""
     common_counts = np.r_[common["n"].to_numpy(), 0]
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
         tokens = Tokens.of(chunk["text"])
         counts = common_counts[pc.index_in(tokens.vocabulary, common["word"]).fill_null(-1).to_numpy()]
         gains, is_known = context.gains(tokens), (counts > 0)[tokens.code]
         starts = np.cumsum(tokens.lengths) - tokens.lengths
         n_known = np.add.reduceat(is_known, starts, dtype=np.int64)
-        rare = [tokens.vocabulary.take(tokens.code[~is_known]), pa.array(gains[~is_known].astype(np.float32))]
+        rare_starts = np.cumulative_sum(tokens.lengths - n_known, include_initial=True)
+        rare_words = pa.ListArray.from_arrays(rare_starts, tokens.vocabulary.take(tokens.code[~is_known]))
         yield pa.record_batch(
             {
                 "row_key": chunk["row_key"],
@@ -184,8 +193,7 @@ def _score_common(
                 "n_known": n_known,
                 "base_score": np.add.reduceat((np.log10(counts + smoothing) - log_total)[tokens.code], starts),
                 "gain": np.add.reduceat(gains * is_known, starts),
-                "rare": pa.ListArray.from_arrays(
-                    np.r_[0, np.cumsum(tokens.lengths - n_known)], pa.StructArray.from_arrays(rare, ["word", "gain"])
-                ),
+                "rare_words": pc.binary_join(rare_words, pa.scalar(" ", tokens.vocabulary.type)),
+                "rare_gains": pa.ListArray.from_arrays(rare_starts, gains[~is_known].astype(np.float32)),
             }
         )

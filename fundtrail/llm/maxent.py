@@ -30,6 +30,8 @@ _ENDING_BYTES = 3
 _BATCH = 4096
 # 2**32 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint32(0x9E3779B1)
+# A word hashes to the sum of its bytes' entries, of which each of 64 positions has its own 256.
+_BYTE_HASHES = scramble(np.arange(64 << 8)).astype(np.uint32)
 _ONES = np.ones(BRANCHES, np.float32)
 
 
@@ -70,9 +72,10 @@ class Tokens(NamedTuple):
     def feature_hashes(self) -> np.ndarray:
         """One row per feature and one column per token. Before a text's start, the context is ``END``."""
         data, sizes = flat_bytes(self.vocabulary)
-        running = np.r_[np.uint64(0), np.cumsum(scramble(positions_in_runs(sizes) << 8 | data))]
+        of_bytes = _BYTE_HASHES.take(positions_in_runs(sizes) << 8 | data, mode="wrap")
+        running = np.cumulative_sum(of_bytes, dtype=np.uint32, include_initial=True)
         kinds = {
-            "word": np.diff(running[np.r_[0, np.cumsum(sizes)]]).astype(np.uint32)[self.code],
+            "word": np.diff(running[np.cumulative_sum(sizes, include_initial=True)])[self.code],
             "ending": scramble(endings(self.vocabulary) >> 64 - 8 * _ENDING_BYTES).astype(np.uint32)[self.code],
         }
         position = positions_in_runs(self.lengths)
@@ -132,11 +135,12 @@ class MaxEnt(NamedTuple):
     def learn(self, tokens: Tokens, rate: float, inertia: float) -> None:
         """Take a gradient step per batch, in place. A row's step is ``rate / (inertia + its visits)``."""
         # As complex numbers the weights are scattered two at a time.
-        weights, columns = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
+        weights, columns = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)[:, None]
         for _, rows, gradient, true in self.softmaxes(tokens):
             gradient.ravel()[true] -= 1
             np.add.at(self.visits, rows.ravel(), 1.0)
             steps = (-rate / (inertia + self.visits.take(rows))).astype(np.float32)
-            for of_feature, step in zip(rows, steps):
-                cells = of_feature[:, None] * len(columns) + columns
-                np.add.at(weights, cells.ravel(), (gradient * step[:, None]).view(np.complex64).ravel())
+            # With the tokens along the inner axis, NumPy's loops are long.
+            pairs = gradient.view(np.complex64).T.copy().view(np.float32)
+            for first_cells, step in zip(rows * len(columns), steps.repeat(2, axis=1)):
+                np.add.at(weights, (first_cells + columns).ravel(), (pairs * step).view(np.complex64).ravel())
