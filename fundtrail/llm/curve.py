@@ -60,13 +60,14 @@ def totals_along_curve(stored: DataFrame, **weights: str) -> CurveTotals:
     """Add, for each ``name=weight``, the weight of all rows earlier by ``curve_index`` and document order.
 
     The rows are read several times, mostly for a few columns, so they should be a stored table.
-    They are shuffled once, into one range per shuffle partition. A range may end between two ids
-    of one curve index, so a crowded cell is split. The ranges are constants of the plan, so a
-    repeated task finds the same rows, and the result does not depend on them.
+    They are shuffled once, into one range per shuffle partition, about even in the last weight. A
+    range may end between two ids of one curve index, so a crowded cell is split. The ranges are
+    constants of the plan, so a repeated task finds the same rows; the result does not depend on them.
     """
     ranges = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = stored.select("curve_index", "doc_order")
-    sample = sorted(hash_sample(places, places.columns, ranges * _SAMPLES_PER_RANGE, stored.count()).collect())
+    place, load = ["curve_index", "doc_order"], list(weights.values())[-1]
+    (total,) = stored.selectExpr(f"coalesce(sum({load}), 0)").first()
+    sample = sorted(hash_sample(stored, place, ranges * _SAMPLES_PER_RANGE, total, load).select(place).collect())
     starts = sample[::_SAMPLES_PER_RANGE] or [(0, 0)]
     indexes, ids = (_constant(column) for column in zip(*starts))
 

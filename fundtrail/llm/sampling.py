@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 _SPARE_ROWS = 64
 
 
-def hash_sample(rows: DataFrame, by: list[str], size: int, total: int) -> DataFrame:
-    """At most ``size`` of the ``total`` rows: those with the smallest hash of the columns ``by``.
+def hash_sample(rows: DataFrame, by: list[str], size: int, total: int, weight: str = "1") -> DataFrame:
+    """At most ``size`` rows: those with the smallest hash of the columns ``by``, divided by their ``weight``.
 
-    A filter first lets about twice that many through, so no task sends more than its share.
+    ``total`` is the weight of all rows. A filter first lets about twice ``size`` rows through, so no
+    task sends more than its share.
     """
-    draw = F.pmod(F.xxhash64(F.lit("sample"), *by), F.lit(1 << 53))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), *by), F.lit(1 << 53)) / F.expr(weight)
     share = min(1.0, (2 * size + _SPARE_ROWS) / max(total, 1))
     return rows.where(draw < share * (1 << 53)).orderBy(draw).limit(size)
