@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm import documents
-from fundtrail.operators.grouping import aggregate, top_rows
+from fundtrail.llm.sampling import sample_per_class
+from fundtrail.operators.grouping import aggregate
 from fundtrail.sources.scratch import materialize
 
 # The model is broadcast. This many weights take 32 MB.
@@ -45,8 +46,8 @@ class DomainClassifier:
         texts = documents.texts(docs)
         labels = labels.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(domain AS STRING) AS domain")
         labels = labels.where(F.col("domain").isin(list(domains))).join(texts.select("doc_id"), "doc_id", "left_semi")
-        drawn = top_rows(labels, ["domain"], "xxhash64(doc_id)", examples_per_domain).distinct()
-        words = _word_buckets(texts.join(F.broadcast(drawn), "doc_id"), ["domain"], buckets)
+        drawn, _ = sample_per_class(labels, "domain", ["doc_id"], examples_per_domain)
+        words = _word_buckets(texts.join(F.broadcast(drawn.distinct()), "doc_id"), ["domain"], buckets)
         counts = materialize(aggregate(words.where("bucket IS NOT NULL"), ["domain", "bucket"], n="count(*)"))
         totals = dict(counts.groupBy("domain").sum("n").collect())
         learnt = [domain for domain in domains if domain in totals]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtrail.sources.scratch import materialize
+
 _SPARE_ROWS = 64
 
 
@@ -17,3 +21,11 @@ def hash_sample(rows: DataFrame, by: list[str], size: int, total: int, weight: s
     draw = F.pmod(F.xxhash64(F.lit("sample"), *by), F.lit(1 << 53)) / F.expr(weight)
     share = min(1.0, (2 * size + _SPARE_ROWS) / max(total, 1))
     return rows.where(draw < share * (1 << 53)).orderBy(draw).limit(size)
+
+
+def sample_per_class(rows: DataFrame, column: str, by: list[str], size: int) -> tuple[DataFrame, dict]:
+    """Such a sample for each of the few values of ``column``, and how many rows have each."""
+    rows = materialize(rows)
+    counts = dict(rows.groupBy(column).count().collect())
+    samples = (hash_sample(rows.where(F.col(column) == value), by, size, count) for value, count in counts.items())
+    return reduce(DataFrame.union, samples, rows.limit(0)), counts
