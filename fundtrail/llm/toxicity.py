@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm import documents
-from fundtrail.llm.sampling import hash_sample
+from fundtrail.llm.sampling import sample_per_class
 from fundtrail.llm.subwords import SubwordBags
 from fundtrail.llm.words import text_chunks, text_function
 from fundtrail.settings import SEED
 from fundtrail.sources.scratch import materialize
 
 _LABELS = (0, 1)
+_TRAINING_CHUNK_BYTES = 1 << 20
 _MOMENT_DECAY = 0.9
 _BIAS_RATE = 0.05
 _RELEVANCE_POWER = 1.5
@@ -84,7 +85,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     unless all examples are toxic. Other columns are ignored.
     """
     examples, label_counts = _examples(docs, labels, settings)
-    chunks = list(text_chunks(examples.combine_chunks().to_batches()))
+    chunks = list(text_chunks(examples.combine_chunks().to_batches(), _TRAINING_CHUNK_BYTES))
     relevance = _relevance(chunks, settings.bucket_bits)
     buckets = np.argsort(-relevance, kind="stable")[: settings.embedded_buckets]
     model = ToxicityModel(
@@ -108,23 +109,20 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) ->
     texts = documents.texts(docs).select("doc_id", "text")
     labels = labels.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(toxic AS INT) AS toxic")
     labels = labels.where(F.col("toxic").isin(*_LABELS)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labels = materialize(labels.join(texts.select("doc_id"), "doc_id", "left_semi"))
-    counts = dict(labels.groupBy("toxic").count().collect())
-    clean, toxic = (
-        hash_sample(labels.where(f"toxic = {label}"), ["doc_id"], settings.examples_per_label, counts.get(label, 0))
-        for label in _LABELS
-    )
-    drawn = texts.join(F.broadcast(clean.union(toxic)), "doc_id").select("toxic", "text").distinct()
+    labels = labels.join(texts.select("doc_id"), "doc_id", "left_semi")
+    chosen, counts = sample_per_class(labels, "toxic", ["doc_id"], settings.examples_per_label)
+    drawn = texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text").distinct()
     drawn = materialize(drawn.selectExpr("*", "xxhash64(toxic, text) AS draw", "octet_length(text) AS size"))
 
-    room, excess = dict.fromkeys(_LABELS, settings.bytes_per_label), []
-    for draw, label, size in sorted(drawn.select("draw", "toxic", "size").collect()):
-        if size > room[label]:
-            excess.append(draw)
-        else:
+    # One id may have many texts, so the number of rows is bounded once more.
+    sizes = drawn.select("draw", "toxic", "size").orderBy("draw").limit(len(_LABELS) * settings.examples_per_label)
+    room, fitting = dict.fromkeys(_LABELS, settings.bytes_per_label), []
+    for draw, label, size in sizes.collect():
+        if size <= room[label]:
             room[label] -= size
-    fitting = drawn.where(f"draw NOT IN ({', '.join(map(str, excess))})") if excess else drawn
-    return fitting.toArrow().sort_by("draw"), np.array([counts.get(label, 0) for label in _LABELS])
+            fitting.append(draw)
+    examples = drawn.where(f"draw IN ({', '.join(map(str, fitting)) or 'NULL'})").toArrow().sort_by("draw")
+    return examples, np.array([counts.get(label, 0) for label in _LABELS])
 
 
 def _relevance(chunks: list[pa.RecordBatch], bucket_bits: int) -> np.ndarray:
