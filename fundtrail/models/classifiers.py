@@ -109,15 +109,13 @@ class Scorer:
         ``probability``. Positives get ``weight`` if it supports weights.
         """
         row_weight = f"if(label = 1, {literals.double(weight)}, 1D) AS weight"
-        rows = examples.sortWithinPartitions("acct").selectExpr("inputs", "label", row_weight).persist()
-        try:
-            counts = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-            if 0 in tuple(counts):
-                raise ValueError(f"no training account has label {tuple(counts).index(0)}")
-            stages = [_copy_with(stage, {"weightCol": "weight"}) for stage in _stages(classifier)]
-            model = Pipeline(stages=stages).fit(rows.withColumn("features", array_to_vector("inputs")))
-        finally:
-            rows.unpersist()
+        rows = examples.sortWithinPartitions("acct").withColumn("features", array_to_vector("inputs"))
+        # A fit runs hundreds of jobs, and each would ship the examples' whole lineage to its tasks.
+        rows = checkpoint(rows.selectExpr("features", "label", row_weight))
+        counts = rows.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+        if 0 in tuple(counts):
+            raise ValueError(f"no training account has label {tuple(counts).index(0)}")
+        model = Pipeline(stages=[_copy_with(stage, {"weightCol": "weight"}) for stage in _stages(classifier)]).fit(rows)
         return cls(model, list(input_names))
 
     def score(self, rows: DataFrame) -> DataFrame:

@@ -84,8 +84,11 @@ def map_blocks(blocks: DataFrame, vectors: DataFrame, kernel: Kernel, schema: Sc
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of arrays as a matrix of doubles; a null array gives zeros."""
-    values = pc.list_flatten(column).to_numpy().reshape(-1, width)
+    """A column of arrays, or of ``to_packed`` rows, as a matrix of doubles; a null gives zeros."""
+    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+        values = np.frombuffer(b"".join(np.asarray(column.drop_null())), "<f8").reshape(-1, width)
+    else:
+        values = pc.list_flatten(column).to_numpy().reshape(-1, width)
     if column.null_count == 0:
         return values.astype(np.float64, copy=False)
     matrix = np.zeros((len(column), width))
@@ -97,6 +100,12 @@ def to_column(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.Array:
+    """Each row as one binary value, which Spark stores and moves without touching its elements."""
+    content = pa.py_buffer(matrix.astype("<f8", copy=False).tobytes())
+    return pa.Array.from_buffers(pa.binary(8 * matrix.shape[1]), len(matrix), [None, content]).cast(pa.binary())
+
+
 class BlockAccounts:
     """A block's fetched accounts, with an extra last row of zeros that stands for all unknown ones."""
 

@@ -12,6 +12,7 @@ from fundtrail.functions import amounts, clock, literals
 from fundtrail.operators.grouping import aggregate
 from fundtrail.operators.joins import CALENDAR_TABLE_BYTES, Lookup
 from fundtrail.settings import RULES, TransferRules
+from fundtrail.sources.scratch import checkpoint
 
 RATE_KEYS = ["currency_type", "txn_date"]
 
@@ -63,7 +64,8 @@ def rates_in_use(transfers: DataFrame, rates: DataFrame, rules: TransferRules =
 
 
 def rate_lookup(rates: DataFrame, rules: TransferRules = RULES) -> Lookup:
-    return Lookup(daily_rates(rates, rules).select(*RATE_KEYS, "rate"), RATE_KEYS, CALENDAR_TABLE_BYTES)
+    """The daily rates, computed once however often they are measured and joined."""
+    return Lookup(checkpoint(daily_rates(rates, rules).select(*RATE_KEYS, "rate")), RATE_KEYS, CALENDAR_TABLE_BYTES)
 
 
 def convert(transfers: DataFrame, rates: Lookup, rules: TransferRules = RULES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtrail.models.layers import ATTENTION_LAYERS, ENCODER_LAYERS, LINK_LAYERS, MEMORY_LAYERS, NODE_LAYERS, Weights
 from fundtrail.operators import graph, network, training_table
 from fundtrail.operators.joins import mark_listed
-from fundtrail.operators.memory import STATE, MemoryTable, RevisableMemory
+from fundtrail.operators.memory import MemoryTable, RevisableMemory
 from fundtrail.operators.transfers import legs
 from fundtrail.plans import temporal_graph
 from fundtrail.plans.inputs import read_events, sequenced_events, valid_transfers, weekly_events
@@ -33,7 +33,7 @@ def write_embeddings(
     inputs = fingerprint(batched, *(part.tobytes() for name in MEMORY_LAYERS for part in weights[name]))
     memory = MemoryTable(spark, f"{out_dir}/memory-{inputs}", weights)
     memory.advance(legs(batched))
-    marked = mark_listed(memory.read(), is_alert=alerts)
+    marked = mark_listed(memory.state(), is_alert=alerts)
     exported = marked.selectExpr("acct", "memory AS embedding", "int(is_alert) AS label")
     flat = exported.selectExpr("acct", *training_table.embedding_columns(settings), "label")
     with publishing(spark, out_dir) as folder:
@@ -77,7 +77,7 @@ def memory_weekly_update(
     Transfers that arrive for a stored week take the table back to before that week, so the result
     is that of a fresh run. ``stream_memory`` applies such transfers to the week that is open instead.
     """
-    return weekly_memory(spark, data_dir, out_dir, settings).read().select(*STATE)
+    return weekly_memory(spark, data_dir, out_dir, settings).state()
 
 
 def time_encoding(spark: SparkSession, data_dir: str, settings: GraphSettings = GRAPH) -> DataFrame:
