@@ -49,13 +49,15 @@ class EncoderTraining:
     """How the graph network is trained.
 
     With ``epochs_at_once`` above 1, an epoch starts before the last has ended, and each Adam step
-    follows the mean gradient of that many batches, one from each epoch under way.
+    follows the mean gradient of that many batches, one from each epoch under way. With ``warm_up``
+    the rate rises over the first twenty steps or so, which keeps a high one from overshooting.
     """
 
     epochs: int = 50
     epochs_at_once: int = 1
     learning_rate: float = 0.0001
     attention_dropout: float = 0.1
+    warm_up: bool = False
     seed: int = SEED
 
 
@@ -108,5 +110,5 @@ SELF_TRAINING = SelfTrainingSettings()
 # MLlib runs one Spark job per tree level, so the full settings take hours. These take seconds.
 QUICK_TREES = TreeSettings(trees=12, learning_rate=0.3, depth=3, feature_sample=0.3, min_leaf_rows=5)
 QUICK_SELF_TRAINING = SelfTrainingSettings(max_rounds=2)
-# All 50 epochs over all events, in a sixteenth of the Spark jobs.
-QUICK_ENCODER_TRAINING = EncoderTraining(epochs_at_once=16, learning_rate=0.002)
+# All 50 epochs over all events, in about a sixteenth of the Spark jobs.
+QUICK_ENCODER_TRAINING = EncoderTraining(epochs_at_once=24, learning_rate=0.002, warm_up=True)
