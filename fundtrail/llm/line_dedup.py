@@ -76,7 +76,7 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), report: str | N
     distinct = materialize(aggregate(_with_stretches(lines, match), _DIGEST, **of_equal_lines))
     suspects = _sharing(distinct.selectExpr("earliest.*", "explode(keys) AS key"))
     candidates = materialize(_with_units(docs, suspects, match))
-    near = materialize(_verified(_variant_pairs(candidates, match.max_edits), candidates, match.max_edits))
+    near = materialize(_verified(variant_pairs(candidates, match.max_edits), candidates, match.max_edits))
 
     repeated = Lookup(distinct.where("copies > 1").select(*_DIGEST, "earliest"), _DIGEST)
     copies = repeated.attach(materialize(lines.drop("line")), ", ".join(_PLACE), how="inner")
@@ -190,22 +190,30 @@ def deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:
     return variants.select(*_PLACE, "key", "gaps")
 
 
-def _variant_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs of a ``later`` and an ``earlier`` line that share a variant.
+def variant_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
+    """For every ``later`` line that is within the bound of an earlier one, at least one such ``earlier`` line.
 
-    Lines that leave the same gaps in a variant are equally close to any other line through it, so
-    the earliest stands for them all. A crowded variant thus gives a few pairs per line, and not one
-    for each other line. A gap in both lines is a replacement, and costs one edit.
+    Through a shared variant, two lines are one edit apart for each gap in either: a gap in both is a
+    replacement. So a variant is keyed once for each subset of its gaps that a partner may have too,
+    and per key the earliest line with at most 0, 1, ... further gaps stands for all others. A key thus
+    holds ``max_edits + 1`` lines and gives one pair per row, however many lines or gaps crowd it.
     """
     shared = materialize(_sharing(deletion_variants(lines, max_edits)))
-    leaders = aggregate(shared, ["key", "gaps"], earlier=f"min({_AS_PLACE})")
-    leaders = materialize(aggregate(leaders, ["key"], leaders="collect_list(struct(earlier, gaps AS their_gaps))"))
+    # Hashing skips a null, so a subset has the same key wherever its gaps stand among the others.
+    picked = ", ".join(f"if(bit_get(subset, {at}) = 1, get(gaps, {at}), NULL)" for at in range(max(max_edits, 1)))
+    keyed = shared.selectExpr("*", "explode(sequence(0, shiftleft(1, size(gaps)) - 1)) AS subset").selectExpr(
+        f"{_AS_PLACE} AS later",
+        f"xxhash64(key, {picked}) AS key",
+        "size(gaps) - bit_count(subset) AS further",
+        f"{max_edits} - size(gaps) AS spare",
+    )
+    earliest = ", ".join(f"min(later) FILTER (WHERE further <= {gaps})" for gaps in range(max_edits + 1))
+    leaders = aggregate(keyed, ["key"], leaders=f"array({earliest})", holders="count(*)")
     return (
-        Lookup(leaders, ["key"])
-        .attach(shared, ", ".join(_PLACE), how="inner")
-        .selectExpr(f"{_AS_PLACE} AS later", "gaps", "inline(leaders)")
-        .where(f"earlier < later AND size(array_union(gaps, their_gaps)) <= {max_edits}")
-        .select("later", "earlier")
+        Lookup(materialize(leaders.where("holders > 1").drop("holders")), ["key"])
+        .attach(keyed, "later", how="inner")
+        .selectExpr("later", "leaders[spare] AS earlier")
+        .where("earlier < later")
         .distinct()
     )
 
