@@ -22,6 +22,8 @@ from fundtrail.operators.ordering import running_totals
 from fundtrail.sources import files
 from fundtrail.sources.scratch import materialize
 
+Box = Mapping[str, tuple[Any, Any]]
+
 
 def assign_shards(
     docs: DataFrame, dimensions: Sequence[str], shards: int, weight: str | None = None, bits: int = 8
@@ -85,29 +87,50 @@ def _cell(value: Column, lowest: Mapping[int, Any], cells: int) -> Column:
     return last_holding(lambda cell: F.get(bounds, cell) <= value, cells)
 
 
-def write_shards(sharded: DataFrame, dimensions: Sequence[str], path: str) -> DataFrame:
-    """Write one file per shard in slot order, then a manifest of each shard's bounds, which is returned."""
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(f"{path}/shards")
-    bounds = (F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in dimensions)
+def write_shards(sharded: DataFrame, dimensions: Sequence[str], path: str, rows_per_file: int = 1 << 16) -> DataFrame:
+    """Write each shard as files of ``rows_per_file`` consecutive slots, then a manifest, which is returned.
+
+    Tasks receive files, not shards, so a shard may be of any size. The manifest has a row per ``file``
+    with its ``shard``, ``first_slot``, ``n_rows`` and the ``bounds`` of each dimension.
+    """
+    if rows_per_file < 1:
+        raise ValueError("a file needs room for at least one row")
+    runs = sharded.repartition("shard", F.expr(f"slot DIV {rows_per_file}")).sortWithinPartitions("shard", "slot")
+    # Only a shard's last run is short, so the writer's cuts fall between runs.
+    runs.write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(f"{path}/shards")
     written = sharded.sparkSession.read.schema(sharded.schema).parquet(f"{path}/shards")
-    manifest = written.groupBy("shard").agg(F.count("*").alias("n_rows"), F.struct(*bounds).alias("bounds"))
+    file = F.substring_index(written.metadataColumn("_metadata")["file_path"], "/", -2)
+    bounds = (F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name) for name in dimensions)
+    manifest = written.groupBy("shard", file.alias("file")).agg(
+        F.min("slot").alias("first_slot"), F.count("*").alias("n_rows"), F.struct(*bounds).alias("bounds")
+    )
     files.write_json(sharded.sparkSession, f"{path}/schema.json", sharded.schema.toDDL())
     return files.write_parquet(manifest, f"{path}/manifest")
 
 
-def shards_within(spark: SparkSession, path: str, box: Mapping[str, tuple[Any, Any]]) -> list[int]:
-    """The written shards that may hold rows with every named dimension between its two bounds."""
+def _reaching(spark: SparkSession, path: str, box: Box) -> DataFrame:
     manifest = spark.read.parquet(f"{path}/manifest")
     for name, (low, high) in box.items():
         manifest = manifest.where((F.col("bounds")[name]["high"] >= low) & (F.col("bounds")[name]["low"] <= high))
-    return sorted(row.shard for row in manifest.select("shard").collect())
+    return manifest
+
+
+def files_within(spark: SparkSession, path: str, box: Box) -> list[str]:
+    """The written files that may hold rows with every named dimension between its two bounds, along the curve."""
+    found = _reaching(spark, path, box).select("shard", "first_slot", "file").collect()
+    return [f"{path}/shards/{row.file}" for row in sorted(found)]
+
+
+def shards_within(spark: SparkSession, path: str, box: Box) -> list[int]:
+    """The shards of the ``files_within`` a box."""
+    return sorted(row.shard for row in _reaching(spark, path, box).select("shard").distinct().collect())
 
 
-def read_within(spark: SparkSession, path: str, box: Mapping[str, tuple[Any, Any]]) -> DataFrame:
-    """The rows inside a box, bounds included, read from only the shards that reach into it."""
-    rows = spark.read.schema(files.read_json(spark, f"{path}/schema.json")).parquet(f"{path}/shards")
-    rows = rows.where(F.col("shard").isin(shards_within(spark, path, box)))
+def read_within(spark: SparkSession, path: str, box: Box) -> DataFrame:
+    """The rows inside a box, bounds included, read from only the files that reach into it."""
+    reader = spark.read.schema(files.read_json(spark, f"{path}/schema.json")).option("basePath", f"{path}/shards")
+    reaching = files_within(spark, path, box)
+    rows = reader.parquet(*reaching) if reaching else reader.parquet(f"{path}/shards").limit(0)
     for name, (low, high) in box.items():
         rows = rows.where(F.col(name).between(low, high))
     return rows
