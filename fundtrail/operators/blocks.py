@@ -7,16 +7,18 @@ every vector it mentions, and a NumPy kernel works on the two side by side.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundtrail.functions import literals
 from fundtrail.operators.grouping import aggregate
+from fundtrail.operators.joins import salted_join
 from fundtrail.sources.schemas import Schema, ddl
 from fundtrail.sources.scratch import checkpoint
 
@@ -24,6 +26,8 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 # One window partition covers at most this many of an account's batches.
 BATCHES_PER_SPAN = 16384
+# One task may copy a hub's vector to this many blocks.
+COPIES_PER_TASK = 16384
 
 
 def batch_sizes(rows: DataFrame) -> dict[int, int]:
@@ -31,18 +35,15 @@ def batch_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(sorted(rows.groupBy("batch_id").count().collect()))
 
 
-def block_column(sizes: Mapping[int, int], spread_by: str, rows_per_block: int) -> str:
-    blocks = literals.int_map({batch: ceil(size / rows_per_block) for batch, size in sizes.items()})
-    return f"pmod(xxhash64({spread_by}), {blocks}[batch_id]) AS block"
-
-
 def split(rows: DataFrame, spread_by: str, rows_per_block: int) -> DataFrame:
     """Add ``block``, which cuts each batch into even parts by the unique columns ``spread_by``.
 
-    Rows without a ``batch_id`` form a single batch.
+    Rows without a ``batch_id`` form a single batch. The column's metadata holds the ``count`` of all blocks.
     """
     stored = checkpoint(rows if "batch_id" in rows.columns else rows.selectExpr("*", "0L AS batch_id"))
-    return stored.selectExpr("*", block_column(batch_sizes(stored), spread_by, rows_per_block))
+    counts = {batch: ceil(size / rows_per_block) for batch, size in batch_sizes(stored).items()}
+    block = F.expr(f"pmod(xxhash64({spread_by}), {literals.int_map(counts)}[batch_id])")
+    return stored.select("*", block.alias("block", metadata={"count": sum(counts.values())}))
 
 
 def mentioned(blocks: DataFrame, accounts: str) -> DataFrame:
@@ -50,6 +51,16 @@ def mentioned(blocks: DataFrame, accounts: str) -> DataFrame:
     return blocks.selectExpr("batch_id", "block", f"explode({accounts}) AS acct").distinct()
 
 
+def fetch(wanted: DataFrame, vectors: DataFrame, on: Sequence[str] = ("acct",)) -> DataFrame:
+    """Join their vectors to the accounts that are ``mentioned`` by the blocks of a ``split``.
+
+    A hub has one row per block. Where there are too many blocks for one task, its rows are salted.
+    """
+    if wanted.schema["block"].metadata["count"] <= COPIES_PER_TASK:
+        return wanted.join(vectors, list(on))
+    return salted_join(checkpoint(wanted), vectors, "batch_id, block", on)
+
+
 def with_version_before(wanted: DataFrame, history: DataFrame) -> DataFrame:
     """Add to each account and batch the account's greatest ``version`` below that batch, or null.
 

@@ -93,16 +93,26 @@ class Lookup:
         )
         if self.is_small:
             return lambda rows: rows.join(F.broadcast(table), on, how)
-
-        key_hash = f"hash({', '.join(on)})"
-        shares = _hot_shares(like, key_hash)
-        if not shares:
-            return lambda rows: rows.join(table, on, how)
-        is_hot = f"{key_hash} IN ({', '.join(map(str, shares))})"
-        salts = f"if({is_hot}, {literals.int_map(shares)}[{key_hash}], 1L)"
-        salted = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-        salt = f"pmod(xxhash64({spread_by}), {salts}) AS _salt"
-        return lambda rows: rows.selectExpr("*", salt).join(salted, [*on, "_salt"], how).drop("_salt")
+        return _salted_joiner(like, table, spread_by, on, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, spread_by: str, on: Sequence[str]) -> DataFrame:
+    """The inner join of a large ``Lookup``, for a table that is too costly to compute twice and so is not measured."""
+    return _salted_joiner(rows, table, spread_by, list(on), "inner")(rows)
+
+
+def _salted_joiner(
+    like: DataFrame, table: DataFrame, spread_by: str, on: list[str], how: str
+) -> Callable[[DataFrame], DataFrame]:
+    key_hash = f"hash({', '.join(on)})"
+    shares = _hot_shares(like, key_hash)
+    if not shares:
+        return lambda rows: rows.join(table, on, how)
+    is_hot = f"{key_hash} IN ({', '.join(map(str, shares))})"
+    salts = f"if({is_hot}, {literals.int_map(shares)}[{key_hash}], 1L)"
+    salted = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
+    salt = f"pmod(xxhash64({spread_by}), {salts}) AS _salt"
+    return lambda rows: rows.selectExpr("*", salt).join(salted, [*on, "_salt"], how).drop("_salt")
 
 
 def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, int]:
