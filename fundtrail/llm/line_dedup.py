@@ -3,8 +3,8 @@
 Two lines within ``k`` edits become equal when at most ``k`` units are deleted from each, so the
 search is an equi-join of hashed deletion variants (Bocek et al., "Fast Similarity Search in Large
 Dictionaries", 2007). A line has a variant per unit, which would be several times the corpus. Two
-steps that lose no match therefore come first: equal lines are merged, and a line that shares no long
-stretch with any other, and so can share no variant either, is set aside.
+steps that lose no match therefore come first: a line that shares no long stretch with a different one,
+and so can share no variant either, is set aside, and equal lines are merged.
 """
 
 from __future__ import annotations
@@ -71,19 +71,16 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), report: str | N
     columns are kept. A line of any length is compared whole; one that shares a long stretch with
     another has about ``length ** max_edits`` variants.
     """
-    lines = _lines(docs)
-    of_equal_lines = {"earliest": f"min({_AS_PLACE})", "copies": "count(*)", "keys": "first(keys)"}
-    distinct = materialize(aggregate(_with_stretches(lines, match), _DIGEST, **of_equal_lines))
-    suspects = _sharing(distinct.selectExpr("earliest.*", "explode(keys) AS key"))
-    candidates = materialize(_with_units(docs, suspects, match))
+    suspects = _suspects(_with_stretches(_lines(docs), match))
+    distinct = materialize(aggregate(suspects, _DIGEST, earliest=f"min({_AS_PLACE})", has_rival="any(has_rival)"))
+    candidates = materialize(_with_units(docs, distinct.where("has_rival").select("earliest.*"), match))
     near = materialize(_verified(variant_pairs(candidates, match.max_edits), candidates, match.max_edits))
 
-    repeated = Lookup(distinct.where("copies > 1").select(*_DIGEST, "earliest"), _DIGEST)
-    copies = repeated.attach(materialize(lines.drop("line")), ", ".join(_PLACE), how="inner")
+    copies = Lookup(distinct.drop("has_rival"), _DIGEST).attach(suspects, ", ".join(_PLACE), how="inner")
     later = copies.where(f"{_AS_PLACE} > earliest").select(*_PLACE)
     removed = aggregate(later.union(near), documents.KEY, removed="sort_array(collect_set(line_no))")
 
-    marked = documents.wrap(docs).join(removed, documents.KEY, "left")
+    marked = _with_line_numbers(documents.wrap(docs), removed, "left")
     marked = marked.selectExpr("*", r"if(removed IS NOT NULL, split(row.text, '\n'), NULL) AS lines")
     kept = r"array_join(transform(array_except(sequence(0, size(lines) - 1), removed), at -> lines[at]), '\n')"
     results = {report: F.coalesce("removed", F.array())} if report else {}
@@ -106,7 +103,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _with_stretches(lines: DataFrame, match: LineMatch) -> DataFrame:
-    """Add ``keys``, of which two lines within the bound share at least one.
+    """Add ``keys``, of which two lines within the bound share at least one, and equal lines all.
 
     Of ``k + 1`` stretches of equal width, ``k`` edits leave some stretch ``i`` whole with exactly
     ``i`` edits before it. That moves it by at most ``i``, or not at all from the end if it is the
@@ -125,7 +122,7 @@ def _with_stretches(lines: DataFrame, match: LineMatch) -> DataFrame:
             stretches += [(i, match.edge(up_to_end, size, from_end=True)) for up_to_end in ends]
         return f"array({', '.join(f'xxhash64({i}, {stretch})' for i, stretch in stretches)})"
 
-    chosen = f"""CASE WHEN {edits} = 0 OR length < {match.min_length} THEN array()
+    chosen = f"""CASE WHEN {edits} = 0 OR length < {match.min_length} THEN array(digest_a)
                       WHEN own = shorter THEN {keys("own")} ELSE concat({keys("own")}, {keys("shorter")}) END"""
     return (
         lines.selectExpr("*", f"{match.length('line')} AS length")
@@ -134,6 +131,21 @@ def _with_stretches(lines: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
+def _suspects(lines: DataFrame) -> DataFrame:
+    """The place and digest of each line that shares a key. ``has_rival`` if it does so with a different line."""
+    stored = materialize(lines.select(*_PLACE, *_DIGEST, "keys"))
+    keyed = stored.selectExpr(*_PLACE, *_DIGEST, "posexplode(keys) AS (key_no, key)")
+    holders = aggregate(keyed, ["key"], holders="count(*)", has_rival="min(digest_a) < max(digest_a)")
+    shared = Lookup(materialize(holders.where("holders > 1").drop("holders")), ["key"])
+    sharing = shared.attach(keyed, ", ".join(_PLACE), how="inner")
+    return materialize(sharing.where("has_rival OR key_no = 0").select(*_PLACE, *_DIGEST, "has_rival"))
+
+
+def _with_line_numbers(texts: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
+    """Join a list of line numbers to each document. The lists are hashed, so texts are neither sorted nor spilled."""
+    return texts.join(numbers.hint("shuffle_hash"), documents.KEY, how)
+
+
 def _sharing(rows: DataFrame) -> DataFrame:
     """The rows whose ``key`` occurs more than once. Keys are counted before the shuffle, and hot ones salted."""
     repeated = materialize(rows.groupBy("key").count().where("count > 1").select("key"))
@@ -143,7 +155,7 @@ def _sharing(rows: DataFrame) -> DataFrame:
 def _with_units(docs: DataFrame, places: DataFrame, match: LineMatch) -> DataFrame:
     """Fetch the lines at some places. Only now does any text cross the network."""
     wanted = aggregate(places, documents.KEY, wanted="collect_set(line_no)")
-    found = top_rows(documents.texts(docs).join(wanted, documents.KEY), documents.KEY, "doc_order", 1)
+    found = top_rows(_with_line_numbers(documents.texts(docs), wanted, "inner"), documents.KEY, "doc_order", 1)
     lines = found.selectExpr(*documents.KEY, "wanted", r"split(text, '\n') AS lines")
     lines = lines.selectExpr("*", "explode(wanted) AS line_no")
     return lines.selectExpr(*_PLACE, f"{match.units(_trimmed('lines[line_no]'))} AS units")
@@ -198,7 +210,7 @@ def variant_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
     and per key the earliest line with at most 0, 1, ... further gaps stands for all others. A key thus
     holds ``max_edits + 1`` lines and gives one pair per row, however many lines or gaps crowd it.
     """
-    shared = materialize(_sharing(deletion_variants(lines, max_edits)))
+    shared = materialize(_sharing(materialize(deletion_variants(lines, max_edits))))
     # Hashing skips a null, so a subset has the same key wherever its gaps stand among the others.
     picked = ", ".join(f"if(bit_get(subset, {at}) = 1, get(gaps, {at}), NULL)" for at in range(max(max_edits, 1)))
     keyed = shared.selectExpr("*", "explode(sequence(0, shiftleft(1, size(gaps)) - 1)) AS subset").selectExpr(
