@@ -61,6 +61,21 @@ def fetch(wanted: DataFrame, vectors: DataFrame, on: Sequence[str] = ("acct",))
     return salted_join(checkpoint(wanted), vectors, "batch_id, block", on)
 
 
+def deliver(vectors: DataFrame, addresses: str, block_count: int) -> DataFrame:
+    """Copy each account's row to every ``block`` in its array ``addresses``, out of ``block_count`` blocks.
+
+    Where a hub may have too many for one task, its addresses are first dealt to several. No other row moves.
+    """
+    if block_count > COPIES_PER_TASK:
+        tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hub = F.size(addresses) > COPIES_PER_TASK
+        starts = f"explode(sequence(1, size({addresses}), {COPIES_PER_TASK})) AS start"
+        parts = vectors.where(is_hub).selectExpr("*", starts)
+        parts = parts.withColumn(addresses, F.slice(addresses, "start", COPIES_PER_TASK))
+        vectors = vectors.where(~is_hub).union(parts.repartition(tasks, "acct", "start").drop("start"))
+    return vectors.selectExpr("*", f"explode({addresses}) AS block").drop(addresses)
+
+
 def with_version_before(wanted: DataFrame, history: DataFrame) -> DataFrame:
     """Add to each account and batch the account's greatest ``version`` below that batch, or null.
 
