@@ -1,7 +1,7 @@
 """Each operator applied, with its production settings, to a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic) and
-``embeddings`` (vec_id, embedding).
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark``
+(item_id, text) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -11,19 +11,26 @@ from pyspark.sql import functions as F
 
 from fundtrail.llm import vector_search
 from fundtrail.llm.domains import DomainClassifier
+from fundtrail.llm.embedding_dedup import near_duplicate_vectors
 from fundtrail.llm.gray_index import GrayIndex
+from fundtrail.llm.grid_order import GridOrderJoin
 from fundtrail.llm.language_model import fit_language_model
+from fundtrail.llm.lexical_search import Bm25, LexicalIndex
 from fundtrail.llm.licenses import scan_licenses
 from fundtrail.llm.line_dedup import dedup_lines
 from fundtrail.llm.mixing import fit_mixture
 from fundtrail.llm.mtree import MTree
 from fundtrail.llm.packing import pack_documents
+from fundtrail.llm.product_codes import fit_codebooks
 from fundtrail.llm.projection_forest import ProjectionForest
 from fundtrail.llm.sharding import assign_shards
 from fundtrail.llm.simhash import near_duplicate_groups
 from fundtrail.llm.tokens import tokenizer_file
 from fundtrail.llm.toxicity import fit_toxicity
+from fundtrail.operators.grouping import aggregate
+from fundtrail.operators.joins import Lookup
 from fundtrail.sources import files
+from fundtrail.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 NEAR_DUPLICATES = GrayIndex(distance=2)
@@ -129,3 +136,26 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's posteriors, sampling rate and copies in a corpus of the same size with the target shares."""
     docs = read(spark, data_dir, "documents")
     return fit_mixture(docs, language_classifier(docs), LANGUAGE_TARGETS).rates
+
+
+def lexical_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents with the highest BM25 score, at k1 = 0.8 and b = 0.9."""
+    index = LexicalIndex.build(read(spark, data_dir, "documents"), Bm25(k1=8, b=90))
+    return index.search(read(spark, data_dir, "benchmark"), k=10)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.98 or more within its label, and its group of near duplicates."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"), "label", GridOrderJoin(min_cosine=0.98))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's eight-byte code in hexadecimal, its error, and the error of all vectors with its label."""
+    vectors = read(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    # Inside a struct, null labels are equal.
+    coded = materialize(codebooks.encode(vectors.selectExpr("vec_id", "embedding", "struct(label) AS label")))
+    by_label = Lookup(materialize(aggregate(coded, ["label"], label_error="sum(error)")), ["label"])
+    return by_label.attach(coded, "vec_id").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{codebooks.sha256}' AS codebooks_sha256"
+    )

@@ -14,3 +14,52 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 5
 """
+
+LEXICAL_TOP_K = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL SELECT false, item_id, text FROM benchmark
+), terms AS (
+    SELECT is_document, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE is_document GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), norms AS (
+    SELECT doc_id, 10 + 90 * sum(tf) * any_value(n_documents) // any_value(n_terms) AS m
+    FROM postings, corpus GROUP BY doc_id
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * any_value(n_documents) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE NOT is_document)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+EMBEDDING_GROUPS = """
+WITH RECURSIVE vectors AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS v
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM vectors a JOIN vectors b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE list_cosine_similarity(a.v, b.v) >= 0.98
+), reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT reached.vec_id, links.other FROM reached JOIN links ON links.vec_id = reached.other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id
+"""
