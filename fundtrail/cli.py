@@ -25,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = commands.add_parser("job", help="run one job")
     job.add_argument("name", choices=JOBS, metavar="name")
-    job.add_argument("data_dir", help="folder of the job's input")
+    job.add_argument("data_dir", help="folder or file of the job's input")
     job.add_argument("--out-dir", help="where a job that stores tables, models or state keeps them")
     job.add_argument("--result", help="write the returned rows as Parquet to this new path instead of showing some")
 

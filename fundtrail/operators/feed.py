@@ -8,6 +8,7 @@ from fundtrail.functions import literals, validity
 from fundtrail.operators.grouping import aggregate
 from fundtrail.operators.joins import CALENDAR_TABLE_BYTES, Lookup
 from fundtrail.operators.transfers import valid
+from fundtrail.sources.csv_files import FIELD
 from fundtrail.sources.schemas import TRANSFER_FIELDS
 from fundtrail.sources.scratch import checkpoint
 from fundtrail.sources.upserts import ChangeLog
@@ -16,10 +17,8 @@ HEADER = ",".join(TRANSFER_FIELDS)
 FILE_LOG = {"file_name": "string"}
 
 # Spark's CSV reader forgives stray and unclosed quotes, which here must send a line to quarantine.
-# The quantifiers are possessive so that long memos match in linear time and constant stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_LINE = literals.string(rf"\A{_FIELD}(?:,{_FIELD}){{{len(TRANSFER_FIELDS) - 1}}}\z")
-_FIELD_AND_COMMA = literals.string(f"({_FIELD}),")
+_LINE = literals.string(rf"\A{FIELD}(?:,{FIELD}){{{len(TRANSFER_FIELDS) - 1}}}\z")
+_FIELD_AND_COMMA = literals.string(f"({FIELD}),")
 _INTEGER = literals.string(r"\A[+-]?[0-9]++\z")
 _DECIMAL = literals.string(r"\A[+-]?[0-9]++(\.[0-9]++)?([eE][+-]?[0-9]++)?\z")
 

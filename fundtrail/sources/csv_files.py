@@ -4,17 +4,28 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtrail.functions import literals
 from fundtrail.sources import files
+from fundtrail.sources.csv_records import CsvSplits
 from fundtrail.sources.schemas import Schema, SchemaError, ddl
 
 # Spark cuts no piece below 4 MB by default, so a smaller file than this is one task's work anyway.
 SPLIT_FROM_BYTES = 8 << 20
 
+# The quantifiers are possessive so that long fields match in linear time and constant stack.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+
+# The special numbers as Python spells them. Java's spellings are understood in any case.
+_PARSING = {"mode": "FAILFAST", "escape": '"', "nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+_WELL_QUOTED = literals.string(rf"\A{FIELD}(?:,{FIELD})*+\z")
+# from_csv takes U+FFFF for a line end, so that character passes through it under an escape.
+_ESCAPED = r"replace(replace({}, '\uFFFE', '\uFFFE-'), '\uFFFF', '\uFFFE+')"
+_UNESCAPED = r"replace(replace({}, '\uFFFE+', '\uFFFF'), '\uFFFE-', '\uFFFE')"
+
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Sorted rows keep their order across the numbered files."""
@@ -38,48 +49,69 @@ def read_csv(
     Columns are found by name, and ``optional`` ones are left out when the header lacks them. A
     malformed row fails the job. Empty text and NaN become null.
 
-    Spark can split a file across tasks only if no field holds a line break. A splittable pass over
-    the large files finds out which do; ``multiline=False`` promises that none does, and saves it.
+    A large file is read by many tasks. That takes a first pass to find the line breaks inside
+    fields; ``multiline=False`` promises that there are none, and saves it.
+    """
+    lines = spark.read.text(files.require(spark, path), lineSep="\n")
+    header, fields = _read_header(lines, path, schema, optional)
+    if multiline and not lines.where(f"_metadata.file_size >= {SPLIT_FROM_BYTES}").isEmpty():
+        if (splits := CsvSplits(spark, path)).has_line_breaks:
+            return _parsed(splits.records(), header, fields).selectExpr(*_declared(schema, fields))
+        multiline = False
+    # Left to detect the line ending, the reader also rewrites line breaks inside fields.
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    reader = spark.read.options(header=True, enforceSchema=False, multiLine=multiline, lineSep=line_end, **_PARSING)
+    return reader.schema(ddl(fields)).csv(path).selectExpr(*_declared(schema, fields))
+
+
+def read_numbered_csv(
+    spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = (), split_bytes: int | None = None
+) -> DataFrame:
+    """Like ``read_csv``, with ``record_no`` from 1 in file order and the ``first_line`` of each record in its file.
+
+    The header is line 1, and every line feed ends a line. A quote that is never closed fails at once.
     """
     lines = spark.read.text(files.require(spark, path), lineSep="\n")
+    header, fields = _read_header(lines, path, schema, optional)
+    records = CsvSplits(spark, path, split_bytes).records()
+    return _parsed(records, header, fields).selectExpr("record_no", "first_line", *_declared(schema, fields))
+
+
+def read_account_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read back a table whose ``acct`` is never null, so that an empty id is the empty string."""
+    return read_csv(spark, path, schema).fillna("", "acct")
+
+
+def _read_header(lines: DataFrame, path: str, schema: Schema, optional: Collection[str]) -> tuple[str, Schema]:
+    """The header line, and the type of each field that it names."""
     first_line = lines.first()
     header = first_line.value if first_line else ""
     names = next(csv.reader([header]))
     if missing := [name for name in schema if name not in names and name not in optional]:
         raise SchemaError(f"{path}: the header lacks {', '.join(missing)}")
-    line_end = "\r\n" if header.endswith("\r") else "\n"
-    read = partial(
-        spark.read.csv,
-        path,
-        schema=ddl({name: schema.get(name, "string") for name in names}),
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        escape='"',
-        # As Python spells them. Java's spellings are understood in any case.
-        nanValue="nan",
-        positiveInf="inf",
-        negativeInf="-inf",
-        # Left to detect the line ending, the reader also rewrites line breaks inside fields.
-        lineSep=line_end,
-    )
-    rows = read(multiLine=multiline)
-    if multiline and (splittable := _splittable_files(lines)):
-        is_splittable = F.col("_metadata.file_path").isin(splittable)
-        rows = rows.where(~is_splittable).union(read(multiLine=False).where(is_splittable))
-    return rows.selectExpr(
-        *(f"nanvl({name}, NULL) AS {name}" if schema[name] == "double" else name for name in schema if name in names)
-    )
+    return header, {name: schema.get(name, "string") for name in names}
 
 
-def _splittable_files(lines: DataFrame) -> list[str]:
-    """The files worth splitting in which every line closes the quotes that it opens."""
-    large = lines.where(f"_metadata.file_size >= {SPLIT_FROM_BYTES}")
-    is_open = """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    by_file = large.groupBy("_metadata.file_path").agg(F.expr(f"bool_or({is_open}) AS has_breaks"))
-    return [row[0] for row in by_file.where("NOT has_breaks").collect()]
+def _declared(schema: Schema, fields: Schema) -> list[str]:
+    present = (name for name in schema if name in fields)
+    return [f"nanvl({name}, NULL) AS {name}" if schema[name] == "double" else name for name in present]
 
 
-def read_account_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read back a table whose ``acct`` is never null, so that an empty id is the empty string."""
-    return read_csv(spark, path, schema).fillna("", "acct")
+def _parsed(records: DataFrame, header: str, fields: Schema) -> DataFrame:
+    """Spark's parser on each record but the headers.
+
+    Two stray quotes would join the lines between them, and the parser would stop after the first. So a
+    record of several lines must have its quotes around whole fields.
+    """
+    names = literals.string(header.rstrip("\r").replace('"', ""))
+    is_data = rf"""CASE WHEN first_line = 1 AND replace(record, '"') = {names} THEN false
+        WHEN first_line = 1 THEN raise_error('the files have different headers: ' || record)
+        WHEN contains(record, '\n') AND record NOT RLIKE {_WELL_QUOTED}
+        THEN raise_error('stray or unclosed quote in the record that starts on line ' || first_line) ELSE true END"""
+    row = F.from_csv(F.expr(_ESCAPED.format("record")), ddl(fields), _PARSING)
+    values = (
+        f"{(_UNESCAPED if kind == 'string' else '{}').format(f'row.`{name}`')} AS `{name}`"
+        for name, kind in fields.items()
+        if name not in ("record_no", "first_line")
+    )
+    return records.where(is_data).withColumn("row", row).selectExpr("record_no", "first_line", *values)
