@@ -17,12 +17,21 @@ from fundtrail.sources.versions import Versions
 # and the times that a row is rewritten grow with the logarithm of the number of changes.
 RUNS_PER_MERGE = 24
 
-_BUCKETS = 4096
-_SMALL_PAGES = {"parquet.page.row.count.limit": "1024"}
+# A read seeks out up to this many cells. For more it scans the table, with the same result.
+_CELLS_SOUGHT = 1024
+_SMALL_PAGES = {"parquet.page.row.count.limit": "96", "parquet.enable.dictionary": "false"}
+# Of a longer IN list, Parquet's page index uses only the least and the greatest value.
+_VALUES_PER_LIST = 10
 
 
 def bucket_of(*columns: str) -> str:
-    return f"pmod(xxhash64({', '.join(columns)}), {_BUCKETS})"
+    return f"hash({', '.join(columns)})"
+
+
+def _among(column: str, values: Sequence[int]) -> str:
+    if len(values) <= _VALUES_PER_LIST:
+        return f"{column} IN ({', '.join(map(str, values)) or 'NULL'})"
+    return f"({_among(column, values[: len(values) // 2])} OR {_among(column, values[len(values) // 2 :])})"
 
 
 class Run(NamedTuple):
@@ -36,8 +45,8 @@ class Run(NamedTuple):
 class ChangeLog:
     """Append-only tables that are committed together, under rising version numbers.
 
-    ``cells`` may give a table some integer expressions with a bounded number of values. Its files
-    are sorted by them in small pages, so that a read for a few keys skips all other pages.
+    ``cells`` may give a table some integer expressions of its keys. Its files are sorted by them in
+    small pages, so that a read for some keys skips all other pages.
     """
 
     cells: Mapping[str, Sequence[str]] = {}
@@ -66,9 +75,9 @@ class ChangeLog:
         """A table's rows, or those that match ``only``, which must have the columns that its cells read."""
         rows = self._stored(table, self.runs)
         if only is not None:
-            if cells := self.cells.get(table):
-                for number, touched in enumerate(only.selectExpr(*(f"collect_set({cell})" for cell in cells)).first()):
-                    rows = rows.where(f"cell_{number} IN ({', '.join(map(str, touched or ['NULL']))})")
+            for number, cell in enumerate(self.cells.get(table, ())):
+                touched = [row[0] for row in only.selectExpr(cell).distinct().take(_CELLS_SOUGHT + 1)]
+                rows = rows.where(_among(f"cell_{number}", touched)) if len(touched) <= _CELLS_SOUGHT else rows
             rows = rows.join(only, only.columns, "left_semi")
         return rows.selectExpr(*self.tables[table])
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 A transfer may arrive any time after its day, so no watermark could ever close a group. State
-therefore lives in stored tables rather than in executor memory, and each delivery is committed
+therefore lives on disk, in Spark's state store or in stored tables. Each delivery is committed
 under its micro-batch id, so a delivery that is replayed after a stop changes nothing.
 """

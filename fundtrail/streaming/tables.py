@@ -4,49 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrail.operators import activity, fx, graph
-from fundtrail.operators.grouping import aggregate, top_rows
+from fundtrail.operators import activity, fx
+from fundtrail.operators.grouping import aggregate
 from fundtrail.operators.joins import broadcast_if_small
-from fundtrail.operators.transfers import legs
-from fundtrail.settings import GRAPH, RULES, GraphSettings, TransferRules
+from fundtrail.settings import RULES, TransferRules
 from fundtrail.sources.scratch import checkpoint
 from fundtrail.sources.upserts import ChangeLog, UpsertTable, bucket_of
 
 
-class RecentNeighbors(UpsertTable):
-    """Each account's newest interactions, by ``recency`` from 1. A late one competes by its own time."""
-
-    cells = {"rows": [bucket_of("acct")]}
-
-    _LEG = {
-        "acct": "string",
-        "counterparty": "string",
-        "side": "string",
-        "txn_id": "bigint",
-        "instant": "bigint",
-        "t": "bigint",
-    }
-
-    def __init__(self, spark: SparkSession, root: str, settings: GraphSettings = GRAPH):
-        super().__init__(spark, root, ["acct", "recency"], {**self._LEG, "recency": "int"})
-        self.settings = settings
-
-    def merge(self, version: int, transfers: DataFrame) -> None:
-        if self.has_applied(version):
-            return
-        newest = self._ranked(legs(graph.events(transfers, graph=self.settings)))
-        if self.version is not None:
-            arrived = checkpoint(newest)
-            stored = self.read(only=broadcast_if_small(arrived.where("recency = 1").select("acct")))
-            newest = self._ranked(stored.drop("version").unionByName(arrived))
-        self.upsert(version, newest)
-
-    def _ranked(self, interactions: DataFrame) -> DataFrame:
-        return top_rows(
-            interactions.select(*self._LEG), ["acct"], graph.NEWEST_FIRST, self.settings.neighbors, "recency"
-        )
-
-
 class DailyActivity(UpsertTable):
     """Each account's counts per day. A late transfer corrects the day on which it took place."""
 
