@@ -107,7 +107,7 @@ def random_draw(epoch: str = "0", seed: int = SEED) -> str:
 FIXED_DRAW = f"CAST(seq AS DECIMAL(19)) * {_FIXED_DRAW_MULTIPLIER}"
 
 
-def _fake_node(dictionary: DataFrame, draw: str) -> str:
+def fake_node(dictionary: DataFrame, draw: str) -> str:
     """Map a draw onto the node ids from the smallest to the greatest payee."""
     payees = dictionary.where("receives")
     low, high = payees.selectExpr("coalesce(min(node_id), 0)", "coalesce(max(node_id), 0)").first()
@@ -116,7 +116,7 @@ def _fake_node(dictionary: DataFrame, draw: str) -> str:
 
 def negative_edges(events: DataFrame, dictionary: DataFrame, epochs: int, seed: int = SEED) -> DataFrame:
     """One uniformly drawn fake payee per sequenced event and epoch. No draw is rejected."""
-    fake = _fake_node(dictionary, random_draw("epoch", seed))
+    fake = fake_node(dictionary, random_draw("epoch", seed))
     per_epoch = encode_ends(events, dictionary).selectExpr("*", f"explode(sequence(0, {epochs - 1})) AS epoch")
     return per_epoch.selectExpr("epoch", "seq", "src", "dst", f"{fake} AS fake_dst")
 
@@ -124,7 +124,7 @@ def negative_edges(events: DataFrame, dictionary: DataFrame, epochs: int, seed:
 def with_fake_payees(events: DataFrame, draw: str) -> DataFrame:
     """Add to sequenced events ``fake_acct``, the account whose node id ``draw`` selects."""
     dictionary = account_dictionary(events)
-    drawn = events.selectExpr("*", f"{_fake_node(dictionary, draw)} AS node_id")
+    drawn = events.selectExpr("*", f"{fake_node(dictionary, draw)} AS node_id")
     names = Lookup(dictionary.select("node_id", "acct"), ["node_id"])
     return names.attach(drawn, "seq", prefix="fake_").drop("node_id")
 

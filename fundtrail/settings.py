@@ -48,22 +48,37 @@ class GraphSettings:
 class EncoderTraining:
     """How the graph network is trained.
 
-    With ``epochs_at_once`` above 1, an epoch starts before the last has ended, and each Adam step
-    follows the mean gradient of that many batches, one from each epoch under way. With ``warm_up``
-    the rate rises over the first twenty steps or so, which keeps a high one from overshooting.
+    Each Adam step follows the mean gradient of ``batches_per_step`` successive batches, which as many
+    tasks find at once. With ``warm_up`` the rate rises over the first twenty steps or so, which keeps
+    a high one from overshooting.
     """
 
     epochs: int = 50
-    epochs_at_once: int = 1
+    batches_per_step: int = 1
     learning_rate: float = 0.0001
     attention_dropout: float = 0.1
     warm_up: bool = False
     seed: int = SEED
 
 
+@dataclass(frozen=True)
+class HeadTraining:
+    """How the link head alone is fitted: until ``patience`` steps lower the loss by under the share ``tolerance``."""
+
+    max_steps: int = 60
+    learning_rate: float = 0.005
+    patience: int = 5
+    tolerance: float = 0.005
+    seed: int = SEED
+
+
 @dataclass(frozen=True)
 class TreeSettings:
-    """Settings of one gradient-boosted tree ensemble."""
+    """Settings of one gradient-boosted tree ensemble.
+
+    With ``validation_one_in``, one in so many training rows is not fitted on. Boosting then ends early, at
+    the first tree that lowers their loss by less than the share ``validation_tolerance``.
+    """
 
     trees: int = 3000
     learning_rate: float = 0.003
@@ -71,6 +86,8 @@ class TreeSettings:
     row_sample: float = 0.8
     feature_sample: float = 1.0
     min_leaf_rows: int = 1
+    validation_one_in: int | None = None
+    validation_tolerance: float = 0.0
     seed: int = SEED
 
 
@@ -82,6 +99,7 @@ class SelfTrainingSettings:
     accounts with equal inputs only the earliest labelled is fitted on. With ``tune_verdict_cut``,
     the cut with the best F1 on the holdout takes the place of ``verdict_cut``. That needs a holdout
     with the lists' own class mix, so one in ``tuning_one_in`` accounts of each list is then held out.
+    Otherwise verdicts are cut on scores that are calibrated over ``calibration_folds``; 0 leaves them raw.
     """
 
     max_rounds: int = 100
@@ -98,12 +116,14 @@ class SelfTrainingSettings:
     verdict_cut: float = 0.9999995
     tune_verdict_cut: bool = False
     tuning_one_in: int = 4
+    calibration_folds: int = 3
     seed: int = SEED
 
 
 RULES = TransferRules()
 GRAPH = GraphSettings()
 ENCODER_TRAINING = EncoderTraining()
+HEAD_TRAINING = HeadTraining()
 TREES = TreeSettings()
 SELF_TRAINING = SelfTrainingSettings()
 
@@ -111,4 +131,4 @@ SELF_TRAINING = SelfTrainingSettings()
 QUICK_TREES = TreeSettings(trees=12, learning_rate=0.3, depth=3, feature_sample=0.3, min_leaf_rows=5)
 QUICK_SELF_TRAINING = SelfTrainingSettings(max_rounds=2)
 # All 50 epochs over all events, in about a sixteenth of the Spark jobs.
-QUICK_ENCODER_TRAINING = EncoderTraining(epochs_at_once=24, learning_rate=0.002, warm_up=True)
+QUICK_ENCODER_TRAINING = EncoderTraining(batches_per_step=16, learning_rate=0.002, warm_up=True)

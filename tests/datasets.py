@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from math import inf, nan
 from pathlib import Path
 
-from fundtrail.models.averaging import initial_weights
+from fundtrail.models.descent import initial_weights
 from fundtrail.models.layers import Weights, layer_shapes
 from fundtrail.operators.feed import HEADER
 from fundtrail.settings import GRAPH, GraphSettings

@@ -1,16 +1,20 @@
-"""Gradients, averaging, and whether the trained networks learn."""
+"""Gradients, their sums, and whether the trained networks learn."""
 
 import json
+from dataclasses import replace
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from fundtrail.models import averaging, batch_step, encoder, layers, link_model
-from fundtrail.models.batch_step import Events, Known, ScoredBatch, record_type
+from fundtrail.models import batch_step, descent, encoder, layers, link_model
+from fundtrail.models.batch_step import Events, Known, ScoredBatch, record_type, recorded
+from fundtrail.operators import graph, network
 from fundtrail.plans import graph_training
-from fundtrail.settings import SEED, EncoderTraining
+from fundtrail.plans.inputs import sequenced_events
+from fundtrail.settings import QUICK_ENCODER_TRAINING, EncoderTraining, HeadTraining
+from fundtrail.sources import upserts
 from fundtrail.sources.versions import current_output
 from fundtrail.sources.weights import read_weights
 from tests.brute_force import Network, valid_events
@@ -20,6 +24,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     auc,
+    frame,
     stop_before_commit,
     transfer,
     tuples,
@@ -39,19 +44,22 @@ def as_arrays(batch, fakes):
     return Events(src, dst, fakes, np.array([e.t for e in batch]), np.array([e.values for e in batch], float))
 
 
-def fakes_of(epoch, number):
-    payees = [NODES.index(event.payee) for batch in BATCHES for event in batch]
-    return encoder.fake_payees((min(payees), max(payees)), len(BATCHES[number]), SEED, epoch, number)
+@pytest.fixture(scope="module")
+def fakes(spark, tiny_graph_dir):
+    """The fake payees of the negative edges, by epoch and batch."""
+    events = sequenced_events(spark, tiny_graph_dir, TINY).rows
+    drawn = tuples(graph.negative_edges(events, graph.account_dictionary(events), epochs=4), "epoch", "seq")
+    return [list(batched((row[-1] for row in drawn if row[0] == epoch), TINY.train_batch)) for epoch in range(4)]
 
 
-def brute_force_losses(epoch, weights_by_batch):
+def brute_force_losses(fakes_by_batch, weights_by_batch):
     """An update is computed when it is read, so each batch redoes every account's latest one with its own weights."""
     network, pending, losses = Network(TINY_WEIGHTS, TINY), {}, []
     for number, batch in enumerate(BATCHES):
         network.weights = weights_by_batch[number]
         network.memory.update({acct: network.updated(message) for acct, message in pending.items()})
         real = [-network.link_logit(event.payer, event.payee) for event in batch]
-        fake = [network.link_logit(event.payer, NODES[node]) for event, node in zip(batch, fakes_of(epoch, number))]
+        fake = [network.link_logit(event.payer, NODES[node]) for event, node in zip(batch, fakes_by_batch[number])]
         losses.append(np.logaddexp(0, [real, fake]).mean(axis=1))
         pending |= network.record(batch)
     return np.mean(losses, axis=0)
@@ -60,15 +68,15 @@ def brute_force_losses(epoch, weights_by_batch):
 @pytest.fixture
 def steps(monkeypatch):
     """The shared weights before each optimizer step, and the step's learning rate."""
-    recorded, step = [], averaging.Adam.step
+    taken, step = [], descent.Adam.step
 
     def recording_step(optimizer, gradients):
         copy = {name: tuple(part.astype(float) for part in layer) for name, layer in optimizer.weights.items()}
-        recorded.append((copy, optimizer.learning_rate))
+        taken.append((copy, optimizer.learning_rate))
         step(optimizer, gradients)
 
-    monkeypatch.setattr(encoder, "Adam", type("RecordingAdam", (averaging.Adam,), {"step": recording_step}))
-    return recorded
+    monkeypatch.setattr(encoder, "Adam", type("RecordingAdam", (descent.Adam,), {"step": recording_step}))
+    return taken
 
 
 def test_gradients_of_every_layer_match_finite_differences(monkeypatch):
@@ -76,12 +84,12 @@ def test_gradients_of_every_layer_match_finite_differences(monkeypatch):
     weights, records = encoder.initial_encoder(TINY, seed=3), np.zeros(0, record_type(TINY, np.float64))
 
     def scored(number):
-        events = as_arrays(BATCHES[number], fakes_of(1, number))
+        events = as_arrays(BATCHES[number], np.random.default_rng(number).integers(len(NODES), size=TINY.train_batch))
         events = events._replace(t=events.t % 17)
         return ScoredBatch(weights, Known(records), events, TINY.heads, 0.2, np.random.default_rng(0))
 
     for number in range(2):
-        records = np.append(records, scored(number).recorded(number))
+        records = np.append(records, recorded(weights, Known(records), scored(number).events, number))
     loss, gradients, rng = sum(scored(2).losses), scored(2).gradients(), np.random.default_rng(0)
     assert set(gradients) == set(layers.ENCODER_LAYERS) and all(matrix.any() for matrix, _ in gradients.values())
     for name, layer in gradients.items():
@@ -92,56 +100,44 @@ def test_gradients_of_every_layer_match_finite_differences(monkeypatch):
             part -= nudge
 
 
-def test_contributions_average_by_their_share(spark):
-    one, other = (averaging.initial_weights(layers.LINK_LAYERS, TINY, seed) for seed in (1, 2))
-    rows = [(averaging.contribution(one, [1.0, 2.0], 3),), (averaging.contribution(other, [5.0, 2.0], 1),)]
-    weights, losses = averaging.average(spark.createDataFrame(rows, "contribution binary"), one)
-    assert losses == [2.0, 2.0]
-    for name in one:
-        for mean, a, b in zip(weights[name], one[name], other[name]):
-            np.testing.assert_allclose(mean, 0.75 * a + 0.25 * b, atol=1e-6)
+def test_sums_go_up_a_tree_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(descent, "FAN_IN", 3)
+    table = spark.range(0, 9, 1, 11).selectExpr("binary(repeat('x', id))")
+    assert descent.sum_over_tasks(table, lambda content: np.array([1, len(content)])).tolist() == [9, 36]
 
 
-def test_fake_payees_are_fresh_in_every_epoch_and_cover_their_range():
-    assert (fakes_of(1, 0) == fakes_of(1, 0)).all() and (fakes_of(1, 0) == fakes_of(2, 0)).mean() < 0.3
-    assert set(encoder.fake_payees((3, 7), 200, SEED, 1, 0)) == {3, 4, 5, 6, 7}
-
-
-@pytest.mark.parametrize(("n_batches", "at_once"), [(5, 1), (2, 8), (12, 16), (100, 16)])
-def test_every_epoch_takes_every_batch_in_order_and_a_step_never_grows_with_the_table(n_batches, at_once):
-    schedule = encoder.Schedule(n_batches, EncoderTraining(epochs_at_once=at_once))
-    due = [schedule.batches_at(step) for step in range(schedule.steps)]
-    assert all([step[epoch] for step in due if epoch in step] == list(range(n_batches)) for epoch in range(51))
-    assert max(len(set(step) - {0}) for step in due) == at_once
-
-
-def test_logged_losses_are_those_of_the_shared_weights_before_each_step(spark, tiny_graph_dir, steps, monkeypatch):
-    monkeypatch.setattr(encoder, "STEPS_PER_FOLD", 2)
-    training = EncoderTraining(epochs=3, epochs_at_once=2, learning_rate=0.01, attention_dropout=0)
+@pytest.mark.parametrize("batches_per_step", [1, 2, QUICK_ENCODER_TRAINING.batches_per_step])
+def test_each_epoch_logs_the_losses_of_the_weights_that_all_earlier_steps_left(
+    spark, tiny_graph_dir, fakes, steps, monkeypatch, batches_per_step
+):
+    monkeypatch.setattr(upserts, "RUNS_PER_MERGE", 3)
+    training = replace(QUICK_ENCODER_TRAINING, epochs=2, batches_per_step=batches_per_step, attention_dropout=0)
     found = tuples(graph_training.encoder_epoch_losses(spark, tiny_graph_dir, None, TINY, training))
 
-    assert [rate for _, rate in steps] == [0.01] * 2 * len(BATCHES)
-    assert [row[:3] for row in found] == [(epoch, sum(map(len, BATCHES)), len(BATCHES)) for epoch in range(4)]
-    np.testing.assert_allclose(found[0][3:5], brute_force_losses(0, [TINY_WEIGHTS] * len(BATCHES)), rtol=1e-9)
+    per_epoch = len(range(0, len(BATCHES), batches_per_step))
+    assert [rate for _, rate in steps] == [training.learning_rate] * 2 * per_epoch
+    assert [row[:3] for row in found] == [(epoch, sum(map(len, BATCHES)), len(BATCHES)) for epoch in range(3)]
+    np.testing.assert_allclose(found[0][3:5], brute_force_losses(fakes[0], [TINY_WEIGHTS] * len(BATCHES)), rtol=1e-9)
     for epoch, _, _, real, fake, total in found[1:]:
-        seen = [weights for weights, _ in steps[encoder.Schedule(len(BATCHES), training).first_step(epoch) :]]
-        np.testing.assert_allclose([real, fake], brute_force_losses(epoch, seen), rtol=1e-5)
+        seen = [steps[(epoch - 1) * per_epoch + number // batches_per_step][0] for number in range(len(BATCHES))]
+        np.testing.assert_allclose([real, fake], brute_force_losses(fakes[epoch], seen), rtol=1e-5)
         assert total == real + fake
+    assert not np.allclose(found[2][3:5], brute_force_losses(fakes[2], [steps[0][0]] * len(BATCHES)), rtol=1e-5)
 
 
 def test_training_lowers_the_loss_survives_a_stop_and_exports_the_trained_memory(
     spark, tiny_graph_dir, tmp_path, steps, monkeypatch
 ):
-    monkeypatch.setattr(encoder, "LEAST_STEPS_PER_SAVE", 6)
-    training = EncoderTraining(epochs=7, epochs_at_once=5, learning_rate=0.05)
-    with stop_before_commit("training-*/_finished/v8"), pytest.raises(Stopped):
+    monkeypatch.setattr(encoder, "EPOCHS_PER_PLAN", 7)
+    training = EncoderTraining(epochs=8, batches_per_step=len(BATCHES), learning_rate=0.05)
+    with stop_before_commit("training-*/_finished/v9"), pytest.raises(Stopped):
         graph_training.train_and_export_embeddings(spark, tiny_graph_dir, str(tmp_path), TINY, training)
     result = graph_training.train_and_export_embeddings(spark, tiny_graph_dir, str(tmp_path), TINY, training)
 
-    assert sorted(path.name[:2] for path in tmp_path.glob("training-*/v*")) == ["v6", "v8", "v8"]
+    assert sorted(path.name[:2] for path in tmp_path.glob("training-*/v*")) == ["v7", "v9", "v9"]
     np.testing.assert_equal(steps[8:], steps[6:8])
     losses = [epoch["loss"] for epoch in stored_losses(spark, tmp_path / "model")]
-    assert len(losses) == 8 and losses[-1] < losses[0] - 0.05
+    assert len(losses) == 9 and losses[-1] < losses[0] - 0.05
 
     trained = read_weights(spark, current_output(spark, f"{tmp_path}/model"), layers.ENCODER_LAYERS, TINY)
     assert all((trained[name][0] != steps[0][0][name][0]).any() for name in layers.ENCODER_LAYERS)
@@ -176,5 +172,26 @@ def test_the_link_head_learns_who_gets_paid_without_seeing_the_test_transfers(sp
     assert sorted(trained_on) == list(range(480)) and sorted(scored.txn_id) == list(range(480, 601))
     assert set(scored.fake_acct) <= set(accounts)
     assert auc(scored.real_score, scored.fake_score) > 0.75
-    first, second = stored_losses(spark, tmp_path / "out")
-    assert second < first
+    first, *later = stored_losses(spark, tmp_path / "out")
+    assert later[-1] < first
+
+
+def test_the_link_head_s_loss_is_the_shared_model_s_however_the_links_are_split(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors, ends = rng.uniform(-1, 1, (20, TINY.memory_dim)), rng.integers([20, 5, 20], size=(90, 3))
+    versions = [(str(n), 0, vector) for n, vector in enumerate(vectors)] + [("0", 2, [9.0] * TINY.memory_dim)]
+    history = frame(spark, {"acct": "string", "version": "bigint", "memory": "array<double>"}, versions)
+    link = {"txn_id": "bigint", "batch_id": "bigint", **dict.fromkeys(["from_acct", "to_acct", "fake_acct"], "string")}
+    links = frame(spark, link, [(n, 1 + n % 2, *map(str, accounts)) for n, accounts in enumerate(ends)])
+    training = HeadTraining(max_steps=4, learning_rate=0.05, tolerance=0)
+    head, losses = link_model.fit_link_head(links, history, TINY, training)
+
+    def logits(payees):
+        (src, src_bias), (dst, dst_bias), (out, out_bias) = (head[name] for name in layers.LINK_LAYERS)
+        return (vectors[ends[:, 0]] @ src.T + src_bias + vectors[payees] @ dst.T + dst_bias).clip(0) @ out[0] + out_bias
+
+    plain_loss = np.logaddexp(0, -logits(ends[:, 1])).mean() + np.logaddexp(0, logits(ends[:, 2])).mean()
+    assert len(losses) == 4 and losses[0] > min(losses) == pytest.approx(plain_loss, rel=1e-5)
+    monkeypatch.setattr(network, "LINKS_PER_BLOCK", 7)
+    _, stopped_early = link_model.fit_link_head(links, history, TINY, replace(training, patience=2, tolerance=0.9))
+    assert stopped_early == pytest.approx(losses[:3], rel=1e-5)
