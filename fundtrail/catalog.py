@@ -16,7 +16,9 @@ from fundtrail.plans import (
     ingest,
     investigation,
     labels,
+    model_audit,
     model_inputs,
+    monitoring,
     score_log,
     self_training,
     temporal_graph,
@@ -35,18 +37,21 @@ _MODULES = (
     labels,
     classifiers,
     self_training,
+    model_audit,
+    monitoring,
     score_log,
     investigation,
     estimates,
     streams,
 )
+_PATHS = ("data_dir", "input_dir", "input_file")
 
 
 def _is_job(function: Callable) -> bool:
-    """A job takes a session and a folder, and returns a DataFrame."""
+    """A job takes a session and a path, and returns a DataFrame."""
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
-    return signature.return_annotation == "DataFrame" and required in (["spark", "data_dir"], ["spark", "input_dir"])
+    return signature.return_annotation == "DataFrame" and required in (["spark", path] for path in _PATHS)
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

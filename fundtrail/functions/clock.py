@@ -51,3 +51,8 @@ def is_large_night(hour: str, rules: TransferRules) -> str:
 def _within(hour: str, start: int, end: int) -> str:
     """From ``start`` to before ``end``, whether or not midnight lies between them."""
     return f"(pmod({hour} - {start}, 24) < {(end - start) % 24})"
+
+
+def period_end(days: int) -> str:
+    """``txn_date`` rounded up to a multiple of ``days``."""
+    return f"int(ceil(txn_date / {days}) * {days})"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 from math import ceil
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -15,6 +17,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,18 +30,29 @@ from fundtrail.sources.scratch import checkpoint
 # Fitting runs many short jobs, which idle partitions slow down.
 _EXAMPLES_PER_PARTITION = 10_000
 _TREES_PER_PLAN = 100
+# From this depth on, remembering each row's node is cheaper than sending the tree to every task at every level.
+_CACHE_NODES_FROM_DEPTH = 6
+FITS_AT_ONCE = 8
 
 
-def boosted_trees(settings: TreeSettings = TREES) -> GBTClassifier:
-    return GBTClassifier(
+def boosted_trees(settings: TreeSettings = TREES) -> Estimator:
+    """MLlib's boosted trees, behind a stage that marks the validation rows if the settings ask for some."""
+    trees = GBTClassifier(
         maxIter=settings.trees,
         stepSize=settings.learning_rate,
         maxDepth=settings.depth,
         subsamplingRate=settings.row_sample,
         featureSubsetStrategy=str(float(settings.feature_sample)),
         minInstancesPerNode=settings.min_leaf_rows,
+        cacheNodeIds=settings.depth >= _CACHE_NODES_FROM_DEPTH,
         seed=settings.seed,
     )
+    if not settings.validation_one_in:
+        return trees
+    # Drawn by their inputs, equal rows cannot be on both sides.
+    is_drawn = f"pmod(xxhash64({settings.seed}, features), {settings.validation_one_in}) = 0"
+    trees.setParams(validationIndicatorCol="is_validation", validationTol=settings.validation_tolerance)
+    return Pipeline(stages=[SQLTransformer(statement=f"SELECT *, {is_drawn} AS is_validation FROM __THIS__"), trees])
 
 
 def logistic_regression() -> LogisticRegression:
@@ -76,6 +90,15 @@ def lay_out(rows: DataFrame, count: int) -> DataFrame:
     return rows.repartition(max(2, ceil(count / _EXAMPLES_PER_PARTITION)), "acct")
 
 
+def side_by_side[Case, Result](
+    spark: SparkSession, fit: Callable[[Case], Result], cases: Iterable[Case]
+) -> list[Result]:
+    """A fit is a chain of short jobs, so running several at once keeps the cluster busy."""
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(fit), case) for case in cases]
+        return [one.result() for one in running]
+
+
 def describe(classifier: Estimator) -> list[dict]:
     """The kind of each stage and the settings that were given to it."""
     return [

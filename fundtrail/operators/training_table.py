@@ -17,7 +17,7 @@ from fundtrail.sources.schemas import Schema
 from fundtrail.sources.scratch import checkpoint
 
 _FEATURE_ARRAY = f"array({', '.join(f'double({name})' for name in FEATURES)})"
-_FEATURE_AT_PLACE = f"array({', '.join(map(literals.string, FEATURES))})[place] AS feature"
+FEATURE_AT_PLACE = f"array({', '.join(map(literals.string, FEATURES))})[place] AS feature"
 
 
 def embedding_names(graph: GraphSettings = GRAPH) -> list[str]:
@@ -63,9 +63,9 @@ def pack(flat: DataFrame, graph: GraphSettings = GRAPH) -> DataFrame:
     return flat.selectExpr("acct", features, "is_alert", embedding_array(graph))
 
 
-def with_inputs(packed: DataFrame, graph: GraphSettings = GRAPH) -> DataFrame:
-    """Replace the two arrays by ``inputs``, with zeros for a missing part, and count those zeros."""
-    features, embedding = literals.zeros(len(FEATURES)), literals.zeros(graph.memory_dim)
+def with_inputs(packed: DataFrame, graph: GraphSettings = GRAPH, missing: str = "0D") -> DataFrame:
+    """Replace the two arrays by ``inputs``, filling an absent part with ``missing``, and count what was filled."""
+    features, embedding = (f"array_repeat({missing}, {width})" for width in (len(FEATURES), graph.memory_dim))
     return packed.selectExpr(
         "* EXCEPT (features, embedding)",
         f"concat(coalesce(features, {features}), coalesce(embedding, {embedding})) AS inputs",
@@ -111,7 +111,7 @@ def profile_by_class(classed: DataFrame) -> DataFrame:
         min_value="min(value)",
         max_value="max(value)",
     )
-    return profile.selectExpr("list_class", _FEATURE_AT_PLACE, "* EXCEPT (list_class, place)")
+    return profile.selectExpr("list_class", FEATURE_AT_PLACE, "* EXCEPT (list_class, place)")
 
 
 def feature_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
@@ -130,4 +130,4 @@ def feature_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9
         mean_change="avg(after - before)",
         max_abs_change="max(abs(after - before))",
     )
-    return changes.selectExpr(_FEATURE_AT_PLACE, "* EXCEPT (place)")
+    return changes.selectExpr(FEATURE_AT_PLACE, "* EXCEPT (place)")

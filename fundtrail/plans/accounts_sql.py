@@ -85,6 +85,10 @@ def _feature_table(source: str, formulas: list[str]) -> str:
         GROUP BY acct"""
 
 
+def features_of(source: str) -> str:
+    return _feature_table(source, list(_FEATURES.values()))
+
+
 def per_account(columns: dict[str, str]) -> str:
     return f"SELECT acct, {select_list(columns)} FROM {LEGS} GROUP BY acct"
 
@@ -95,9 +99,7 @@ ROUND_AMOUNT_COUNTS = per_account(_ROUND_COLUMNS)
 FLOW_STATS = per_account(FLOW_COLUMNS)
 NIGHT_STATS = per_account(_NIGHT_COLUMNS | NIGHT_SHARE)
 LARGE_STATS = per_account(_LARGE_COLUMNS | _LARGE_NIGHT_COLUMNS)
-ACCOUNT_FEATURES = _feature_table(
-    f"(SELECT * REPLACE (amt_twd AS txn_amt) FROM {CONVERTED_TRANSFERS})", list(_FEATURES.values())
-)
+ACCOUNT_FEATURES = features_of(f"(SELECT * REPLACE (amt_twd AS txn_amt) FROM {CONVERTED_TRANSFERS})")
 LEGACY_FEATURES = _feature_table(VALID_TRANSFERS, [_legacy_formula(name) for name in _FEATURES])
 
 LEGACY_FEATURE_CHANGES = f"""

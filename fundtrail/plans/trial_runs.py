@@ -10,8 +10,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrail.plans import classifiers, graph_training, self_training
-from fundtrail.settings import QUICK_ENCODER_TRAINING, QUICK_SELF_TRAINING, QUICK_TREES
+from fundtrail.plans import classifiers, graph_training, model_audit, monitoring, self_training
+from fundtrail.settings import QUICK_ENCODER_TRAINING, QUICK_SELF_TRAINING, QUICK_TREES, TREES
 
 _TREES_AND_ROUNDS = {"trees": QUICK_TREES, "settings": QUICK_SELF_TRAINING}
 
@@ -61,6 +61,27 @@ def flag_with_tuned_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     return self_training.flag_with_tuned_cut(spark, data_dir, **_TREES_AND_ROUNDS)
 
 
+def calibrated_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return self_training.calibrated_verdicts(spark, data_dir, **_TREES_AND_ROUNDS)
+
+
+def publish_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first few trees of the full model, at its depth and on all its inputs."""
+    return model_audit.publish_model(spark, data_dir, trees=replace(TREES, trees=QUICK_TREES.trees))
+
+
+def explain_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_audit.explain_risk_scores(spark, data_dir, trees=QUICK_TREES)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.walk_forward_backtest(spark, data_dir, **_TREES_AND_ROUNDS)
+
+
+def tune_confidence_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.tune_confidence_cuts(spark, data_dir, **_TREES_AND_ROUNDS)
+
+
 def train_encoder_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return self_training.train_encoder_and_flag(spark, data_dir, training=QUICK_ENCODER_TRAINING, **_TREES_AND_ROUNDS)
 
