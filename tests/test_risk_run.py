@@ -9,12 +9,13 @@ import pytest
 from fundtrail import cli
 from fundtrail.catalog import JOBS
 from fundtrail.plans import accounts_sql, transfers_sql
-from fundtrail.plans.risk_run import RunSettings, risk_run
-from fundtrail.settings import QUICK_ENCODER_TRAINING, QUICK_TREES
+from fundtrail.plans.risk_run import RunSettings, risk_run, verdict_path
+from fundtrail.settings import QUICK_ENCODER_TRAINING, QUICK_TREES, SelfTrainingSettings, TreeSettings
 from fundtrail.sources.versions import current_output
 from fundtrail.sources.weights import read_weights
 from tests.support import Stopped, assert_same_rows, csv_rows, run_sql, stop_before_commit
 
+STAGES = ("convert_lists", "convert_alerts", "convert_transfers", "validate", "embed", "tabulate", "flag")
 SETTINGS = """
 [encoder]
 epochs = 1
@@ -30,9 +31,17 @@ verdict_cut = 0.5
 """
 
 
-def test_a_stopped_run_skips_finished_stages_and_writes_the_verdicts(spark, small_dir, tmp_path, capsys):
+def deliver(data_dir, folder):
     for name in ("transfers", "alert_accts", "safe_accts", "predict_requests"):
-        arrow_csv.write_csv(pq.read_table(f"{small_dir}/{name}.parquet"), tmp_path / f"{name}.csv")
+        arrow_csv.write_csv(pq.read_table(f"{data_dir}/{name}.parquet"), folder / f"{name}.csv")
+
+
+def attempts(out_dir):
+    return {stage.name: len(list(stage.glob("v*"))) for stage in out_dir.iterdir() if stage.name != "manifests"}
+
+
+def test_a_stopped_run_skips_finished_stages_and_writes_the_verdicts(spark, small_dir, tmp_path, capsys):
+    deliver(small_dir, tmp_path)
     (tmp_path / "run.toml").write_text(SETTINGS)
     out_dir = tmp_path / "out"
     command = ["run", str(tmp_path), str(out_dir), "--lookup-dir", small_dir, "--settings", f"{tmp_path}/run.toml"]
@@ -41,8 +50,7 @@ def test_a_stopped_run_skips_finished_stages_and_writes_the_verdicts(spark, smal
     cli.main(command)
     result = risk_run(spark, str(tmp_path), str(out_dir), cli.read_settings(tmp_path / "run.toml"), small_dir).toArrow()
 
-    attempts = {stage.name: len(list(stage.glob("v*"))) for stage in out_dir.iterdir()}
-    assert attempts == {"settings": 1, "convert": 1, "validate": 1, "embed": 1, "tabulate": 2, "flag": 1}
+    assert attempts(out_dir) == dict.fromkeys(STAGES, 1) | {"tabulate": 2}
     trained = read_weights(spark, current_output(spark, f"{out_dir}/embed/model"), ["time_enc"])
     assert trained["time_enc"][1].any()
     activity = f"""
@@ -59,6 +67,20 @@ def test_a_stopped_run_skips_finished_stages_and_writes_the_verdicts(spark, smal
     ]
 
 
+def test_changed_lists_give_new_verdicts_without_new_embeddings(spark, planted_dir, tmp_path):
+    rounds = SelfTrainingSettings(max_rounds=1, verdict_round=1, calibration_folds=0)
+    settings = RunSettings(trees=TreeSettings(trees=1, depth=2), self_training=rounds)
+    deliver(planted_dir, tmp_path)
+    risk_run(spark, str(tmp_path), f"{tmp_path}/out", settings, planted_dir)
+    (tmp_path / "predict_requests.csv").write_text("request_pos,acct,label\n7,mule3,0\n")
+    (tmp_path / "safe_accts.csv").write_text("acct\n" + "".join(f"other{n}\n" for n in range(100)))
+    verdicts = risk_run(spark, str(tmp_path), f"{tmp_path}/out", settings, planted_dir)
+
+    assert [(row.request_pos, row.acct) for row in verdicts.collect()] == [(7, "mule3")]
+    assert [row["acct"] for row in csv_rows(verdict_path(spark, f"{tmp_path}/out"))] == ["mule3"]
+    assert attempts(tmp_path / "out") == dict.fromkeys(STAGES, 1) | {"convert_lists": 2, "flag": 2}
+
+
 def test_a_run_names_the_file_that_it_misses(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="transfers.csv"):
         risk_run(spark, str(tmp_path), lookup_dir=small_dir)
