@@ -1,8 +1,12 @@
 """Find license notices in documents by patience alignment with templates.
 
 Words are runs of letters and digits, with A to Z in lower case, so line breaks, comment marks and
-punctuation do not matter. Coverage is the share of a template's words that align. Counting words
-bounds it from above, and only the stretches of a text that could reach the required coverage are aligned.
+punctuation do not matter. Coverage is the number of aligned words over the template's words and those
+that the text inserts. Counting words bounds it from above, and only the stretches of a text that could
+reach the required coverage are aligned.
+
+One word may be all that tells two licenses apart. So a template's numbers and qualifiers must align,
+and the text may put no qualifier of its own between the aligned words.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ import math
 import re
 import string
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +23,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fundtrail.llm.license_notices import NOTICES
-from fundtrail.llm.patience import align
+from fundtrail.llm.arrays import groups
+from fundtrail.llm.license_notices import NOTICES, QUALIFIERS
+from fundtrail.llm.patience import Pair, align
 from fundtrail.llm.words import as_bytes, text_function
 
 MATCH = "struct<license: string, coverage: double, matched_words: int, start: int, end: int>"
@@ -45,6 +51,10 @@ class Match(NamedTuple):
     end: int
     license: str
 
+    @property
+    def net_words(self) -> int:
+        return 2 * self.matched_words - round(self.matched_words / self.coverage)
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = NOTICES, min_coverage: float = 0.85, stretch: float = 1.5
@@ -52,8 +62,9 @@ def scan_licenses(
     """Add ``licenses``: the notices in each whole text, in order, with their character spans (from 0, end excluded).
 
     ``templates`` are pairs of a license and a wording. A notice covers at least ``min_coverage`` of a
-    template within ``stretch`` times its length. Of overlapping ones the better covered wins, then
-    the longer, the earlier and the first by name; two copies side by side are both reported.
+    template within ``stretch`` times its length. Of overlapping ones that with the most aligned words,
+    less the missing and inserted ones, wins; then the better covered, the earlier and the first by name.
+    Two copies side by side are both reported.
 
     A null or empty text has no notice. Every row is scanned by itself, repeated ones too, and an empty
     table stays empty. Input columns are kept, unless one is named like the result.
@@ -72,11 +83,18 @@ def _plain(text: bytes) -> bytes:
 
 
 class _Template:
-    def __init__(self, license_id: str, words: list[int], vocabulary_size: int, min_coverage: float, stretch: float):
-        self.license, self.words = license_id, words
+    def __init__(self, name: str, words: list[bytes], codes: dict[bytes, int], min_coverage: float, stretch: float):
+        self.license, self.words, self.min_coverage = name, [codes[word] for word in words], min_coverage
         self.needed = math.ceil(min_coverage * len(words) - 1e-9)
         self.reach = math.ceil(stretch * len(words))
-        self.counts = np.bincount(words, minlength=vocabulary_size)
+        self.counts = np.bincount(self.words, minlength=len(codes))
+        self.qualifiers = {codes[word.encode()] for word in QUALIFIERS}
+        self.required = {to for to, word in enumerate(words) if word.isdigit() or codes[word] in self.qualifiers}
+
+    def may_occur(self, supply: np.ndarray) -> bool:
+        """Whether texts with so many of each word could hold this notice."""
+        has_required = all(supply[self.words[to]] for to in self.required)
+        return has_required and np.minimum(supply, self.counts).sum() >= self.needed
 
     def starts(self, positions: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Where enough of the template's words follow within reach, none counting more often than it has them."""
@@ -93,12 +111,43 @@ class _Template:
             bound += np.minimum(np.searchsorted(holders, stops) - np.searchsorted(holders, firsts), self.counts[word])
         return positions[firsts[bound >= self.needed]]
 
-    def match(self, codes: np.ndarray, start: int, text_end: int) -> Match | None:
+    def matches(self, codes: np.ndarray, starts: np.ndarray, text: range) -> Iterator[Match]:
+        """Align a few times per notice, not once per possible start: windows overlap by more than a notice is long."""
+        start = starts[0]
+        while start <= starts[-1]:
+            start = int(starts[np.searchsorted(starts, start)])
+            pairs = self._aligned(codes, start, text.stop)
+            # A window that starts early may cut the notice short, or offer its first words a second time.
+            if self.needed <= 2 * len(pairs) < 2 * len(self.words) and pairs[0][0] - pairs[0][1] != start:
+                again = self._aligned(codes, max(pairs[0][0] - pairs[0][1], text.start), text.stop)
+                pairs = max(again, pairs, key=len)
+            start += max((self.reach - len(self.words)) // 2, 1)
+            if match := self._judged(codes, pairs):
+                start = max(start, match.end)
+                yield match
+
+    def _aligned(self, codes: np.ndarray, start: int, text_end: int) -> list[Pair]:
+        """The alignment, without words at its edges that lie too far off to be worth the insertions."""
         pairs = align(codes[start : min(start + self.reach, text_end)].tolist(), self.words)
-        if len(pairs) < self.needed:
+        if not pairs:
+            return []
+        inserted = np.cumsum(np.diff([at - to for at, to in [pairs[0], *pairs]]).clip(min=0))
+        worth = np.arange(len(pairs)) - inserted
+        last = len(pairs) - 1 - np.argmax((worth - np.minimum.accumulate(worth))[::-1])
+        return [(start + at, to) for at, to in pairs[np.argmin(worth[: last + 1]) : last + 1]]
+
+    def _judged(self, codes: np.ndarray, pairs: list[Pair]) -> Match | None:
+        if len(pairs) < self.needed or self.required.difference(to for _, to in pairs):
+            return None
+        inserted = 0
+        for (at, to), (next_at, next_to) in pairwise(pairs):
+            if next_at > at + 1 and self.qualifiers.intersection(codes[at + 1 : next_at].tolist()):
+                return None
+            inserted += max((next_at - at) - (next_to - to), 0)
+        coverage = len(pairs) / (len(self.words) + inserted)
+        if coverage < self.min_coverage - 1e-9:
             return None
-        first, last = start + pairs[0][0], start + pairs[-1][0]
-        return Match(len(pairs) / len(self.words), len(pairs), first, last + 1, self.license)
+        return Match(coverage, len(pairs), pairs[0][0], pairs[-1][0] + 1, self.license)
 
 
 class _Scanner:
@@ -106,10 +155,11 @@ class _Scanner:
         wordings = [_plain(wording.encode()).split() for _, wording in templates]
         if not all(wordings):
             raise ValueError("every template needs at least one word")
-        codes = {word: code for code, word in enumerate(sorted(set().union(*wordings)))}
+        known = set(map(str.encode, QUALIFIERS)).union(*wordings)
+        codes = {word: code for code, word in enumerate(sorted(known))}
         self.vocabulary = pa.array(list(codes), pa.string())
         self.templates = [
-            _Template(license_id, [codes[word] for word in words], len(codes), min_coverage, stretch)
+            _Template(license_id, words, codes, min_coverage, stretch)
             for (license_id, _), words in zip(templates, wordings)
         ]
 
@@ -121,13 +171,14 @@ class _Scanner:
         codes = pc.index_in(words.flatten(), self.vocabulary).fill_null(_OTHER_WORD).to_numpy()
         positions = np.flatnonzero(codes != _OTHER_WORD)
         known = codes[positions]
+        supply = np.bincount(known, minlength=len(self.vocabulary))
 
         found: list[set[Match]] = [set() for _ in originals]
         for template in self.templates:
-            starts = template.starts(positions, known)
-            for start, row in zip(starts.tolist(), np.searchsorted(bounds, starts, side="right") - 1):
-                if match := template.match(codes, start, bounds[row + 1]):
-                    found[row].add(match)
+            if template.may_occur(supply):
+                starts = template.starts(positions, known)
+                for row, at in groups(np.searchsorted(bounds, starts, side="right") - 1):
+                    found[row].update(template.matches(codes, starts[at], range(bounds[row], bounds[row + 1])))
         reports = [
             list(_report(matches, *row)) if matches else []
             for matches, *row in zip(found, originals, plain, bounds.tolist())
@@ -141,7 +192,7 @@ def _report(matches: set[Match], text: bytes, plain: bytes, first_word: int) ->
     is_first_byte = np.frombuffer(text, np.uint8) & 0xC0 != 0x80
     spans = np.r_[0, np.cumsum(is_first_byte)][edges].reshape(-1, 2)
     is_taken, chosen = np.zeros(len(spans), bool), []
-    for match in sorted(matches, key=lambda match: (-match.coverage, -match.matched_words, *match[2:])):
+    for match in sorted(matches, key=lambda match: (-match.net_words, -match.coverage, *match[2:])):
         words = slice(match.start - first_word, match.end - first_word)
         if not is_taken[words].any():
             is_taken[words] = True

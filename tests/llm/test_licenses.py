@@ -2,12 +2,13 @@
 
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundtrail.llm import queries
+from fundtrail.llm import licenses, queries
 from fundtrail.llm.license_notices import NOTICES
 from fundtrail.llm.licenses import scan_licenses
 from fundtrail.llm.patience import align, longest_rising
@@ -57,9 +58,47 @@ def test_layout_and_edits_lower_the_coverage_by_the_words_they_touch(spark):
     commented = "\n".join(f" * {line.upper()}" for line in MIT.replace('"', "”").splitlines())
     edited = MIT.replace("free of charge", "at no cost").replace("merge,", "merge, bundle,")
     shuffled = " ".join(sorted(MIT.split()))
-    (whole,), (partly,), none, half = notices(spark, commented, edited, shuffled, MIT[: len(MIT) // 2])
+    (whole,), (partly,), none, cut_short = notices(spark, commented, edited, shuffled, MIT[: len(MIT) // 3])
     words = len(MIT.replace("/", " ").split())
-    assert whole[:2] == ("MIT", 1.0) and partly[:2] == ("MIT", pytest.approx(1 - 3 / words)) and none == half == []
+    assert whole[:2] == ("MIT", 1.0) and partly[:2] == ("MIT", pytest.approx((words - 3) / (words + 1)))
+    assert none == cut_short == []
+
+
+def test_a_license_is_never_taken_for_its_sibling(spark):
+    gnu = """This program is free software; you can redistribute it and/or modify it under the terms of the
+        GNU {} Public License as published by the Free Software Foundation; either version {} of the License,
+        or any later version."""
+    bsd = next(wording for name, wording in NOTICES if name == "BSD-2-Clause").replace(" Redistributions", " 1. Copies")
+    third_clause = """3. Neither the name of Example Works nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission."""
+    expected = {
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Licensed under the CC BY-NC-ND 4.0.": ["CC-BY-NC-ND-4.0"],
+        gnu.format("Affero General", 3): ["AGPL-3.0-or-later"],
+        gnu.format("Lesser General", 3): ["LGPL-3.0-or-later"],
+        gnu.format("Lesser General", 2.1): ["LGPL-2.1-or-later"],
+        f"{bsd} {third_clause}": ["BSD-3-Clause"],
+        "Licensed under the Apache License, Version 1.0": ["Apache-1.0"],
+        "// SPDX-License-Identifier: MIT\nint main": ["MIT"],
+        # These licenses do not exist, and must not pass for those that do.
+        "Licensed under the Apache License, Version 3.0": [],
+        "Licensed under CC BY-ND-SA 4.0": [],
+        gnu.format("Affero General", 2): [],
+    }
+    assert [[name for name, *_ in found] for found in notices(spark, *expected)] == list(expected.values())
+
+
+def test_of_equally_good_overlapping_notices_the_earlier_and_then_the_first_by_name_wins(spark):
+    templates = [("z", "one two"), ("y", "one two"), ("a", "two three")]
+    assert notices(spark, "one two three", templates=templates) == [[("y", 1.0, "one two")]]
+
+
+def test_a_text_full_of_notices_takes_a_few_alignments_for_each(monkeypatch):
+    calls = []
+    monkeypatch.setattr(licenses, "align", lambda *sides: calls.append(1) or align(*sides))
+    (found,) = licenses._Scanner(NOTICES, 0.85, 1.5)(pa.array([f"{MIT}\n" * 200])).to_pylist()
+    assert [(match["license"], match["coverage"]) for match in found] == [("MIT", 1.0)] * 200 and len(calls) < 5 * 200
 
 
 def test_notices_are_local_may_repeat_and_never_span_documents(spark):
