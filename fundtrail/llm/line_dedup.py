@@ -2,9 +2,9 @@
 
 Two lines within ``k`` edits become equal when at most ``k`` units are deleted from each, so the
 search is an equi-join of hashed deletion variants (Bocek et al., "Fast Similarity Search in Large
-Dictionaries", 2007). A line has a variant per unit, which would be several times the corpus. Two
-steps that lose no match therefore come first: a line that shares no long stretch with a different one,
-and so can share no variant either, is set aside, and equal lines are merged.
+Dictionaries", 2007). A line has a variant per unit, which would be many times the corpus. Steps that
+lose no match therefore come first: equal lines are merged, and a line is set aside if it shares no long
+stretch, or no nearly equal bag of units, with a different one, for then it can share no variant either.
 """
 
 from __future__ import annotations
@@ -30,18 +30,17 @@ _WIDTH_STEP = 4
 class LineMatch:
     """When two lines count as the same.
 
-    An edit inserts, deletes or replaces one ``unit``: a ``"word"`` between single spaces, or a
-    ``"character"``. A line of under ``min_length`` units matches only its equals. White space at the
-    ends of a line does not count.
+    An edit inserts, deletes or replaces one ``unit``: a ``"character"``, or a ``"word"`` between single
+    spaces. The bound is the same at every length and in every script. White space at the ends of a line
+    does not count.
     """
 
     max_edits: int = 1
-    unit: str = "word"
-    min_length: int = 8
+    unit: str = "character"
 
     def __post_init__(self) -> None:
-        if self.unit not in _SEPARATORS or not 0 <= self.max_edits < self.min_length:
-            raise ValueError(f"needs a unit out of {list(_SEPARATORS)} and 0 <= max_edits < min_length")
+        if self.unit not in _SEPARATORS or self.max_edits < 0:
+            raise ValueError(f"needs a unit out of {list(_SEPARATORS)} and max_edits >= 0")
 
     def units(self, line: str) -> str:
         return f"split({line}, '{_SEPARATORS[self.unit]}')"
@@ -73,7 +72,8 @@ def dedup_lines(docs: DataFrame, match: LineMatch = LineMatch(), report: str | N
     """
     suspects = _suspects(_with_stretches(_lines(docs), match))
     distinct = materialize(aggregate(suspects, _DIGEST, earliest=f"min({_AS_PLACE})", has_rival="any(has_rival)"))
-    candidates = materialize(_with_units(docs, distinct.where("has_rival").select("earliest.*"), match))
+    rivals = materialize(_fetch_lines(docs, distinct.where("has_rival").select("earliest.*")))
+    candidates = materialize(_with_like_bags(rivals, match)).selectExpr(*_PLACE, f"{match.units('line')} AS units")
     near = materialize(_verified(variant_pairs(candidates, match.max_edits), candidates, match.max_edits))
 
     copies = Lookup(distinct.drop("has_rival"), _DIGEST).attach(suspects, ", ".join(_PLACE), how="inner")
@@ -112,7 +112,7 @@ def _with_stretches(lines: DataFrame, match: LineMatch) -> DataFrame:
     edits = match.max_edits
 
     def width(length: str) -> str:
-        most = f"CAST(greatest({length}, {match.min_length}) DIV {edits + 1} AS INT)"
+        most = f"CAST(greatest({length}, 0) DIV {edits + 1} AS INT)"
         return f"if({most} < {_WIDTH_STEP}, {most}, {most} - {most} % {_WIDTH_STEP})"
 
     def keys(size: str) -> str:
@@ -122,7 +122,7 @@ def _with_stretches(lines: DataFrame, match: LineMatch) -> DataFrame:
             stretches += [(i, match.edge(up_to_end, size, from_end=True)) for up_to_end in ends]
         return f"array({', '.join(f'xxhash64({i}, {stretch})' for i, stretch in stretches)})"
 
-    chosen = f"""CASE WHEN {edits} = 0 OR length < {match.min_length} THEN array(digest_a)
+    chosen = f"""CASE WHEN {edits} = 0 THEN array(digest_a)
                       WHEN own = shorter THEN {keys("own")} ELSE concat({keys("own")}, {keys("shorter")}) END"""
     return (
         lines.selectExpr("*", f"{match.length('line')} AS length")
@@ -152,13 +152,29 @@ def _sharing(rows: DataFrame) -> DataFrame:
     return Lookup(repeated, ["key"]).attach(rows, ", ".join(_PLACE), how="left_semi")
 
 
-def _with_units(docs: DataFrame, places: DataFrame, match: LineMatch) -> DataFrame:
+def _fetch_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Fetch the lines at some places. Only now does any text cross the network."""
     wanted = aggregate(places, documents.KEY, wanted="collect_set(line_no)")
     found = top_rows(_with_line_numbers(documents.texts(docs), wanted, "inner"), documents.KEY, "doc_order", 1)
     lines = found.selectExpr(*documents.KEY, "wanted", r"split(text, '\n') AS lines")
     lines = lines.selectExpr("*", "explode(wanted) AS line_no")
-    return lines.selectExpr(*_PLACE, f"{match.units(_trimmed('lines[line_no]'))} AS units")
+    return lines.selectExpr(*_PLACE, f"{_trimmed('lines[line_no]')} AS line")
+
+
+def _with_like_bags(lines: DataFrame, match: LineMatch) -> DataFrame:
+    """The lines that share a variant with another if the order of the units is ignored.
+
+    A bag hashes to the sum of its units' hashes, so it has a variant per distinct unit, not per position.
+    """
+    bags = lines.selectExpr(*_PLACE, f"transform({match.units('line')}, unit -> hash(unit)) AS hashes").selectExpr(
+        *_PLACE,
+        "aggregate(hashes, 0L, (total, unit) -> total + unit) AS key",
+        "array_append(array_distinct(hashes), 0) AS choices",
+    )
+    for _ in range(match.max_edits):
+        bags = bags.selectExpr("*", "posexplode_outer(choices) AS (at, deleted)")
+        bags = bags.selectExpr(*_PLACE, "key - deleted AS key", "slice(choices, at + 1, size(choices)) AS choices")
+    return lines.join(_sharing(materialize(bags.drop("choices"))), _PLACE, "left_semi")
 
 
 def deletion_variants(lines: DataFrame, max_edits: int) -> DataFrame:

@@ -105,7 +105,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines that are within one word of an earlier line, and their numbers."""
+    """Every document's text without the lines that are within one character of an earlier line, and their numbers."""
     return dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
 
 
