@@ -59,13 +59,11 @@ class SubwordBags(NamedTuple):
         for words in np.split(self.word, np.searchsorted(self.text, np.arange(1, self.texts))):
             yield in_word_order[np.repeat(starts[words], grams[words]) + positions_in_runs(grams[words])]
 
-    def renumbered(self, numbers: np.ndarray) -> SubwordBags:
-        """Give each bucket a new number. Those numbered -1 then count as zero in every average."""
-        buckets = numbers[self.gram_bucket]
-        gram_word = self.gram_word[buckets >= 0]
-        used = np.bincount(gram_word, minlength=self.words)[self.word] > 0
-        pairs = self.text[used], self.word[used], self.share[used]
-        return SubwordBags(*pairs, gram_word, buckets[buckets >= 0], self.texts, self.words)
+    def compacted(self) -> tuple[np.ndarray, SubwordBags]:
+        """The buckets that occur, and the same bags in little memory, with their buckets numbered by place in these."""
+        buckets, places = np.unique(self.gram_bucket.astype(np.int32), return_inverse=True)
+        words = {name: getattr(self, name).astype(np.min_scalar_type(self.words)) for name in ("word", "gram_word")}
+        return buckets, self._replace(text=self.text.astype(np.int32), gram_bucket=places.astype(np.int32), **words)
 
 
 def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

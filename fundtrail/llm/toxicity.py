@@ -8,6 +8,7 @@ most of its vectors with the word that was. Embeddings and output layer are trai
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -23,53 +24,54 @@ from fundtrail.settings import SEED
 from fundtrail.sources.scratch import materialize
 
 _LABELS = (0, 1)
-_TRAINING_CHUNK_BYTES = 1 << 20
+_SIGNS = np.array([-1, 1], np.float32)
+_MINIBATCH_BYTES = 1 << 19
 _MOMENT_DECAY = 0.9
 _BIAS_RATE = 0.05
 _RELEVANCE_POWER = 1.5
+_LEAST_RELEVANCE = 1e-6
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """Training sees, per label, at most ``examples_per_label`` whole texts of at most ``bytes_per_label`` together.
 
-    Of the ``2 ** bucket_bits`` n-gram buckets, the ``embedded_buckets`` that tell the labels apart
-    best get an embedding; the others stay zero.
+    Each of the ``2 ** bucket_bits`` n-gram buckets has an embedding. Training goes round the sample in
+    minibatches of half a megabyte, for ``steps`` of them and at least once.
     """
 
     examples_per_label: int = 3000
     bytes_per_label: int = 16 << 20
     bucket_bits: int = 20
-    embedded_buckets: int = 4096
     dimensions: int = 8
-    epochs: int = 150
+    steps: int = 200
     learning_rate: float = 1.0
+    weight_decay: float = 0.001
 
 
 class ToxicityModel(NamedTuple):
     bucket_bits: int
-    buckets: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, bags: SubwordBags) -> np.ndarray:
-        """The softmax's share for label 1, of bags that are numbered like ``buckets``.
+    def score(self, text: Column | str) -> Column:
+        """The probability that a whole text is toxic. A null text, or one without words, gets the bias alone."""
+        bits, effects, bias = self.bucket_bits, self.embeddings @ (_SIGNS @ self.output), self.bias
 
-        Both layers are linear, so averaging each n-gram's effect on the two logits' difference gives
-        the same as averaging its embedding first, with one number per n-gram.
-        """
-        margin = bags.average(self.embeddings @ (self.output[1] - self.output[0])) + self.bias[1] - self.bias[0]
-        return np.exp(-np.logaddexp(0, -margin))
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array(_probabilities(SubwordBags.of(texts, bits), effects, bias))
 
-    def bags(self, texts: pa.Array) -> SubwordBags:
-        numbers = np.full(1 << self.bucket_bits, -1, np.int32)
-        numbers[self.buckets] = np.arange(len(self.buckets))
-        return SubwordBags.of(texts, self.bucket_bits).renumbered(numbers)
+        return text_function(scores, "double")(text)
 
-    def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null text, or one without words, gets the bias alone."""
-        return text_function(lambda texts: pa.array(self.probabilities(self.bags(texts))), "double")(text)
+
+def _probabilities(bags: SubwordBags, effects: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """The softmax's share for label 1.
+
+    Both layers are linear, so averaging each n-gram's effect on the two logits' difference gives
+    the same as averaging its embedding first, with one number per n-gram.
+    """
+    return np.exp(-np.logaddexp(0, -bags.average(effects) - _SIGNS @ bias))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -82,25 +84,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
     Labels that are null, or name no document, are ignored, and of conflicting ones 1 wins. Equal texts
     count once. If a label has no example, every text gets the same score, which is below one half
-    unless all examples are toxic. Other columns are ignored.
+    unless all examples are toxic; so it is with an empty table. Other columns are ignored.
     """
     examples, label_counts = _examples(docs, labels, settings)
-    chunks = list(text_chunks(examples.combine_chunks().to_batches(), _TRAINING_CHUNK_BYTES))
+    chunks = list(text_chunks(examples.combine_chunks().to_batches(), _MINIBATCH_BYTES))
     relevance = _relevance(chunks, settings.bucket_bits)
-    buckets = np.argsort(-relevance, kind="stable")[: settings.embedded_buckets]
     model = ToxicityModel(
         settings.bucket_bits,
-        buckets,
-        embeddings=np.zeros((len(buckets), settings.dimensions)),
-        output=np.random.default_rng(SEED).standard_normal((len(_LABELS), settings.dimensions)),
+        embeddings=np.zeros((len(relevance), settings.dimensions), np.float32),
+        output=np.random.default_rng(SEED).standard_normal((len(_LABELS), settings.dimensions)).astype(np.float32),
         bias=np.log(label_counts + [2, 1]),
     )
     sampled = np.bincount(examples["toxic"].to_numpy(), minlength=len(_LABELS))
     if sampled.all():
         # An example stands for all the rows of its label that were not drawn.
         weights = label_counts / sampled / label_counts.sum()
-        lots = [(model.bags(chunk["text"]), chunk["toxic"].to_numpy()) for chunk in chunks]
-        _train(model, lots, weights, relevance[buckets], settings)
+        bags = (SubwordBags.of(chunk["text"], settings.bucket_bits).compacted() for chunk in chunks)
+        _train(model, list(zip(bags, (chunk["toxic"].to_numpy() for chunk in chunks))), weights, relevance, settings)
     return model
 
 
@@ -138,38 +138,48 @@ def _relevance(chunks: list[pa.RecordBatch], bucket_bits: int) -> np.ndarray:
         for of_label, total in zip(seen, totals):
             expected = seen.sum(axis=0) * total / max(totals.sum(), 1)
             statistic += of_label * np.log(of_label.clip(min=1) / expected.clip(min=1e-9))
-    return (statistic.clip(min=0) / max(statistic.max(), 1e-9)) ** _RELEVANCE_POWER
+    relevance = (statistic.clip(min=0) / max(statistic.max(), 1e-9)) ** _RELEVANCE_POWER
+    return relevance.clip(min=_LEAST_RELEVANCE).astype(np.float32)
 
 
 def _train(
     model: ToxicityModel,
-    lots: list[tuple[SubwordBags, np.ndarray]],
+    lots: list[tuple[tuple[np.ndarray, SubwordBags], np.ndarray]],
     weights: np.ndarray,
     relevance: np.ndarray,
     settings: ToxicitySettings,
 ) -> None:
-    """Lower the weighted cross-entropy in place, with one Adam step per pass.
+    """Lower the weighted cross-entropy in place, by Adam steps that move only a minibatch's own embeddings.
 
     A few words make a long text toxic. If all n-grams moved alike, the many harmless ones would
     memorize the examples first, so each embedding's step is scaled by its relevance.
     """
-    parameters = (model.embeddings, model.output, model.bias)
-    rates = (settings.learning_rate * relevance[:, None], settings.learning_rate, _BIAS_RATE)
-    means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
-    signs = np.array([-1.0, 1.0])
-    for epoch in range(1, settings.epochs + 1):
-        of_buckets, of_bias = np.zeros(len(model.buckets)), 0.0
-        for bags, labels in lots:
-            errors = (model.probabilities(bags) - labels) * weights[labels]
-            of_buckets += bags.spread(errors, len(model.buckets))
-            of_bias += errors.sum()
-        gradients = (
-            np.outer(of_buckets, signs @ model.output),
-            np.outer(signs, of_buckets @ model.embeddings),
-            signs * of_bias,
+    of_embeddings, of_output, of_bias = (_Adam(size) for size in (len(relevance), settings.dimensions, 1))
+    steps = max(settings.steps, len(lots))
+    for step, ((buckets, bags), labels) in zip(range(steps), cycle(lots)):
+        vectors, direction = model.embeddings.take(buckets, axis=0), _SIGNS @ model.output
+        errors = (_probabilities(bags, vectors @ direction, model.bias) - labels) * weights[labels]
+        # An embedding's gradient is its bucket's share of the errors times ``direction``.
+        shares = bags.spread(errors, len(buckets)).astype(np.float32)
+        rate = settings.learning_rate * min(1, 2 - 2 * step / steps)
+        model.output[:] -= np.outer(_SIGNS, rate * of_output.move(shares @ vectors))
+        model.bias[:] -= _SIGNS * _BIAS_RATE * of_bias.move(errors.sum())
+        vectors *= 1 - rate * settings.weight_decay
+        vectors -= np.outer(rate * relevance[buckets] * of_embeddings.move(shares, buckets), np.sign(direction))
+        model.embeddings[buckets] = vectors
+
+
+class _Adam:
+    """Running moments of gradients, each of which ages only when it is given a value."""
+
+    def __init__(self, size: int):
+        self.moments = np.zeros((3, size), np.float32)
+
+    def move(self, gradient: np.ndarray, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        weight, mean, square = (
+            _MOMENT_DECAY * moment[at] + (1 - _MOMENT_DECAY) * term
+            for moment, term in zip(self.moments, (1, gradient, gradient**2))
         )
-        warmed = 1 - _MOMENT_DECAY**epoch
-        for parameter, gradient, mean, square, rate in zip(parameters, gradients, means, squares, rates):
-            mean += (1 - _MOMENT_DECAY) * (gradient - mean)
-            square += (1 - _MOMENT_DECAY) * (gradient**2 - square)
-            parameter -= rate * mean / warmed / (np.sqrt(square / warmed) + 1e-15)
+        for moment, value in zip(self.moments, (weight, mean, square)):
+            moment[at] = value
+        return mean / np.sqrt(square * weight + 1e-36)
