@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fundtrail.llm import queries
 from fundtrail.llm.line_dedup import dedup_lines
-from fundtrail.llm.mixing import MixSettings, mix
+from fundtrail.llm.mixing import mix
 from fundtrail.llm.simhash import drop_near_duplicates
 from fundtrail.llm.toxicity import drop_toxic, fit_toxicity
 from fundtrail.sources.scratch import materialize
@@ -25,7 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that are within one word of an earlier one. Emptied documents are left to the next stage."""
+    """Cut the lines that are within one character of an earlier one. Emptied documents are left to the next stage."""
     cut = dedup_lines(docs, report=None)
     if "n_chars" not in cut.columns:
         return cut
@@ -38,8 +38,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the most tokens that have the target shares. Copies were just removed, so none are made."""
-    return mix(docs, queries.language_classifier(docs), queries.LANGUAGE_TARGETS, MixSettings(max_rate=1))
+    """Resample to the target shares at the same size: documents of a scarce language are repeated."""
+    return mix(docs, queries.language_classifier(docs), queries.LANGUAGE_TARGETS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

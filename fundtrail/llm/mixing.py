@@ -8,6 +8,7 @@ per domain.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -21,19 +22,22 @@ from fundtrail.llm.domains import DomainClassifier
 from fundtrail.settings import SEED
 from fundtrail.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _STEPS_PER_TABLE = 8
 _DRAW_BITS = 53
 
 
 @dataclass(frozen=True)
 class MixSettings:
-    """Rates lie between 0 and ``max_rate``; at 1, no document is repeated.
+    """Rates have no upper bound unless ``max_rate`` sets one; at 1, no document is repeated.
 
-    ``total_tokens`` defaults to the corpus's size, or less if the scarcest domain cannot fill its share
-    of that. The descent ends when no total is off, or still moves, by ``tolerance`` of it.
+    ``total_tokens`` defaults to the corpus's size, or less if under ``max_rate`` the scarcest domain cannot fill
+    its share of that. The descent ends when no total is off, or still moves, by ``tolerance`` of it. A warning
+    is logged if the total shrinks, or if ``max_steps`` ends the descent first.
     """
 
-    max_rate: float = 4.0
+    max_rate: float = math.inf
     total_tokens: float | None = None
     tolerance: float = 1e-4
     max_steps: int = 200
@@ -46,6 +50,7 @@ class Mixture(NamedTuple):
     rates: DataFrame
     wanted: dict[str, float]
     expected: dict[str, float]
+    converged: bool
 
 
 def fit_mixture(
@@ -57,10 +62,11 @@ def fit_mixture(
     classifier that has none is to be left out; the weight of one that the classifier or the corpus lacks
     is shared among the others. If no weight remains, all rates are equal.
 
+    A long text counts whole, and one from no known domain counts towards those that it resembles.
     A null or empty text weighs nothing, and its rate follows its even posterior. Rows that repeat an id
     and a text each count, and get the same result. An empty table stays empty. Other columns are ignored.
     """
-    rated, wanted, expected = _fit(docs, classifier, targets, settings)
+    rated, wanted, expected, converged = _fit(docs, classifier, targets, settings)
     rates = rated.select(
         F.expr(f"nullif(doc_order, {documents.NO_ID}L)").alias("doc_id"),
         "n_tokens",
@@ -69,7 +75,8 @@ def fit_mixture(
         "copies",
         F.explode(F.sequence(F.lit(1), "n_rows")).alias("row_no"),
     )
-    return Mixture(rates.drop("row_no"), dict(zip(classifier.domains, wanted)), dict(zip(classifier.domains, expected)))
+    by_domain = (dict(zip(classifier.domains, tokens)) for tokens in (wanted, expected))
+    return Mixture(rates.drop("row_no"), *by_domain, converged)
 
 
 def mix(
@@ -83,7 +90,7 @@ def mix(
 
 def _fit(
     docs: DataFrame, classifier: DomainClassifier, targets: Mapping[str, float], settings: MixSettings
-) -> tuple[DataFrame, list[float], list[float]]:
+) -> tuple[DataFrame, list[float], list[float], bool]:
     if not all(0 <= weight < math.inf for weight in targets.values()) or not settings.max_rate > 0:
         raise ValueError("needs finite, non-negative target weights and a positive max_rate")
     rated = materialize(classifier.posteriors(docs)).withColumn("rate", F.lit(1.0))
@@ -93,7 +100,9 @@ def _fit(
     shares = [weight / (sum(weights) or 1) for weight in weights]
     fillable = (settings.max_rate * tokens / share for tokens, share in zip(supply, shares) if share)
     total = min([sum(supply), *fillable]) if settings.total_tokens is None else settings.total_tokens
-    wanted, expected = [share * total for share in shares], supply
+    if settings.total_tokens is None and total < (1 - settings.tolerance) * sum(supply):
+        log.warning("max_rate %g shrinks the mix to %.0f of %.0f tokens", settings.max_rate, total, sum(supply))
+    wanted, expected, converged = [share * total for share in shares], supply, False
 
     for step in range(1, settings.max_steps + 1):
         # With documents weighed by their tokens the loss has curvature 1 at most, so a full step is safe.
@@ -101,11 +110,13 @@ def _fit(
         rated = rated.withColumn("rate", _projected(F.col("rate") - _dot("posterior", excess), settings.max_rate))
         rated = rated if step % _STEPS_PER_TABLE else materialize(rated)
         before, expected = expected, _domain_totals(rated, len(supply))
-        if any(math.dist(expected, other) <= settings.tolerance * total for other in (wanted, before)):
+        if converged := any(math.dist(expected, other) <= settings.tolerance * total for other in (wanted, before)):
             break
+    else:
+        log.warning("after %d steps the rates give %s tokens, not %s", settings.max_steps, expected, wanted)
 
     draw = F.pmod(F.xxhash64(F.lit(settings.seed), *documents.KEY), F.lit(1 << _DRAW_BITS)) / (1 << _DRAW_BITS)
-    return rated.withColumn("copies", F.floor(F.col("rate") + draw)), wanted, expected
+    return rated.withColumn("copies", F.floor(F.col("rate") + draw)), wanted, expected, converged
 
 
 def _domain_totals(rated: DataFrame, domains: int) -> list[float]:
