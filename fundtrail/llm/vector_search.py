@@ -3,7 +3,7 @@
 A table of vectors has the columns ``vec_id`` and ``embedding``. Rows without an id take no part, nor
 do vectors that are null or hold a null or non-finite value. Shorter vectors are padded with zeros.
 Repeated rows count once, and other columns are ignored. Integer vectors are scored in 64-bit
-integers and all others in double precision.
+integers, and a score that might not fit fails the job; all others are scored in double precision.
 """
 
 from __future__ import annotations
@@ -89,6 +89,9 @@ class Shortlist:
         passes is scored pair by pair, so equal vectors tie exactly wherever they lie.
         """
         rough = inner_products(queries.vectors, vectors)
+        exact = np.int64 if queries.vectors.dtype.kind == vectors.dtype.kind == "i" else np.float64
+        if exact is np.int64 and np.abs(rough).max(initial=0) >= 2**62:
+            raise OverflowError("an inner product of these integer vectors does not fit 64 bits")
         rough[queries.ids[:, None] == ids] = -np.inf
         cut = queries.floors
         if len(ids) > self.k:
@@ -99,7 +102,6 @@ class Shortlist:
             # Of equal vectors only the first k can win, or one more where the query is among them.
             passes[:, _earlier_copies(ids, vectors) > self.k] = False
         rows, columns = np.nonzero(passes)
-        exact = np.int64 if queries.vectors.dtype.kind == vectors.dtype.kind == "i" else np.float64
         for start in range(0, len(rows), _SETTLE_AFTER):
             row, column = rows[start : start + _SETTLE_AFTER], columns[start : start + _SETTLE_AFTER]
             scores = np.multiply(queries.vectors[row], vectors[column], dtype=exact).sum(axis=1)
