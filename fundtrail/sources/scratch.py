@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fundtrail.sources import files
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A property of the calling thread: the folder that takes its intermediate tables for now.
+_SCOPE = "fundtrail.scratch.scope"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,7 +29,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or shared_root(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -37,15 +40,29 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def materialize(frame: DataFrame, **options: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, for readers that want only some columns or rows.
+    """Like ``checkpoint``, but as Parquet, for readers that want only some columns or rows."""
+    return _store(frame, new_folder(frame.sparkSession, "table"), **options)
 
-    Nothing reads the write's shuffle files again, so Spark is told to free them at once.
-    """
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the intermediate tables that it made on the way."""
+    path, context = new_folder(spark, "table"), spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with temporary_folder(spark) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            return _store(build(), path)
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def _store(frame: DataFrame, path: str, **options: str) -> DataFrame:
+    """Nothing reads the write's shuffle files again, so Spark is told to free them at once."""
     spark = frame.sparkSession
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return files.write_parquet(frame, new_folder(spark, "table"), **options)
+        return files.write_parquet(frame, path, **options)
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
