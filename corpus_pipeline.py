@@ -15,7 +15,7 @@ from fundtrail.llm.line_dedup import dedup_lines
 from fundtrail.llm.mixing import mix
 from fundtrail.llm.simhash import drop_near_duplicates
 from fundtrail.llm.toxicity import drop_toxic, fit_toxicity
-from fundtrail.sources.scratch import materialize
+from fundtrail.sources.scratch import materialize_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read again."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared checkpoint folder and read again. It is removed once the next is
+    written, so a run leaves only the last.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return queries.read(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_result(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
