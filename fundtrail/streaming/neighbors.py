@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import partial
 from heapq import nlargest
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,7 @@ from fundtrail.sources.schemas import ddl
 # Of two interactions, the newer is the greater in these fields, taken in order.
 _INTERACTION = {"instant": "bigint", "txn_id": "bigint", "received": "boolean", "t": "bigint", "counterparty": "string"}
 _STATE = f"newest array<struct<{ddl(_INTERACTION)}>>"
+_BATCHES_PER_LOT = 50
 
 _STORE = "spark.sql.streaming.stateStore"
 _ON_DISK = {
@@ -71,15 +72,15 @@ def read_neighbors(spark: SparkSession, state_dir: str, delivery: int | None = N
 
 
 def newest_per_task(transfers: DataFrame, settings: GraphSettings = GRAPH) -> DataFrame:
-    """One row for each account of each batch of rows that a task reads, with its ``newest`` interactions there."""
+    """One row for each account of each lot of rows that a task reads, with its ``newest`` interactions there."""
     interactions = legs(graph.events(transfers, graph=settings)).selectExpr("*", "side = 'recv' AS received")
     cut = partial(_cut, settings.neighbors)
     return interactions.select("acct", *_INTERACTION).mapInArrow(cut, f"acct string, {_STATE}")
 
 
 def _cut(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.sort_by([(name, "descending") for name in batch.column_names])
+    for lot in batched(batches, _BATCHES_PER_LOT):
+        batch = pa.concat_batches(lot).sort_by([(name, "descending") for name in lot[0].column_names])
         accounts = pc.run_end_encode(batch["acct"])
         ends = accounts.run_ends.to_numpy()
         sizes = np.diff(ends, prepend=0)
