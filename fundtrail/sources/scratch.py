@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -58,13 +59,23 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
 
 def _store(frame: DataFrame, path: str, **options: str) -> DataFrame:
     """Nothing reads the write's shuffle files again, so Spark is told to free them at once."""
-    spark = frame.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(frame.sparkSession):
         return files.write_parquet(frame, path, **options)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Threads share a session's settings, so the last of several writers to finish restores the caller's value."""
+    # The lock lives on the session, since this module is pickled for the executors.
+    lock, replaced = vars(spark).setdefault("_fundtrail_writers", (threading.Lock(), []))
+    with lock:
+        replaced.append(spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        with lock:
+            spark.conf.set(_FREE_SHUFFLE_FILES, replaced.pop())
 
 
 @contextmanager
