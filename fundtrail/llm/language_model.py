@@ -1,147 +1,123 @@
 """Train a hashed maximum-entropy language model on a corpus, and score texts with it.
 
-Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. The
-base model is the smoothed unigram ``(c + a) / (N + a * (V + 1))``, whose last share goes to unknown
-words. The full model keeps that share, predicts a known token's slot from its context (see
-``maxent``), and divides a slot among its words by their counts. So it sums to one as the base does,
-and the two scores can be compared.
+The base model is the smoothed unigram ``(c + a) / (N + a * (V + 1))``, whose last share goes to unknown
+words. The full model keeps that share, and divides the rest among all words of the ``vocabulary`` by their
+context (see ``maxent``). So it sums to one as the base does, and the two scores can be compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrail.llm import documents, maxent
-from fundtrail.llm.maxent import BRANCHES, SLOTS, MaxEnt, Tokens
-from fundtrail.llm.words import text_chunks
-from fundtrail.operators.grouping import aggregate
-from fundtrail.sources import files
+from fundtrail.llm import documents
+from fundtrail.llm.maxent import MaxEnt, Tokens
+from fundtrail.llm.vocabulary import Vocabulary
+from fundtrail.llm.word_classes import BRANCHES, WordClasses
 from fundtrail.sources.scratch import materialize
 
-# Much of the work is per distinct word of a chunk, so these are larger than usual.
-_CHUNK_BYTES = 4 << 20
-_COUNTED_BYTES = 12 << 20
-_BLOCK_ROWS = 512
-_SCORED = (
-    "row_key bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, gain double,"
-    " rare_words string, rare_gains array<float>"
-)
+_BLOCK_ROWS = 2048
+_SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
     """Training passes once over all texts, in ``syncs`` shares; after each, the tasks' updates are merged.
 
-    Each feature has ``2 ** table_bits`` rows per softmax. Tasks hold the counts of the ``common_words``
-    most frequent words; the others are looked up by a join, with the same result.
+    A task learns from about ``task_tokens`` tokens. Each feature has ``2 ** table_bits`` rows of weights.
     """
 
     smoothing: float = 0.1
-    table_bits: int = 14
+    table_bits: int = 16
     syncs: int = 2
+    task_tokens: int = 1 << 21
     rate: float = 6.0
     inertia: float = 100.0
-    common_words: int = 1 << 18
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` is the stored table of every training token; ``common`` holds its most frequent rows."""
-
-    counts: DataFrame
-    common: pa.Table
-    train_tokens: int
-    distinct_tokens: int
+    vocabulary: Vocabulary
     smoothing: float
     context: MaxEnt
 
+    @classmethod
+    def fit(
+        cls, vocabulary: Vocabulary, encoded: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()
+    ) -> LanguageModel:
+        """Learn from the rows that the vocabulary has counted and encoded.
+
+        A hash of each document picks its share, its task and its turn there, so the model does not
+        depend on how the rows are partitioned, and a repeated task finds the same update.
+        """
+        words, tokens = (vocabulary.runs[name].to_numpy() for name in ("words", "tokens"))
+        context = MaxEnt.untrained(WordClasses.of_runs(words, tokens + settings.smoothing * words), settings.table_bits)
+        tasks = max(ceil(vocabulary.tokens / settings.syncs / settings.task_tokens), 1)
+        share, task, turn = (F.xxhash64(F.lit(choice), *documents.KEY) for choice in ("share", "task", "turn"))
+        for sync in range(settings.syncs):
+            rows = encoded.where(F.pmod(share, settings.syncs) == sync)
+            dealt = rows.repartitionById(tasks, F.pmod(task, tasks).cast("int")).sortWithinPartitions(turn)
+            context = _synced(context, vocabulary, dealt, settings)
+        return cls(vocabulary, settings.smoothing, context)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and the log10 probabilities ``base_score`` and ``score``.
 
         A null or empty text is the end token alone, and a long one is scored whole. Repeated rows and
         rows without an id are scored like any other. An empty table stays empty. Other columns are ignored.
         """
-        log_total = np.log10(self.train_tokens + self.smoothing * (self.distinct_tokens + 1))
-        score = partial(_score_common, self.context, self.common, self.smoothing, log_total)
-        keyed = documents.texts(docs).selectExpr("xxhash64(doc_order, text) AS row_key", "doc_id", "text")
-        scored = materialize(keyed.mapInArrow(score, _SCORED), **files.PLAIN_VALUES)
-        # So far a rare word was taken as unknown. No known one is frequent, but an unknown one may
-        # be; this join has no other demand on its partitions, so Spark can split those.
-        rare = (
-            scored.selectExpr("row_key", "split(rare_words, ' ') AS words", "rare_gains")
-            .selectExpr("row_key", "words", "posexplode(rare_gains) AS (at, gain)")
-            .selectExpr("row_key", "words[at] AS word", "gain")
-            .join(self.counts.hint("shuffle_hash"), "word")
-        )
-        over_unknown = f"log10(1 + n / {self.smoothing}D)"
-        found = aggregate(rare, ["row_key"], known="count(*)", base=f"sum({over_unknown})", more="sum(gain)")
-        copies = scored.groupBy("row_key").agg(F.count("*").alias("copies"))
-        whole = scored.drop("rare").join(copies.join(found, "row_key"), "row_key", "left")
-        return whole.selectExpr(
-            "doc_id",
-            "n_tokens",
-            "n_known + coalesce(known DIV copies, 0) AS n_known",
-            "base_score + coalesce(base / copies, 0) AS base_score",
-            "base_score + gain + coalesce((base + more) / copies, 0) AS score",
-        )
+        return self.score_encoded(self.vocabulary.encode(docs))
+
+    def score_encoded(self, encoded: DataFrame) -> DataFrame:
+        """``score`` for rows that the vocabulary has encoded already."""
+        decode, context, smoothing = self.vocabulary.decoder(), self.context, self.smoothing
+        known_mass = self.vocabulary.tokens + smoothing * self.vocabulary.words
+        log_total = log10(known_mass + smoothing)
+        log_known_share = log10(known_mass or 1) - log_total
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk, (numbers, counts, lengths) in decode(batches):
+                base, is_known = np.log10(counts + smoothing) - log_total, counts > 0
+                in_context = context.log_probabilities(Tokens.of(numbers, lengths)) + log_known_share
+                starts = np.cumsum(lengths) - lengths
+                yield pa.record_batch(
+                    {
+                        "doc_id": chunk["doc_id"],
+                        "n_tokens": lengths,
+                        "n_known": np.add.reduceat(is_known, starts, dtype=np.int64),
+                        "base_score": np.add.reduceat(base, starts),
+                        "score": np.add.reduceat(np.where(is_known, in_context, base), starts),
+                    }
+                )
+
+        return encoded.select("doc_id", "text", "rare").mapInArrow(score, _SCORED)
 
 
 def fit_language_model(docs: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()) -> LanguageModel:
     """Count and learn from every row's whole text, repeated rows included. Without rows, every token is unknown."""
-    texts = documents.texts(docs)
-    counted = texts.select("text").mapInArrow(_count_tokens, "word string, n bigint")
-    counts = materialize(aggregate(counted, ["word"], n="sum(n)"))
-    bands = aggregate(counts, ["floor(8 * log2(n)) AS band"], words="count(*)", tokens="sum(n)", most="max(n)")
-    by_size = sorted(bands.collect(), reverse=True)
-    is_beyond = np.cumsum([size.words for size in by_size]) > settings.common_words
-    common = counts.where(f"n > {by_size[is_beyond.argmax()].most if is_beyond.any() else 0}")
-    common = common.toArrow().combine_chunks()
-
-    bounds = maxent.slot_bounds(common["word"].combine_chunks(), common["n"].to_numpy())
-    context = MaxEnt.untrained(bounds, _slot_shares(counts, bounds, settings.smoothing), settings.table_bits)
-    for sync in range(settings.syncs):
-        context = _synced(context, texts.where(f"pmod(xxhash64(doc_order), {settings.syncs}) = {sync}"), settings)
-    tokens, words = sum(size.tokens for size in by_size), sum(size.words for size in by_size)
-    return LanguageModel(counts, common, tokens, words, settings.smoothing, context)
+    vocabulary = Vocabulary.count(docs)
+    return LanguageModel.fit(vocabulary, vocabulary.encode(docs), settings)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _COUNTED_BYTES):
-        tokens = Tokens.of(chunk["text"])
-        yield pa.record_batch({"word": tokens.vocabulary, "n": np.bincount(tokens.code)})
-
-
-def _slot_shares(counts: DataFrame, bounds: np.ndarray, smoothing: float) -> np.ndarray:
-    @F.arrow_udf("bigint")
-    def slot(words: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, maxent.endings(words), side="right"))
-
-    mass = np.zeros(SLOTS)
-    for number, tokens, words in counts.groupBy(slot("word")).agg(F.sum("n"), F.count("*")).collect():
-        mass[number] = tokens + smoothing * words
-    return mass / max(mass.sum(), 1)
-
-
-def _synced(shared: MaxEnt, texts: DataFrame, settings: LanguageModelSettings) -> MaxEnt:
+def _synced(shared: MaxEnt, vocabulary: Vocabulary, encoded: DataFrame, settings: LanguageModelSettings) -> MaxEnt:
     """Let every task learn from its texts, starting at the shared weights, and merge the changes.
 
     A row's step shrinks with its visits, so a task's change times the row's inertia there is the
     evidence that the task found. Evidence and visits add up over tasks, block of rows by block of
     rows, and only the sums, which are the model's size, are collected.
     """
+    decode = vocabulary.decoder()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared._replace(weights=shared.weights.copy(), visits=shared.visits.copy())
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
-            own.learn(Tokens.of(chunk["text"]), settings.rate, settings.inertia)
+        for _, texts in decode(batches):
+            own.learn(Tokens.of(texts.numbers, texts.lengths), settings.rate, settings.inertia)
         changes, visits = (own.weights - shared.weights).astype(np.float16), own.visits - shared.visits
         for start in range(0, len(visits), _BLOCK_ROWS):
             block = slice(start, start + _BLOCK_ROWS)
@@ -151,9 +127,10 @@ def _synced(shared: MaxEnt, texts: DataFrame, settings: LanguageModelSettings) -
                     {"start": [start], "change": [changes[block].tobytes()], "loads": [loads.tobytes()]}
                 )
 
-    updates = texts.select("text").mapInArrow(learn, "start bigint, change binary, loads binary")
+    updates = encoded.select("text", "rare").mapInArrow(learn, "start bigint, change binary, loads binary")
+    summed = materialize(updates.repartition("start").mapInArrow(_sum_updates, "start bigint, sums binary"))
     weights, visits = shared.weights.copy(), shared.visits.copy()
-    for start, packed in updates.repartition("start").mapInArrow(_sum_updates, "start bigint, sums binary").collect():
+    for start, packed in summed.collect():
         sums = np.frombuffer(packed, np.float32).reshape(-1, BRANCHES + 1)
         block = slice(start, start + len(sums))
         visits[block] += sums[:, -1]
@@ -170,30 +147,3 @@ def _sum_updates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums[start] = sums.get(start, 0) + np.c_[evidence, visits]
     for start, total in sums.items():
         yield pa.record_batch({"start": [start], "sums": [total.astype(np.float32).tobytes()]})
-
-
-def _score_common(
-    context: MaxEnt, common: pa.Table, smoothing: float, log_total: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Score each text as if only the common words were known, and list its other tokens with their gains."""
-    common_counts = np.r_[common["n"].to_numpy(), 0]
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        tokens = Tokens.of(chunk["text"])
-        counts = common_counts[pc.index_in(tokens.vocabulary, common["word"]).fill_null(-1).to_numpy()]
-        gains, is_known = context.gains(tokens), (counts > 0)[tokens.code]
-        starts = np.cumsum(tokens.lengths) - tokens.lengths
-        n_known = np.add.reduceat(is_known, starts, dtype=np.int64)
-        rare_starts = np.cumulative_sum(tokens.lengths - n_known, include_initial=True)
-        rare_words = pa.ListArray.from_arrays(rare_starts, tokens.vocabulary.take(tokens.code[~is_known]))
-        yield pa.record_batch(
-            {
-                "row_key": chunk["row_key"],
-                "doc_id": chunk["doc_id"],
-                "n_tokens": tokens.lengths,
-                "n_known": n_known,
-                "base_score": np.add.reduceat((np.log10(counts + smoothing) - log_total)[tokens.code], starts),
-                "gain": np.add.reduceat(gains * is_known, starts),
-                "rare_words": pc.binary_join(rare_words, pa.scalar(" ", tokens.vocabulary.type)),
-                "rare_gains": pa.ListArray.from_arrays(rare_starts, gains[~is_known].astype(np.float32)),
-            }
-        )

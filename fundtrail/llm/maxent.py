@@ -1,10 +1,9 @@
-"""The arithmetic of a hashed maximum-entropy language model, on the tokens of a chunk of texts.
+"""The arithmetic of a hashed maximum-entropy language model, on the numbered tokens of a chunk of texts.
 
-Words are sorted by their ending and cut into slots of about equal frequency, the commonest having a
-slot to themselves; ``BRANCHES`` successive slots form a class. The next slot is predicted by two
-softmaxes, one over the classes and one within the class (Goodman, "Classes for Fast Maximum Entropy
-Training", 2001). A feature of the context hashes to a row of weights, one for each outcome of a
-softmax (Mikolov et al., "Strategies for Training Large Scale Neural Network Language Models", 2011).
+A word's probability is a product of softmaxes: over the classes, over those within the chosen class, and at
+last over the words of a class (Goodman, "Classes for Fast Maximum Entropy Training", 2001). A feature of the
+context and a class hash to a row of weights, one for each class or word in it (Mikolov et al., "Strategies
+for Training Large Scale Neural Network Language Models", 2011).
 """
 
 from __future__ import annotations
@@ -16,121 +15,84 @@ import numpy as np
 import pyarrow as pa
 
 from fundtrail.llm.arrays import positions_in_runs, scramble
-from fundtrail.llm.words import Words, flat_bytes
-
-BRANCHES = 16
-SLOTS = BRANCHES * BRANCHES
-# The token that ends every text. No word is empty.
-END = ""
-# What each feature looks at, and how many tokens back. Those that leave out the last token are skip features.
-FEATURES = (("word", (1,)), ("word", (1, 2)), ("word", (2,)), ("ending", (1,)), ("ending", (3,)))
-TABLES = 2 * len(FEATURES)
-
-_ENDING_BYTES = 3
-_BATCH = 4096
+from fundtrail.llm.word_classes import BRANCHES, WordClasses
+
+# What each feature looks at, and how many tokens back: a bigram, a trigram of classes, and a skip feature.
+FEATURES = (("word", (1,)), ("class", (1, 2)), ("word", (2,)))
+
+_CONTEXT_CLASSES = 256
+_BATCH = 2048
 # 2**32 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint32(0x9E3779B1)
-# A word hashes to the sum of its bytes' entries, of which each of 64 positions has its own 256.
-_BYTE_HASHES = scramble(np.arange(64 << 8)).astype(np.uint32)
 _ONES = np.ones(BRANCHES, np.float32)
 
 
-def endings(words: pa.Array) -> np.ndarray:
-    """The last eight bytes of each word as a number, the very last one weighing most."""
-    data, lengths = flat_bytes(words)
-    windows = np.lib.stride_tricks.sliding_window_view(np.r_[np.zeros(8, np.uint8), data], 8)
-    foreign = (8 * (8 - lengths).clip(min=0)).astype(np.uint64)
-    return windows[np.cumsum(lengths)].view("<u8").ravel() >> foreign << foreign
-
-
-def slot_bounds(words: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """The lowest ending of every slot but the first, which is that of ``END``."""
-    keys, key_of = np.unique(endings(words), return_inverse=True)
-    mass = np.bincount(key_of, counts, len(keys))
-    common = np.argsort(-mass, kind="stable")[: SLOTS // 4]
-    mass[common] = 0
-    cuts = np.searchsorted(np.cumsum(mass), np.linspace(0, mass.sum(), SLOTS // 2)[1:-1]) if len(keys) else []
-    return np.unique(np.concatenate([np.ones(1, np.uint64), keys[common], keys[common] + 1, keys[cuts]]))
-
-
 class Tokens(NamedTuple):
-    """Every word and every end of some texts. ``vocabulary`` ends with ``END``."""
+    """Texts of the given ``lengths`` end to end. A token's ``code`` is its place in the ascending ``numbers``."""
 
-    text: np.ndarray
     code: np.ndarray
-    vocabulary: pa.Array
+    numbers: np.ndarray
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Tokens:
-        words = Words.of(texts)
-        lengths = np.bincount(words.text, minlength=len(texts))
-        code = np.insert(words.code, np.cumsum(lengths), len(words.vocabulary))
-        vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)])
-        return cls(np.repeat(np.arange(len(texts)), lengths + 1), code, vocabulary, lengths + 1)
-
-    def feature_hashes(self) -> np.ndarray:
-        """One row per feature and one column per token. Before a text's start, the context is ``END``."""
-        data, sizes = flat_bytes(self.vocabulary)
-        of_bytes = _BYTE_HASHES.take(positions_in_runs(sizes) << 8 | data, mode="wrap")
-        running = np.cumulative_sum(of_bytes, dtype=np.uint32, include_initial=True)
-        kinds = {
-            "word": np.diff(running[np.cumulative_sum(sizes, include_initial=True)])[self.code],
-            "ending": scramble(endings(self.vocabulary) >> 64 - 8 * _ENDING_BYTES).astype(np.uint32)[self.code],
-        }
-        position = positions_in_runs(self.lengths)
-        hashes = np.zeros((len(FEATURES), len(self.code)), np.uint32)
-        for row, (kind, distances) in zip(hashes, FEATURES):
-            for distance in distances:
-                row += np.roll(kinds[kind], distance) * (position >= distance)
-                row *= _GOLDEN
-        return hashes
+    def of(cls, numbers: np.ndarray, lengths: np.ndarray) -> Tokens:
+        encoded = pa.array(numbers).dictionary_encode()
+        distinct, place = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        return cls(place[encoded.indices.to_numpy()], distinct, lengths)
 
 
 class MaxEnt(NamedTuple):
-    """With all ``weights`` zero, a slot's probability is its ``share``. ``visits`` counts each row's updates."""
+    """With all ``weights`` zero, a word's probability is its share of the mass. ``visits`` counts a row's updates."""
 
-    bounds: np.ndarray
-    share: np.ndarray
+    classes: WordClasses
     weights: np.ndarray
     visits: np.ndarray
 
     @classmethod
-    def untrained(cls, bounds: np.ndarray, share: np.ndarray, table_bits: int) -> MaxEnt:
-        rows = TABLES << table_bits
-        return cls(bounds, share, np.zeros((rows, BRANCHES), np.float32), np.zeros(rows))
-
-    def softmaxes(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch and softmax: the tokens, their rows of weights, all probabilities, and where the true ones lie."""
-        table_size = len(self.weights) // TABLES
-        slots, hashes = self.slots(tokens.vocabulary)[tokens.code], tokens.feature_hashes()
-        by_class = self.share.reshape(BRANCHES, BRANCHES).clip(min=1e-30)
-        class_prior = np.log(by_class.sum(axis=1), dtype=np.float32)
-        slot_prior = np.log(by_class / by_class.sum(axis=1, keepdims=True), dtype=np.float32)
-        tables = np.arange(TABLES).reshape(2, -1, 1) * table_size
-        for start in range(0, len(slots), _BATCH):
-            batch = slice(start, start + _BATCH)
-            word_class, member = np.divmod(slots[batch], BRANCHES)
-            in_class = (hashes[:, batch] + word_class.astype(np.uint32)) * _GOLDEN
-            levels = (hashes[:, batch], class_prior, word_class), (in_class, slot_prior.take(word_class, 0), member)
-            for offsets, (keys, prior, outcome) in zip(tables, levels):
-                rows = offsets + (keys >> 33 - table_size.bit_length())
-                odds = self.weights.take(rows[0], axis=0) + prior
-                for of_feature in rows[1:]:
-                    odds += self.weights.take(of_feature, axis=0)
-                np.exp(odds, out=odds)
-                odds /= (odds @ _ONES)[:, None]
-                yield batch, rows, odds, np.arange(len(outcome)) * BRANCHES + outcome
-
-    def slots(self, words: pa.Array) -> np.ndarray:
-        return np.searchsorted(self.bounds, endings(words), side="right")
-
-    def gains(self, tokens: Tokens) -> np.ndarray:
-        """For each token, log10 of its slot's probability in context over the slot's share."""
-        gains = -np.log10(self.share.clip(min=1e-30))[self.slots(tokens.vocabulary)][tokens.code]
-        for batch, _, odds, true in self.softmaxes(tokens):
-            gains[batch] += np.log10(odds.take(true).clip(min=1e-37))
-        return gains
+    def untrained(cls, classes: WordClasses, table_bits: int) -> MaxEnt:
+        rows = len(FEATURES) << table_bits
+        return cls(classes, np.zeros((rows, BRANCHES), np.float32), np.zeros(rows))
+
+    def feature_hashes(self, tokens: Tokens) -> np.ndarray:
+        """One row per feature and one column per token. No feature looks back beyond the start of its text."""
+        share = self.classes.mass_before(tokens.numbers) / max(self.classes.mass[-1], 1)
+        of_words = {"word": tokens.numbers + 2, "class": share * _CONTEXT_CLASSES + 1}
+        kinds = {kind: scramble(values).astype(np.uint32)[tokens.code] for kind, values in of_words.items()}
+        position = positions_in_runs(tokens.lengths)
+        hashes = np.zeros((len(FEATURES), len(tokens.code)), np.uint32)
+        for row, (kind, distances) in zip(hashes, FEATURES):
+            for distance in distances:
+                row += np.roll(kinds[kind], distance) * (position >= distance)
+                row *= _GOLDEN
+        return hashes
+
+    def softmaxes(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per batch, for each softmax: its token, its rows of weights, its probabilities and where the true one is."""
+        table_size = len(self.weights) // len(FEATURES)
+        tables = np.arange(len(FEATURES))[:, None] * table_size
+        paths, hashes = self.classes.paths(tokens.numbers), self.feature_hashes(tokens)
+        first_step = np.cumsum(paths.depth) - paths.depth
+        for start in range(0, len(tokens.code), _BATCH):
+            code = tokens.code[start : start + _BATCH]
+            depth = paths.depth[code]
+            token = np.arange(len(code)).repeat(depth)
+            step = (first_step[code] - np.cumsum(depth) + depth)[token] + np.arange(len(token))
+            token += start
+            node = paths.node[step]
+            rows = tables + ((hashes.take(token, axis=1) ^ paths.keys[node]) * _GOLDEN >> 33 - table_size.bit_length())
+            odds = paths.priors.take(node, axis=0)
+            for of_feature in rows:
+                odds += self.weights.take(of_feature, axis=0)
+            np.exp(odds, out=odds)
+            odds /= (odds @ _ONES)[:, None]
+            yield token, rows, odds, np.arange(len(step)) * BRANCHES + paths.branch[step]
+
+    def log_probabilities(self, tokens: Tokens) -> np.ndarray:
+        """For each token, log10 of its probability in context among the known words; 0 for an unknown one."""
+        logs = np.zeros(len(tokens.code))
+        for token, _, odds, true in self.softmaxes(tokens):
+            np.add.at(logs, token, np.log10(odds.take(true).clip(min=1e-37)).astype(np.float64))
+        return logs
 
     def learn(self, tokens: Tokens, rate: float, inertia: float) -> None:
         """Take a gradient step per batch, in place. A row's step is ``rate / (inertia + its visits)``."""

@@ -14,7 +14,7 @@ from fundtrail.llm.domains import DomainClassifier
 from fundtrail.llm.embedding_dedup import near_duplicate_vectors
 from fundtrail.llm.gray_index import GrayIndex
 from fundtrail.llm.grid_order import GridOrderJoin
-from fundtrail.llm.language_model import fit_language_model
+from fundtrail.llm.language_model import LanguageModel
 from fundtrail.llm.lexical_search import Bm25, LexicalIndex
 from fundtrail.llm.licenses import scan_licenses
 from fundtrail.llm.line_dedup import dedup_lines
@@ -27,6 +27,7 @@ from fundtrail.llm.sharding import assign_shards
 from fundtrail.llm.simhash import near_duplicate_groups
 from fundtrail.llm.tokens import tokenizer_file
 from fundtrail.llm.toxicity import fit_toxicity
+from fundtrail.llm.vocabulary import Vocabulary
 from fundtrail.operators.grouping import aggregate
 from fundtrail.operators.joins import Lookup
 from fundtrail.sources import files
@@ -92,13 +93,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a unigram and a maximum-entropy model of nine tenths of them."""
     docs = read(spark, data_dir, "documents")
-    model = fit_language_model(docs.where(~is_held_out(10)))
-    return model.score(docs).select(
+    vocabulary = Vocabulary.count(docs.where(~is_held_out(10)))
+    encoded = vocabulary.encode(docs)
+    model = LanguageModel.fit(vocabulary, encoded.where(~is_held_out(10)))
+    return model.score_encoded(encoded).select(
         "doc_id",
         is_held_out(10).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
     )

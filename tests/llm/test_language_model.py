@@ -1,4 +1,4 @@
-"""Counts against brute force, and the model's probabilities against their sum and held-out texts."""
+"""Counts and scores against brute force, and the model's probabilities against their sum and held-out texts."""
 
 import math
 import re
@@ -6,16 +6,20 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from fundtrail.llm import queries
-from fundtrail.llm.language_model import LanguageModelSettings, fit_language_model
-from fundtrail.llm.maxent import END, Tokens
+from fundtrail.llm.arrays import scramble
+from fundtrail.llm.language_model import LanguageModel, LanguageModelSettings, fit_language_model
+from fundtrail.llm.maxent import FEATURES, MaxEnt, Tokens
+from fundtrail.llm.vocabulary import END, Vocabulary
+from fundtrail.llm.word_classes import WordClasses
 from tests.llm.corpus import ODD_ROWS, corpus, made_up_words, ordered
 
 VOCABULARY = sorted(set(made_up_words(60, seed=3)))
+# Each of these made-up words occurs only behind its own cue, and all end alike.
+CUED = {f"cue{n}": f"w{n}ing" for n in range(2000)}
 
 
 def tokens_of(text):
@@ -42,23 +46,81 @@ def skipping_text(rng):
     return " ".join(VOCABULARY[at] for at in places)
 
 
+def plain_log10(context, numbers):
+    """The known words of one text, one softmax at a time and in double precision."""
+    hashes = context.feature_hashes(Tokens.of(np.array(numbers), np.array([len(numbers)]))).T.tolist()
+    size, total = len(context.weights) // len(FEATURES), 0.0
+    for number, features in zip(numbers, hashes):
+        low, high = np.array([0]), context.classes.words[-1:].astype(int)
+        while number >= 0 and high - low > 1:
+            (bounds,), (key,) = context.classes.cut(low, high), scramble(scramble(low) + high.astype(np.uint64))
+            rows = [(at << 32 | (h ^ int(key)) * 0x9E3779B1 % 2**32) * size >> 32 for at, h in enumerate(features)]
+            odds = np.diff(context.classes.mass_before(bounds)) * np.exp(context.weights[rows].sum(0, dtype=float))
+            branch = np.flatnonzero(bounds <= number)[-1:]
+            total, low, high = total + math.log10(odds[branch[0]] / odds.sum()), bounds[branch], bounds[branch + 1]
+    return total
+
+
 @pytest.fixture(scope="module")
 def training_rows():
     rng = np.random.default_rng(0)
-    return [(n, skipping_text(rng)) for n in range(20_000)] + ODD_ROWS[:-1]
+    texts = [skipping_text(rng) for _ in range(20_000)] + [f"{cue} {word}" for cue, word in CUED.items()] * 10
+    return [*enumerate(texts, 10_000), *ODD_ROWS[:-1]]
+
+
+def fitted(docs, common_words):
+    vocabulary = Vocabulary.count(docs, common_words)
+    return LanguageModel.fit(vocabulary, vocabulary.encode(docs), LanguageModelSettings(task_tokens=50_000))
 
 
 @pytest.fixture(scope="module")
 def model(spark, training_rows):
-    return fit_language_model(corpus(spark, training_rows), LanguageModelSettings(common_words=64))
+    return fitted(corpus(spark, training_rows, partitions=16), common_words=64)
 
 
+@pytest.fixture(scope="module")
+def number_of(model):
+    numbers = dict(model.vocabulary.table.select("word", "number").collect())
+    assert sorted(numbers.values()) == list(range(model.vocabulary.words))
+    return lambda text: [numbers.get(token, -1) for token in tokens_of(text)]
+
+
+@pytest.mark.usefixtures("spread_out")
 def test_base_scores_match_brute_force_on_odd_rows(spark, model, training_rows):
-    rows = [*training_rows[:20], *ODD_ROWS, (1, "never seen, the SAME row")]
-    assert model.common.num_rows <= 64 < model.distinct_tokens
+    rows = [*training_rows[:20], *ODD_ROWS, (1, "never seen, the SAME row"), (2, "hot-unknown cue1 " * 20_000)]
+    assert model.vocabulary.common.num_rows <= 64 < model.vocabulary.words
     assert_base_scores(model.score(corpus(spark, rows)), [text for _, text in training_rows], rows)
 
 
+def test_scores_equal_a_product_of_plain_softmaxes(spark, model, number_of, training_rows):
+    texts = [text for _, text in training_rows[:3] + training_rows[-12:]] + ["cue7 unseen w7ing cue8 w9ing"]
+    unknown = 0.1 / (model.vocabulary.tokens + 0.1 * (model.vocabulary.words + 1))
+    expected = [
+        plain_log10(model.context, numbers) + sum(math.log10(unknown if n < 0 else 1 - unknown) for n in numbers)
+        for numbers in map(number_of, texts)
+    ]
+    found = sorted(model.score(corpus(spark, enumerate(texts))).select("doc_id", "score").collect())
+    assert [score for _, score in found] == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_step_follows_the_gradient_of_the_log_likelihood():
+    rng, numbers = np.random.default_rng(2), [0, 41, 7, -1, 41, 299, 0, 41]
+    context = MaxEnt.untrained(WordClasses.of_runs([1, 9, 290], [500.0, 400.0, 300.0]), table_bits=3)
+    context.weights[:] = rng.normal(size=context.weights.shape)
+    before, direction = context.weights.astype(float), rng.normal(size=context.weights.shape)
+    context.learn(Tokens.of(np.array(numbers), np.array([8])), rate=2.0, inertia=5.0)
+    gradient = (context.weights - before) * (5.0 + context.visits[:, None]) / 2.0
+    above, below = (plain_log10(context._replace(weights=before + h * direction), numbers) for h in (1e-5, -1e-5))
+    assert (gradient * direction).sum() == pytest.approx((above - below) * math.log(10) / 2e-5, rel=1e-3)
+
+
+def test_every_word_of_a_huge_vocabulary_has_a_path_of_its_own():
+    classes = WordClasses.of_runs([1, 1000, 10**10], [3e10, 5e10, 1.1e10])
+    paths = classes.paths(np.r_[0:1500, 10**10 - 500 : 10**10 + 1001])
+    ways = [tuple(way) for way in np.split(paths.branch, np.cumsum(paths.depth)[:-1])]
+    assert len(set(ways)) == len(ways) and len(ways[0]) == 1 and max(map(len, ways)) <= 12
+
+
 def test_skip_features_predict_held_out_texts_and_not_shuffled_ones(spark, model):
     rng = np.random.default_rng(1)
     texts = [skipping_text(rng) for _ in range(100)]
@@ -68,13 +130,25 @@ def test_skip_features_predict_held_out_texts_and_not_shuffled_ones(spark, model
     assert gain[:100].mean() > 0.5 and gain[100:].mean() < 0.1
 
 
-@pytest.mark.parametrize("context", ["", f"{VOCABULARY[0]} {VOCABULARY[7]}", "unseen words here"])
-def test_the_next_token_s_probabilities_sum_to_one(model, context):
-    counts = dict(model.counts.collect())
-    tokens = Tokens.of(pa.array([f"{context} {word}" for word in counts]))
-    gains = model.context.gains(tokens)[np.cumsum(tokens.lengths) - tokens.lengths + len(context.split())]
-    known = (np.array(list(counts.values())) + 0.1) @ 10**gains
-    assert (known + 0.1) / (model.train_tokens + 0.1 * (len(counts) + 1)) == pytest.approx(1, abs=1e-5)
+def test_context_tells_apart_rare_words_with_the_same_ending(model, number_of):
+    cues = sorted(CUED, key=lambda cue: number_of(CUED[cue]))
+    pairs = [number_of(f"{cue} {CUED[other]}") for cue, beside in zip(cues, cues[1:]) for other in (cue, beside)]
+    logs = model.context.log_probabilities(Tokens.of(np.ravel(pairs), np.full(len(pairs), 3)))
+    own, neighbour = logs[1::3].reshape(-1, 2).T
+    assert np.mean(own > neighbour) > 0.95 and np.median(own - neighbour) > 0.1
+
+
+def test_scores_depend_neither_on_partitioning_nor_on_the_words_that_tasks_hold(spark, model, training_rows):
+    other, docs = fitted(corpus(spark, training_rows, partitions=1), 0), corpus(spark, training_rows[:-9:200])
+    one, two = (np.array(sorted(each.score(docs).collect())) for each in (model, other))
+    np.testing.assert_allclose(one, two, atol=1e-4)
+
+
+@pytest.mark.parametrize("context", ["", f"{VOCABULARY[0]} {VOCABULARY[7]}", "unseen words here", "cue5"])
+def test_the_next_token_s_probabilities_sum_to_one(model, number_of, context):
+    texts = np.array([[*number_of(context)[:-1], word] for word in range(model.vocabulary.words)])
+    logs = model.context.log_probabilities(Tokens.of(texts.ravel(), np.full(*texts.shape)))
+    assert (10 ** logs.reshape(texts.shape)[:, -1]).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_without_training_rows_every_token_is_unknown(spark):
