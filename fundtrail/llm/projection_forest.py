@@ -4,6 +4,10 @@ Every level of a tree halves its nodes at the median along a random direction (D
 2008). A query descends all trees through one priority queue, which holds the branches not yet
 taken, and the vectors of the first leaves that it reaches are ranked exactly. Vectors are lifted
 onto a sphere by one more coordinate, where a larger inner product means a smaller distance.
+
+The trees share their top levels, a trunk that cuts the table into cells of a bounded size. So a vector
+is stored once, in its cell, where the leaves of all trees only point to it. A query travels once to each
+cell in which it has leaves, and a vector that lies in several of them is scored once.
 """
 
 from __future__ import annotations
@@ -26,14 +30,34 @@ from fundtrail.llm.arrays import groups
 from fundtrail.llm.sampling import hash_sample
 from fundtrail.llm.vector_search import Pages, Queries, Shortlist, matrix, squared_lengths
 from fundtrail.settings import SEED
+from fundtrail.sources import files
 from fundtrail.sources.scratch import materialize
 
 _ROWS_PER_MEDIAN = 16
 _MORE_LEAVES = 4
+_FIRST_WALK = 1024
+_TRIALS_PER_TASK = 64
+# Far above the relative rounding error of a matrix product.
+_ROUNDING = 1e-10
+
+
+class Page(NamedTuple):
+    """Vectors of one cell. Its leaf ``n`` holds those at ``members[bounds[n] : bounds[n + 1]]``."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    members: np.ndarray
+    bounds: np.ndarray
+
+    def candidates(self, leaves: np.ndarray) -> np.ndarray:
+        is_member = np.zeros(len(self.ids), bool)
+        for start, end in zip(self.bounds[leaves].tolist(), self.bounds[leaves + 1].tolist()):
+            is_member[self.members[start:end]] = True
+        return np.flatnonzero(is_member)
 
 
 class Trees(NamedTuple):
-    """One direction per tree and level, and one split per node.
+    """One direction per tree and level, and one split per node. On the ``trunk`` levels all follow the first tree.
 
     Below the levels that the sample can fit node by node, nodes use their last fitted ancestor's
     medians. That bounds the model's size whatever the depth.
@@ -43,13 +67,15 @@ class Trees(NamedTuple):
     splits: np.ndarray
     fitted_levels: int
     longest: float
+    trunk: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, count: int, depth: int, longest: float) -> Trees:
+    def fit(cls, sample: np.ndarray, count: int, depth: int, longest: float, trunk: int = 0) -> Trees:
         directions = np.random.default_rng(SEED).standard_normal((count, depth, sample.shape[1] + 1))
         directions /= np.linalg.norm(directions, axis=2, keepdims=True)
+        directions[:, :trunk] = directions[0, :trunk]
         fitted = min(depth, max(len(sample) // _ROWS_PER_MEDIAN, 1).bit_length() - 1)
-        trees = cls(directions, np.zeros((count, depth, 1 << fitted)), fitted, longest)
+        trees = cls(directions, np.zeros((count, depth, 1 << fitted)), fitted, longest, trunk)
         lifted = trees.lift(sample)
         for tree in range(count):
             node = np.zeros(len(sample), np.int64)
@@ -58,6 +84,7 @@ class Trees(NamedTuple):
                 for number, members in groups(ancestor):
                     trees.splits[tree, level, number] = np.median(along[members])
                 node = 2 * node + (along > trees.splits[tree, level, ancestor])
+        trees.splits[:, :trunk] = trees.splits[0, :trunk]
         return trees
 
     @property
@@ -78,9 +105,23 @@ class Trees(NamedTuple):
         node = np.zeros((len(vectors), len(trees)), np.int64)
         for level in range(self.depth):
             splits = self.splits[trees, level, node >> max(level - self.fitted_levels, 0)]
-            node = 2 * node + (lifted @ self.directions[:, level].T > splits)
+            is_above = lifted @ self.directions[:, level].T > splits
+            node = 2 * node + (is_above[:, :1] if level < self.trunk else is_above)
         return trees << self.depth | node
 
+    def in_cells(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each leaf, and its number among that cell's leaves."""
+        levels = self.depth - self.trunk
+        tree, node = np.divmod(leaves, 1 << self.depth)
+        return node >> levels, tree << levels | node % (1 << levels)
+
+    def page(self, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The fields of the ``Page`` for some vectors of one cell."""
+        _, leaves = self.in_cells(self.leaves_of(vectors))
+        members = np.argsort(leaves, axis=None, kind="stable") // leaves.shape[1]
+        sizes = np.bincount(leaves.ravel(), minlength=self.leaf_count >> self.trunk)
+        return ids, vectors, members.astype(np.min_scalar_type(len(ids))), np.r_[0, np.cumsum(sizes)]
+
     def walk(self, query: np.ndarray) -> Iterator[int]:
         """The leaves of all trees, by the summed squares of the margins that the query must cross."""
         query, depth, split = query.astype(np.float64), self.depth, self.splits.item
@@ -95,17 +136,39 @@ class Trees(NamedTuple):
                 heapq.heappush(queue, (cost + margin * margin, tree, level + 1, node ^ 1))
             yield tree << depth | node
 
-    def route(self, queries: Queries, leaves: int) -> tuple[np.ndarray, np.ndarray]:
-        reached = np.array([list(islice(self.walk(query), leaves)) for query in queries.vectors])
-        return np.repeat(np.arange(len(reached)), reached.shape[1]), reached.ravel()
+    def route(self, queries: Queries, leaves: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair of a query's row and a cell that its first ``leaves`` lie in, with a bit for each leaf there."""
+        cells, inside = self.in_cells(np.array([list(islice(self.walk(query), leaves)) for query in queries.vectors]))
+        pairs, pair_of = np.unique(np.arange(len(cells))[:, None] << self.trunk | cells, return_inverse=True)
+        wanted = np.zeros((len(pairs), self.leaf_count >> self.trunk), bool)
+        wanted[pair_of.ravel(), inside.ravel()] = True
+        return *np.divmod(pairs, 1 << self.trunk), np.packbits(wanted, axis=1)
+
+    def steps_to(self, query: np.ndarray, vectors: np.ndarray, limit: int) -> list[int]:
+        """After how many leaves the query has met each vector; ``limit + 1`` stands for any more than ``limit``."""
+        steps = {leaf: step for step, leaf in enumerate(islice(self.walk(query), limit), 1)}
+        return [min(steps.get(leaf, limit + 1) for leaf in own) for own in self.leaves_of(vectors).tolist()]
 
 
 def _searchable(vectors: DataFrame) -> DataFrame:
     return vector_search.usable(vectors).where("exists(embedding, x -> x != 0)")
 
 
-def _rerank(leaf: tuple[np.ndarray, np.ndarray], queries: Queries, best: Shortlist) -> None:
-    best.offer(queries, *leaf)
+def rerank(fields: tuple[np.ndarray, ...], queries: Queries, best: Shortlist, wanted: np.ndarray) -> int:
+    """Screen the members of each query's ``wanted`` leaves, offer the best, and return how many were screened."""
+    page, screened = Page(*fields), 0
+    vectors, asked = page.vectors.astype(np.float64), queries.vectors.astype(np.float64)
+    slacks = _ROUNDING * np.sqrt(squared_lengths(asked) * squared_lengths(vectors).max())
+    for row, leaves in enumerate(np.unpackbits(wanted, axis=1)):
+        found = page.candidates(np.flatnonzero(leaves))
+        found = found[page.ids[found] != queries.ids[row]]
+        screened += len(found)
+        if len(found) > best.k:
+            rough = vectors.take(found, axis=0) @ asked[row]
+            found = found[rough >= max(np.partition(rough, -best.k)[-best.k], queries.floors[row]) - slacks[row]]
+        if len(found):
+            best.offer(queries.take(slice(row, row + 1)), page.ids[found], page.vectors[found])
+    return screened
 
 
 @dataclass(frozen=True)
@@ -117,25 +180,29 @@ class ProjectionForest:
     members: DataFrame
 
     @classmethod
-    def build(cls, vectors: DataFrame, trees: int = 8, leaf_size: int = 512, fit_rows: int = 32768) -> ProjectionForest:
-        """Fit the splits on at most ``fit_rows`` vectors, then index every row. A crowded leaf gets several pages."""
+    def build(
+        cls, vectors: DataFrame, trees: int = 8, leaf_size: int = 512, fit_rows: int = 32768, cell_size: int = 8192
+    ) -> ProjectionForest:
+        """Fit the splits on at most ``fit_rows`` vectors, then index every row.
+
+        The trunk ends at cells of ``cell_size`` vectors. Larger ones leave the trees more levels of their
+        own, so a query needs fewer leaves. A crowded cell gets several pages.
+        """
         vectors = _searchable(vectors)
         square = "aggregate(embedding, 0D, (total, x) -> total + double(x) * x)"
         total, width, longest = vectors.selectExpr(
             "count(*)", "coalesce(max(size(embedding)), 1)", f"sqrt(max({square}))"
         ).first()
-        depth = math.ceil(math.log2(max(total / leaf_size, 1)))
+        depth, trunk = (math.ceil(math.log2(max(total / size, 1))) for size in (leaf_size, max(cell_size, leaf_size)))
         sample = matrix(hash_sample(vectors, ["vec_id"], fit_rows, total).toArrow()["embedding"], width)
-        fitted = Trees.fit(sample, trees if depth else 1, depth, longest or 1.0)
+        fitted = Trees.fit(sample, trees if depth else 1, depth, longest or 1.0, trunk)
 
-        @F.arrow_udf("array<bigint>")
-        def leaves_of(embeddings: pa.Array) -> pa.Array:
-            leaves = fitted.leaves_of(matrix(embeddings, width))
-            return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * leaves.shape[1], leaves.ravel())
+        @F.arrow_udf("bigint")
+        def cell_of(embeddings: pa.Array) -> pa.Array:
+            return pa.array(fitted.in_cells(fitted.leaves_of(matrix(embeddings, width))[:, 0])[0])
 
-        members = materialize(vectors.withColumn("leaves", leaves_of("embedding")))
-        in_leaves = members.selectExpr("vec_id", "embedding", "explode(leaves) AS cell")
-        return cls(fitted, Pages.write(in_leaves, width, 2 * leaf_size, lambda *leaf: leaf), members)
+        members = materialize(vectors.withColumn("cell", cell_of("embedding")), **files.PLAIN_VALUES)
+        return cls(fitted, Pages.write(members, width, 2 * cell_size, fitted.page), members.drop("cell"))
 
     def search(self, queries: DataFrame, k: int, leaves: int) -> DataFrame:
         """The ``k`` best in each query's first ``leaves``: ``query_id``, ``rank``, ``vec_id`` and the exact ``score``.
@@ -147,7 +214,7 @@ class ProjectionForest:
             raise ValueError("k and the number of leaves must be positive")
         queries = _searchable(queries)
         kind = vector_search.score_type(queries, self.members)
-        found = self.pages.search(queries, partial(self.trees.route, leaves=leaves), _rerank, k, kind)
+        found = self.pages.search(queries, partial(self.trees.route, leaves=leaves), rerank, k, kind)
         found = vector_search.merge_hits(found, k)
         if leaves >= self.trees.leaf_count:
             return vector_search.ranked(found)
@@ -171,19 +238,26 @@ class ProjectionForest:
             yield from best.batches()
 
         schema = vector_search.hits_schema(vector_search.score_type(queries, self.members))
-        hits = vector_search.merge_hits(self.members.drop("leaves").mapInArrow(brute_force, schema), k)
+        hits = vector_search.merge_hits(self.members.mapInArrow(brute_force, schema), k)
         # At most k rows for each trial.
         truth = F.broadcast(vector_search.ranked(hits).select("query_id", "vec_id"))
-        neighbours = self.members.join(truth, "vec_id").select("query_id", "vec_id", "leaves").distinct().collect()
-        holding: dict[tuple[int, int], list[int]] = {}
-        for number, neighbour in enumerate(neighbours):
-            for leaf in neighbour.leaves:
-                holding.setdefault((neighbour.query_id, leaf), []).append(number)
-
-        walks = [(query_id, self.trees.walk(vector)) for query_id, vector in zip(ids.tolist(), tried.vectors)]
-        seen, leaves = set(), 0
-        while leaves == 0 or len(seen) < recall * len(neighbours):
-            for query_id, walk in walks:
-                seen.update(holding.get((query_id, next(walk)), ()))
-            leaves += 1
+        nearest = self.members.join(truth, "vec_id").select("query_id", "vec_id", "embedding").distinct()
+        nearest = materialize(nearest.groupBy("query_id").agg(F.collect_list("embedding").alias("nearest")))
+        limit = _FIRST_WALK
+        while (leaves := self._walked_for(recall, tried, nearest, limit)) > limit:
+            limit *= _MORE_LEAVES
         return leaves
+
+    def _walked_for(self, recall: float, tried: Queries, nearest: DataFrame, limit: int) -> int:
+        """Let tasks walk each trial for ``limit`` leaves; they return one number for each of its nearest vectors."""
+        trees, width = self.trees, self.pages.width
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for query_id, vectors in zip(batch["query_id"].tolist(), batch["nearest"]):
+                    query = tried.vectors[tried.ids == query_id][0]
+                    yield pa.record_batch({"steps": trees.steps_to(query, matrix(vectors.values, width), limit)})
+
+        spread = nearest.repartition(len(tried.ids) // _TRIALS_PER_TASK + 1, "query_id")
+        steps = spread.mapInArrow(walk, "steps bigint").toArrow()["steps"].to_numpy()
+        return int(np.quantile(steps, recall, method="inverted_cdf")) if len(steps) else 1

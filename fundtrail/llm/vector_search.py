@@ -210,22 +210,24 @@ class Pages(NamedTuple):
     def search(
         self,
         queries: DataFrame,
-        route: Callable[[Queries], tuple[np.ndarray, np.ndarray]],
-        scan: Callable[[Any, Queries, Shortlist], None],
+        route: Callable[[Queries], tuple[np.ndarray, ...]],
+        scan: Callable[..., Any],
         k: int,
         kind: str,
     ) -> DataFrame:
         """Partial hits from the cells that ``route`` pairs with a block's rows; ``scan`` searches one page.
 
-        A task holds one page at a time, while the blocks of queries for it stream past.
+        A task holds one page at a time, while the blocks of queries for it stream past. ``scan`` gets the
+        page, a block and a shortlist, and then the block's part of any further arrays that ``route`` returns.
         """
         width = self.width
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in query_blocks(batches, width):
-                rows, cells = route(block)
+                rows, cells, *details = route(block)
                 for cell, at in groups(cells):
-                    yield pa.record_batch({"cell": [cell], "content": [pickle.dumps(tuple(block.take(rows[at])))]})
+                    columns = (*block.take(rows[at]), *(detail[at] for detail in details))
+                    yield pa.record_batch({"cell": [cell], "content": [pickle.dumps(columns)]})
 
         def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = Shortlist(k)
@@ -234,8 +236,9 @@ class Pages(NamedTuple):
                 if is_query:
                     continue
                 page = pickle.loads(content.as_buffer())
-                for block in _regrouped(Queries(*pickle.loads(content.as_buffer())) for *_, content in of_page):
-                    scan(page, best.raise_floors(block), best)
+                arrived = (pickle.loads(content.as_buffer()) for *_, content in of_page)
+                for ids, vectors, floors, *details in _regrouped(arrived):
+                    scan(page, best.raise_floors(Queries(ids, vectors, floors)), best, *details)
                     if len(best.hits[0]) > k * _QUERIES_KEPT:
                         yield from best.batches()
                         best = Shortlist(k)
@@ -254,14 +257,14 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(batch[name].tolist() for name in ("cell", "part", "is_query")), batch["content"])
 
 
-def _regrouped(blocks: Iterable[Queries]) -> Iterator[Queries]:
-    """Join small blocks, so that a matrix product has many rows."""
+def _regrouped(blocks: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Join small blocks of columns, so that a matrix product has many rows."""
     held, count = [], 0
     for block in blocks:
-        if held and count + len(block.ids) > QUERIES_AT_ONCE:
-            yield Queries(*map(np.concatenate, zip(*held)))
+        if held and count + len(block[0]) > QUERIES_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*held)))
             held, count = [], 0
         held.append(block)
-        count += len(block.ids)
+        count += len(block[0])
     if held:
-        yield Queries(*map(np.concatenate, zip(*held)))
+        yield tuple(map(np.concatenate, zip(*held)))
