@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable
 from itertools import accumulate
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ from fundtrail.llm.sampling import hash_sample
 INDEX_BITS = 63
 
 _SAMPLES_PER_RANGE = 32
+# Very many ranges make do with fewer samples each.
+_SAMPLES_IN_ALL = 1 << 20
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -56,19 +59,22 @@ class CurveTotals(NamedTuple):
     totals: dict[str, int]
 
 
-def totals_along_curve(stored: DataFrame, **weights: str) -> CurveTotals:
+def totals_along_curve(stored: DataFrame, range_load: int | None = None, **weights: str) -> CurveTotals:
     """Add, for each ``name=weight``, the weight of all rows earlier by ``curve_index`` and document order.
 
     The rows are read several times, mostly for a few columns, so they should be a stored table.
-    They are shuffled once, into one range per shuffle partition, about even in the last weight. A
-    range may end between two ids of one curve index, so a crowded cell is split. The ranges are
-    constants of the plan, so a repeated task finds the same rows; the result does not depend on them.
+    They are shuffled once, into ranges that are about even in the last weight: one per shuffle
+    partition, or more if a range would otherwise weigh over ``range_load``. A range may end between
+    two ids of one curve index, so a crowded cell is split. The ranges are constants of the plan, so
+    a repeated task finds the same rows; the result does not depend on them.
     """
-    ranges = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place, load = ["curve_index", "doc_order"], list(weights.values())[-1]
     (total,) = stored.selectExpr(f"coalesce(sum({load}), 0)").first()
-    sample = sorted(hash_sample(stored, place, ranges * _SAMPLES_PER_RANGE, total, load).select(place).collect())
-    starts = sample[::_SAMPLES_PER_RANGE] or [(0, 0)]
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(partitions, ceil(total / range_load) if range_load else 0)
+    per_range = min(max(_SAMPLES_IN_ALL // ranges, 2), _SAMPLES_PER_RANGE)
+    sample = sorted(hash_sample(stored, place, ranges * per_range, total, load).select(place).collect())
+    starts = sample[::per_range] or [(0, 0)]
     indexes, ids = (_constant(column) for column in zip(*starts))
 
     def reached(at: Column) -> Column:

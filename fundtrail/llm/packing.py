@@ -21,6 +21,7 @@ _BUCKET_BITS = 11
 # 2**32 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint32(0x9E3779B1)
 _ID_BYTES = tokens.ID_TYPE.itemsize
+_BYTES_PER_TASK = 128 << 20
 
 
 def pack_documents(
@@ -58,7 +59,7 @@ def pack_documents(
         located.selectExpr(*documents.KEY, "doc_id", "found.*", f"length(found.ids) DIV {_ID_BYTES} AS doc_tokens"),
         compression="zstd",
     )
-    laid_out = totals_along_curve(stored, position="doc_tokens").rows
+    laid_out = totals_along_curve(stored, _BYTES_PER_TASK // _ID_BYTES, position="doc_tokens").rows
     spanned = f"sequence(position DIV {sequence_length}, (position + doc_tokens - 1) DIV {sequence_length})"
     return (
         laid_out.selectExpr("*", f"explode({spanned}) AS sequence_id")
