@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, log10
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrail.llm import documents
-from fundtrail.llm.maxent import MaxEnt, Tokens
+from fundtrail.llm.maxent import MaxEnt
 from fundtrail.llm.vocabulary import Vocabulary
 from fundtrail.llm.word_classes import BRANCHES, WordClasses
 from fundtrail.sources.scratch import materialize
@@ -79,20 +80,21 @@ class LanguageModel:
         decode, context, smoothing = self.vocabulary.decoder(), self.context, self.smoothing
         known_mass = self.vocabulary.tokens + smoothing * self.vocabulary.words
         log_total = log10(known_mass + smoothing)
-        log_known_share = log10(known_mass or 1) - log_total
+        log_known_share, log_unknown_share = log10(known_mass or 1) - log_total, log10(smoothing) - log_total
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk, (numbers, counts, lengths) in decode(batches):
-                base, is_known = np.log10(counts + smoothing) - log_total, counts > 0
-                in_context = context.log_probabilities(Tokens.of(numbers, lengths)) + log_known_share
-                starts = np.cumsum(lengths) - lengths
+            own = context.copy()
+            for chunk, (tokens, counts) in decode(batches):
+                per_text = partial(np.add.reduceat, indices=np.cumsum(tokens.lengths) - tokens.lengths)
+                known = per_text((counts > 0).take(tokens.code), dtype=np.int64)
+                shares = known * log_known_share + (tokens.lengths - known) * log_unknown_share
                 yield pa.record_batch(
                     {
                         "doc_id": chunk["doc_id"],
-                        "n_tokens": lengths,
-                        "n_known": np.add.reduceat(is_known, starts, dtype=np.int64),
-                        "base_score": np.add.reduceat(base, starts),
-                        "score": np.add.reduceat(np.where(is_known, in_context, base), starts),
+                        "n_tokens": tokens.lengths,
+                        "n_known": known,
+                        "base_score": per_text((np.log10(counts + smoothing) - log_total).take(tokens.code)),
+                        "score": per_text(own.log_probabilities(tokens)) + shares,
                     }
                 )
 
@@ -115,9 +117,9 @@ def _synced(shared: MaxEnt, vocabulary: Vocabulary, encoded: DataFrame, settings
     decode = vocabulary.decoder()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared._replace(weights=shared.weights.copy(), visits=shared.visits.copy())
+        own = shared.copy()
         for _, texts in decode(batches):
-            own.learn(Tokens.of(texts.numbers, texts.lengths), settings.rate, settings.inertia)
+            own.learn(texts.tokens, settings.rate, settings.inertia)
         changes, visits = (own.weights - shared.weights).astype(np.float16), own.visits - shared.visits
         for start in range(0, len(visits), _BLOCK_ROWS):
             block = slice(start, start + _BLOCK_ROWS)

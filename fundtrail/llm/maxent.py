@@ -1,9 +1,11 @@
 """The arithmetic of a hashed maximum-entropy language model, on the numbered tokens of a chunk of texts.
 
 A word's probability is a product of softmaxes: over the classes, over those within the chosen class, and at
-last over the words of a class (Goodman, "Classes for Fast Maximum Entropy Training", 2001). A feature of the
-context and a class hash to a row of weights, one for each class or word in it (Mikolov et al., "Strategies
-for Training Large Scale Neural Network Language Models", 2011).
+last over the words of a class (Goodman, "Classes for Fast Maximum Entropy Training", 2001). Each softmax
+chooses between the two halves of a class, so it needs one weight per feature (Morin and Bengio, "Hierarchical
+Probabilistic Neural Network Language Model", 2005). A feature of the context and a class hash to a row with
+the weights of all halvings down to its branches (Mikolov et al., "Strategies for Training Large Scale Neural
+Network Language Models", 2011). A row fills one cache line.
 """
 
 from __future__ import annotations
@@ -12,19 +14,28 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from fundtrail.llm.arrays import positions_in_runs, scramble
-from fundtrail.llm.word_classes import BRANCHES, WordClasses
+from fundtrail.llm.word_classes import BRANCHES, HALVINGS, WordClasses
 
 # What each feature looks at, and how many tokens back: a bigram, a trigram of classes, and a skip feature.
 FEATURES = (("word", (1,)), ("class", (1, 2)), ("word", (2,)))
 
 _CONTEXT_CLASSES = 256
 _BATCH = 2048
+# These keep single-precision odds and 32-bit counters from overflowing.
+_MAX_LOGIT = 40.0
+_MAX_VISITS = 1 << 30
 # 2**32 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint32(0x9E3779B1)
-_ONES = np.ones(BRANCHES, np.float32)
+_CACHE_LINE = 64
+
+_HALVING = np.arange(HALVINGS)[:, None]
+# A row is a binary heap from cell 1. By halving and branch: the cell, and the sign of its weight for the other half.
+_CELLS = np.arange(BRANCHES, 2 * BRANCHES) >> HALVINGS - _HALVING
+_SIGNS = (1 - 2 * (np.arange(BRANCHES) >> HALVINGS - 1 - _HALVING & 1)).astype(np.float32)
+# A deeper cell gets fewer of its row's visits, so its steps are longer.
+_STEP_FACTORS = ((_HALVING + 1) / 2).astype(np.float32)
 
 
 class Tokens(NamedTuple):
@@ -36,9 +47,21 @@ class Tokens(NamedTuple):
 
     @classmethod
     def of(cls, numbers: np.ndarray, lengths: np.ndarray) -> Tokens:
-        encoded = pa.array(numbers).dictionary_encode()
-        distinct, place = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        return cls(place[encoded.indices.to_numpy()], distinct, lengths)
+        distinct, code = np.unique(numbers, return_inverse=True)
+        return cls(code, distinct, lengths)
+
+
+class Choices(NamedTuple):
+    """The steps of a batch's paths along the last axis: for each, its ``token`` and where each feature's row starts.
+
+    Per halving, ``cells`` locates each feature's weight, and ``odds`` are the model's against the true half.
+    """
+
+    token: np.ndarray
+    rows: np.ndarray
+    cells: np.ndarray
+    signs: np.ndarray
+    odds: np.ndarray
 
 
 class MaxEnt(NamedTuple):
@@ -51,7 +74,14 @@ class MaxEnt(NamedTuple):
     @classmethod
     def untrained(cls, classes: WordClasses, table_bits: int) -> MaxEnt:
         rows = len(FEATURES) << table_bits
-        return cls(classes, np.zeros((rows, BRANCHES), np.float32), np.zeros(rows))
+        return cls(classes, np.zeros((rows, BRANCHES), np.float32), np.zeros(rows)).copy()
+
+    def copy(self) -> MaxEnt:
+        """An equal model whose rows start at cache lines, which those of an unpickled one do not."""
+        space = np.empty(self.weights.nbytes + _CACHE_LINE, np.uint8)
+        weights = np.ndarray(self.weights.shape, np.float32, space, -space.ctypes.data % _CACHE_LINE)
+        weights[:] = self.weights
+        return self._replace(weights=weights, visits=self.visits.copy())
 
     def feature_hashes(self, tokens: Tokens) -> np.ndarray:
         """One row per feature and one column per token. No feature looks back beyond the start of its text."""
@@ -66,43 +96,49 @@ class MaxEnt(NamedTuple):
                 row *= _GOLDEN
         return hashes
 
-    def softmaxes(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch, for each softmax: its token, its rows of weights, its probabilities and where the true one is."""
-        table_size = len(self.weights) // len(FEATURES)
-        tables = np.arange(len(FEATURES))[:, None] * table_size
+    def choices(self, tokens: Tokens) -> Iterator[tuple[slice, Choices]]:
+        """Batch after batch of tokens, with their softmaxes at the weights of that moment."""
+        table_size, weights = len(self.weights) // len(FEATURES), self.weights.ravel()
+        tables = np.arange(len(FEATURES))[:, None] * table_size * BRANCHES
         paths, hashes = self.classes.paths(tokens.numbers), self.feature_hashes(tokens)
-        first_step = np.cumsum(paths.depth) - paths.depth
+        token_at = np.arange(_BATCH).repeat(paths.steps.shape[1])
         for start in range(0, len(tokens.code), _BATCH):
-            code = tokens.code[start : start + _BATCH]
-            depth = paths.depth[code]
-            token = np.arange(len(code)).repeat(depth)
-            step = (first_step[code] - np.cumsum(depth) + depth)[token] + np.arange(len(token))
-            token += start
-            node = paths.node[step]
-            rows = tables + ((hashes.take(token, axis=1) ^ paths.keys[node]) * _GOLDEN >> 33 - table_size.bit_length())
-            odds = paths.priors.take(node, axis=0)
-            for of_feature in rows:
-                odds += self.weights.take(of_feature, axis=0)
-            np.exp(odds, out=odds)
-            odds /= (odds @ _ONES)[:, None]
-            yield token, rows, odds, np.arange(len(step)) * BRANCHES + paths.branch[step]
+            batch = slice(start, start + _BATCH)
+            steps = paths.steps.take(tokens.code[batch], axis=0)
+            is_step = np.flatnonzero(steps >= 0)
+            token, step = token_at.take(is_step), steps.take(is_step).astype(np.intp)
+            hashed = (hashes[:, batch].take(token, axis=1) ^ paths.keys.take(step)) * _GOLDEN
+            rows = tables + (hashed >> 33 - table_size.bit_length() << HALVINGS).astype(np.intp)
+            branch = paths.branch.take(step).astype(np.intp)
+            cells, signs = rows[:, None] + _CELLS.take(branch, axis=1), _SIGNS.take(branch, axis=1)
+            odds = weights.take(cells).sum(axis=0)
+            odds *= signs
+            np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+            odds *= paths.odds.take(step, axis=0).T
+            yield batch, Choices(token, rows, cells, signs, odds)
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """For each token, log10 of its probability in context among the known words; 0 for an unknown one."""
         logs = np.zeros(len(tokens.code))
-        for token, _, odds, true in self.softmaxes(tokens):
-            np.add.at(logs, token, np.log10(odds.take(true).clip(min=1e-37)).astype(np.float64))
-        return logs
+        for batch, choices in self.choices(tokens):
+            surprise = np.log((choices.odds + 1).astype(np.float64).prod(axis=0))
+            logs[batch] -= np.bincount(choices.token, surprise, len(logs[batch]))
+        return logs / np.log(10)
 
     def learn(self, tokens: Tokens, rate: float, inertia: float) -> None:
-        """Take a gradient step per batch, in place. A row's step is ``rate / (inertia + its visits)``."""
-        # As complex numbers the weights are scattered two at a time.
-        weights, columns = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)[:, None]
-        for _, rows, gradient, true in self.softmaxes(tokens):
-            gradient.ravel()[true] -= 1
-            np.add.at(self.visits, rows.ravel(), 1.0)
-            steps = (-rate / (inertia + self.visits.take(rows))).astype(np.float32)
-            # With the tokens along the inner axis, NumPy's loops are long.
-            pairs = gradient.view(np.complex64).T.copy().view(np.float32)
-            for first_cells, step in zip(rows * len(columns), steps.repeat(2, axis=1)):
-                np.add.at(weights, (first_cells + columns).ravel(), (pairs * step).view(np.complex64).ravel())
+        """Take a gradient step per batch, in place. A row's second halving steps ``rate / (inertia + visits)``."""
+        weights = self.weights.ravel()
+        # Meanwhile a row's spare first cell counts its visits, which saves a second cache miss.
+        counts, before = weights.view(np.int32), self.visits.clip(max=_MAX_VISITS).astype(np.int32)
+        counts[::BRANCHES] = before
+        for _, (_, rows, cells, signs, odds) in self.choices(tokens):
+            odds /= odds + 1
+            odds *= signs
+            odds *= -rate * _STEP_FACTORS
+            # Feature by feature, the last read first, the rows stay in the processor's cache.
+            for of_feature, its_cells in zip(rows[::-1], cells[::-1]):
+                np.add.at(counts, of_feature, np.int32(1))
+                steps = 1 / (counts.take(of_feature).astype(np.float32) + inertia)
+                np.add.at(weights, its_cells.ravel(), (odds * steps).ravel())
+        self.visits[:] += counts[::BRANCHES] - before
+        counts[::BRANCHES] = 0

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from fundtrail.llm import documents
 from fundtrail.llm.lots import in_lots
+from fundtrail.llm.maxent import Tokens
 from fundtrail.llm.words import Words, flat_bytes, text_chunks
 from fundtrail.operators.grouping import aggregate
 from fundtrail.operators.joins import salted_join
@@ -33,18 +34,17 @@ _ENDING = "ascii(right(word, 1)) % 64 * 32 + ascii(right(word, 2)) % 32 AS endin
 _RARITY = "-floor(8 * log2(n)) AS rarity"
 # Much of the work is per distinct word of a chunk, so these are larger than usual.
 _TEXT_BYTES = 12 << 20
-_ENCODED_BYTES = 3 << 20
-_ROWS_PER_LOT = 2048
+_ENCODED_BYTES = 12 << 20
+_ROWS_PER_LOT = 5000
 _PLACE = np.dtype("<i4")
 _STORAGE = files.PLAIN_VALUES | {"compression": "zstd"}
 
 
 class Decoded(NamedTuple):
-    """Texts of the given ``lengths`` end to end, by each token's number and count: -1 and 0 if it is unknown."""
+    """The ``tokens`` of some texts, and the ``counts`` of their distinct numbers. An unknown token has -1 and 0."""
 
-    numbers: np.ndarray
+    tokens: Tokens
     counts: np.ndarray
-    lengths: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -91,13 +91,14 @@ class Vocabulary:
             rare = rows.where("rare_words IS NOT NULL")
             rare = rare.selectExpr("row_no", "posexplode(split(rare_words, ' ')) AS (at, word)")
             known = salted_join(rare, self.table, "row_no, at", ["word"])
-            found = aggregate(known, ["row_no"], rare="collect_list(struct(at, number, n))")
+            # The join scatters a text's words over all its tasks, so nothing would combine before the shuffle.
+            found = aggregate(known.repartition("row_no"), ["row_no"], rare="collect_list(struct(at, number, n))")
             whole = rows.join(found.hint("merge"), "row_no", "left")
             return materialize(whole.select(*documents.KEY, "doc_id", "text", "rare"), **_STORAGE)
 
     def decoder(self) -> partial[Iterator[tuple[pa.RecordBatch, Decoded]]]:
         """A function for tasks. It cuts encoded rows into chunks, which depend on the rows' order alone."""
-        return partial(_decode, np.r_[self.common["number"].to_numpy(), -1], np.r_[self.common["n"].to_numpy(), 0])
+        return partial(_decode, self.common["number"].to_numpy(), self.common["n"].to_numpy())
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -137,10 +138,17 @@ def _decode(
 ) -> Iterator[tuple[pa.RecordBatch, Decoded]]:
     for chunk in text_chunks(in_lots(batches, _ROWS_PER_LOT), _ENCODED_BYTES):
         data, sizes = flat_bytes(chunk["text"])
-        places, lengths = data.view(_PLACE), sizes // _PLACE.itemsize
-        numbers, counts, rare = common_numbers[places], common_counts[places], np.flatnonzero(places < 0)
+        places, lengths = data.view(_PLACE).astype(np.intp), sizes // _PLACE.itemsize
+        rare = np.flatnonzero(places < 0)
         first_rare = np.searchsorted(rare, np.cumsum(lengths) - lengths)
         at, number, count = (field.to_numpy() for field in chunk["rare"].flatten().flatten())
         found = rare[first_rare[pc.list_parent_indices(chunk["rare"]).to_numpy()] + at]
-        numbers[found], counts[found] = number, count
-        yield chunk, Decoded(numbers, counts, lengths)
+        # The rare words that were found follow the common ones, and the last place is that of all unknown ones.
+        numbers, counts = np.r_[common_numbers, number, -1], np.r_[common_counts, count, 0]
+        places[found] = len(common_numbers) + np.arange(len(found))
+        is_used, code = np.zeros(len(numbers), bool), np.zeros(len(numbers), np.intp)
+        is_used[places] = True
+        distinct, code[is_used] = np.unique(numbers[is_used], return_inverse=True)
+        distinct_counts = np.zeros(len(distinct), np.int64)
+        distinct_counts[code[is_used]] = counts[is_used]
+        yield chunk, Decoded(Tokens(code.take(places), distinct, lengths), distinct_counts)

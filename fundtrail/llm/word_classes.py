@@ -3,6 +3,7 @@
 Words are numbered from 0, and a class is a range of their numbers. It is cut into ``BRANCHES`` ranges of
 about equal frequency, and a class of at most that many words into its words. So a frequent word lies near
 the root, and the depth grows with the vocabulary. No class is stored: cuts follow from the running counts.
+The halves of a class's branches, and their halves, are classes too: ``HALVINGS`` choices lead to a branch.
 """
 
 from __future__ import annotations
@@ -14,22 +15,23 @@ import numpy as np
 
 from fundtrail.llm.arrays import scramble
 
-BRANCHES = 16
+HALVINGS = 4
+BRANCHES = 1 << HALVINGS
 
 _CUTS = np.arange(BRANCHES + 1)
 
 
 class Paths(NamedTuple):
-    """The ways from the root to some words, end to end: ``depth`` steps each, by a ``branch`` out of a ``node``.
+    """The ways from the root to some words: a row of ``steps`` for each, filled up with -1.
 
-    A node is a place in ``keys``, which hash the classes, and in ``priors``, the log shares of their branches.
+    A step is a place in the other arrays. It leaves the class that ``keys`` hashes by a ``branch``, and ``odds``
+    holds, for each halving on the way there, the mass of the other half over that of the chosen one.
     """
 
-    depth: np.ndarray
-    node: np.ndarray
-    branch: np.ndarray
+    steps: np.ndarray
     keys: np.ndarray
-    priors: np.ndarray
+    branch: np.ndarray
+    odds: np.ndarray
 
 
 class WordClasses(NamedTuple):
@@ -57,18 +59,28 @@ class WordClasses(NamedTuple):
         """The paths of words with ascending ``numbers``. A negative one is an unknown word, which has no step."""
         low, high = np.zeros(1, np.int64), self.words[-1:].astype(np.int64)
         walking = np.flatnonzero(numbers >= 0)
-        levels, first_node = [], 0
+        steps, levels, first_step = [], [], 0
         while len(low):
             bounds = self.cut(low, high)
-            mass = np.diff(self.mass_before(bounds)).clip(min=1e-30)
-            priors = np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32)
             starts, ends = bounds[:, :-1].ravel(), bounds[:, 1:].ravel()
-            taken = np.searchsorted(ends, numbers[walking], side="right")
+            of_word = np.searchsorted(ends, numbers[walking], side="right")
+            is_new = np.diff(of_word, prepend=-1) > 0
+            steps.append(np.full(len(numbers), -1, np.int32))
+            steps[-1][walking] = first_step + np.cumsum(is_new) - 1
+            taken, is_class = of_word[is_new], ends - starts > 1
             keys = scramble(scramble(low) + high.astype(np.uint64)).astype(np.uint32)
-            levels.append((walking, first_node + taken // BRANCHES, taken % BRANCHES, keys, priors))
-            is_class = ends[taken] - starts[taken] > 1
-            below = np.unique(taken[is_class])
-            low, high, walking, first_node = starts[below], ends[below], walking[is_class], first_node + len(keys)
-        word, node, branch, keys, priors = map(np.concatenate, zip(*levels))
-        by_word = np.argsort(word, kind="stable")
-        return Paths(np.bincount(word, minlength=len(numbers)), node[by_word], branch[by_word], keys, priors)
+            odds = _odds_against(np.diff(self.mass_before(bounds)).ravel(), taken)
+            levels.append((keys[taken >> HALVINGS], (taken & BRANCHES - 1).astype(np.uint8), odds))
+            below = taken[is_class[taken]]
+            low, high, walking = starts[below], ends[below], walking[is_class[of_word]]
+            first_step += len(taken)
+        return Paths(np.stack(steps, axis=1), *map(np.concatenate, zip(*levels)))
+
+
+def _odds_against(mass: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """``Paths.odds`` for some places in ``mass``, which lists the branches of whole classes."""
+    odds = np.empty((len(taken), HALVINGS), np.float32)
+    for halving in reversed(range(HALVINGS)):
+        odds[:, halving] = mass[taken ^ 1] / mass[taken]
+        mass, taken = mass[::2] + mass[1::2], taken >> 1
+    return odds
