@@ -17,7 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import batched, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +37,8 @@ _ROWS_PER_MEDIAN = 16
 _MORE_LEAVES = 4
 _FIRST_WALK = 1024
 _TRIALS_PER_TASK = 64
+_QUERIES_PER_PRODUCT = 64
+_DENSE_SHARE = 0.25
 # Far above the relative rounding error of a matrix product.
 _ROUNDING = 1e-10
 
@@ -159,18 +161,32 @@ def rerank(fields: tuple[np.ndarray, ...], queries: Queries, best: Shortlist, wa
     page, screened = Page(*fields), 0
     vectors, asked = page.vectors.astype(np.float64), queries.vectors.astype(np.float64)
     slacks = _ROUNDING * np.sqrt(squared_lengths(asked) * squared_lengths(vectors).max())
-    for row, leaves in enumerate(np.unpackbits(wanted, axis=1)):
-        found = page.candidates(np.flatnonzero(leaves))
-        found = found[page.ids[found] != queries.ids[row]]
+    for row, (found, rough) in enumerate(_screen(page, vectors, queries.ids, asked, wanted)):
         screened += len(found)
         if len(found) > best.k:
-            rough = vectors.take(found, axis=0) @ asked[row]
             found = found[rough >= max(np.partition(rough, -best.k)[-best.k], queries.floors[row]) - slacks[row]]
         if len(found):
             best.offer(queries.take(slice(row, row + 1)), page.ids[found], page.vectors[found])
     return screened
 
 
+def _screen(
+    page: Page, vectors: np.ndarray, ids: np.ndarray, asked: np.ndarray, wanted: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query in turn, its candidates in the page and their rough scores.
+
+    Where these fill much of the page, copying them out costs more than one matrix product for several such
+    queries, from which each picks its own. The candidates are the same either way.
+    """
+    for rows in batched(range(len(ids)), _QUERIES_PER_PRODUCT):
+        members = {row: page.candidates(np.flatnonzero(np.unpackbits(wanted[row]))) for row in rows}
+        dense = [row for row in rows if len(members[row]) > _DENSE_SHARE * len(vectors)]
+        products = dict(zip(dense, asked[dense] @ vectors.T))
+        for row, found in members.items():
+            found = found[page.ids.take(found) != ids[row]]
+            yield found, products[row].take(found) if row in products else vectors.take(found, axis=0) @ asked[row]
+
+
 @dataclass(frozen=True)
 class ProjectionForest:
     """An index over a table of vectors. Zero vectors take no part, nor do the rows named in ``vector_search``."""
