@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,7 +20,8 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1 << 20
 _LONGEST_REMEMBERED = 40
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_LETTERS = string.ascii_letters.encode()
+_IS_LETTER = np.isin(np.arange(256), list(_LETTERS))
 _PROBE = "The cat's  mat,\tcafé au lait.\n12.5% of it... <|endoftext|> done, and dusted."
 
 
@@ -51,10 +53,15 @@ class _WordByWord(dict):
     def __init__(self, definition: str):
         self.whole = _WholeTexts(definition)
         self.merge = self.whole.tokenizer.model.tokenize
+        self.ignores_case = self.whole.ids(_LETTERS) == self.whole.ids(_LETTERS.lower())
 
     def __missing__(self, word: bytes) -> bytes:
-        is_normal = word.isalpha() and word.islower()
-        ids = pack_ids([token.id for token in self.merge(word.decode())]) if is_normal else self.whole.ids(word)
+        if word.isalpha() and word.islower():
+            ids = pack_ids([token.id for token in self.merge(word.decode())])
+        elif word.isalpha() and self.ignores_case:
+            ids = self[word.lower()]
+        else:
+            ids = self.whole.ids(word)
         if len(self) == _REMEMBERED_WORDS:
             # The words met first are mostly the frequent ones, so the later half makes room.
             for _ in range(_REMEMBERED_WORDS // 2):
@@ -67,10 +74,14 @@ class _WordByWord(dict):
         data, lengths = flat_bytes(texts)
         marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
         cuts = marks[_IS_LETTER[data[marks]]] + 1
-        spaced = np.insert(data, cuts, ord(" ")).tobytes()
-        ends = np.cumsum(lengths)
-        ends = (ends + np.searchsorted(cuts, ends)).tolist()
-        return [b"".join(map(self.__getitem__, spaced[start:end].split())) for start, end in zip([0, *ends], ends)]
+        bounds = np.cumulative_sum(lengths, include_initial=True)
+        buffers = map(pa.py_buffer, (bounds + np.searchsorted(cuts, bounds), np.insert(data, cuts, ord(" "))))
+        split = pc.ascii_split_whitespace(pa.LargeStringArray.from_buffers(len(texts), *buffers))
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        of_distinct = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
+        by_text = pa.ListArray.from_arrays(split.offsets, of_distinct.take(words.indices))
+        return as_bytes(pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())))
 
 
 def encoder(spark: SparkSession, path: str, word_by_word: bool = False) -> Callable[[pa.Array], list[bytes]]:
