@@ -95,3 +95,23 @@ def test_held_out_documents_are_ranked_and_their_labels_never_used(spark, medium
     labels.assign(toxic=flipped).to_parquet(tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{medium_dir}/documents.parquet"), tmp_path / "documents.parquet")
     assert queries.toxicity_scores(spark, str(tmp_path)).toPandas().equals(scored)
+
+
+def test_an_empty_table_has_no_example_and_its_model_rejects_nothing(spark):
+    untrained = fit_toxicity(corpus(spark, []), frame(spark, LABEL, [(1, 1)]))
+    assert drop_toxic(corpus(spark, []), untrained).isEmpty()
+    assert drop_toxic(corpus(spark, ODD_ROWS), untrained).count() == len(ODD_ROWS)
+
+
+def test_errors_spread_over_the_buckets_are_the_gradient_of_the_cross_entropy():
+    rng, labels = np.random.default_rng(4), np.array([1, 0, 0, 1])
+    texts = pa.array([made_up_text(rng, INSULTS), made_up_text(rng, None), "", "scoundrel scoundrel"])
+    buckets, bags = SubwordBags.of(texts, 10).compacted()
+    effects, direction = rng.normal(size=(2, len(buckets)))
+
+    def loss(at):
+        return np.logaddexp(0, (1 - 2 * labels) * bags.average(at)).sum()
+
+    gradient = bags.spread(1 / (1 + np.exp(-bags.average(effects))) - labels, len(buckets))
+    slope = (loss(effects + 0.01 * direction) - loss(effects - 0.01 * direction)) / 0.02
+    assert gradient @ direction == pytest.approx(slope, rel=1e-3)
