@@ -6,8 +6,8 @@ from collections.abc import Iterable, Mapping
 
 
 def string(value: str) -> str:
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    """A dollar sign is escaped too, or Spark would substitute ``${name}`` before it parses the statement."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def double(value: float) -> str:
