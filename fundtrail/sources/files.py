@@ -38,6 +38,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def first_named(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name of some entry that matches a glob pattern. The other entries never reach Python."""
+    system, location = locate(spark, folder)
+    matches = system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return matches[0].getPath().getName() if len(matches) else None
+
+
+def has_subfolders(spark: SparkSession, folder: str) -> bool:
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getDirectoryCount() > 1
+
+
 def touch(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     system.create(location, False).close()

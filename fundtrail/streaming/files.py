@@ -13,6 +13,7 @@ from fundtrail.sources import files
 from fundtrail.sources.schemas import TRANSFER_FIELDS
 
 _ENCODED = "file-"
+_UNREADABLE = "{_*,.*,*:*}"
 
 
 def inbox_name(file_name: str) -> str:
@@ -28,11 +29,10 @@ def watch_folder(
     Spark passes over folders and names that start with a dot or an underscore, so an inbox that
     holds one is refused.
     """
-    system, location = files.locate(spark, files.require(spark, inbox))
-    for entry in system.listStatus(location):
-        name = entry.getPath().getName()
-        if name.startswith(("_", ".")) or ":" in name or entry.isDirectory():
-            raise ValueError(f"Spark cannot read {name!r} in {inbox}; deliver files under their inbox_name")
+    if name := files.first_named(spark, files.require(spark, inbox), _UNREADABLE):
+        raise ValueError(f"Spark cannot read {name!r} in {inbox}; deliver files under their inbox_name")
+    if files.has_subfolders(spark, inbox):
+        raise ValueError(f"Spark cannot read the folders in {inbox}; deliver files under their inbox_name")
     reader = spark.readStream.schema("line_text string").option("maxFilesPerTrigger", files_per_delivery)
     # The name is percent-encoded, but a plus sign in it is a plus sign.
     file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
