@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundtrail.operators.grouping import top_rows
 from fundtrail.sources import files
@@ -19,7 +20,7 @@ RUNS_PER_MERGE = 24
 
 # A read seeks out up to this many cells. For more it scans the table, with the same result.
 _CELLS_SOUGHT = 1024
-_SMALL_PAGES = {"parquet.page.row.count.limit": "96", "parquet.enable.dictionary": "false"}
+SMALL_PAGES = {"parquet.page.row.count.limit": "96", "parquet.enable.dictionary": "false"}
 # Of a longer IN list, Parquet's page index uses only the least and the greatest value.
 _VALUES_PER_LIST = 10
 
@@ -119,17 +120,20 @@ class ChangeLog:
         since = self.merges.latest
         return runs + [Run(folder, at, 0) for at, folder in self.changes.folders.items() if since is None or at > since]
 
+    def _cell_columns(self, table: str) -> dict[str, Column]:
+        return {f"cell_{number}": F.expr(f"bigint({sql})") for number, sql in enumerate(self.cells.get(table, ()))}
+
+    def _stored_schema(self, table: str) -> Schema:
+        return {**self.tables[table], **dict.fromkeys(self._cell_columns(table), "bigint")}
+
     def _write(self, table: str, rows: DataFrame, folder: str) -> None:
-        cells = {f"cell_{number}": sql for number, sql in enumerate(self.cells.get(table, ()))}
-        if cells:
-            rows = rows.selectExpr("*", *(f"bigint({sql}) AS {name}" for name, sql in cells.items()))
-            rows = rows.sortWithinPartitions(*cells)
-        rows.write.options(**{**(_SMALL_PAGES if cells else {}), **self.write_options}).parquet(f"{folder}/{table}")
+        if cells := self._cell_columns(table):
+            rows = rows.withColumns(cells).sortWithinPartitions(*cells)
+        rows.write.options(**{**(SMALL_PAGES if cells else {}), **self.write_options}).parquet(f"{folder}/{table}")
 
     def _stored(self, table: str, runs: Sequence[Run]) -> DataFrame:
-        cells = {f"cell_{number}": "bigint" for number, _ in enumerate(self.cells.get(table, ()))}
         paths = [path for run in runs if files.exists(self.spark, path := f"{run.folder}/{table}")]
-        return files.read_parquet(self.spark, {**self.tables[table], **cells}, *paths)
+        return files.read_parquet(self.spark, self._stored_schema(table), *paths)
 
 
 class UpsertTable(ChangeLog):
