@@ -49,13 +49,15 @@ def build_temporal_graph(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: GraphSettings = GRAPH
 ) -> DataFrame:
     """Write the ordered, integer-coded event table and the dictionary that decodes it."""
-    events = graph.sequenced(read_events(spark, data_dir, settings, "from_acct", "to_acct", "t", "msg")).rows
+    events = read_events(spark, data_dir, settings, "from_acct", "to_acct", "t", "msg")
     with publishing(spark, out_dir) as folder:
         accounts = files.write_parquet(
             graph.account_dictionary(events).select("acct", "node_id"), f"{folder}/accounts.parquet"
         )
-        encoded = graph.encode_ends(events, accounts).select("seq", "txn_id", "src", "dst", "t", "msg")
-        stored = files.write_parquet(encoded, f"{folder}/events.parquet")
+        # Sorted last, the events are narrower by then, and reach their files in an order that compresses well.
+        in_order = graph.sequenced(graph.encode_ends(events, accounts)).rows
+        encoded = in_order.select("seq", "txn_id", "src", "dst", "t", "msg")
+        stored = files.write_parquet(encoded, f"{folder}/events.parquet", **files.COMPACT)
     return stored
 
 
