@@ -5,10 +5,12 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundtrail.functions import clock
+from fundtrail.operators.gathering import Gathering
 from fundtrail.operators.grouping import aggregate
-from fundtrail.operators.joins import Lookup, account_set
+from fundtrail.operators.joins import account_set
 from fundtrail.settings import RULES, TransferRules
 from fundtrail.sources.scratch import checkpoint
 
@@ -21,35 +23,38 @@ def trace_funds(transfers: DataFrame, alerts: DataFrame, rules: TransferRules =
     Step k finds each account's earliest arrival over chains of at most k transfers. An earlier
     arrival opens more onward transfers, so only the accounts that just improved are followed,
     until none does. The step in which an account first appears is its number of hops.
+
+    The transfers are gathered by payer once, and each step moves only accounts to them. A transfer
+    always offers its own time, so it is followed in just the step that opens it.
     """
-    edges = checkpoint(
-        transfers.where("from_acct != to_acct").selectExpr(
-            "txn_id", "from_acct", "to_acct", f"{clock.INSTANT} AS instant"
-        )
-    )
-    sources = account_set(alerts, "improved")
-    reached = checkpoint(sources.selectExpr("*", "0 AS hops", f"{_BEFORE_ALL_TRANSFERS}L AS arrival"))
-    for step in count(1):
-        frontier = Lookup(reached.where("improved").select("acct", "arrival"), ["acct"])
-        if frontier.size == 0:
-            break
-        onward = frontier.attach(edges, "txn_id", on=["from_acct"], how="inner").where("instant > arrival")
-        offers = onward.selectExpr("to_acct AS acct", f"{step} AS hops", "instant AS arrival")
-        reached = checkpoint(
-            aggregate(
-                reached.drop("improved").unionByName(offers),
-                ["acct"],
-                improved=f"min(arrival) IS DISTINCT FROM min(arrival) FILTER (WHERE hops < {step})",
-                hops="min(hops)",
-                arrival="min(arrival)",
+    edges = transfers.where("from_acct != to_acct")
+    edges = edges.selectExpr("from_acct AS acct", "to_acct", f"{clock.INSTANT} AS instant")
+    gathering = Gathering(edges)
+    start = ("acct", "0 AS hops", f"{_BEFORE_ALL_TRANSFERS}L AS arrival", "bigint(NULL) AS previous")
+    reached = checkpoint(account_set(alerts, "alerted").selectExpr(*start))
+    ordinary, of_hubs = gathering.ordinary(edges).persist(), edges.where(gathering.is_hub()).persist()
+    try:
+        # Spark knows a cache's partitioning only once it is filled.
+        ordinary.count()
+        for step in count(1):
+            frontier = reached.where("arrival IS DISTINCT FROM previous").drop("hops")
+            if frontier.isEmpty():
+                break
+            onward = ordinary.join(frontier.hint("shuffle_hash"), "acct")
+            if gathering.hubs:
+                onward = onward.union(of_hubs.join(F.broadcast(frontier.where(gathering.is_hub())), "acct"))
+            opened = onward.where("instant > arrival AND (previous IS NULL OR instant <= previous)")
+            offers = opened.selectExpr("to_acct AS acct", f"{step} AS hops", "instant AS arrival")
+            reached = checkpoint(
+                aggregate(
+                    reached.drop("previous").unionByName(offers),
+                    ["acct"],
+                    previous=f"min(arrival) FILTER (WHERE hops < {step})",
+                    hops="min(hops)",
+                    arrival="min(arrival)",
+                )
             )
-        )
-        if step > 1 and step.bit_count() == 1:
-            edges = _still_useful(edges, reached)
+    finally:
+        ordinary.unpersist()
+        of_hubs.unpersist()
     return reached.where("hops > 0").selectExpr("acct", "hops", f"{clock.timestamp('arrival', rules)} AS first_reached")
-
-
-def _still_useful(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    """Drop the transfers that can no longer improve their payee, which soon is most of them."""
-    known = Lookup(reached.select("acct", "arrival"), ["acct"]).attach(edges, "txn_id", on=["to_acct"])
-    return checkpoint(known.where("arrival IS NULL OR instant < arrival").drop("arrival"))
