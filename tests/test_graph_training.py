@@ -10,7 +10,7 @@ import pytest
 
 from fundtrail.models import batch_step, descent, encoder, layers, link_model
 from fundtrail.models.batch_step import Events, Known, ScoredBatch, record_type, recorded
-from fundtrail.operators import graph, network
+from fundtrail.operators import blocks, graph, network
 from fundtrail.plans import graph_training
 from fundtrail.plans.inputs import sequenced_events
 from fundtrail.settings import QUICK_ENCODER_TRAINING, EncoderTraining, HeadTraining
@@ -195,3 +195,27 @@ def test_the_link_head_s_loss_is_the_shared_model_s_however_the_links_are_split(
     monkeypatch.setattr(network, "LINKS_PER_BLOCK", 7)
     _, stopped_early = link_model.fit_link_head(links, history, TINY, replace(training, patience=2, tolerance=0.9))
     assert stopped_early == pytest.approx(losses[:3], rel=1e-5)
+
+
+def test_the_link_head_moves_only_the_vectors_that_it_reads_in_single_precision(spark, monkeypatch):
+    rng, moved, fetch = np.random.default_rng(6), [], blocks.fetch
+    vectors, ends = rng.uniform(-1, 1, (21, TINY.memory_dim)), rng.integers(21, size=(3, 600))
+    # The last account has no memory yet, and no link reads the later versions.
+    vectors[-1] = 0
+    versions = [(str(n), version, vectors[n] + version) for n in range(20) for version in range(3)]
+    history = frame(spark, {"acct": "string", "version": "bigint", "memory": "array<double>"}, versions)
+    link = {"txn_id": "bigint", "batch_id": "bigint", **dict.fromkeys(["from_acct", "to_acct", "fake_acct"], "string")}
+    links = frame(spark, link, [(n, 1, *map(str, accounts)) for n, accounts in enumerate(ends.T)])
+    monkeypatch.setattr(blocks, "fetch", lambda *args: moved.extend(args[1].collect()) or fetch(*args))
+    training = HeadTraining(max_steps=4, learning_rate=0.05)
+    _, losses = link_model.fit_link_head(links, history, TINY, training)
+
+    assert [(row.version, len(row.vector)) for row in moved] == [(0, 4 * TINY.memory_dim)] * 20
+    optimizer = descent.Adam(descent.initial_weights(layers.LINK_LAYERS, TINY, training.seed), training.learning_rate)
+    assert len(losses) == 4
+    for loss in losses:
+        logits, backward = layers.score_links(optimizer.weights, vectors, np.tile(ends[0], 2), ends[1:].ravel())
+        (expected, d_logits), gradients = descent.link_loss(logits), {}
+        assert loss == pytest.approx(expected, rel=1e-5)
+        backward(d_logits, gradients)
+        optimizer.step(gradients)
