@@ -138,6 +138,14 @@ def rows_shuffled(rows: DataFrame, column: str) -> int:
     return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in carrying)
 
 
+def bytes_per_shuffled_row(rows: DataFrame, column: str) -> float:
+    """The mean size, before compression, of the rows that a plan's shuffles move with the named column."""
+    shuffles = (step for step in _executed_steps(rows) if step.nodeName() == "Exchange")
+    metrics = [step.metrics() for step in shuffles if column in step.schema().fieldNames()]
+    size, count = (sum(one.apply(name).value() for one in metrics) for name in ("dataSize", "shuffleRecordsWritten"))
+    return size / count
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 
