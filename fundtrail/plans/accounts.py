@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtrail.operators import activity, features, flows, labels, training_table
+from fundtrail.operators import activity, features, flows, fx, labels, training_table
 from fundtrail.operators.joins import mark_listed
 from fundtrail.plans.inputs import home_currency_features, valid_transfers
 from fundtrail.settings import RULES, TransferRules
@@ -35,8 +35,10 @@ def account_features_as_coded(spark: SparkSession, data_dir: str, rules: Transfe
 
 def legacy_feature_changes(spark: SparkSession, data_dir: str, rules: TransferRules = RULES) -> DataFrame:
     """How far each feature moves from the legacy formulas to the current ones, to plan retraining."""
-    legacy = training_table.pack_features(features.legacy_features(valid_transfers(spark, data_dir), rules))
-    current = training_table.pack_features(home_currency_features(spark, data_dir, rules))
+    transfers = valid_transfers(spark, data_dir).selectExpr("*", "txn_amt AS given_amt")
+    converted = fx.in_home_currency(transfers, read_table(spark, data_dir, "fx_rates"), rules)
+    legacy = training_table.pack_features(features.legacy_features(converted, rules, "given_amt", alongside="txn_amt"))
+    current = training_table.pack_features(features.account_features(converted, rules, alongside="given_amt"))
     return training_table.feature_changes(legacy, current)
 
 
