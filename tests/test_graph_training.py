@@ -168,6 +168,19 @@ def test_training_hands_python_no_null_arrays(spark, tiny_graph_dir, monkeypatch
     assert arrays and not any(column.null_count for column in arrays)
 
 
+def test_a_task_catches_up_on_earlier_batches_without_moving_its_records():
+    weights, records = encoder.initial_encoder(TINY, seed=3), np.zeros(0, record_type(TINY, np.float64))
+    first, *later = (as_arrays(batch, np.zeros(len(batch), int)) for batch in BATCHES)
+    records = recorded(weights, Known(records), first, 0)
+    known = Known(records, later)
+    stored = known.records
+    assert len(records) < len(known.nodes)
+    for number, events in enumerate(later, 1):
+        known.update(recorded(weights, known, events, number))
+        records = np.append(records, recorded(weights, Known(records), events, number))
+    assert known.records is stored and stored.tobytes() == Known(records).records.tobytes()
+
+
 def test_the_link_head_learns_who_gets_paid_without_seeing_the_test_transfers(spark, tmp_path, monkeypatch):
     rng = np.random.default_rng(4)
     accounts = [f"a{n:02}" for n in range(61)]
