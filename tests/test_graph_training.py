@@ -1,6 +1,7 @@
 """Gradients, their sums, and whether the trained networks learn."""
 
 import json
+import tracemalloc
 from dataclasses import replace
 from itertools import batched
 from pathlib import Path
@@ -195,6 +196,20 @@ def test_a_step_may_have_more_batches_than_one_mask_has_readers(spark, tiny_grap
     np.testing.assert_allclose(in_steps, at_once, rtol=1e-9)
 
 
+def test_gradient_rows_are_added_in_order_without_an_index_for_every_value():
+    rng = np.random.default_rng(7)
+    rows = np.where(rng.random(4000) < 0.1, 0, rng.integers(1000, size=4000))
+    values, (sums, expected) = rng.normal(size=(4000, 128)).astype(np.float32), np.zeros((2, 1000, 128), np.float32)
+    for row, value in zip(rows, values):
+        expected[row] += value
+    np.unique(rows)
+    tracemalloc.start()
+    layers.add_to_rows(sums, rows, values)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sums.tobytes() == expected.tobytes() and peak < values.nbytes
+
+
 def test_the_link_head_learns_who_gets_paid_without_seeing_the_test_transfers(spark, tmp_path, monkeypatch):
     rng = np.random.default_rng(4)
     accounts = [f"a{n:02}" for n in range(61)]
