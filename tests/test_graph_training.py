@@ -15,7 +15,7 @@ from fundtrail.models.batch_step import Events, Known, ScoredBatch, record_type,
 from fundtrail.operators import blocks, graph, network
 from fundtrail.plans import graph_training
 from fundtrail.plans.inputs import sequenced_events
-from fundtrail.settings import QUICK_ENCODER_TRAINING, EncoderTraining, HeadTraining
+from fundtrail.settings import GRAPH, QUICK_ENCODER_TRAINING, EncoderTraining, HeadTraining
 from fundtrail.sources import upserts
 from fundtrail.sources.versions import current_output
 from fundtrail.sources.weights import read_weights
@@ -46,6 +46,16 @@ def as_arrays(batch, fakes):
     return Events(src, dst, fakes, np.array([e.t for e in batch]), np.array([e.values for e in batch], float))
 
 
+def traced(work):
+    """The result of a second call, and the most bytes that Python and NumPy held for it."""
+    work()
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def fakes(spark, tiny_graph_dir):
     """The fake payees of the negative edges, by epoch and batch."""
@@ -202,6 +212,18 @@ def test_a_task_catches_up_on_earlier_batches_without_moving_its_records():
     assert known.records is stored and stored.tobytes() == Known(records).records.tobytes()
 
 
+def test_a_task_places_its_states_without_spare_copies():
+    layout = record_type(GRAPH, np.float32)
+    records = np.zeros(2000, layout)
+    records["node"], records["message"] = np.arange(2000)[::-1], np.arange(2000)[:, None]
+    values = [None, *(record.tobytes() for record in records), None]
+    column = pa.chunked_array([values[:700], [None], values[700:]], pa.binary())
+    known, peak = traced(lambda: Known(encoder._as_records(column, layout)))
+    assert known.records[:-1].tobytes() == records[::-1].tobytes() and peak < 1.2 * records.nbytes
+    assert encoder._as_records(column[5:9], layout).tobytes() == records[4:8].tobytes()
+    assert len(encoder._as_records(column[:1], layout)) == 0
+
+
 def test_a_step_may_have_more_batches_than_one_mask_has_readers(spark, tiny_graph_dir, monkeypatch):
     readers = encoder._listed_readers(pa.array([70, 134]), pa.array([1 - 2**63, 6]))
     assert readers.to_pylist() == [[70, 133], [135, 136]]
