@@ -252,6 +252,22 @@ def test_gradient_rows_are_added_in_order_without_an_index_for_every_value():
     assert sums.tobytes() == expected.tobytes() and peak < values.nbytes
 
 
+def test_a_memory_update_holds_only_its_gates_and_its_result():
+    weights = encoder.initial_encoder(GRAPH, seed=3)
+    message = np.random.default_rng(8).uniform(-1, 1, (6001, weights["msg_n"][0].shape[1]))
+    (updated, _), peak = traced(lambda: layers.update_memory(weights, message))
+
+    memory = message[:, : GRAPH.memory_dim]
+    told, recalled = (
+        {gate: x @ weights[f"{source}_{gate}"][0].T + weights[f"{source}_{gate}"][1] for gate in "rzn"}
+        for source, x in (("msg", message), ("mem", memory))
+    )
+    reset, keep = (1 / (1 + np.exp(-told[gate] - recalled[gate])) for gate in "rz")
+    expected = (1 - keep) * np.tanh(told["n"] + reset * recalled["n"]) + keep * memory
+    np.testing.assert_allclose(updated, expected, atol=1e-14)
+    assert peak < 5.5 * updated.nbytes
+
+
 def test_the_link_head_learns_who_gets_paid_without_seeing_the_test_transfers(spark, tmp_path, monkeypatch):
     rng = np.random.default_rng(4)
     accounts = [f"a{n:02}" for n in range(61)]
