@@ -268,6 +268,19 @@ def test_a_memory_update_holds_only_its_gates_and_its_result():
     assert peak < 5.5 * updated.nbytes
 
 
+def test_a_batch_never_holds_the_gradients_of_all_its_neighbours(monkeypatch):
+    monkeypatch.setattr(batch_step, "_ACCOUNTS_AT_ONCE", 64)
+    rng, weights, accounts = np.random.default_rng(9), encoder.initial_encoder(GRAPH, seed=3), 1500
+    past, events = (
+        Events(*rng.integers(accounts, size=(3, size)), np.arange(size), rng.random((size, layers.EDGE_VALUES)))
+        for size in (20 * accounts, accounts)
+    )
+    known = Known(recorded(weights, Known(np.zeros(0, record_type(GRAPH, np.float64))), past, 0))
+    _, peak = traced(ScoredBatch(weights, known, events, GRAPH.heads, 0.1, rng).gradients)
+    assert (known.records["n_interactions"][:-1] == GRAPH.neighbors).all()
+    assert peak < len(events.scored_nodes) * GRAPH.neighbors * GRAPH.memory_dim * 8
+
+
 def test_the_link_head_learns_who_gets_paid_without_seeing_the_test_transfers(spark, tmp_path, monkeypatch):
     rng = np.random.default_rng(4)
     accounts = [f"a{n:02}" for n in range(61)]
